@@ -1,0 +1,32 @@
+"""Strict column handling. Spark drops unknown columns silently; a renamed input should stop a job instead."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks columns that a job needs."""
+
+    def __init__(self, table: str, names: list[str]):
+        super().__init__(f"{table} lacks the columns {names}")
+        self.names = names
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
+    present = set(rows.columns)
+    absent = [name for name in names if name not in present]
+    if absent:
+        raise MissingColumnsError(table, absent)
+
+
+def drop_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+    """Drop columns that must all be there."""
+    names = list(names)
+    require_columns(rows, names, table)
+    return rows.drop(*names)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -1,0 +1,52 @@
+"""Tables for checking a segmentation against its image: diagnostics and the planes through its centre."""
+
+from pyspark.sql import DataFrame
+
+from cohortfuse.functions.pictures import TUMOUR_LABEL
+from cohortfuse.functions.sql import array_of, named
+from cohortfuse.operators.skew import attach_facts
+
+AXES = ("x", "y", "z")
+
+# Salts a join by neighbourhood, so that a small volume has few salts and a large one has all.
+BY_NEIGHBOURHOOD = ", ".join(f"shiftright({axis}, 6)" for axis in AXES)
+
+
+def mask_diagnostics(voxels: DataFrame) -> DataFrame:
+    """Per subject: the range of its image, and the size, bounding box and centre of its tumour."""
+    inside = f"FILTER (WHERE mask_label = {TUMOUR_LABEL})"
+    diagnostics = {
+        "n_voxels": "count(*)",
+        "image_min": "min(intensity)",
+        "image_max": "max(intensity)",
+        "image_mean": "avg(intensity)",
+        "n_region": f"count(*) {inside}",
+        "n_other_labels": f"count_if(mask_label NOT IN (0, {TUMOUR_LABEL}))",
+        **{f"{axis}_min": f"min({axis}) {inside}" for axis in AXES},
+        **{f"{axis}_size": f"max({axis}) {inside} - min({axis}) {inside} + 1" for axis in AXES},
+        **{f"{axis}_centre": f"avg({axis}) {inside}" for axis in AXES},
+    }
+    return voxels.groupBy("subject").agg(*named(diagnostics))
+
+
+def bounding_boxes(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per subject in both tables: the least corner (``x0``...), the sides (``nx``...) and the spacing."""
+    box = {f"{axis}0": f"bigint(min({axis}))" for axis in AXES}
+    box |= {f"n{axis}": f"bigint(max({axis})) - min({axis}) + 1" for axis in AXES}
+    return voxels.groupBy("subject").agg(*named(box)).join(volumes.select("subject", "sx", "sy", "sz"), "subject")
+
+
+def centre_planes(voxels: DataFrame) -> DataFrame:
+    """The voxels on the three planes through the centre of everything marked, once for each ``axis``."""
+    centres = (
+        voxels.where("mask_label != 0")
+        .groupBy("subject")
+        .agg(*named({axis: f"floor(avg({axis}) + 0.5D)" for axis in AXES}, prefix="centre_"))
+    )
+    planes = array_of(f"IF({axis} = centre_{axis}, '{axis}', NULL)" for axis in AXES)
+    return (
+        attach_facts(voxels, centres, "subject", spread_by=BY_NEIGHBOURHOOD)
+        .where(" OR ".join(f"{axis} = centre_{axis}" for axis in AXES))
+        .selectExpr("subject", f"explode({planes}) AS axis", *AXES, "intensity", "mask_label != 0 AS marked")
+        .where("axis IS NOT NULL")
+    )
