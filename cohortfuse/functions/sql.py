@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """A column name as an identifier, whatever dots, quotes or line breaks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name as an identifier, whatever dots, quotes or line breaks it holds.
+
+    The parser would take "${...}" for a variable. An unset variable, which it erases, is put in to break that up.
+    """
+    return "`" + name.replace("`", "``").replace("${", "$${cohortfuse.unset}{") + "`"
 
 
 def literal(text: str) -> str:

@@ -14,6 +14,8 @@ from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint, concurrently, new_folder
 from cohortfuse.sources import dicom
 from cohortfuse.sources.feature_group import FeatureGroup
+from cohortfuse.sources.nifti import write_nifti
+from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import save_table
 from cohortfuse.sources.volumes import VolumeStore, by_subject
 
@@ -122,6 +124,16 @@ def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, r
     )
 
 
+def export_volumes(store: VolumeStore, output: str) -> None:
+    """Write the saved volumes for viewers: NIfTI files in ``images`` and ``masks``, PNG in ``overlays``."""
+    voxels, volumes = stacking.voxels(store.slices()), store.subjects().where("outcome = 'ok'")
+    concurrently(
+        store.spark,
+        lambda: write_nifti(voxels, volumes, output),
+        lambda: write_overlays(voxels, volumes, f"{output}/overlays"),
+    )
+
+
 def align_studies(files: DataFrame, frames: DataFrame, output: str, alignment: str) -> DataFrame:
     """Write the paired slices and masks of every valid study under one of the ``ALIGNMENTS``, and return them."""
     pair = ALIGNMENTS[alignment]

@@ -70,7 +70,7 @@ def matched_slices(headers: DataFrame) -> DataFrame:
     segmentations = study_segmentations(headers.where("modality = 'SEG'"))
     wanted = segmentations.selectExpr(*STUDY, "posexplode(ref_uids) AS (ref_no, sop_uid)")
     by_height = f"PARTITION BY {', '.join(STUDY)} ORDER BY pos_z, ref_no"
-    return wanted.join(slices, [*STUDY, "sop_uid"]).selectExpr(
+    return wanted.join(slices.where("pos_z IS NOT NULL"), [*STUDY, "sop_uid"]).selectExpr(
         "*",
         f"row_number() OVER ({by_height}) - 1 AS slice_no",
         f"pos_z - lag(pos_z) OVER ({by_height}) AS gap",

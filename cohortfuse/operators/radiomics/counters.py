@@ -142,3 +142,6 @@ def _connect(tiles: Tiles, links: list[tuple[np.ndarray, np.ndarray]], tally_ins
     listed = np.isin(pieces, label[contacts]) if tally_inside else np.ones(len(pieces), bool)
     yield "pieces", owned[first[listed]], {name: values[listed] for name, values in columns.items()}
     yield "zones", *tiles.tally(owned[first[~listed]], size[~listed])
+
+
+TEXTURE_COUNTERS = (count_pairs, count_dependence, count_tones, count_runs, count_zones)

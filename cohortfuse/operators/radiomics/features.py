@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import literal, named
 from cohortfuse.functions.values import finite
-from cohortfuse.operators.radiomics import counters
 from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
+from cohortfuse.operators.radiomics.counters import TEXTURE_COUNTERS
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.firstorder import firstorder_features
 from cohortfuse.operators.radiomics.mesh import mesh_features
@@ -23,14 +23,6 @@ from cohortfuse.schemas import RADIOMIC_FEATURES
 
 _SETTINGS = json.dumps({"binWidth": BIN_WIDTH, "distances": [1], "label": TUMOUR_LABEL, "normalize": False})
 
-_TEXTURE_COUNTERS = (
-    counters.count_pairs,
-    counters.count_dependence,
-    counters.count_runs,
-    counters.count_zones,
-    counters.count_tones,
-)
-
 
 def _diagnostics(region: DataFrame) -> DataFrame:
     box = [f"min({axis})" for axis in AXES] + [f"max({axis}) - min({axis}) + 1" for axis in AXES]
@@ -46,7 +38,7 @@ def _computed(region: DataFrame, *builders) -> list[DataFrame]:
 def _texture_tables(region: DataFrame) -> list[DataFrame]:
     """All five texture families from a single pass over the tiles."""
     counts, ranges = concurrently(
-        region.sparkSession, TileCounts.of(region, _TEXTURE_COUNTERS).saved, partial(checkpoint, level_ranges(region))
+        region.sparkSession, TileCounts.of(region, TEXTURE_COUNTERS).saved, partial(checkpoint, level_ranges(region))
     )
     return _computed(
         region,

@@ -9,20 +9,12 @@ from cohortfuse.operators.imaging.catalogue import STUDY
 from cohortfuse.runtime import new_folder
 from cohortfuse.sources.nifti import write_nifti
 from cohortfuse.sources.overlays import write_overlays
-from cohortfuse.sources.tables import read_table
+from cohortfuse.sources.tables import read_scans, read_table, read_volumes
 from cohortfuse.sources.volumes import VolumeStore
 
 _REGION = (f"{tumour_size('mask')} AS n_region", f"{tumour_sum('pixels', 'mask')} AS region_sum")
 
 
-def read_scans(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "scan_files"), read_table(spark, tables, "seg_frames")
-
-
-def read_volumes(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "ct_voxels"), read_table(spark, tables, "ct_volumes")
-
-
 def _chosen_studies(spark: SparkSession, tables: str) -> DataFrame:
     files, frames = read_scans(spark, tables)
     headers = screening.file_headers(files)

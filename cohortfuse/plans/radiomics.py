@@ -13,11 +13,10 @@ from cohortfuse.operators.radiomics.lesions import find_lesions
 from cohortfuse.operators.radiomics.mesh import mesh_features
 from cohortfuse.operators.radiomics.region import level_ranges, tumour_region
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
-from cohortfuse.plans.imaging import read_scans, read_volumes
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import PROVENANCE_COLUMNS, RADIOMIC_FAMILIES
 from cohortfuse.sources.feature_group import FeatureGroup
-from cohortfuse.sources.tables import read_table
+from cohortfuse.sources.tables import read_scans, read_table, read_volumes
 from cohortfuse.sources.volumes import VolumeStore
 
 # An imaging record with its shape features as columns and every other family as one array.

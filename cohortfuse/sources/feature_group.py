@@ -52,12 +52,6 @@ class FeatureGroup:
     def read(self) -> DataFrame:
         return self._records.read().drop("event_date")
 
-    def read_event(self, eventtime: float) -> DataFrame:
-        """The records with one event time, such as those of one run of a job. Only that day is scanned."""
-        moment = f"{float(eventtime)!r}D"
-        records = self._records.read().where(f"event_date = {utc_day_of_epoch(moment)} AND eventtime = {moment}")
-        return records.drop("event_date")
-
     def append(self, records: DataFrame, load: int | None = None) -> None:
         """Append records, creating the group from their schema if it is absent.
 
@@ -91,3 +85,13 @@ class FeatureGroup:
         )
         if given != defined:
             raise ValueError(f"The records differ from the definitions of {self.path}: {sorted(given ^ defined)}")
+
+
+def read_group(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a feature group, whether this library wrote it or it is a plain Parquet table.
+
+    Column names are lower-cased, since other writers keep the case of "Case_ID" and "EventTime".
+    """
+    group = FeatureGroup(spark, path)
+    rows = group.read() if group.has_records() else spark.read.parquet(path)
+    return rows.toDF(*(name.lower() for name in rows.columns))

@@ -22,6 +22,16 @@ def read_stores(spark: SparkSession, folder: str, groups: Iterable[str] = MODALI
     return {group: read_table(spark, folder, f"{group}_store") for group in groups}
 
 
+def read_scans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The decoded image files, and the frames of the segmentations among them."""
+    return read_table(spark, folder, "scan_files"), read_table(spark, folder, "seg_frames")
+
+
+def read_volumes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The voxels of the volumes that came already stacked, and their spacings."""
+    return read_table(spark, folder, "ct_voxels"), read_table(spark, folder, "ct_volumes")
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back. It is an error if the path exists."""
     rows.write.partitionBy(*partition_by).parquet(path)
