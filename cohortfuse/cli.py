@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.jobs import clinical, datasets, end_to_end, endpoints, genomic, imaging, training
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.datasets import ALL_MODALITIES, DATA_TYPES
 from cohortfuse.operators.imaging.catalogue import numbered_subjects
 from cohortfuse.runtime import build_session
@@ -16,7 +17,7 @@ from cohortfuse.schemas import MODALITIES
 from cohortfuse.sources.clinical_csv import read_clinical_csv
 from cohortfuse.sources.feature_group import FeatureGroup, read_group
 from cohortfuse.sources.matrix_files import read_matrix_lines
-from cohortfuse.sources.tables import read_scans, small_table
+from cohortfuse.sources.tables import read_scans
 from cohortfuse.sources.volumes import VolumeStore
 
 _OPTIONS = {
@@ -118,7 +119,8 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
         _roster(spark, args),
         *read_scans(spark, args.scans),
     )
-    end_to_end.run_end_to_end(raw, args.output, args.run_time, replace(training.PRODUCTION_SETTINGS, n_trees=args.trees))
+    settings = replace(training.PRODUCTION_SETTINGS, n_trees=args.trees)
+    end_to_end.run_end_to_end(raw, args.output, args.run_time, settings)
 
 
 _COMMANDS = {

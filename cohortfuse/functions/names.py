@@ -11,17 +11,19 @@ TOO_LONG = 64
 KEPT_LENGTH = 60
 
 
+def without_removed(header: str) -> str:
+    return header.translate(dict.fromkeys(map(ord, REMOVED_CHARACTERS)))
+
+
 def header_name(header: str) -> str:
     """The feature name of a CSV header."""
-    if header == "Case ID":
-        return "case_id"
-    name = header.translate(dict.fromkeys(map(ord, REMOVED_CHARACTERS)))
+    name = "Case_ID" if header == "Case ID" else without_removed(header)
     return (name[:KEPT_LENGTH] if len(name) >= TOO_LONG else name).lower()
 
 
-def uncut_indicator(header: str, category: str) -> str:
-    """SQL for the name of a category's indicator before it is cut and lower-cased."""
-    return f"translate(concat({header}, '_', {category}), {literal(REMOVED_CHARACTERS)}, '')"
+def uncut_indicator(prefix: str, category: str) -> str:
+    """SQL for the name of an indicator before it is cut and lower-cased. ``prefix`` is the cleaned header."""
+    return f"concat({prefix}, '_', translate({category}, {literal(REMOVED_CHARACTERS)}, ''))"
 
 
 def is_too_long(name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.operators import clinical
-from cohortfuse.operators.columns import require_columns
+from cohortfuse.operators.basics import require_columns
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import CLINICAL_HEADERS, CLINICAL_INDICATORS
 from cohortfuse.sources.feature_group import FeatureGroup

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from cohortfuse.operators.imaging import stacking
 from cohortfuse.operators.imaging.screening import Screening, choose_studies, file_headers
 from cohortfuse.operators.radiomics.features import imaging_records
-from cohortfuse.operators.radiomics.region import SPACING, tumour_region
+from cohortfuse.operators.radiomics.region import tumour_region
 from cohortfuse.operators.skew import attach_facts
-from cohortfuse.runtime import checkpoint, concurrently, new_folder
+from cohortfuse.runtime import checkpoint, concurrently
+from cohortfuse.schemas import SPACING
 from cohortfuse.sources import dicom
 from cohortfuse.sources.feature_group import FeatureGroup
+from cohortfuse.sources.files import scratch_folder
 from cohortfuse.sources.nifti import write_nifti
 from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import save_table
@@ -27,12 +29,13 @@ _STATUS = "CASE WHEN reason IS NULL THEN 'completed' WHEN reason = 'no_files' TH
 
 def decode_dicom(spark: SparkSession, folder: str, output: str) -> list[DataFrame]:
     """Decode the subjects' folders into the tables ``scan_files`` and ``seg_frames``, and return both."""
-    decoded = save_table(dicom.read_dicom(spark, folder), new_folder(spark, "decoded-dicom"))
-    return concurrently(
-        spark,
-        lambda: save_table(dicom.scan_files(decoded), f"{output}/scan_files.parquet"),
-        lambda: save_table(dicom.seg_frames(decoded), f"{output}/seg_frames.parquet"),
-    )
+    with scratch_folder(spark, "decoded-dicom") as scratch:
+        decoded = save_table(dicom.read_dicom(spark, folder), scratch)
+        return concurrently(
+            spark,
+            lambda: save_table(dicom.scan_files(decoded), f"{output}/scan_files.parquet"),
+            lambda: save_table(dicom.seg_frames(decoded), f"{output}/seg_frames.parquet"),
+        )
 
 
 def validate_studies(files: DataFrame, frames: DataFrame, output: str) -> DataFrame:
@@ -104,9 +107,10 @@ def ingest_imaging(
         completed.selectExpr("subject", *SPACING, "location AS image_name", "location AS mask_name", "study_uid")
     )
     slices = attach_facts(store.slices(), volumes.select("subject"), "subject", spread_by="slice_no DIV 16")
-    region = save_table(tumour_region(stacking.voxels(slices, tumour_only=True)), new_folder(store.spark, "region"))
-    records = imaging_records(region, volumes).join(volumes.selectExpr("subject", "study_uid AS origin"), "subject")
-    group.append(records.withColumn("eventtime", F.lit(float(run_time))))
+    with scratch_folder(store.spark, "region") as scratch:
+        region = save_table(tumour_region(stacking.voxels(slices, tumour_only=True)), scratch)
+        records = imaging_records(region, volumes).withColumn("eventtime", F.lit(float(run_time)))
+        group.append(records.join(volumes.selectExpr("subject", "study_uid AS origin"), "subject"))
 
 
 def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, run_time: float) -> None:

@@ -67,7 +67,8 @@ def upsert_puts(puts: DataFrame, stores: Stores, output: str) -> dict[str, DataF
 
     def apply(group: str) -> DataFrame:
         key, table = schemas[group].record_id, tables[group]
-        held = table.read().selectExpr(key, "struct(eventtime, api_invocation_time, origin, origin_no, is_deleted) held")
+        rank = "struct(eventtime, api_invocation_time, origin, origin_no, is_deleted)"
+        held = table.read().selectExpr(key, f"{rank} AS held")
         winners = with_bookkeeping(typed_records(best, group, schemas)).join(held, key, "left").where(_WINS)
         table.upsert(winners.selectExpr("* EXCEPT (held)", "IF(NOT held.is_deleted, 'updated', 'inserted') AS action"))
         return table.read()

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cohortfuse.functions.metrics import CELLS
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.model import design, evaluation
 from cohortfuse.operators.model.components import feature_importance, top_features
 from cohortfuse.operators.model.design import FeatureSet
@@ -16,7 +17,7 @@ from cohortfuse.operators.model.split import SUBSETS, stratified_split, subset_s
 from cohortfuse.operators.records import Stores, completeness
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.sources import files, model_files
-from cohortfuse.sources.tables import save_table, small_table
+from cohortfuse.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
 

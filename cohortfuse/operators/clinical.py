@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.functions.names import cut_and_lower, header_name, is_too_long, uncut_indicator
+from cohortfuse.functions.names import cut_and_lower, header_name, is_too_long, uncut_indicator, without_removed
 from cohortfuse.functions.sql import array_of, literal, literals, named, quoted
 from cohortfuse.functions.values import integer, is_missing, missing_to_null, number
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.skew import attach_facts, number_rows
 from cohortfuse.schemas import CATEGORY_HEADERS, CLINICAL_HEADERS, LABEL_COLUMN, NUMBER_HEADERS
-from cohortfuse.sources.tables import small_table
 
 STUDY_PREFIX = "R01-"
 
 # More indicators than this mean that a free-text column has been taken for a category.
 MAX_INDICATORS = 10_000
 
+_PREFIXES = f"array({literals(map(without_removed, CATEGORY_HEADERS.values()))})"
+
 _VERDICT = f"""CASE
     WHEN {is_missing("case_id")} THEN 'no_id'
     WHEN contains(case_id, 'AMC') THEN 'other_cohort'
@@ -107,13 +109,12 @@ def infer_types(cases: DataFrame) -> DataFrame:
 
 def category_counts(cases: DataFrame) -> DataFrame:
     """Each value of each category column, with its number of rows and the name of its indicator."""
-    header = f"array({literals(CATEGORY_HEADERS.values())})[place]"
     return (
         cases.selectExpr(f"posexplode({array_of(CATEGORY_HEADERS)}) AS (place, category)")
         .where(f"NOT {is_missing('category')}")
         .groupBy("place", "category")
         .count()
-        .selectExpr("*", f"{uncut_indicator(header, 'category')} AS uncut")
+        .selectExpr("*", f"{uncut_indicator(f'{_PREFIXES}[place]', 'category')} AS uncut")
         .selectExpr(
             f"array({literals(CATEGORY_HEADERS)})[place] AS source_column",
             "category",
@@ -151,8 +152,8 @@ def indicator_names(categories: DataFrame) -> list[str]:
 
 def with_switched_on(cases: DataFrame) -> DataFrame:
     """Add ``switched_on``: the names of the indicators that the row's categories set."""
-    uncut = f"""array_compact(zip_with(array({literals(CATEGORY_HEADERS.values())}), {array_of(CATEGORY_HEADERS)},
-        (header, category) -> {uncut_indicator("header", missing_to_null("category"))}))"""
+    uncut = f"""array_compact(zip_with({_PREFIXES}, {array_of(CATEGORY_HEADERS)},
+        (prefix, category) -> {uncut_indicator("prefix", missing_to_null("category"))}))"""
     return cases.selectExpr("*", f"transform({uncut}, name -> {cut_and_lower('name')}) AS switched_on")
 
 

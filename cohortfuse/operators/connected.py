@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     itself and its neighbours has the least hash, which takes away a fixed share of the nodes on average
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = checkpoint(edges.where("a != b").selectExpr("subject", "least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    edges = edges.where("a != b").selectExpr("subject", "least(a, b) AS a", "greatest(a, b) AS b")
+    edges = checkpoint(edges.distinct())
     if edges.groupBy("subject").count().where(f"count > {max_local_edges}").isEmpty():
         graphs = edges.groupBy("subject").agg(F.expr("collect_list(struct(a, b)) AS edges"))
-        return graphs.select("edges").mapInArrow(lambda batches: map(_label_graphs, batches), "node long, component long")
+        return graphs.mapInArrow(lambda batches: map(_label_graphs, batches), "node long, component long")
 
     reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
     parents = checkpoint(reach.groupBy("node").agg(F.expr(f"min_by(near, xxhash64(near, {_depth})) AS parent")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import array_of, named, quoted
 from cohortfuse.functions.values import is_missing, missing_to_null, numeric
-from cohortfuse.operators.columns import drop_columns, union_all
+from cohortfuse.operators.basics import drop_columns, union_all
 from cohortfuse.operators.records import Stores, count_filled, current_records, record_id, version
 from cohortfuse.operators.skew import left_join_repeats
 from cohortfuse.schemas import (

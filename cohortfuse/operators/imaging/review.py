@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import array_of, named
 from cohortfuse.operators.skew import attach_facts
-
-AXES = ("x", "y", "z")
+from cohortfuse.schemas import AXES
 
 # Salts a join by neighbourhood, so that a small volume has few salts and a large one has all.
 BY_NEIGHBOURHOOD = ", ".join(f"shiftright({axis}, 6)" for axis in AXES)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cohortfuse.functions.pictures import IS_WHOLE, TUMOUR_LABEL, count_pixels, has_tumour, is_marked, tumour_size
+from cohortfuse.functions.pictures import IS_WHOLE, has_tumour, marked_size, tumour_size
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import finite
 from cohortfuse.operators.imaging.catalogue import IS_DICOM, STUDY, image_files
@@ -88,7 +88,7 @@ def placed_frames(frames: DataFrame) -> DataFrame:
         "n_rows",
         "n_cols",
         f"{IS_WHOLE} AS whole",
-        f"{is_marked('pixels')} AS marked",
+        f"{marked_size('pixels')} > 0 AS marked",
         f"{has_tumour('pixels')} AS has_tumour",
     )
     counted = running_total(facts, ["seg_path"], ["frame_no"], f"frame_no DIV {_FRAMES_PER_BUCKET}", "1", "so_far")
@@ -176,7 +176,7 @@ def choose_studies(headers: DataFrame, studies: DataFrame) -> DataFrame:
         .fillna(0, ["n_studies", "n_valid"])
         .selectExpr(
             "* EXCEPT (chosen)",
-            "CASE WHEN chosen IS NULL THEN 'no_valid_pair' WHEN chosen.marked THEN 'ok' ELSE 'empty_mask' END AS outcome",
+            "IF(chosen IS NULL, 'no_valid_pair', IF(chosen.marked, 'ok', 'empty_mask')) AS outcome",
             "chosen.*",
         )
         .drop("marked")
@@ -187,21 +187,21 @@ def check_masks(frames: DataFrame) -> DataFrame:
     """Per segmentation: its broken frames, and what its whole frames have marked."""
     measured = frames.selectExpr("file_path", "frame_no", f"IF({IS_WHOLE}, pixels, array()) AS mask").selectExpr(
         "file_path",
+        "frame_no",
         "size(mask) = 0 AS broken",
         f"{tumour_size('mask')} AS n_tumour",
-        f"{count_pixels('mask', f'v NOT IN (0, {TUMOUR_LABEL})')} AS n_other",
-        f"IF({is_marked('mask')}, frame_no, NULL) AS marked_no",
+        f"{marked_size('mask')} AS n_marked",
         "array_max(flatten(mask)) AS max_label",
     )
     summary = {
         "n_frames": "count(*)",
         "n_broken": "count_if(broken)",
         "n_tumour_pixels": "sum(n_tumour)",
-        "n_other_pixels": "sum(n_other)",
-        "n_marked_frames": "count(marked_no)",
-        "first_marked": "min(marked_no)",
-        "last_marked": "max(marked_no)",
+        "n_other_pixels": "sum(n_marked - n_tumour)",
+        "n_marked_frames": "count_if(n_marked > 0)",
+        "first_marked": "min(frame_no) FILTER (WHERE n_marked > 0)",
+        "last_marked": "max(frame_no) FILTER (WHERE n_marked > 0)",
         "max_label": "max(max_label)",
-        "is_empty": "count(marked_no) = 0",
+        "is_empty": "sum(n_marked) = 0",
     }
     return measured.groupBy("file_path").agg(*named(summary))

@@ -5,13 +5,14 @@ Each of the three ways to pair gives a pixel-free plan: per row a slice's ``file
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
 from cohortfuse.operators.imaging.screening import Screening
-from cohortfuse.operators.skew import fits_broadcast
+from cohortfuse.operators.skew import thin_out
+
+_PAIR = [*STUDY, "slice_no", "file_path", "seg_path", "frame_no"]
 
 
 def pair_by_order(screening: Screening, studies: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def pair_by_order(screening: Screening, studies: DataFrame) -> DataFrame:
     return (
         screening.slices.join(studies.select(*STUDY, "seg_path"), STUDY)
         .join(frames, ["seg_path", "slice_no"])
-        .select(*STUDY, "slice_no", "file_path", "seg_path", "frame_no")
+        .select(_PAIR)
     )
 
 
@@ -30,7 +31,7 @@ def pair_by_height(screening: Screening, studies: DataFrame) -> DataFrame:
     return (
         screening.slices.join(studies.select(*STUDY, "seg_path"), STUDY)
         .join(frames, ["seg_path", "pos_z"], "left")
-        .select(*STUDY, "slice_no", "file_path", "seg_path", "frame_no")
+        .select(_PAIR)
     )
 
 
@@ -42,25 +43,19 @@ def pair_by_uid(screening: Screening, studies: DataFrame) -> DataFrame:
     return (
         screening.frames.join(studies.select(*STUDY, "seg_path", "n_slices"), "seg_path")
         .join(slices.withColumnRenamed("sop_uid", "ref_uid"), [*STUDY, "ref_uid"], "left")
-        .selectExpr(
-            *STUDY, "slice_no", "file_path", "seg_path", "frame_no", "IF(place < n_slices, int(place), NULL) AS stacked_no"
-        )
+        .selectExpr(*_PAIR, "IF(place < n_slices, int(place), NULL) AS stacked_no")
     )
 
 
 def with_pictures(pairs: DataFrame, studies: DataFrame, files: DataFrame, frames: DataFrame) -> DataFrame:
     """Add the slice's ``pixels`` and the frame's ``mask``, which is all 0 for a slice without a frame.
 
-    If the list of the paired ``studies`` is small, the pictures of all others are dropped before the shuffle.
     Masks compress well, so they are fetched first and are the ones shuffled twice. For the same reason their
     file size says nothing about their size in memory, and the joins are kept from broadcasting them.
     """
     masks = frames.selectExpr("file_path AS seg_path", "frame_no", "pixels AS drawn")
-    slices = image_files(files).where("modality = 'CT'")
-    wanted = studies.select(*STUDY, "seg_path")
-    if fits_broadcast(wanted):
-        masks = masks.join(F.broadcast(wanted), "seg_path", "left_semi")
-        slices = slices.join(F.broadcast(wanted), STUDY, "left_semi")
+    masks = thin_out(masks, studies.select("seg_path"))
+    slices = thin_out(image_files(files).where("modality = 'CT'"), studies.select(STUDY))
     blank = "array_repeat(array_repeat(0, size(pixels[0])), size(pixels))"
     return (
         pairs.join(masks.hint("merge"), ["seg_path", "frame_no"], "left")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import ratio
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.model.design import FeatureSet
 from cohortfuse.operators.model.scaler import Scaler
-from cohortfuse.sources.tables import small_table
 
 KEPT_VARIANCE = 0.95
 HEAT_MAP_COMPONENTS = 20
@@ -47,7 +47,7 @@ def correlations(cases: DataFrame, features: FeatureSet) -> DataFrame:
     """The Pearson correlation of every two features; null where one of them does not vary."""
     scaler = Scaler.fit(cases)
     constant = f"array({', '.join(str(place) for place, std in enumerate(scaler.stds) if not std)})::array<long>"
-    ends = ", ".join(f"struct({features.name_at(end)} AS name, {features.modality_at(end)} AS modality)" for end in "ab")
+    ends = ", ".join(f"struct({features.name_at(end)} name, {features.modality_at(end)} modality)" for end in "ab")
     return (
         covariances(scaler.transform(cases), len(features.names))
         .where("a < b")

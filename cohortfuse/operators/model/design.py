@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from cohortfuse.functions.names import number_repeats
 from cohortfuse.functions.sql import array_of, literals, quoted
 from cohortfuse.functions.values import finite, number
-from cohortfuse.operators.columns import require_columns
+from cohortfuse.operators.basics import require_columns, small_table
 from cohortfuse.operators.datasets import column_roles
 from cohortfuse.operators.records import Stores, current_records, record_id
 from cohortfuse.schemas import LABEL_COLUMN, MODALITIES
-from cohortfuse.sources.tables import small_table
 
 _LABEL = f"CASE CAST({LABEL_COLUMN} AS STRING) WHEN '0' THEN 0 WHEN '1' THEN 1 END"
 
@@ -136,7 +135,10 @@ def column_inventory(stores: Stores, features: FeatureSet, cases: DataFrame) ->
         "column_no int, column_name string, modality string, role string, feature_no int",
     )
     nonzero = (
-        cases.selectExpr("posexplode(features) AS (feature_no, value)").where("value != 0").groupBy("feature_no").count()
+        cases.selectExpr("posexplode(features) AS (feature_no, value)")
+        .where("value != 0")
+        .groupBy("feature_no")
+        .count()
     )
     return inventory.join(nonzero, "feature_no", "left").selectExpr(
         *inventory.columns, "IF(feature_no IS NULL, NULL, coalesce(count, 0)) AS n_nonzero"

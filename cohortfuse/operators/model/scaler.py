@@ -4,13 +4,14 @@ MLlib's scaler divides by the sample deviation and erases constant features, so
 """
 
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import array_of, named
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.model.design import FeatureSet
-from cohortfuse.sources.tables import small_table
 
 # A constant feature gets its exact value and exactly 0, free of the rounding in a sum.
 _STATISTICS = {
@@ -46,7 +47,7 @@ class Scaler:
         return cases.withColumn("features", F.expr(f"transform(features, (v, i) -> (v - {means}[i]) / {divisors}[i])"))
 
     def statistics(self, spark: SparkSession, features: FeatureSet) -> DataFrame:
-        rows = zip(features.names, features.modalities, [self.n] * len(self.means), self.means, self.stds, self.divisors)
+        rows = zip(features.names, features.modalities, repeat(self.n), self.means, self.stds, self.divisors)
         return small_table(
             spark, list(rows), "feature string, modality string, n bigint, mean double, std double, divisor double"
         )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import array_of, named
-from cohortfuse.operators.radiomics.region import AXES, usable_spacings
+from cohortfuse.operators.radiomics.region import usable_spacings
+from cohortfuse.schemas import AXES
 
 # An eigenvalue below this share of the largest is the rounding left by a flat or straight region.
 NEGLIGIBLE_SHARE = 1e-6

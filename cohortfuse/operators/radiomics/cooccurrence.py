@@ -70,7 +70,7 @@ def _shares(halves: DataFrame) -> DataFrame:
     total, level_sum, k_sum = (
         f"sum({weighted}) OVER (PARTITION BY {', '.join(_MATRIX)})" for weighted in ("n", "n * (i + j)", "n * k")
     )
-    cells = halves.selectExpr(*_MATRIX, "n", "top_level", "double(level) AS i", "double(level + k) AS j", "double(k) AS k")
+    cells = halves.selectExpr("* EXCEPT (level, k)", "double(level) AS i", "double(level + k) AS j", "double(k) AS k")
     return cells.selectExpr(
         "*", f"n / {total} AS p", f"i + j - {level_sum} / {total} AS spread", f"{k_sum} / {total} AS mean_k"
     ).selectExpr("*", "IF(k = 0, p, p / 2) AS p_cell")

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 from cohortfuse.operators.connected import label_components
-from cohortfuse.operators.radiomics.region import AXES, BIN_WIDTH
+from cohortfuse.operators.radiomics.region import BIN_WIDTH
+from cohortfuse.schemas import AXES
 
 # One of each two opposite steps to a neighbour. A step's place in this list is its ``direction``.
 STEPS = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]

@@ -51,7 +51,7 @@ def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame
         .groupBy("subject", "view", "u", block[0], "block_w")
         .agg(F.expr("flatten(collect_list(array(u, v, low, high))) AS lines"))
     )
-    spacing = "CASE view WHEN 0 THEN array(0, sy, sz) WHEN 1 THEN array(0, sz, sx) WHEN 2 THEN array(0, sx, sy) ELSE array(sz, sx, sy) END"
+    spacing = "array(array(0, sy, sz), array(0, sz, sx), array(0, sx, sy), array(sz, sx, sy))[view]"
     return (
         layers.selectExpr("* EXCEPT (view)", f"inline({_MEMBERSHIPS})")
         .selectExpr("*", f"array(IF(view = {_SPACE}, shiftright(u, {block_bits}), 0), block_v, block_w) AS block")
@@ -64,7 +64,7 @@ def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame
     )
 
 
-def _distant_block_pairs(blocks: DataFrame, levels: int, block_bits: int) -> DataFrame:
+def _distant_block_pairs(places: DataFrame, levels: int, block_bits: int) -> DataFrame:
     """The pairs of blocks ``a`` < ``b`` of each set that may hold its farthest voxels.
 
     At the top level a set lies in at most eight cells. On each level down, the pairs that are left are split,
@@ -78,7 +78,6 @@ def _distant_block_pairs(blocks: DataFrame, levels: int, block_bits: int) -> Dat
         gaps = (f"greatest(abs(a[{axis}] - b[{axis}]) + {cells_more}, 0) * spacing[{axis}]" for axis in range(3))
         return f"{2 ** (level + block_bits)}D * sqrt(aggregate({array_of(gaps)}, 0D, (sum, gap) -> sum + gap * gap))"
 
-    places = blocks.select(*_SET, "block", "spacing")
     pairs = places.selectExpr(*_SET, "spacing", f"{cell(levels + 1)} AS a", f"{cell(levels + 1)} AS b").distinct()
     for level in range(levels, -1, -1):
         parts = places.selectExpr(*_SET, f"{cell(level + 1)} AS whole", f"{cell(level)} AS part").distinct()
@@ -126,11 +125,12 @@ def _farthest(lines: pa.Array, spacing: pa.Array, padding: pa.Array) -> pa.Array
 def diameter_features(region: DataFrame, volumes: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     blocks = checkpoint(_blocks(region, volumes, block_bits))
     spans = ", ".join(f"max(block[{axis}]) - min(block[{axis}])" for axis in range(3))
-    widest = blocks.groupBy(_SET).agg(F.expr(f"greatest({spans}) AS span")).agg(F.max("span")).first()[0]
+    spread = blocks.groupBy(_SET).agg(F.expr(f"greatest({spans}) AS span")).where("span > 0")
     searches = blocks.drop("block")
-    if widest:
+    if widest := spread.agg(F.max("span")).first()[0]:
+        places = checkpoint(blocks.join(spread, _SET, "left_semi").select(*_SET, "block", "spacing"))
         pairs = (
-            _distant_block_pairs(blocks, (widest - 1).bit_length(), block_bits)
+            _distant_block_pairs(places, (widest - 1).bit_length(), block_bits)
             .join(blocks.withColumnRenamed("block", "a").hint("merge"), [*_SET, "a"])
             .join(blocks.selectExpr(*_SET, "block AS b", "lines AS other").hint("merge"), [*_SET, "b"])
         )

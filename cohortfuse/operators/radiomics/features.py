@@ -1,9 +1,10 @@
 """All 107 radiomic features of each tumour, as records of the imaging feature group."""
 
 import json
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import literal, named
@@ -14,12 +15,13 @@ from cohortfuse.operators.radiomics.counters import TEXTURE_COUNTERS
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.firstorder import firstorder_features
 from cohortfuse.operators.radiomics.mesh import mesh_features
-from cohortfuse.operators.radiomics.region import AXES, BIN_WIDTH, level_ranges
+from cohortfuse.operators.radiomics.region import BIN_WIDTH, level_ranges
 from cohortfuse.operators.radiomics.sizes import dependence_matrices, run_matrices, size_features, zone_matrices
 from cohortfuse.operators.radiomics.tiles import TileCounts
 from cohortfuse.operators.radiomics.tones import tone_features, tone_matrices
 from cohortfuse.runtime import checkpoint, concurrently
-from cohortfuse.schemas import RADIOMIC_FEATURES
+from cohortfuse.schemas import AXES, RADIOMIC_FEATURES
+from cohortfuse.sources.files import scratch_folder
 
 _SETTINGS = json.dumps({"binWidth": BIN_WIDTH, "distances": [1], "label": TUMOUR_LABEL, "normalize": False})
 
@@ -30,29 +32,35 @@ def _diagnostics(region: DataFrame) -> DataFrame:
     return region.groupBy("subject").agg(*named(diagnostics, prefix="diagnostics_"))
 
 
-def _computed(region: DataFrame, *builders) -> list[DataFrame]:
+def _computed(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
     """Build and checkpoint per-subject tables side by side, so that no plan has to hold them all."""
-    return concurrently(region.sparkSession, *(partial(lambda build: checkpoint(build()), each) for each in builders))
+
+    def compute(build: Callable[[], DataFrame]) -> DataFrame:
+        return checkpoint(build())
+
+    return concurrently(spark, *(partial(compute, build) for build in builders))
 
 
 def _texture_tables(region: DataFrame) -> list[DataFrame]:
     """All five texture families from a single pass over the tiles."""
-    counts, ranges = concurrently(
-        region.sparkSession, TileCounts.of(region, TEXTURE_COUNTERS).saved, partial(checkpoint, level_ranges(region))
-    )
-    return _computed(
-        region,
-        lambda: cooccurrence_features(half_matrices(counts, ranges)),
-        lambda: size_features(zone_matrices(counts, ranges), "glszm"),
-        lambda: size_features(run_matrices(counts, ranges), "glrlm"),
-        lambda: size_features(dependence_matrices(counts, ranges), "gldm"),
-        lambda: tone_features(tone_matrices(counts, ranges)),
-    )
+    spark = region.sparkSession
+    with scratch_folder(spark, "tile-counts") as folder:
+        count = partial(TileCounts.of(region, TEXTURE_COUNTERS).saved, folder)
+        counts, ranges = concurrently(spark, count, partial(checkpoint, level_ranges(region)))
+        return _computed(
+            spark,
+            lambda: cooccurrence_features(half_matrices(counts, ranges)),
+            lambda: size_features(zone_matrices(counts, ranges), "glszm"),
+            lambda: size_features(run_matrices(counts, ranges), "glrlm"),
+            lambda: size_features(dependence_matrices(counts, ranges), "gldm"),
+            lambda: tone_features(tone_matrices(counts, ranges)),
+        )
 
 
 def _other_tables(region: DataFrame, volumes: DataFrame) -> list[DataFrame]:
     families = (diameter_features, firstorder_features, mesh_features, axis_features)
-    return _computed(region, partial(_diagnostics, region), *(partial(each, region, volumes) for each in families))
+    builders = (partial(family, region, volumes) for family in families)
+    return _computed(region.sparkSession, partial(_diagnostics, region), *builders)
 
 
 def imaging_records(region: DataFrame, volumes: DataFrame) -> DataFrame:

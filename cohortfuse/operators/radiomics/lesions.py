@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.connected import MAX_LOCAL_EDGES
 from cohortfuse.operators.radiomics.counters import find_lesion_pieces
-from cohortfuse.operators.radiomics.region import AXES
 from cohortfuse.operators.radiomics.tiles import TILE_SIDE, TileCounts
 from cohortfuse.operators.skew import number_rows
+from cohortfuse.schemas import AXES
 
 
 def find_lesions(region: DataFrame, side: int = TILE_SIDE, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:

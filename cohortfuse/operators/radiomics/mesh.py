@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.radiomics.region import usable_spacings
-from cohortfuse.sources.tables import small_table
 
 # Corner (x, y, z) is bit 4x + 2y + z of a pattern.
 _CORNERS = list(product((0, 1), repeat=3))
@@ -91,7 +91,8 @@ def count_patterns(region: DataFrame) -> DataFrame:
     # A strip borders four columns of cells, and its first voxel also tops the last cells of the strip below.
     shared = (
         strips.selectExpr(
-            "subject", "x", "y", f"stack(2, start, bits, start - {_STRIP}, shiftleft(bits & 1, {_STRIP})) AS (start, bits)"
+            "* EXCEPT (start, bits)",
+            f"stack(2, start, bits, start - {_STRIP}, shiftleft(bits & 1, {_STRIP})) AS (start, bits)",
         )
         .where("bits != 0")
         .selectExpr("*", "explode(array(0, 1, 2, 3)) AS edge")
@@ -110,7 +111,8 @@ def count_patterns(region: DataFrame) -> DataFrame:
 
 
 def mesh_features(region: DataFrame, volumes: DataFrame) -> DataFrame:
-    shapes = small_table(region.sparkSession, cell_shapes(), "pattern int, volume double, triangles array<array<double>>")
+    schema = "pattern int, volume double, triangles array<array<double>>"
+    shapes = small_table(region.sparkSession, cell_shapes(), schema)
     triangle_area = "hypot(hypot(t[0] * sy * sz, t[1] * sx * sz), t[2] * sx * sy)"
     totals = {
         "volume": "sum(count * volume * sx * sy * sz)",

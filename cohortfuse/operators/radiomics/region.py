@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import finite
-
-AXES = ("x", "y", "z")
-SPACING = ("sx", "sy", "sz")
+from cohortfuse.schemas import AXES, SPACING
 
 # Intensities fall into bins of this width from 0. A subject's grey levels are its bins, counted from 1 at the
 # lowest. All counting is done on bins, so that no voxel has to be joined with its subject's minimum.
@@ -27,7 +25,8 @@ def tumour_region(voxels: DataFrame) -> DataFrame:
 def level_ranges(region: DataFrame) -> DataFrame:
     """Per subject: ``base_bin``, which turns bins into levels by subtraction, and ``top_level``."""
     base = f"{bin_of('min(intensity)')} - 1"
-    return region.groupBy("subject").agg(*named({"base_bin": base, "top_level": f"{bin_of('max(intensity)')} - ({base})"}))
+    ranges = {"base_bin": base, "top_level": f"{bin_of('max(intensity)')} - ({base})"}
+    return region.groupBy("subject").agg(*named(ranges))
 
 
 def with_levels(counts: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortfuse.functions.sql import array_of
 from cohortfuse.operators.connected import MAX_LOCAL_EDGES, connected_components
 from cohortfuse.operators.radiomics.counters import STEPS, TABLE_COLUMNS, Counts, Tiles
-from cohortfuse.operators.radiomics.region import AXES
 from cohortfuse.runtime import new_folder
+from cohortfuse.schemas import AXES
 from cohortfuse.sources.tables import save_table
 
 # A tile with its rim must fit one byte per axis, and leave a byte value unused.
@@ -49,7 +49,8 @@ def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     packed = "bigint(intensity)"
     for axis in AXES:
         packed = f"({packed}) * 256 + ({axis} - tile_{axis} + 1)"
-    return region.groupBy("subject", *(f"tile_{axis}" for axis in AXES)).agg(F.expr(f"collect_list({packed}) AS voxels"))
+    corner = [f"tile_{axis}" for axis in AXES]
+    return region.groupBy("subject", *corner).agg(F.expr(f"collect_list({packed}) AS voxels"))
 
 
 def _as_batch(tiles: Tiles, table: str, voxels: np.ndarray, given: dict) -> pa.RecordBatch:
@@ -79,13 +80,13 @@ class TileCounts:
                 for start, end in pairwise([*starts, len(batch)]):
                     tiles = Tiles(batch[start:end], side, first_piece)
                     first_piece += tiles.size
-                    yield pa.concat_batches([_as_batch(tiles, *rows) for counter in counters for rows in counter(tiles)])
+                    yield pa.concat_batches([_as_batch(tiles, *rows) for each in counters for rows in each(tiles)])
 
         return cls(cut_into_tiles(region, side).mapInArrow(count, from_arrow_schema(_SCHEMA)))
 
-    def saved(self) -> "TileCounts":
-        """Write the counts to the shared folder. This must be done before more than one table is used."""
-        folder = new_folder(self._rows.sparkSession, "tile-counts")
+    def saved(self, folder: str | None = None) -> "TileCounts":
+        """Write the counts, by default to the shared folder. This must be done before two tables are used."""
+        folder = folder or new_folder(self._rows.sparkSession, "tile-counts")
         return TileCounts(save_table(self._rows, folder, partition_by=["table_no"]))
 
     def __getitem__(self, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 from cohortfuse.functions.sql import array_of, literal, literals, named, quoted
 from cohortfuse.functions.times import utc_day
 from cohortfuse.functions.values import finite
-from cohortfuse.operators.columns import union_all
+from cohortfuse.operators.basics import union_all
 from cohortfuse.schemas import (
     BOOKKEEPING_COLUMNS,
     EXPECTED_IMAGING_RECORDS,

@@ -50,6 +50,11 @@ def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> b
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= broadcast_bytes
 
 
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle join with ``keys``, drop the rows that cannot match, if a broadcast can tell which."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def attach_facts(
     rows: DataFrame,
     facts: DataFrame,

@@ -19,7 +19,8 @@ _CATEGORIES = f"""categories AS (
     FROM {_cells(CATEGORY_HEADERS)} WHERE NOT {missing("cell")})"""
 
 _SWITCHED_ON = f"""WITH {_CATEGORIES}, named AS (SELECT row_id, list(feature_name) AS names FROM categories GROUP BY 1),
-kept AS (SELECT *, coalesce(names, []) AS switched_on FROM clinical_cases LEFT JOIN named USING (row_id) WHERE {IS_KEPT})"""
+kept AS (
+    SELECT *, coalesce(names, []) AS switched_on FROM clinical_cases LEFT JOIN named USING (row_id) WHERE {IS_KEPT})"""
 
 # The records of the ingest job without the time of the run, which SQL cannot know.
 CLINICAL_RECORDS = f"""{_SWITCHED_ON}

@@ -1,6 +1,6 @@
 """The design matrix and its statistics restated for DuckDB."""
 
-from cohortfuse.plans.common_sql import current, each, finite, number, over_groups, texts
+from cohortfuse.plans.common_sql import current, finite, number, over_groups, texts
 from cohortfuse.schemas import GROUP_SCHEMAS, LEAKAGE_COLUMNS, MODALITIES, PANEL_GENES, RADIOMIC_FEATURES
 
 _CLINICAL = [name for name in GROUP_SCHEMAS["clinical"].values if name not in (*LEAKAGE_COLUMNS, "survivalstatus")]

@@ -6,7 +6,7 @@ from cohortfuse.functions.sql import named
 from cohortfuse.functions.times import utc_day_of_epoch
 from cohortfuse.jobs.store import append_puts, save_current_records, screen_puts, upsert_puts
 from cohortfuse.operators import puts, records
-from cohortfuse.operators.columns import union_all
+from cohortfuse.operators.basics import union_all
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import GROUP_SCHEMAS, VERSION_COLUMNS
 from cohortfuse.sources.tables import read_stores, read_table

@@ -7,7 +7,7 @@ from cohortfuse.functions.sql import named
 from cohortfuse.jobs.training import train_model
 from cohortfuse.plans.store import describe_records
 from cohortfuse.runtime import new_folder
-from cohortfuse.schemas import MODALITIES
+from cohortfuse.schemas import GROUP_SCHEMAS
 from cohortfuse.sources.tables import read_stores, read_table
 from cohortfuse.streaming.imaging import StudyArrivals, VolumeRefresh
 from cohortfuse.streaming.monitors import CaseReadiness, Completeness, EndpointMetrics
@@ -15,8 +15,8 @@ from cohortfuse.streaming.puts import LatestRecords, PutIngest, Scoring
 from cohortfuse.streaming.runner import replay_table
 
 
-def _replay(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return replay_table(spark, f"{tables}/{name}.parquet", new_folder(spark, "replay"))
+def _replay(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
+    return replay_table(spark, f"{tables}/{name}.parquet", new_folder(spark, f"replay-{name}"), columns or ["*"])
 
 
 def stream_put_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,21 +37,26 @@ def stream_latest_records(spark: SparkSession, tables: str) -> DataFrame:
 def stream_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How the imaging group filled up, in steps of 15 seconds, and from when training could start."""
     job = Completeness(spark, new_folder(spark, "completeness"))
-    job.start(_replay(spark, tables, "imaging_store")).awaitTermination()
+    job.start(_replay(spark, tables, "imaging_store", "write_time")).awaitTermination()
     return job.read()
 
 
 def stream_case_readiness(spark: SparkSession, tables: str) -> DataFrame:
     """The cases whose records have arrived in all three groups, and which one they waited for."""
     job = CaseReadiness(spark, new_folder(spark, "case-readiness"))
-    job.start({group: _replay(spark, tables, f"{group}_store") for group in MODALITIES}).awaitTermination()
+    writes = {
+        group: _replay(spark, tables, f"{group}_store", schema.record_id, "write_time", "is_deleted")
+        for group, schema in GROUP_SCHEMAS.items()
+    }
+    job.start(writes).awaitTermination()
     return job.read()
 
 
 def stream_study_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """What has arrived of each study, and when it had enough slices and a segmentation."""
     job = StudyArrivals(spark, new_folder(spark, "study-arrivals"))
-    job.start(_replay(spark, tables, "scan_files")).awaitTermination()
+    listing = ("file_path", "subject", "study_uid", "modality", "sop_uid", "arrived_at")
+    job.start(_replay(spark, tables, "scan_files", *listing)).awaitTermination()
     return job.read()
 
 

@@ -156,6 +156,10 @@ RADIOMIC_FAMILIES = {
 RADIOMIC_FEATURES = tuple(name for names in RADIOMIC_FAMILIES.values() for name in names)
 PROVENANCE_COLUMNS = ("imagename", "maskname")
 
+# The axes of a voxel grid (row, column, slice), and the millimetres per step along each.
+AXES = ("x", "y", "z")
+SPACING = ("sx", "sy", "sz")
+
 # Every stored record carries these. The three times order a record's versions.
 VERSION_COLUMNS = ("eventtime", "write_time", "api_invocation_time")
 BOOKKEEPING_COLUMNS = (*VERSION_COLUMNS, "is_deleted")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortfuse.functions.sql import quoted
-from cohortfuse.operators.columns import require_columns
+from cohortfuse.operators.basics import require_columns
 from cohortfuse.operators.skew import number_rows
 from cohortfuse.schemas import CLINICAL_HEADERS
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import finite
-from cohortfuse.operators.imaging.review import AXES, BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
+from cohortfuse.operators.imaging.review import BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
+from cohortfuse.schemas import AXES
 from cohortfuse.sources.files import as_uri
 from cohortfuse.sources.task_files import file_stem, replacing
 

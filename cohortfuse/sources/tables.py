@@ -1,11 +1,9 @@
 """Parquet tables: plain ones, ones that grow by whole loads, and ones that are updated by key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortfuse.functions.sql import quoted
@@ -38,20 +36,6 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, columns: Mapping[str, Sequence] | Sequence[tuple], schema: str) -> DataFrame:
-    """A table of constants or model parameters, from columns by name or from rows."""
-    struct = StructType.fromDDL(schema)
-    if not isinstance(columns, Mapping):
-        columns = {name: [row[index] for row in columns] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(dict(columns), to_arrow_schema(struct)), struct)
-
-
-def load_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the ``load=N`` folders in a folder, rising."""
-    names = files.list_names(spark, folder)
-    return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
-
-
 class LoadTable:
     """A table that grows by numbered loads, each of which appears whole or not at all.
 
@@ -64,7 +48,8 @@ class LoadTable:
         self.partition_by = partition_by
 
     def loads(self) -> list[int]:
-        return load_numbers(self.spark, self.path)
+        names = files.list_names(self.spark, self.path)
+        return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
 
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1

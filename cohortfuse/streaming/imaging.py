@@ -8,18 +8,30 @@ from cohortfuse.functions.sql import named
 from cohortfuse.jobs.imaging import convert_subjects
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
 from cohortfuse.operators.imaging.screening import MIN_SLICES, file_headers
-from cohortfuse.runtime import checkpoint, concurrently
+from cohortfuse.runtime import concurrently
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 from cohortfuse.sources.volumes import VolumeStore
-from cohortfuse.streaming.runner import start
+from cohortfuse.streaming.runner import start, start_stateful
 
-_STUDY_TOTALS = {
-    "n_ct_uids": "count(ct_uid)",
-    "n_seg": "sum(n_seg)",
-    "first_at": "min(first_at)",
-    "last_at": "max(last_at)",
-    "seg_at": "min(seg_at)",
-}
+
+def _summarise_studies(slices: DataFrame) -> DataFrame:
+    totals = {
+        "n_ct_uids": "count(ct_uid)",
+        "n_seg": "sum(n_seg)",
+        "first_at": "min(first_at)",
+        "last_at": "max(last_at)",
+        "seg_at": "min(seg_at)",
+    }
+    # Spark turns the filter on the rank into a top-k in every task, ahead of the shuffle.
+    enough = (
+        slices.where("ct_uid IS NOT NULL")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(STUDY)} ORDER BY first_at) AS place")
+        .where(f"place = {MIN_SLICES}")
+        .selectExpr(*STUDY, "first_at AS enough_at")
+    )
+    ready_at = "IF(seg_at IS NULL OR enough_at IS NULL, NULL, greatest(seg_at, enough_at))"
+    studies = slices.groupBy(STUDY).agg(*named(totals)).join(enough, STUDY, "left")
+    return studies.selectExpr("* EXCEPT (seg_at, enough_at)", f"{ready_at} AS ready_at")
 
 
 class StudyArrivals:
@@ -41,22 +53,12 @@ class StudyArrivals:
             "seg_at": "min(IF(modality = 'SEG', arrived_at, NULL))",
         }
         by_slice = image_files(files).groupBy(*STUDY, F.expr("IF(modality = 'CT', sop_uid, NULL) AS ct_uid"))
-        return start(by_slice.agg(*named(arrivals)), self._write, self.output, "update", interval)
+        return start_stateful(by_slice.agg(*named(arrivals)), self._write, self.output, interval)
 
-    def _write(self, batch: DataFrame, batch_no: int) -> None:
-        changed = checkpoint(batch)
+    def _write(self, changed: DataFrame, batch_no: int) -> None:
         self.slices.upsert(changed, batch_no)
-        slices = self.slices.read().join(changed.select(STUDY).distinct(), STUDY, "left_semi")
-        # Spark turns the filter on the rank into a top-k in every task, ahead of the shuffle.
-        enough = (
-            slices.where("ct_uid IS NOT NULL")
-            .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(STUDY)} ORDER BY first_at) AS place")
-            .where(f"place = {MIN_SLICES}")
-            .selectExpr(*STUDY, "first_at AS enough_at")
-        )
-        studies = slices.groupBy(STUDY).agg(*named(_STUDY_TOTALS)).join(enough, STUDY, "left")
-        ready_at = "IF(seg_at IS NULL OR enough_at IS NULL, NULL, greatest(seg_at, enough_at))"
-        self.studies.upsert(studies.selectExpr("* EXCEPT (seg_at, enough_at)", f"{ready_at} AS ready_at"), batch_no)
+        touched = self.slices.read().join(changed.select(STUDY).distinct(), STUDY, "left_semi")
+        self.studies.upsert(_summarise_studies(touched), batch_no)
 
     def read(self) -> DataFrame:
         return self.studies.read()
@@ -83,4 +85,4 @@ class VolumeRefresh:
             touched = headers.where(f"load = {batch_no}").select("subject").distinct()
             convert_subjects(self._pictures.read(), frames, self.volumes, touched, headers.drop("load"))
 
-        return start(files, write, self.output, "append", interval)
+        return start(files, write, self.output, interval)

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortfuse.functions.metrics import CELLS, TOTAL
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.times import utc_day
-from cohortfuse.operators.columns import union_all
+from cohortfuse.operators.basics import union_all
 from cohortfuse.operators.records import Stores, record_id
 from cohortfuse.operators.replies import parse, reply_counts, without_redeliveries
 from cohortfuse.operators.skew import running_total
 from cohortfuse.schemas import EXPECTED_IMAGING_RECORDS, MODALITIES
 from cohortfuse.sources.tables import KeyedTable
-from cohortfuse.streaming.runner import start
+from cohortfuse.streaming.runner import start_stateful
 
 
 class Completeness:
@@ -29,7 +29,7 @@ class Completeness:
     def start(self, writes: DataFrame, interval: str | None = None) -> StreamingQuery:
         counts = writes.groupBy(F.window("write_time", "15 seconds")).count()
         counts = counts.selectExpr("window.start AS interval_start", "count AS n_written")
-        return start(counts, self.table.upsert, self.output, "update", interval)
+        return start_stateful(counts, self.table.upsert, self.output, interval)
 
     def read(self, expected: int = EXPECTED_IMAGING_RECORDS) -> DataFrame:
         """The total is added on reading, since one late row would change it for every later interval."""
@@ -60,7 +60,7 @@ class CaseReadiness:
             .selectExpr("*", f"greatest({', '.join(first)}) AS ready_at")
             .selectExpr("*", f"CASE ready_at {last} END AS waited_for")
         )
-        return start(ready, self.table.upsert, self.output, "update", interval)
+        return start_stateful(ready, self.table.upsert, self.output, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,7 +81,7 @@ class EndpointMetrics:
             .agg(*named(sums))
             .selectExpr("*", f"try_divide(tp + tn, {TOTAL}) AS accuracy")
         )
-        return start(days, self.table.upsert, self.output, "update", interval)
+        return start_stateful(days, self.table.upsert, self.output, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortfuse.operators.model.design import assemble, clinical_context, raw_vector
 from cohortfuse.operators.puts import accepted, best_per_record, judge, rejected, typed_records, without_retries
 from cohortfuse.operators.records import Stores
+from cohortfuse.operators.skew import thin_out
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import GROUP_SCHEMAS
 from cohortfuse.sources.feature_group import FeatureGroup, with_bookkeeping
 from cohortfuse.sources.model_files import load_model
 from cohortfuse.sources.tables import KeyedTable, LoadTable
-from cohortfuse.streaming.runner import start
+from cohortfuse.streaming.runner import start_stateful
 
 
 class PutIngest:
@@ -25,16 +26,14 @@ class PutIngest:
         self.quarantine = LoadTable(spark, f"{output}/rejected_puts")
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start(judge(without_retries(puts)), self._write, self.output, "append", interval)
-
-    def _write(self, batch: DataFrame, batch_no: int) -> None:
-        judged = checkpoint(batch)
+        return start_stateful(judge(without_retries(puts)), self._write, self.output, interval)
 
+    def _write(self, judged: DataFrame, batch_no: int) -> None:
         def append(group: str) -> None:
             self.groups[group].append(typed_records(accepted(judged), group), batch_no)
 
         quarantine = partial(self.quarantine.append, rejected(judged), batch_no)
-        concurrently(batch.sparkSession, quarantine, *(partial(append, group) for group in self.groups))
+        concurrently(judged.sparkSession, quarantine, *(partial(append, group) for group in self.groups))
 
     def read(self) -> dict[str, DataFrame]:
         return {name: group.read() for name, group in self.groups.items()}
@@ -53,15 +52,13 @@ class LatestRecords:
         }
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start(best_per_record(accepted(judge(puts))), self._write, self.output, "update", interval)
-
-    def _write(self, batch: DataFrame, batch_no: int) -> None:
-        changed = checkpoint(batch)
+        return start_stateful(best_per_record(accepted(judge(puts))), self._write, self.output, interval)
 
+    def _write(self, changed: DataFrame, batch_no: int) -> None:
         def upsert(group: str) -> None:
             self.tables[group].upsert(with_bookkeeping(typed_records(changed, group)).hint("rebalance"), batch_no)
 
-        concurrently(batch.sparkSession, *(partial(upsert, group) for group in self.tables))
+        concurrently(changed.sparkSession, *(partial(upsert, group) for group in self.tables))
 
     def read(self) -> dict[str, DataFrame]:
         return {group: table.read() for group, table in self.tables.items()}
@@ -83,12 +80,12 @@ class Scoring:
         context = checkpoint(clinical_context(stores, features).drop("label"))
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            scored = model.score(assemble(batch, context, features))
+            scored = model.score(assemble(batch, thin_out(context, batch.select("case_id")), features))
             self.predictions.append(scored.selectExpr("put_id", "* EXCEPT (put_id)"), batch_no)
 
         records = typed_records(accepted(judge(without_retries(puts.where("feature_group = 'genomic'")))), "genomic")
         genomic = records.selectExpr("origin_no AS put_id", "case_id", raw_vector(records, features, "genomic"))
-        return start(genomic, write, self.output, "append", interval)
+        return start_stateful(genomic, write, self.output, interval)
 
     def read(self) -> DataFrame:
         return self.predictions.read()

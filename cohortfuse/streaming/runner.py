@@ -1,16 +1,18 @@
 """Reading tables as streams, and starting streams that write in idempotent batches."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortfuse.sources.files import publish
+from cohortfuse.sources.files import publish, scratch_folder
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, in the schema of those present now."""
@@ -18,35 +20,55 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, staging: str, batches: int = 3) -> DataFrame:
-    """A table at rest as a stream of several batches, to fill a streaming job's output from history.
+def replay_table(
+    spark: SparkSession, path: str, staging: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Columns of a table at rest as a stream of several batches, to fill a streaming job's output from history.
 
     Batches are made of files. A table with too few of them is first copied to ``staging`` in more pieces.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(*columns)
     if len(table.inputFiles()) < batches:
         pieces = batches * max(table.rdd.getNumPartitions(), 1)
         publish(spark, staging, lambda folder: table.repartition(pieces).write.mode("append").parquet(folder))
         path, table = staging, spark.read.schema(table.schema).parquet(staging)
-    return watch_folder(spark, path, math.ceil(len(table.inputFiles()) / batches))
+    return watch_folder(spark, path, math.ceil(len(table.inputFiles()) / batches)).select(*columns)
 
 
-def start(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output: str, mode: str, interval: str | None
-) -> StreamingQuery:
+def start(stream: DataFrame, write_batch: BatchWriter, output: str, interval: str | None = None) -> StreamingQuery:
     """Run until the input that is there now is done, or for good with a batch every ``interval``.
 
-    Progress is kept in ``output/progress``. After a stop the unfinished batch comes again under its number,
-    so ``write_batch`` must be idempotent. No job here drops late rows, so state never expires; it is kept on
-    disk rather than on the heap, unless the session names a state store of its own.
+    A batch holds the rows that are new or have changed. Progress is kept in ``output/progress``. After a stop
+    the unfinished batch comes again under its number, so ``write_batch`` must be idempotent.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start(checkpointLocation=f"{output}/progress")
-    settings.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{output}/progress")
+
+
+def start_stateful(
+    stream: DataFrame, write_batch: BatchWriter, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``start``, for a stream that aggregates or drops duplicates.
+
+    Reading a batch is what updates the state, so each batch is read exactly once, into a scratch table. The
+    writer may then read that often or, after a restart, not at all; and it works in the job's own session,
+    where adaptive execution is not switched off.
+
+    No job here drops late rows, so state never expires. It is kept on disk rather than on the heap, unless the
+    session names a state store of its own.
+    """
+    spark = stream.sparkSession
+
+    def stage_and_write(batch: DataFrame, batch_no: int) -> None:
+        with scratch_folder(spark, "batch") as folder:
+            batch.write.parquet(folder)
+            write_batch(spark.read.schema(batch.schema).parquet(folder), batch_no)
+
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        return start(stream, stage_and_write, output, interval)
+    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
     try:
-        return writer.start(checkpointLocation=f"{output}/progress")
+        return start(stream, stage_and_write, output, interval)
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        spark.conf.unset(_STATE_STORE_SETTING)

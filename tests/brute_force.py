@@ -93,7 +93,8 @@ def axes(region: Region, spacing) -> dict:
 
 
 def diameters(region: Region, spacing) -> dict:
-    points = np.array([_moved(voxel, face, 0.5) for voxel in region for face in FACES if _moved(voxel, face) not in region])
+    outer_faces = [(voxel, face) for voxel in region for face in FACES if _moved(voxel, face) not in region]
+    points = np.array([_moved(voxel, face, 0.5) for voxel, face in outer_faces])
     largest = np.zeros(4)
     for point in points:
         offsets = points - point

@@ -47,7 +47,10 @@ def assert_same_rows(actual, expected, absolute: float = 1e-9) -> None:
     def sort_key(value):
         return (value is None, list(map(sort_key, value)) if isinstance(value, list) else value)
 
-    actual, expected = (sorted(rows, key=lambda row: [sort_key(row[name]) for name in names]) for rows in (actual, expected))
-    for found, wanted in zip(actual, expected):
-        differences = {name: (found[name], wanted[name]) for name in names if not _is_close(found[name], wanted[name], absolute)}
+    def in_order(rows: list[dict]) -> list[dict]:
+        return sorted(rows, key=lambda row: [sort_key(row[name]) for name in names])
+
+    for found, wanted in zip(in_order(actual), in_order(expected)):
+        differing = [name for name in names if not _is_close(found[name], wanted[name], absolute)]
+        differences = {name: (found[name], wanted[name]) for name in differing}
         assert not differences, f"in the row of {[found[name] for name in names[:3]]}"

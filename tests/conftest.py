@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cohortfuse.runtime import build_session
+from cohortfuse.sources.tables import LoadTable
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -40,3 +41,22 @@ def tiny_tables() -> str:
 def odd_tables(tmp_path_factory) -> str:
     """A few dozen cases in which nearly everything is odd."""
     return write_odd_tables(tmp_path_factory.mktemp("odd-tables"))
+
+
+@pytest.fixture
+def stop_after_write(monkeypatch):
+    """Arrange that a job fails once, right after it has published a given load of a table."""
+    append = LoadTable.append
+
+    def arrange(table_ending: str, stop_at_load: int) -> None:
+        armed = [True]
+
+        def append_then_stop(table: LoadTable, rows, load=None) -> None:
+            append(table, rows, load)
+            if table.path.endswith(table_ending) and stop_at_load in table.loads() and armed:
+                armed.clear()
+                raise RuntimeError("stopped on purpose")
+
+        monkeypatch.setattr(LoadTable, "append", append_then_stop)
+
+    return arrange

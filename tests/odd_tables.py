@@ -93,7 +93,8 @@ class _Builder:
             group = self.pick(*GROUP_SCHEMAS)
             schema = GROUP_SCHEMAS[group]
             names = self.random.sample(list(schema.values), 4) + [*schema.values][-1:] * (put_id % 2)
-            entries = [(name.upper(), self.rarely("1", *NUMBERS, *NOT_NUMBERS, *MISSING * 3, chance=0.2)) for name in names]
+            odd_values = (*NUMBERS, *NOT_NUMBERS, *MISSING * 3)
+            entries = [(name.upper(), self.rarely("1", *odd_values, chance=0.2)) for name in names]
             entries.append((schema.record_id.title(), self.pick(*IDS[:8], *IDS[-4:], "NEW-1", None)))
             entries.append(("EventTime", self.rarely(repr(self.moment().timestamp()), "-1", "4e9", "0", "soon", None)))
             entries += self.rarely([], [None], [(None, "1")], [(" vim", "1")], [("is_deleted", "1")], entries[:1])
@@ -108,7 +109,8 @@ class _Builder:
         for request_id in range(70):
             model = self.pick("one", "One", "never", "survivors", "broken")
             truths = (0,) if model == "survivors" else (0, 0, 1, 1, None, -1, 2**31 - 1)
-            cases = [self.rarely((self.pick(*IDS, None), self.pick(*truths)), None) for _ in range(self.pick(0, 1, 4, 9))]
+            n_cases = self.pick(0, 1, 4, 9)
+            cases = [self.rarely((self.pick(*IDS, None), self.pick(*truths)), None) for _ in range(n_cases)]
             scores = ("0", "0.5", "-0") if model == "never" else ("0", " .5", "0.5000001 ", "1", "9e-1", "0.2")
             pieces = [self.rarely(self.pick(*scores), "nan", "1.1", "-.1", "\t1", "", chance=0.03) for _ in cases]
             text = self.pick(",", "\n", "\r\n", ", ,").join(pieces) + self.pick("", "\n")
@@ -120,7 +122,8 @@ class _Builder:
         return columns, rows + rows[::3]
 
     def picture(self, *values: int, n_rows: int = 3) -> dict:
-        return {"n_rows": n_rows, "n_cols": 4, "pixels": [[self.pick(*values) for _ in range(4)] for _ in range(n_rows)]}
+        pixels = [[self.pick(*values) for _ in range(4)] for _ in range(n_rows)]
+        return {"n_rows": n_rows, "n_cols": 4, "pixels": pixels}
 
     def study(self, subject: str, study_uid: str, fault: str) -> tuple[list[dict], list[dict]]:
         """Twelve slices and a segmentation, spoilt in the one way that ``fault`` names."""
@@ -144,9 +147,11 @@ class _Builder:
         files = [*slices, seg]
         match fault:
             case "no_ct" | "no_seg":
-                files = [each | {"modality": None} if f"no_{each['modality'].lower()}" == fault else each for each in files]
+                for each in slices if fault == "no_ct" else [seg]:
+                    each["modality"] = None
             case "no_refs" | "null_refs" | "one_match" | "nine_matches" | "late_mask":
-                seg["ref_uids"] = {"no_refs": [], "null_refs": None, "one_match": ["u1", None, "lost"]}.get(fault, uids[:9])
+                too_few = {"no_refs": [], "null_refs": None, "one_match": ["u1", None, "lost"]}
+                seg["ref_uids"] = too_few.get(fault, uids[:9])
                 if fault == "late_mask":
                     seg["ref_uids"] = uids[:11]
                     frames[11] |= self.picture(1)
@@ -165,7 +170,8 @@ class _Builder:
             case "no_spacing" | "late_no_spacing":
                 slices[0 if fault == "no_spacing" else 1]["px_col"] = self.pick(*ODD_DOUBLES)
             case "resent":
-                files += [slices[no] | {"file_path": f"{subject}/{study_uid}/z{no}.dcm"} | self.picture(7) for no in (2, 6)]
+                for no in (2, 6):
+                    files.append(slices[no] | {"file_path": f"{subject}/{study_uid}/z{no}.dcm"} | self.picture(7))
                 files[-1]["pos_z"] = self.pick(*ODD_DOUBLES)
             case "equal_heights":
                 slices[4]["pos_z"] = frames[3]["pos_z"] = -0.0
@@ -189,7 +195,8 @@ class _Builder:
         files += [{"subject": "strays", "file_path": path} for path in ("a.dcm", "/b.dcm", "strays/c.dcm", "d.json")]
         files += [files[0] | {"file_path": "none/x.DCM"}, files[0] | {"file_path": "none/y.dcm", "sop_uid": None}]
         files = [each | {"size_bytes": self.pick(0, 10, 2**33), "arrived_at": self.moment()} for each in files]
-        roster = [{"subject": each, "requested_at": START} for each in [*faults[:-3], *faults[-2:], "many", "many", "gone"]]
+        requested = [*faults[:-3], *faults[-2:], "many", "many", "gone"]
+        roster = [{"subject": subject, "requested_at": START} for subject in requested]
         file_columns = {"file_path": TEXT, "subject": TEXT, "size_bytes": LONG, "arrived_at": TIME}
         file_columns |= dict.fromkeys(("study_uid", "modality", "sop_uid"), TEXT)
         file_columns |= dict.fromkeys(("pos_x", "pos_y", "pos_z", "px_row", "px_col"), DOUBLE)
@@ -238,7 +245,8 @@ class _Builder:
                 for place, intensity, label in cells
             ]
         volumes = [
-            {"subject": subject, "sx": self.pick(0.6, 1.0), "sy": 0.8, "sz": 0.0 if "zero" in subject else self.pick(0.5, 3.0)}
+            {"subject": subject, "sx": self.pick(0.6, 1.0), "sy": 0.8}
+            | {"sz": 0.0 if subject == "zero spacing" else self.pick(0.5, 3.0)}
             | {"image_name": f"{subject} image", "mask_name": f"{subject} mask"}
             for subject in [*shapes, "no voxels"]
             if subject != "no spacing"

@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.radiomics import counters, sizes, tones
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
 from cohortfuse.operators.radiomics.diameters import diameter_features
@@ -17,7 +18,7 @@ from cohortfuse.operators.radiomics.region import level_ranges, tumour_region
 from cohortfuse.operators.radiomics.tiles import TileCounts, cut_into_tiles
 from cohortfuse.plans import imaging_sql, radiomics
 from cohortfuse.schemas import RADIOMIC_FAMILIES, RADIOMIC_FEATURES
-from cohortfuse.sources.tables import read_volumes, small_table
+from cohortfuse.sources.tables import read_volumes
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
 
