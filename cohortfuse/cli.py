@@ -12,6 +12,7 @@ from cohortfuse.jobs import clinical, datasets, end_to_end, endpoints, genomic,
 from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.datasets import ALL_MODALITIES, DATA_TYPES
 from cohortfuse.operators.imaging.catalogue import numbered_subjects
+from cohortfuse.operators.imaging.stacking import ALIGNMENTS
 from cohortfuse.runtime import build_session
 from cohortfuse.schemas import MODALITIES
 from cohortfuse.sources.clinical_csv import read_clinical_csv
@@ -34,6 +35,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder to write to"},
     "run-time": {"type": float, "help": "event time of the records in epoch seconds (default: now)"},
     "waves": {"type": int, "default": 1, "help": "save the subjects in this many parts, to lose less to a stop"},
+    "alignment": {"choices": list(ALIGNMENTS), "default": "order", "help": "how mask frames find their slices"},
     "data-type": {"choices": list(DATA_TYPES), "default": ALL_MODALITIES},
     "current-only": {"action": "store_true", "help": "join only each id's current record"},
     "trees": {"type": int, "default": training.PRODUCTION_SETTINGS.n_trees, "help": "number of boosted trees"},
@@ -69,7 +71,8 @@ def decode_dicom(spark: SparkSession, args: Namespace) -> None:
 def convert_images(spark: SparkSession, args: Namespace) -> None:
     """Stack and save the volumes of the subjects that are not done yet."""
     store = VolumeStore(spark, f"{args.store}/volumes")
-    subjects = imaging.convert_roster(_roster(spark, args), *read_scans(spark, args.scans), store, args.waves)
+    settings = imaging.ConversionSettings(args.alignment, args.waves)
+    subjects = imaging.convert_roster(_roster(spark, args), *read_scans(spark, args.scans), store, settings)
     subjects.groupBy("status", "reason").count().show()
 
 
@@ -77,7 +80,8 @@ def ingest_imaging(spark: SparkSession, args: Namespace) -> None:
     """Convert subjects, and append their 107 tumour features to the imaging feature group."""
     store, group = VolumeStore(spark, f"{args.store}/volumes"), FeatureGroup(spark, f"{args.store}/{args.group_name}")
     files, frames = read_scans(spark, args.scans)
-    imaging.ingest_imaging(_roster(spark, args), files, frames, store, group, args.run_time, args.waves)
+    settings = imaging.ConversionSettings(args.alignment, args.waves)
+    imaging.ingest_imaging(_roster(spark, args), files, frames, store, group, args.run_time, settings)
 
 
 def export_volumes(spark: SparkSession, args: Namespace) -> None:
@@ -127,8 +131,8 @@ _COMMANDS = {
     ingest_genomic: ("matrices", "group", "run-time"),
     ingest_clinical: ("extract", "group", "run-time"),
     decode_dicom: ("dicom", "output"),
-    convert_images: ("scans", "store", "waves"),
-    ingest_imaging: ("scans", "store", "group-name", "waves", "run-time"),
+    convert_images: ("scans", "store", "alignment", "waves"),
+    ingest_imaging: ("scans", "store", "group-name", "alignment", "waves", "run-time"),
     export_volumes: ("store", "output"),
     export_dataset: (*MODALITIES, "output", "data-type", "current-only"),
     train: (*MODALITIES, "output", "trees", "keep-leakage"),

@@ -3,6 +3,8 @@
 A bad file, study or subject is a row with a reason, never an exception, so it cannot stop the others.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,21 @@ from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import save_table
 from cohortfuse.sources.volumes import VolumeStore, by_subject
 
-ALIGNMENTS = {"order": stacking.pair_by_order, "height": stacking.pair_by_height, "uid": stacking.pair_by_uid}
-
 _REASON = "CASE WHEN outcome != 'ok' THEN outcome WHEN NOT has_tumour THEN 'no_label_1' END"
 _STATUS = "CASE WHEN reason IS NULL THEN 'completed' WHEN reason = 'no_files' THEN 'skipped' ELSE 'failed' END"
 
 
+@dataclass(frozen=True)
+class ConversionSettings:
+    """``alignment`` is how frames find their slices: by 'order', 'height' or 'uid'.
+
+    The subjects are saved in ``waves``. More of them lose less work to a stop, but scan the files more often.
+    """
+
+    alignment: str = "order"
+    waves: int = 1
+
+
 def decode_dicom(spark: SparkSession, folder: str, output: str) -> list[DataFrame]:
     """Decode the subjects' folders into the tables ``scan_files`` and ``seg_frames``, and return both."""
     with scratch_folder(spark, "decoded-dicom") as scratch:
@@ -52,6 +63,7 @@ def convert_subjects(
     store: VolumeStore,
     subjects: DataFrame | None = None,
     headers: DataFrame | None = None,
+    alignment: str = ConversionSettings.alignment,
 ) -> None:
     """Stack and save the volumes of the given distinct subjects, or of all, and record how each one ended.
 
@@ -61,12 +73,12 @@ def convert_subjects(
     if subjects is not None:
         headers = attach_facts(headers, subjects, "subject", spread_by="study_uid")
     screening = Screening.of(headers, frames).kept()
-    outcomes = choose_studies(headers, screening.studies())
+    outcomes = choose_studies(headers, stacking.aligned_studies(screening, alignment))
     if subjects is not None:
         outcomes = subjects.join(outcomes, "subject", "left").fillna({"outcome": "no_files", "n_files": 0})
     outcomes = checkpoint(outcomes.selectExpr("*", f"{_REASON} AS reason").selectExpr("*", f"{_STATUS} AS status"))
     chosen = outcomes.where("outcome = 'ok'")
-    slices = stacking.with_pictures(stacking.pair_by_order(screening, chosen), chosen, files, frames)
+    slices = stacking.with_pictures(stacking.ALIGNMENTS[alignment](screening, chosen), chosen, files, frames)
     store.save(
         outcomes,
         slices.select("subject", "slice_no", "pixels", "mask"),
@@ -75,18 +87,19 @@ def convert_subjects(
 
 
 def convert_roster(
-    roster: DataFrame, files: DataFrame, frames: DataFrame, store: VolumeStore, waves: int = 1
+    roster: DataFrame,
+    files: DataFrame,
+    frames: DataFrame,
+    store: VolumeStore,
+    settings: ConversionSettings = ConversionSettings(),
 ) -> DataFrame:
-    """Convert the requested subjects that have no recorded outcome yet, and return the rows of all requested.
-
-    Each of the ``waves`` is saved on its own. More waves lose less work to a stop, but scan the files more often.
-    """
+    """Convert the requested subjects that have no recorded outcome yet, and return the rows of all requested."""
     requested = roster.select("subject").distinct()
     pending = checkpoint(requested.join(store.subjects(), "subject", "left_anti")) if store.exists() else requested
-    for wave in range(waves):
-        subjects = pending.where(f"pmod(hash(subject), {waves}) = {wave}") if waves > 1 else pending
+    for wave in range(settings.waves):
+        subjects = pending if settings.waves == 1 else pending.where(f"pmod(crc32(subject), {settings.waves}) = {wave}")
         if not store.exists() or not subjects.isEmpty():
-            convert_subjects(files, frames, store, subjects)
+            convert_subjects(files, frames, store, subjects, alignment=settings.alignment)
     return store.subjects().join(requested, "subject", "left_semi")
 
 
@@ -97,10 +110,10 @@ def ingest_imaging(
     store: VolumeStore,
     group: FeatureGroup,
     run_time: float,
-    waves: int = 1,
+    settings: ConversionSettings = ConversionSettings(),
 ) -> None:
     """Convert the requested subjects, and append a record for each completed one that the group lacks."""
-    completed = convert_roster(roster, files, frames, store, waves).where("status = 'completed'")
+    completed = convert_roster(roster, files, frames, store, settings).where("status = 'completed'")
     if group.has_records():
         completed = completed.join(group.read().select("subject").distinct(), "subject", "left_anti")
     volumes = checkpoint(
@@ -118,13 +131,13 @@ def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, r
 
     The other volumes go to the group's report ``volumes_without_region``.
     """
-    region = tumour_region(voxels)
+    records = imaging_records(tumour_region(voxels), volumes)
     known = volumes.select("subject").union(voxels.select("subject")).distinct()
-    empty = known.join(region.select("subject").distinct(), "subject", "left_anti")
+    empty = known.join(records, "subject", "left_anti").withColumn("reason", F.lit("no_label_1"))
     concurrently(
         voxels.sparkSession,
-        lambda: group.append_new(imaging_records(region, volumes).withColumn("eventtime", F.lit(float(run_time)))),
-        lambda: group.report("volumes_without_region").append(empty.withColumn("reason", F.lit("no_label_1"))),
+        lambda: group.append_new(records.withColumn("eventtime", F.lit(float(run_time)))),
+        lambda: group.report("volumes_without_region").append(empty),
     )
 
 
@@ -138,9 +151,8 @@ def export_volumes(store: VolumeStore, output: str) -> None:
     )
 
 
-def align_studies(files: DataFrame, frames: DataFrame, output: str, alignment: str) -> DataFrame:
-    """Write the paired slices and masks of every valid study under one of the ``ALIGNMENTS``, and return them."""
-    pair = ALIGNMENTS[alignment]
+def align_studies(files: DataFrame, frames: DataFrame, output: str, pair: stacking.Pairing) -> DataFrame:
+    """Write the paired slices and masks of every valid study, chosen or not, and return them."""
     screening = Screening.of(file_headers(files), frames).kept()
     valid = checkpoint(screening.studies().where("verdict = 'ok'"))
     slices = stacking.with_pictures(pair(screening, valid), valid, files, frames)

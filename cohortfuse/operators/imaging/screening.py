@@ -113,7 +113,7 @@ class Screening:
         return Screening(self.segmentations, *concurrently(self.slices.sparkSession, *tables))
 
     def studies(self) -> DataFrame:
-        """Per study: its ``verdict`` ('ok' or the first fault) and the volume that it would give."""
+        """Per study: its ``verdict`` ('ok' or the first fault) and the volume that pairing by order gives."""
         stack = {
             "n_slices": "count(*)",
             "slices_alike": _ALL_ALIKE,
@@ -149,7 +149,7 @@ class Screening:
                 *("n_slices", "n_frames", "seg_path", "nx", "ny", "nz"),
                 "int(n_slices - nz) AS slices_cut",
                 "int(n_frames - nz) AS frames_cut",
-                *("sx", "sy", "sz"),
+                *("sx", "sy", "sz", "first_uneven"),
                 "coalesce(first_uneven >= nz, true) AS z_uniform",
                 "coalesce(first_marked < nz, false) AS marked",
                 "coalesce(first_tumour < nz, false) AS has_tumour",

@@ -1,9 +1,11 @@
 """Pairing CT slices with segmentation frames, and opening the pairs into voxels.
 
-Each of the three ways to pair gives a pixel-free plan: per row a slice's ``file_path`` and a frame's
+Each way to pair gives a pixel-free plan: per row a slice's ``file_path`` and a frame's
 ``seg_path`` and ``frame_no``. Pixels are fetched only afterwards, a picture at a time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL
@@ -11,6 +13,9 @@ from cohortfuse.functions.sql import named
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
 from cohortfuse.operators.imaging.screening import Screening
 from cohortfuse.operators.skew import thin_out
+from cohortfuse.runtime import checkpoint
+
+Pairing = Callable[[Screening, DataFrame], DataFrame]
 
 _PAIR = [*STUDY, "slice_no", "file_path", "seg_path", "frame_no"]
 
@@ -25,17 +30,51 @@ def pair_by_order(screening: Screening, studies: DataFrame) -> DataFrame:
     )
 
 
-def pair_by_height(screening: Screening, studies: DataFrame) -> DataFrame:
-    """Every slice with the first frame drawn at its height, or with none."""
-    frames = screening.frames.groupBy("seg_path", "pos_z").agg(*named({"frame_no": "min(frame_no)"}))
+def _pair_padded(screening: Screening, studies: DataFrame, slice_key: str, frame_key: str) -> DataFrame:
+    frames = screening.frames.groupBy("seg_path", frame_key).agg(*named({"frame_no": "min(frame_no)"}))
     return (
         screening.slices.join(studies.select(*STUDY, "seg_path"), STUDY)
-        .join(frames, ["seg_path", "pos_z"], "left")
+        .join(frames.withColumnRenamed(frame_key, slice_key), ["seg_path", slice_key], "left")
         .select(_PAIR)
     )
 
 
+def pair_by_height(screening: Screening, studies: DataFrame) -> DataFrame:
+    """Every slice with the first frame drawn at its height, or with none."""
+    return _pair_padded(screening, studies, "pos_z", "pos_z")
+
+
 def pair_by_uid(screening: Screening, studies: DataFrame) -> DataFrame:
+    """Every slice with the first frame that names it, or with none."""
+    return _pair_padded(screening, studies, "sop_uid", "ref_uid")
+
+
+ALIGNMENTS: dict[str, Pairing] = {"order": pair_by_order, "height": pair_by_height, "uid": pair_by_uid}
+
+
+def aligned_studies(screening: Screening, alignment: str) -> DataFrame:
+    """The judged studies, with the length and the mask contents that one of the ``ALIGNMENTS`` gives them."""
+    if alignment == "order":
+        return screening.studies()
+    studies = checkpoint(screening.studies())
+    placed = {"n_placed": "count(*)", "marked": "bool_or(marked)", "has_tumour": "bool_or(has_tumour)"}
+    pairs = ALIGNMENTS[alignment](screening, studies.where("verdict = 'ok'"))
+    masks = screening.frames.join(pairs, ["seg_path", "frame_no"], "left_semi").groupBy("seg_path").agg(*named(placed))
+    return (
+        studies.drop("nz", "slices_cut", "frames_cut", "z_uniform", "marked", "has_tumour")
+        .join(masks, "seg_path", "left")
+        .fillna({"n_placed": 0, "marked": False, "has_tumour": False})
+        .selectExpr(
+            "* EXCEPT (n_placed)",
+            "int(n_slices) AS nz",
+            "0 AS slices_cut",
+            "int(n_frames - n_placed) AS frames_cut",
+            "first_uneven IS NULL AS z_uniform",
+        )
+    )
+
+
+def place_frames_by_uid(screening: Screening, studies: DataFrame) -> DataFrame:
     """Every frame with the first slice that it names, or with none; ``stacked_no`` is its place by order."""
     slices = screening.slices.groupBy(*STUDY, "sop_uid").agg(
         *named({"slice_no": "min(slice_no)", "file_path": "min(file_path)"})

@@ -1,6 +1,6 @@
 """A tumour's volume and principal axes, from the covariance of its voxel positions."""
 
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from cohortfuse.schemas import AXES
 NEGLIGIBLE_SHARE = 1e-6
 
 _FEATURES = {
-    "voxelvolume": "n * sx * sy * sz",
+    "voxelvolume": "n_voxels * sx * sy * sz",
     "majoraxislength": "4 * sqrt(rising[2])",
     "minoraxislength": "4 * sqrt(rising[1])",
     "leastaxislength": "4 * sqrt(rising[0])",
@@ -30,14 +30,11 @@ def _rising_eigenvalues(matrices: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1) * 3, values.ravel())
 
 
-def axis_features(region: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Voxel volume, the three axis lengths, elongation and flatness. Spacing is applied after aggregating."""
-    on_grid = {a + b: f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(AXES, 2)}
+def axis_features(summary: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Voxel volume, the three axis lengths, elongation and flatness, from the summary of the regions."""
     in_millimetres = array_of(f"{min(a, b)}{max(a, b)} * s{a} * s{b}" for a, b in product(AXES, AXES))
     return (
-        region.groupBy("subject")
-        .agg(*named({"n": "count(*)"} | on_grid))
-        .join(usable_spacings(volumes), "subject")
+        summary.join(usable_spacings(volumes), "subject")
         .withColumn("rising", F.arrow_udf(_rising_eigenvalues, "array<double>")(F.expr(in_millimetres)))
         .select("subject", *named(_FEATURES, prefix="original_shape_"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import ratio
-from cohortfuse.operators.radiomics.region import with_levels
+from cohortfuse.operators.radiomics.region import merge_counts
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 
 _PREFIX = "original_glcm_"
@@ -53,10 +53,8 @@ _INFORMATION_FEATURES = {
 }
 
 
-def half_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
-    """Merge the tiles' ``pairs``."""
-    merged = counts["pairs"].groupBy(*_MATRIX, "bin", F.col("size").alias("k")).agg(F.sum("n").alias("n"))
-    return with_levels(merged, ranges)
+def half_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
+    return merge_counts(counts["pairs"].withColumnRenamed("size", "k"), summary)
 
 
 def full_matrices(halves: DataFrame) -> DataFrame:

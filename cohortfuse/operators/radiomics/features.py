@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL
-from cohortfuse.functions.sql import literal, named
+from cohortfuse.functions.sql import literal
 from cohortfuse.functions.values import finite
 from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
@@ -15,23 +15,17 @@ from cohortfuse.operators.radiomics.counters import TEXTURE_COUNTERS
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.firstorder import firstorder_features
 from cohortfuse.operators.radiomics.mesh import mesh_features
-from cohortfuse.operators.radiomics.region import BIN_WIDTH, level_ranges
+from cohortfuse.operators.radiomics.region import BIN_WIDTH, summarise
 from cohortfuse.operators.radiomics.sizes import dependence_matrices, run_matrices, size_features, zone_matrices
 from cohortfuse.operators.radiomics.tiles import TileCounts
 from cohortfuse.operators.radiomics.tones import tone_features, tone_matrices
 from cohortfuse.runtime import checkpoint, concurrently
-from cohortfuse.schemas import AXES, RADIOMIC_FEATURES
+from cohortfuse.schemas import RADIOMIC_FEATURES
 from cohortfuse.sources.files import scratch_folder
 
 _SETTINGS = json.dumps({"binWidth": BIN_WIDTH, "distances": [1], "label": TUMOUR_LABEL, "normalize": False})
 
 
-def _diagnostics(region: DataFrame) -> DataFrame:
-    box = [f"min({axis})" for axis in AXES] + [f"max({axis}) - min({axis}) + 1" for axis in AXES]
-    diagnostics = {"voxel_count": "double(count(*))", "bbox": f"'(' || concat_ws(', ', {', '.join(box)}) || ')'"}
-    return region.groupBy("subject").agg(*named(diagnostics, prefix="diagnostics_"))
-
-
 def _computed(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
     """Build and checkpoint per-subject tables side by side, so that no plan has to hold them all."""
 
@@ -41,26 +35,22 @@ def _computed(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[D
     return concurrently(spark, *(partial(compute, build) for build in builders))
 
 
-def _texture_tables(region: DataFrame) -> list[DataFrame]:
-    """All five texture families from a single pass over the tiles."""
+def _summary_and_textures(region: DataFrame, volumes: DataFrame) -> list[DataFrame]:
+    """The summary and what builds on it: the axes, and five texture families from one pass over the tiles."""
     spark = region.sparkSession
     with scratch_folder(spark, "tile-counts") as folder:
         count = partial(TileCounts.of(region, TEXTURE_COUNTERS).saved, folder)
-        counts, ranges = concurrently(spark, count, partial(checkpoint, level_ranges(region)))
-        return _computed(
+        counts, summary = concurrently(spark, count, partial(checkpoint, summarise(region)))
+        features = _computed(
             spark,
-            lambda: cooccurrence_features(half_matrices(counts, ranges)),
-            lambda: size_features(zone_matrices(counts, ranges), "glszm"),
-            lambda: size_features(run_matrices(counts, ranges), "glrlm"),
-            lambda: size_features(dependence_matrices(counts, ranges), "gldm"),
-            lambda: tone_features(tone_matrices(counts, ranges)),
+            lambda: cooccurrence_features(half_matrices(counts, summary)),
+            lambda: size_features(zone_matrices(counts, summary), "glszm"),
+            lambda: size_features(run_matrices(counts, summary), "glrlm"),
+            lambda: size_features(dependence_matrices(counts, summary), "gldm"),
+            lambda: tone_features(tone_matrices(counts, summary)),
+            lambda: axis_features(summary, volumes),
         )
-
-
-def _other_tables(region: DataFrame, volumes: DataFrame) -> list[DataFrame]:
-    families = (diameter_features, firstorder_features, mesh_features, axis_features)
-    builders = (partial(family, region, volumes) for family in families)
-    return _computed(region.sparkSession, partial(_diagnostics, region), *builders)
+    return [summary, *features]
 
 
 def imaging_records(region: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -69,16 +59,20 @@ def imaging_records(region: DataFrame, volumes: DataFrame) -> DataFrame:
     ``volumes`` gives each subject's spacing, ``image_name`` and ``mask_name``. The region is read once per
     group of features, so it should be a table rather than a long plan.
     """
-    textures, others = concurrently(
-        region.sparkSession, partial(_texture_tables, region), partial(_other_tables, region, volumes)
+    spark, untiled = region.sparkSession, (diameter_features, firstorder_features, mesh_features)
+    first, others = concurrently(
+        spark,
+        partial(_summary_and_textures, region, volumes),
+        partial(_computed, spark, *(partial(family, region, volumes) for family in untiled)),
     )
-    tables = [*others, *textures, volumes.select("subject", "image_name", "mask_name")]
-    return reduce(lambda joined, table: joined.join(table, "subject", "left"), tables).selectExpr(
+    tables = [*first, *others, volumes.select("subject", "image_name", "mask_name")]
+    records = reduce(lambda joined, table: joined.join(table, "subject", "left"), tables).selectExpr(
         "subject",
         f"{literal(_SETTINGS)} AS diagnostics_configuration_settings",
-        "diagnostics_voxel_count",
-        "diagnostics_bbox",
+        "double(n_voxels) AS diagnostics_voxel_count",
+        "'(' || array_join(box::array<string>, ', ') || ')' AS diagnostics_bbox",
         *(f"{finite(name)} AS {name}" for name in RADIOMIC_FEATURES),
         "image_name AS imagename",
         "mask_name AS maskname",
     )
+    return checkpoint(records)

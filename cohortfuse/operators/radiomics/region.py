@@ -1,9 +1,12 @@
 """A tumour's voxels (its region), their grey levels, and the voxel spacing."""
 
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL
-from cohortfuse.functions.sql import named
+from cohortfuse.functions.sql import array_of, named
 from cohortfuse.functions.values import finite
 from cohortfuse.schemas import AXES, SPACING
 
@@ -22,16 +25,38 @@ def tumour_region(voxels: DataFrame) -> DataFrame:
     )
 
 
-def level_ranges(region: DataFrame) -> DataFrame:
-    """Per subject: ``base_bin``, which turns bins into levels by subtraction, and ``top_level``."""
+def summarise(region: DataFrame) -> DataFrame:
+    """All that one aggregation per subject can tell; Catalyst leaves out what a caller does not use.
+
+    That is the number of voxels, the bounding box, the covariances ``xx`` to ``zz`` of the grid positions,
+    the ``top_level``, and the ``base_bin`` that turns bins into levels by subtraction.
+    """
     base = f"{bin_of('min(intensity)')} - 1"
-    ranges = {"base_bin": base, "top_level": f"{bin_of('max(intensity)')} - ({base})"}
-    return region.groupBy("subject").agg(*named(ranges))
+    box = [f"min({axis})" for axis in AXES] + [f"max({axis}) - min({axis}) + 1" for axis in AXES]
+    summary = {
+        "n_voxels": "count(*)",
+        "box": array_of(box),
+        **{a + b: f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(AXES, 2)},
+        "base_bin": base,
+        "top_level": f"{bin_of('max(intensity)')} - ({base})",
+    }
+    return region.groupBy("subject").agg(*named(summary))
 
 
-def with_levels(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Replace ``bin`` by ``level``. Meant for counts that are merged already, whose size the levels bound."""
-    return counts.join(ranges, "subject", "left").selectExpr("* EXCEPT (bin, base_bin)", "int(bin - base_bin) AS level")
+def merge_counts(counts: DataFrame, summary: DataFrame, sums: Sequence[str] = ("n",)) -> DataFrame:
+    """Add up the tiles' counts into matrices, with ``level`` and ``top_level`` in place of ``bin``.
+
+    Cells are merged first, which spreads a large tumour over all tasks. What is left of it is as small as any
+    matrix, so it is then brought together by subject, and no later step needs a shuffle.
+    """
+    cell = [name for name in counts.columns if name not in sums]
+    return (
+        counts.groupBy(cell)
+        .agg(*named({name: f"sum({name})" for name in sums}))
+        .repartition("subject")
+        .join(summary.select("subject", "base_bin", "top_level"), "subject", "left")
+        .selectExpr("* EXCEPT (bin, base_bin)", "int(bin - base_bin) AS level")
+    )
 
 
 def spacings(volumes: DataFrame) -> DataFrame:

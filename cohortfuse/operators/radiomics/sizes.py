@@ -4,14 +4,12 @@ Runs (GLRLM) are straight chains, zones (GLSZM) are connected sets, and a voxel'
 with its like neighbours. Their matrices share the form (``level``, ``size``, ``n``) and most of their formulas.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.connected import MAX_LOCAL_EDGES
-from cohortfuse.operators.radiomics.region import with_levels
+from cohortfuse.operators.radiomics.region import merge_counts
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 from cohortfuse.schemas import RADIOMIC_FAMILIES
 
@@ -65,16 +63,11 @@ _WORDING = {
 }
 
 
-def _merge(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    cell = [name for name in counts.columns if name != "n"]
-    return with_levels(counts.groupBy(cell).agg(F.sum("n").alias("n")), ranges.drop("top_level"))
-
-
-def dependence_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
-    return _merge(counts["dependence"], ranges)
+def dependence_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
+    return merge_counts(counts["dependence"], summary)
 
 
-def run_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
+def run_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
     """Runs by direction, level and size.
 
     Along a grid line, the ends of the runs that cross tiles come in pairs: first voxel, last voxel. A line has
@@ -89,10 +82,10 @@ def run_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
         .where("is_first")
         .selectExpr("subject", "direction", "bin", "size", "1L AS n")
     )
-    return _merge(counts["runs"].unionByName(crossing), ranges)
+    return merge_counts(counts["runs"].unionByName(crossing), summary)
 
 
-def zone_matrices(counts: TileCounts, ranges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def zone_matrices(counts: TileCounts, summary: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """Zones by level and size: those within a tile, and those put together from pieces."""
     crossing = (
         counts.joined_pieces(max_local_edges)
@@ -100,16 +93,17 @@ def zone_matrices(counts: TileCounts, ranges: DataFrame, max_local_edges: int =
         .agg(F.sum("size").alias("size"))
         .selectExpr("subject", "bin", "size", "1L AS n")
     )
-    return _merge(counts["zones"].unionByName(crossing), ranges)
+    return merge_counts(counts["zones"].unionByName(crossing), summary)
 
 
 def size_features(matrices: DataFrame, family: str) -> DataFrame:
     """The features of 'glrlm', 'glszm' or 'gldm', averaged over directions where the matrices have them."""
-    keys: Sequence[str] = [key for key in ("subject", "direction") if key in matrices.columns]
+    keys = [key for key in ("subject", "direction") if key in matrices.columns]
     formulas = {f"original_{family}_{name.format(**_WORDING[family])}": sql for name, sql in _FORMULAS.items()}
     features = (
         matrices.selectExpr(*keys, "double(level) AS i", "double(size) AS j", "double(n) AS n")
-        .groupingSets([[*keys, "i", "j"], [*keys, "i"], [*keys, "j"]], *keys, "i", "j")
+        .selectExpr(*keys, "n", "stack(3, i, j, i, NULL, NULL, j) AS (i, j)")
+        .groupBy(*keys, "i", "j")
         .agg(F.sum("n").alias("n"))
         .groupBy(*keys)
         .agg(*named({name: formulas[name] for name in RADIOMIC_FAMILIES[family]}))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import ratio
-from cohortfuse.operators.radiomics.region import with_levels
+from cohortfuse.operators.radiomics.region import merge_counts
 from cohortfuse.operators.radiomics.tiles import TileCounts
 
 # The coarseness of a region without any difference.
@@ -29,10 +29,10 @@ _FEATURES = {
 }
 
 
-def tone_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
+def tone_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
     """Per level: ``n`` voxels that have a neighbour, and ``s``, the sum of their differences."""
-    merged = counts["tones"].groupBy("subject", "bin").agg(*named({"n": "sum(n)", "s": "sum(total)"}))
-    return with_levels(merged, ranges).select("subject", "level", "n", "s")
+    merged = merge_counts(counts["tones"], summary, sums=("n", "total"))
+    return merged.selectExpr("subject", "level", "n", "total AS s")
 
 
 def tone_features(matrices: DataFrame) -> DataFrame:

@@ -73,13 +73,13 @@ def imaging_run_status(spark: SparkSession, tables: str) -> DataFrame:
 
 def mask_align_padded(spark: SparkSession, tables: str) -> DataFrame:
     """Save every valid study with its frames placed by height and empty frames elsewhere; one row per slice."""
-    slices = align_studies(*read_scans(spark, tables), new_folder(spark, "aligned-by-height"), "height")
+    slices = align_studies(*read_scans(spark, tables), new_folder(spark, "padded"), stacking.pair_by_height)
     return slices.selectExpr(*STUDY, "slice_no", "frame_no", *_REGION)
 
 
 def mask_align_by_uid(spark: SparkSession, tables: str) -> DataFrame:
     """Save every frame with the slice that it names, and show where stacking by order puts it on another."""
-    frames = align_studies(*read_scans(spark, tables), new_folder(spark, "aligned-by-uid"), "uid")
+    frames = align_studies(*read_scans(spark, tables), new_folder(spark, "placed"), stacking.place_frames_by_uid)
     in_step = "coalesce(slice_no = stacked_no, false) AS in_step"
     return frames.selectExpr(*STUDY, "frame_no", "slice_no", "stacked_no", in_step, *_REGION)
 

@@ -5,13 +5,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.sql import array_of
-from cohortfuse.jobs.imaging import ingest_imaging, ingest_volumes
+from cohortfuse.jobs.imaging import ConversionSettings, ingest_imaging, ingest_volumes
 from cohortfuse.operators.radiomics import cooccurrence, counters, firstorder, sizes, tones
 from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.lesions import find_lesions
 from cohortfuse.operators.radiomics.mesh import mesh_features
-from cohortfuse.operators.radiomics.region import level_ranges, tumour_region
+from cohortfuse.operators.radiomics.region import summarise, tumour_region
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import PROVENANCE_COLUMNS, RADIOMIC_FAMILIES
@@ -38,23 +38,23 @@ def _spaced_region(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFra
 
 
 def _pairs(region: DataFrame) -> DataFrame:
-    return cooccurrence.half_matrices(TileCounts.of(region, [counters.count_pairs]), level_ranges(region))
+    return cooccurrence.half_matrices(TileCounts.of(region, [counters.count_pairs]), summarise(region))
 
 
 def _runs(region: DataFrame) -> DataFrame:
-    return sizes.run_matrices(TileCounts.of(region, [counters.count_runs]).saved(), level_ranges(region))
+    return sizes.run_matrices(TileCounts.of(region, [counters.count_runs]).saved(), summarise(region))
 
 
 def _zones(region: DataFrame) -> DataFrame:
-    return sizes.zone_matrices(TileCounts.of(region, [counters.count_zones]).saved(), level_ranges(region))
+    return sizes.zone_matrices(TileCounts.of(region, [counters.count_zones]).saved(), summarise(region))
 
 
 def _dependence(region: DataFrame) -> DataFrame:
-    return sizes.dependence_matrices(TileCounts.of(region, [counters.count_dependence]), level_ranges(region))
+    return sizes.dependence_matrices(TileCounts.of(region, [counters.count_dependence]), summarise(region))
 
 
 def _tones(region: DataFrame) -> DataFrame:
-    return tones.tone_matrices(TileCounts.of(region, [counters.count_tones]), level_ranges(region))
+    return tones.tone_matrices(TileCounts.of(region, [counters.count_tones]), summarise(region))
 
 
 def radiomics_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,14 +64,23 @@ def radiomics_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
     return group.read().selectExpr("subject", *_RECORD)
 
 
-def imaging_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
-    """From the slice files of the requested subjects to saved volumes and a new imaging feature group."""
-    output = new_folder(spark, "imaging")
+def _ingest_roster(spark: SparkSession, tables: str, settings: ConversionSettings) -> DataFrame:
+    output, roster = new_folder(spark, "imaging"), read_table(spark, tables, "imaging_roster")
     store, group = VolumeStore(spark, f"{output}/volumes"), FeatureGroup(spark, f"{output}/group")
-    ingest_imaging(read_table(spark, tables, "imaging_roster"), *read_scans(spark, tables), store, group, time.time())
+    ingest_imaging(roster, *read_scans(spark, tables), store, group, time.time(), settings)
     return group.read().selectExpr("subject", "origin AS study_uid", *_RECORD)
 
 
+def imaging_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """From the slice files of the requested subjects to saved volumes and a new imaging feature group."""
+    return _ingest_roster(spark, tables, ConversionSettings())
+
+
+def imaging_ingest_padded(spark: SparkSession, tables: str) -> DataFrame:
+    """The same job with each frame on the slice at its height, which puts cropped segmentations right."""
+    return _ingest_roster(spark, tables, ConversionSettings(alignment="height"))
+
+
 def mask_lesions(spark: SparkSession, tables: str) -> DataFrame:
     """The connected lesions of each mask, to find masks that are in several pieces."""
     return find_lesions(_region(spark, tables))
@@ -79,7 +88,8 @@ def mask_lesions(spark: SparkSession, tables: str) -> DataFrame:
 
 def radiomics_shape_axes(spark: SparkSession, tables: str) -> DataFrame:
     """Each tumour's voxel volume, principal axis lengths, elongation and flatness."""
-    return axis_features(*_spaced_region(spark, tables))
+    region, volumes = _spaced_region(spark, tables)
+    return axis_features(summarise(region), volumes)
 
 
 def radiomics_shape_diameters(spark: SparkSession, tables: str) -> DataFrame:

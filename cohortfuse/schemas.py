@@ -105,20 +105,14 @@ CLINICAL_INDICATORS = _prefixed(
 )
 
 # Clinical columns that are known only after diagnosis and would give the outcome away.
-LEAKAGE_COLUMNS = (
-    "timetodeathdays",
-    *_prefixed(
-        {
-            "recurrence": "no yes",
-            "recurrencelocation": "distant local regional",
-            "adjuvanttreatment": "no yes",
-            "chemotherapy": "no yes",
-            "radiation": "no yes",
-            "pathologicaltstage": "t1a t1b t2a t2b t3 t4 tis",
-            "pathologicalnstage": "n0 n1 n2",
-            "pathologicalmstage": "m0 m1a m1b",
-        }
-    ),
+LEAKAGE_COLUMNS = tuple(
+    """timetodeathdays
+    recurrence_no recurrence_yes recurrencelocation_distant recurrencelocation_local recurrencelocation_regional
+    adjuvanttreatment_no adjuvanttreatment_yes chemotherapy_no chemotherapy_yes radiation_no radiation_yes
+    pathologicaltstage_t1a pathologicaltstage_t1b pathologicaltstage_t2a pathologicaltstage_t2b
+    pathologicaltstage_t3 pathologicaltstage_t4 pathologicaltstage_tis
+    pathologicalnstage_n0 pathologicalnstage_n1 pathologicalnstage_n2
+    pathologicalmstage_m0 pathologicalmstage_m1a pathologicalmstage_m1b""".split()
 )
 
 LABEL_COLUMN = "survivalstatus"

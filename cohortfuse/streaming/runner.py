@@ -8,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortfuse.sources.files import publish, scratch_folder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -55,8 +52,7 @@ def start_stateful(
     writer may then read that often or, after a restart, not at all; and it works in the job's own session,
     where adaptive execution is not switched off.
 
-    No job here drops late rows, so state never expires. It is kept on disk rather than on the heap, unless the
-    session names a state store of its own.
+    No job here drops late rows, so state never expires. ``build_session`` therefore keeps it in RocksDB.
     """
     spark = stream.sparkSession
 
@@ -65,10 +61,4 @@ def start_stateful(
             batch.write.parquet(folder)
             write_batch(spark.read.schema(batch.schema).parquet(folder), batch_no)
 
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return start(stream, stage_and_write, output, interval)
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        return start(stream, stage_and_write, output, interval)
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return start(stream, stage_and_write, output, interval)

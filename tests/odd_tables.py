@@ -153,7 +153,7 @@ class _Builder:
                 too_few = {"no_refs": [], "null_refs": None, "one_match": ["u1", None, "lost"]}
                 seg["ref_uids"] = too_few.get(fault, uids[:9])
                 if fault == "late_mask":
-                    seg["ref_uids"] = uids[:11]
+                    seg["ref_uids"] = [uid for uid in uids if uid != "u5"]
                     frames[11] |= self.picture(1)
             case "repeated_refs":
                 seg["ref_uids"] = [*uids, "u0", None, "u7"]

@@ -46,7 +46,7 @@ def test_a_restart_converts_only_unfinished_subjects(spark, odd_tables, tmp_path
     inputs = (read_table(spark, odd_tables, "imaging_roster"), *read_scans(spark, odd_tables), store)
     stop_after_write("slices", 1)
     with pytest.raises(RuntimeError, match="stopped"):
-        imaging.convert_roster(*inputs, waves=2)
+        imaging.convert_roster(*inputs, imaging.ConversionSettings(waves=2))
     finished = {row.subject for row in store.subjects().collect()}
 
     subjects = imaging.convert_roster(*inputs)
@@ -70,6 +70,23 @@ def test_a_later_ingestion_appends_only_new_subjects(spark, odd_tables, tmp_path
     assert [each["feature_name"] for each in group.definitions()[1:-1]] == list(GROUP_SCHEMAS["imaging"].values)
 
 
+@pytest.mark.parametrize(("alignment", "match"), [("height", "f.pos_z = s.pos_z"), ("uid", "ref_uid = sop_uid")])
+def test_padding_keeps_every_slice_and_finds_masks_that_order_cuts_off(spark, odd_tables, tmp_path, alignment, match):
+    store = VolumeStore(spark, str(tmp_path))
+    imaging.convert_subjects(*read_scans(spark, odd_tables), store, alignment=alignment)
+    padded = f"""{imaging_sql.STUDIES}
+        SELECT s.subject, slice_no, pixels, coalesce(mask, [[0 FOR v IN line] FOR line IN pixels]) AS mask
+        FROM slices s SEMI JOIN chosen USING (subject, study_uid)
+        LEFT JOIN frames f ON f.subject = s.subject AND f.study_uid = s.study_uid AND {match}
+        QUALIFY row_number() OVER (PARTITION BY s.subject, slice_no ORDER BY frame_no) = 1"""
+    marked = f"FROM ({padded}) QUALIFY bool_or(list_distinct(flatten(mask)) != [0]) OVER (PARTITION BY subject)"
+    assert_same_rows(store.slices(), run_sql(marked, odd_tables))
+    volumes = {row.subject: (row.status, row.nz, row.frames_cut, row.z_uniform) for row in store.subjects().collect()}
+    assert volumes["late_mask"] == ("completed", 11, 1, False)
+    assert volumes["ten_frames"] == ("completed", 12, 0, True)
+    assert volumes["empty"][0] == volumes["other_labels"][0] == "failed"
+
+
 def test_volumes_without_a_region_are_reported(spark, odd_tables, tmp_path):
     group = FeatureGroup(spark, str(tmp_path))
     imaging.ingest_volumes(*read_volumes(spark, odd_tables), group, run_time=0)

@@ -14,7 +14,7 @@ from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, h
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.lesions import find_lesions
 from cohortfuse.operators.radiomics.mesh import cell_shapes, mesh_features
-from cohortfuse.operators.radiomics.region import level_ranges, tumour_region
+from cohortfuse.operators.radiomics.region import summarise, tumour_region
 from cohortfuse.operators.radiomics.tiles import TileCounts, cut_into_tiles
 from cohortfuse.plans import imaging_sql, radiomics
 from cohortfuse.schemas import RADIOMIC_FAMILIES, RADIOMIC_FEATURES
@@ -105,6 +105,16 @@ def test_records_from_slice_files_hold_the_features_of_the_converted_volumes(spa
     _assert_records(rows_of(radiomics.imaging_ingest_job(spark, tables)), completed)
 
 
+def test_padded_records_measure_the_masks_as_placed_by_height(spark, odd_tables):
+    expected = f"""SELECT subject, study_uid, sum(n_region)::BIGINT AS n, sum(region_sum) / sum(n_region) AS mean
+        FROM ({imaging_sql.MASK_ALIGN_PADDED}) SEMI JOIN ({imaging_sql.STUDY_SELECTION}) USING (subject, study_uid)
+        SEMI JOIN imaging_roster USING (subject) GROUP BY 1, 2 HAVING n > 0"""
+    mean = f"original_firstorder[{RADIOMIC_FAMILIES['firstorder'].index('original_firstorder_mean')}] AS mean"
+    records = radiomics.imaging_ingest_padded(spark, odd_tables)
+    measured = records.selectExpr("subject", "study_uid", "diagnostics_voxel_count AS n", mean)
+    assert_same_rows(measured, run_sql(expected, odd_tables))
+
+
 def test_zones_equal_a_search(spark, tables):
     expected = [
         {"subject": subject, "level": level, "zone_size": size, "n_zones": count}
@@ -121,12 +131,12 @@ def test_lesions_equal_a_search(spark, tables):
 @pytest.mark.parametrize("side", [1, 3])
 def test_texture_does_not_depend_on_the_tiles(odd_region, odd_tables, side):
     counts = TileCounts.of(odd_region, counters.TEXTURE_COUNTERS, side).saved()
-    ranges = level_ranges(odd_region)
-    _assert_features(cooccurrence_features(half_matrices(counts, ranges)), odd_tables)
-    _assert_features(sizes.size_features(sizes.run_matrices(counts, ranges), "glrlm"), odd_tables)
-    _assert_features(sizes.size_features(sizes.zone_matrices(counts, ranges), "glszm"), odd_tables)
-    _assert_features(sizes.size_features(sizes.dependence_matrices(counts, ranges), "gldm"), odd_tables)
-    _assert_features(tones.tone_features(tones.tone_matrices(counts, ranges)), odd_tables)
+    summary = summarise(odd_region)
+    _assert_features(cooccurrence_features(half_matrices(counts, summary)), odd_tables)
+    _assert_features(sizes.size_features(sizes.run_matrices(counts, summary), "glrlm"), odd_tables)
+    _assert_features(sizes.size_features(sizes.zone_matrices(counts, summary), "glszm"), odd_tables)
+    _assert_features(sizes.size_features(sizes.dependence_matrices(counts, summary), "gldm"), odd_tables)
+    _assert_features(tones.tone_features(tones.tone_matrices(counts, summary)), odd_tables)
 
 
 def test_lesions_too_large_for_one_task_are_joined_all_the_same(odd_region, odd_tables):
