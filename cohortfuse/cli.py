@@ -16,7 +16,9 @@ from cohortfuse.operators.imaging.stacking import ALIGNMENTS
 from cohortfuse.runtime import build_session
 from cohortfuse.schemas import MODALITIES
 from cohortfuse.sources.clinical_csv import read_clinical_csv
+from cohortfuse.sources.dicom import split_decoded
 from cohortfuse.sources.feature_group import FeatureGroup, read_group
+from cohortfuse.sources.files import exists
 from cohortfuse.sources.matrix_files import read_matrix_lines
 from cohortfuse.sources.tables import read_scans
 from cohortfuse.sources.volumes import VolumeStore
@@ -25,7 +27,7 @@ _OPTIONS = {
     "matrices": {"required": True, "help": "tab-separated gene-by-case matrix file, or a folder of them"},
     "extract": {"required": True, "help": "clinical CSV file, or a folder of them"},
     "dicom": {"required": True, "help": "folder with one folder of DICOM files per subject"},
-    "scans": {"required": True, "help": "output folder of decode-dicom"},
+    "scans": {"required": True, "help": "output of decode-dicom, or a folder with scan_files and seg_frames"},
     "replies": {"required": True, "help": "Parquet table of the replies of deployed models"},
     "group": {"required": True, "help": "folder of the feature group, created if absent"},
     "store": {"required": True, "help": "folder for the saved volumes and the imaging feature group"},
@@ -47,6 +49,12 @@ def _stores(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return {modality: read_group(spark, getattr(args, modality)) for modality in MODALITIES}
 
 
+def _scans(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    if exists(spark, f"{args.scans}/scan_files.parquet"):
+        return read_scans(spark, args.scans)
+    return split_decoded(spark.read.parquet(args.scans))
+
+
 def _roster(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.subjects:
         return small_table(spark, {"subject": args.subjects}, "subject string")
@@ -64,7 +72,7 @@ def ingest_clinical(spark: SparkSession, args: Namespace) -> None:
 
 
 def decode_dicom(spark: SparkSession, args: Namespace) -> None:
-    """Decode DICOM files into the tables that the imaging commands read."""
+    """Decode DICOM files into the table that the imaging commands read."""
     imaging.decode_dicom(spark, args.dicom, args.output)
 
 
@@ -72,14 +80,14 @@ def convert_images(spark: SparkSession, args: Namespace) -> None:
     """Stack and save the volumes of the subjects that are not done yet."""
     store = VolumeStore(spark, f"{args.store}/volumes")
     settings = imaging.ConversionSettings(args.alignment, args.waves)
-    subjects = imaging.convert_roster(_roster(spark, args), *read_scans(spark, args.scans), store, settings)
+    subjects = imaging.convert_roster(_roster(spark, args), *_scans(spark, args), store, settings)
     subjects.groupBy("status", "reason").count().show()
 
 
 def ingest_imaging(spark: SparkSession, args: Namespace) -> None:
     """Convert subjects, and append their 107 tumour features to the imaging feature group."""
     store, group = VolumeStore(spark, f"{args.store}/volumes"), FeatureGroup(spark, f"{args.store}/{args.group_name}")
-    files, frames = read_scans(spark, args.scans)
+    files, frames = _scans(spark, args)
     settings = imaging.ConversionSettings(args.alignment, args.waves)
     imaging.ingest_imaging(_roster(spark, args), files, frames, store, group, args.run_time, settings)
 
@@ -121,7 +129,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
         read_matrix_lines(spark, args.matrices),
         read_clinical_csv(spark, args.extract),
         _roster(spark, args),
-        *read_scans(spark, args.scans),
+        *_scans(spark, args),
     )
     settings = replace(training.PRODUCTION_SETTINGS, n_trees=args.trees)
     end_to_end.run_end_to_end(raw, args.output, args.run_time, settings)

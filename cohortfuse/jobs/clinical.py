@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortfuse.operators import clinical
 from cohortfuse.operators.basics import require_columns
@@ -34,7 +33,7 @@ def ingest_clinical(
     records = clinical.clinical_records(clinical.kept_cases(cases, require_prefix), indicators, missing_outcome)
     concurrently(
         cases.sparkSession,
-        lambda: group.append_new(records.withColumn("eventtime", F.lit(float(run_time)))),
+        lambda: group.append_run(records, run_time),
         lambda: group.report("rows_without_id").append(clinical.without_id(cases)),
         lambda: group.report("name_clashes").append(clinical.mark_clashes(categories).where("clash").drop("clash")),
         lambda: group.report("unseen_categories").append(clinical.unseen_categories(categories, indicators)),

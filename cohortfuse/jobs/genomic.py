@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortfuse.functions.values import finite
 from cohortfuse.operators.expression import gather_panels, newest_per_case, panel_records
@@ -33,7 +32,7 @@ def ingest_genomic(
     concurrently(
         lines.sparkSession,
         lambda: group.report("rejected_files").append(rejected),
-        lambda: group.append_new(records.withColumn("eventtime", F.lit(float(run_time)))),
+        lambda: group.append_run(records, run_time),
     )
 
 

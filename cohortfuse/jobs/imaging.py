@@ -6,7 +6,6 @@ A bad file, study or subject is a row with a reason, never an exception, so it c
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortfuse.operators.imaging import stacking
 from cohortfuse.operators.imaging.screening import Screening, choose_studies, file_headers
@@ -21,7 +20,7 @@ from cohortfuse.sources.files import scratch_folder
 from cohortfuse.sources.nifti import write_nifti
 from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import save_table
-from cohortfuse.sources.volumes import VolumeStore, by_subject
+from cohortfuse.sources.volumes import LAYOUT, VolumeStore, by_subject
 
 _REASON = "CASE WHEN outcome != 'ok' THEN outcome WHEN NOT has_tumour THEN 'no_label_1' END"
 _STATUS = "CASE WHEN reason IS NULL THEN 'completed' WHEN reason = 'no_files' THEN 'skipped' ELSE 'failed' END"
@@ -38,15 +37,9 @@ class ConversionSettings:
     waves: int = 1
 
 
-def decode_dicom(spark: SparkSession, folder: str, output: str) -> list[DataFrame]:
-    """Decode the subjects' folders into the tables ``scan_files`` and ``seg_frames``, and return both."""
-    with scratch_folder(spark, "decoded-dicom") as scratch:
-        decoded = save_table(dicom.read_dicom(spark, folder), scratch)
-        return concurrently(
-            spark,
-            lambda: save_table(dicom.scan_files(decoded), f"{output}/scan_files.parquet"),
-            lambda: save_table(dicom.seg_frames(decoded), f"{output}/seg_frames.parquet"),
-        )
+def decode_dicom(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the subjects' folders into the table ``output``, and return its files and its frames."""
+    return dicom.split_decoded(save_table(dicom.read_dicom(spark, folder), output, partition_by=["is_frame"]))
 
 
 def validate_studies(files: DataFrame, frames: DataFrame, output: str) -> DataFrame:
@@ -95,10 +88,11 @@ def convert_roster(
 ) -> DataFrame:
     """Convert the requested subjects that have no recorded outcome yet, and return the rows of all requested."""
     requested = roster.select("subject").distinct()
-    pending = checkpoint(requested.join(store.subjects(), "subject", "left_anti")) if store.exists() else requested
+    is_new = store.save_count() == 0
+    pending = requested if is_new else checkpoint(requested.join(store.subjects(), "subject", "left_anti"))
     for wave in range(settings.waves):
         subjects = pending if settings.waves == 1 else pending.where(f"pmod(crc32(subject), {settings.waves}) = {wave}")
-        if not store.exists() or not subjects.isEmpty():
+        if is_new or not subjects.isEmpty():
             convert_subjects(files, frames, store, subjects, alignment=settings.alignment)
     return store.subjects().join(requested, "subject", "left_semi")
 
@@ -119,11 +113,14 @@ def ingest_imaging(
     volumes = checkpoint(
         completed.selectExpr("subject", *SPACING, "location AS image_name", "location AS mask_name", "study_uid")
     )
-    slices = attach_facts(store.slices(), volumes.select("subject"), "subject", spread_by="slice_no DIV 16")
+    if group.has_records() and volumes.isEmpty():
+        return
+    slices = store.slices(with_tumour_only=True)
+    slices = attach_facts(slices, volumes.select("subject"), "subject", spread_by="slice_no DIV 16")
     with scratch_folder(store.spark, "region") as scratch:
         region = save_table(tumour_region(stacking.voxels(slices, tumour_only=True)), scratch)
-        records = imaging_records(region, volumes).withColumn("eventtime", F.lit(float(run_time)))
-        group.append(records.join(volumes.selectExpr("subject", "study_uid AS origin"), "subject"))
+        origins = volumes.selectExpr("subject", "study_uid AS origin")
+        group.append_run(imaging_records(region, volumes).join(origins, "subject"), run_time)
 
 
 def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, run_time: float) -> None:
@@ -133,10 +130,10 @@ def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, r
     """
     records = imaging_records(tumour_region(voxels), volumes)
     known = volumes.select("subject").union(voxels.select("subject")).distinct()
-    empty = known.join(records, "subject", "left_anti").withColumn("reason", F.lit("no_label_1"))
+    empty = known.join(records, "subject", "left_anti").selectExpr("subject", "'no_label_1' AS reason")
     concurrently(
         voxels.sparkSession,
-        lambda: group.append_new(records.withColumn("eventtime", F.lit(float(run_time)))),
+        lambda: group.append_run(records, run_time),
         lambda: group.report("volumes_without_region").append(empty),
     )
 
@@ -156,4 +153,4 @@ def align_studies(files: DataFrame, frames: DataFrame, output: str, pair: stacki
     screening = Screening.of(file_headers(files), frames).kept()
     valid = checkpoint(screening.studies().where("verdict = 'ok'"))
     slices = stacking.with_pictures(pair(screening, valid), valid, files, frames)
-    return save_table(by_subject(slices), output, partition_by=["bucket"]).drop("bucket")
+    return save_table(by_subject(slices), output, LAYOUT).drop(*LAYOUT)

@@ -28,11 +28,11 @@ def mask_diagnostics(voxels: DataFrame) -> DataFrame:
     return voxels.groupBy("subject").agg(*named(diagnostics))
 
 
-def bounding_boxes(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per subject in both tables: the least corner (``x0``...), the sides (``nx``...) and the spacing."""
+def bounding_boxes(voxels: DataFrame) -> DataFrame:
+    """Per subject: the least corner (``x0``, ``y0``, ``z0``) and the sides (``nx``, ``ny``, ``nz``)."""
     box = {f"{axis}0": f"bigint(min({axis}))" for axis in AXES}
     box |= {f"n{axis}": f"bigint(max({axis})) - min({axis}) + 1" for axis in AXES}
-    return voxels.groupBy("subject").agg(*named(box)).join(volumes.select("subject", "sx", "sy", "sz"), "subject")
+    return voxels.groupBy("subject").agg(*named(box))
 
 
 def centre_planes(voxels: DataFrame) -> DataFrame:

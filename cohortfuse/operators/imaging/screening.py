@@ -22,7 +22,9 @@ GAP_TOLERANCE_MM = 0.001
 
 GEOMETRY = ("nx", "ny", "nz", "slices_cut", "frames_cut", "sx", "sy", "sz", "z_uniform")
 
-_FRAMES_PER_BUCKET = 65_536
+# A segmentation with more frames than this is handled in several parts.
+FRAMES_PER_PART = 1024
+
 _ALL_ALIKE = "bool_and(whole) AND min(n_rows) = max(n_rows) AND min(n_cols) = max(n_cols)"
 
 _VERDICT = f"""CASE
@@ -91,7 +93,7 @@ def placed_frames(frames: DataFrame) -> DataFrame:
         f"{marked_size('pixels')} > 0 AS marked",
         f"{has_tumour('pixels')} AS has_tumour",
     )
-    counted = running_total(facts, ["seg_path"], ["frame_no"], f"frame_no DIV {_FRAMES_PER_BUCKET}", "1", "so_far")
+    counted = running_total(facts, ["seg_path"], ["frame_no"], f"frame_no DIV {FRAMES_PER_PART}", "1", "so_far")
     return counted.selectExpr("* EXCEPT (so_far)", "so_far - 1 AS place")
 
 

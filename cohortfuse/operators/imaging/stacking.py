@@ -8,10 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortfuse.functions.pictures import TUMOUR_LABEL
+from cohortfuse.functions.pictures import TUMOUR_LABEL, marked_size
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
-from cohortfuse.operators.imaging.screening import Screening
+from cohortfuse.operators.imaging.screening import FRAMES_PER_PART, Screening
 from cohortfuse.operators.skew import thin_out
 from cohortfuse.runtime import checkpoint
 
@@ -76,41 +76,47 @@ def aligned_studies(screening: Screening, alignment: str) -> DataFrame:
 
 def place_frames_by_uid(screening: Screening, studies: DataFrame) -> DataFrame:
     """Every frame with the first slice that it names, or with none; ``stacked_no`` is its place by order."""
-    slices = screening.slices.groupBy(*STUDY, "sop_uid").agg(
-        *named({"slice_no": "min(slice_no)", "file_path": "min(file_path)"})
+    parts = studies.selectExpr(
+        *STUDY, "seg_path", "n_slices", f"explode(sequence(0, (n_frames - 1) DIV {FRAMES_PER_PART})) AS part"
+    )
+    slices = (
+        screening.slices.groupBy(*STUDY, "sop_uid")
+        .agg(*named({"slice_no": "min(slice_no)", "file_path": "min(file_path)"}))
+        .join(parts, STUDY)
+        .selectExpr("seg_path", "part", "sop_uid AS ref_uid", "slice_no", "file_path")
     )
     return (
-        screening.frames.join(studies.select(*STUDY, "seg_path", "n_slices"), "seg_path")
-        .join(slices.withColumnRenamed("sop_uid", "ref_uid"), [*STUDY, "ref_uid"], "left")
+        screening.frames.selectExpr("*", f"place DIV {FRAMES_PER_PART} AS part")
+        .join(parts, ["seg_path", "part"])
+        .join(slices, ["seg_path", "part", "ref_uid"], "left")
         .selectExpr(*_PAIR, "IF(place < n_slices, int(place), NULL) AS stacked_no")
     )
 
 
 def with_pictures(pairs: DataFrame, studies: DataFrame, files: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add the slice's ``pixels`` and the frame's ``mask``, which is all 0 for a slice without a frame.
+    """Add the slice's ``pixels`` and the frame's ``mask``, for pairs made from the given ``studies``.
 
-    Masks compress well, so they are fetched first and are the ones shuffled twice. For the same reason their
-    file size says nothing about their size in memory, and the joins are kept from broadcasting them.
+    Most frames mark nothing; their mask is an empty array, as is that of a slice without a frame. That makes
+    masks the light side, so they are fetched first and are the ones shuffled twice. They also compress so well
+    that Spark would take their table for small, hence the hints against broadcasting.
     """
-    masks = frames.selectExpr("file_path AS seg_path", "frame_no", "pixels AS drawn")
-    masks = thin_out(masks, studies.select("seg_path"))
+    drawn = f"IF({marked_size('pixels')} > 0, pixels, NULL) AS drawn"
+    masks = thin_out(frames.withColumnRenamed("file_path", "seg_path"), studies.select("seg_path"))
     slices = thin_out(image_files(files).where("modality = 'CT'"), studies.select(STUDY))
-    blank = "array_repeat(array_repeat(0, size(pixels[0])), size(pixels))"
     return (
-        pairs.join(masks.hint("merge"), ["seg_path", "frame_no"], "left")
+        pairs.join(masks.selectExpr("seg_path", "frame_no", drawn).hint("merge"), ["seg_path", "frame_no"], "left")
         .join(slices.select("file_path", "pixels").hint("merge"), "file_path", "left")
-        .selectExpr(*pairs.columns, "pixels", f"coalesce(drawn, {blank}) AS mask")
+        .selectExpr(*pairs.columns, "pixels", "coalesce(drawn, array()) AS mask")
     )
 
 
 def voxels(slices: DataFrame, tumour_only: bool = False) -> DataFrame:
     """One row per voxel of paired slices: ``x`` is the row, ``y`` the column and ``z`` the slice."""
-    lines = slices.selectExpr("subject", "slice_no AS z", "pixels", "posexplode(mask) AS (x, labels)")
+    lines = slices.selectExpr("subject", "slice_no AS z", "mask", "posexplode(pixels) AS (x, line)")
+    lines = lines.selectExpr("subject", "x", "z", "line", "get(mask, x) AS labels")
     if tumour_only:
         lines = lines.where(f"array_contains(labels, {TUMOUR_LABEL})")
-    opened = (
-        lines.selectExpr("subject", "x", "z", "pixels[x] AS line", "labels")
-        .selectExpr("subject", "x", "z", "line", "posexplode(labels) AS (y, mask_label)")
-        .selectExpr("subject", "x", "y", "z", "line[y] AS intensity", "mask_label")
+    opened = lines.selectExpr("subject", "x", "z", "labels", "posexplode(line) AS (y, intensity)").selectExpr(
+        "subject", "x", "y", "z", "intensity", "coalesce(get(labels, y), 0) AS mask_label"
     )
     return opened.where(f"mask_label = {TUMOUR_LABEL}") if tumour_only else opened

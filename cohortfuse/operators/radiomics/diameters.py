@@ -98,20 +98,27 @@ def _reach(offsets: np.ndarray, padding: np.ndarray) -> np.ndarray:
     return np.sqrt((offsets * offsets).sum(axis=0) + gain.max(axis=0))
 
 
+def _line_ends(lines: pa.ListArray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The ends of the lines (u, v, low, high) as 3 x n grid steps from the centre of their row's bounding box."""
+    u, v, low, high = lines.flatten().to_numpy().reshape(-1, 4).T
+    ends = np.stack([u.repeat(2), v.repeat(2), np.column_stack([low, high]).ravel()])
+    twice_centre = np.minimum.reduceat(ends, first, axis=1) + np.maximum.reduceat(ends, first, axis=1)
+    return (2 * ends - twice_centre.take(row, axis=1)) / 2
+
+
 def _farthest(lines: pa.Array, spacing: pa.Array, padding: pa.Array) -> pa.Array:
-    """Each row's greatest distance between two line ends. All rows are searched in step."""
+    """Each row's greatest distance between two line ends. The points of all rows are searched in step."""
     sizes = np.diff(lines.offsets) // 2
     row, stop = np.repeat(np.arange(len(lines)), sizes), sizes.cumsum()
     first = stop - sizes
     scale, pad = (values.flatten().to_numpy().reshape(-1, 3).T.take(row, axis=1) for values in (spacing, padding))
-    u, v, low, high = lines.flatten().to_numpy().reshape(-1, 4).T
-    grid = np.stack([u.repeat(2), v.repeat(2), np.column_stack([low, high]).ravel()])
-    twice_centre = np.minimum.reduceat(grid, first, axis=1) + np.maximum.reduceat(grid, first, axis=1)
-    points = (2 * grid - twice_centre.take(row, axis=1)) * scale / 2
+    points = _line_ends(lines, row, first) * scale
     radius = _reach(points, pad / 2)
     inward = np.lexsort((-radius, row))
     points, radius = points.take(inward, axis=1), radius[inward]
 
+    # The outermost point gives a first answer. Then each point meets the one ``lag`` places further in, for as
+    # long as their two radii, which bound their distance, could still beat that answer.
     best = np.maximum.reduceat(_reach(points - points.take(first[row], axis=1), pad), first)
     outer, lag = np.arange(len(row)), 0
     while len(outer):
@@ -123,6 +130,7 @@ def _farthest(lines: pa.Array, spacing: pa.Array, padding: pa.Array) -> pa.Array
 
 
 def diameter_features(region: DataFrame, volumes: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """The four diameters. Every block is searched on its own, and with each block that lies far enough from it."""
     blocks = checkpoint(_blocks(region, volumes, block_bits))
     spans = ", ".join(f"max(block[{axis}]) - min(block[{axis}])" for axis in range(3))
     spread = blocks.groupBy(_SET).agg(F.expr(f"greatest({spans}) AS span")).where("span > 0")

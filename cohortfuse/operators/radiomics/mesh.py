@@ -111,6 +111,7 @@ def count_patterns(region: DataFrame) -> DataFrame:
 
 
 def mesh_features(region: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Mesh volume, surface area, their ratio, and sphericity. Spacing is applied to the counts."""
     schema = "pattern int, volume double, triangles array<array<double>>"
     shapes = small_table(region.sparkSession, cell_shapes(), schema)
     triangle_area = "hypot(hypot(t[0] * sy * sz, t[1] * sx * sz), t[2] * sx * sy)"

@@ -36,6 +36,7 @@ def tone_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
 
 
 def tone_features(matrices: DataFrame) -> DataFrame:
+    """The five features, from one row per subject that lists its grey levels."""
     totals = {
         "levels": "collect_list(struct(double(level) AS i, double(n) AS n, s))",
         "n_levels": "count(*)",

@@ -77,7 +77,7 @@ def attach_facts(
 
 
 def left_join_repeats(
-    left: DataFrame, right: DataFrame, key: str, eligible: str = "true", rows_per_part: int = 2000
+    left: DataFrame, right: DataFrame, key: str, eligible: str = "true", rows_per_part: int = 1000
 ) -> DataFrame:
     """A left join whose right side, a scanned table, may repeat a key very often.
 

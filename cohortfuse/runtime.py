@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A 512 x 512 picture takes 3 MB in the reader, so the default of 4096 rows would not fit an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,6 +27,7 @@ SESSION_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with ``SESSION_SETTINGS``, over which the given settings take precedence."""
     return SparkSession.builder.appName("cohortfuse").config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 

@@ -5,19 +5,37 @@ pixels only the header is read, and a file that cannot be read at all is listed
 """
 
 import struct
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortfuse.sources.files import qualified
 
-_HEADER = """study_uid string, modality string, sop_uid string, position array<double>, spacing array<double>,
-    n_rows int, n_cols int, flat array<int>, ref_uids array<string>,
-    frames array<struct<ref_uid: string, position: array<double>, flat: array<int>>>"""
+# A row is a file, or one frame of a segmentation file.
+_DECODED = pa.schema(
+    {
+        "file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "arrived_at": pa.timestamp("us", "UTC"),
+        **dict.fromkeys(("study_uid", "modality", "sop_uid"), pa.string()),
+        **dict.fromkeys(("pos_x", "pos_y", "pos_z", "px_row", "px_col"), pa.float64()),
+        **dict.fromkeys(("n_rows", "n_cols"), pa.int32()),
+        "pixels": pa.list_(pa.list_(pa.int32())),
+        "ref_uids": pa.list_(pa.string()),
+        "frame_no": pa.int64(),
+        "ref_uid": pa.string(),
+    }
+)
+
+# A segmentation of one bit per pixel grows 32-fold as it is decoded, so rows are handed on a few at a time.
+_ROWS_PER_BATCH = 64
+
+# Spark counts 4 MB for opening a file, which is eight slices' worth, and so plans that many times too many tasks.
+_SPLITS_PER_TASK = 8
 
 # Tags of the DICOM standard.
 _TRANSFER_SYNTAX, _SOP_UID, _MODALITY, _STUDY_UID = 0x00020010, 0x00080018, 0x00080060, 0x0020000D
@@ -31,6 +49,7 @@ _OPENED = {_ITEM, _SERIES, _INSTANCES, _PER_FRAME, _DERIVATION, _SOURCE, _PLANE}
 _LONG_FORMS = set(b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
 _UNTIL_DELIMITER = 0xFFFFFFFF
 _IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
+_UNSUPPORTED_SYNTAXES = ("1.2.840.10008.1.2.2", "1.2.840.10008.1.2.1.99")  # big-endian, deflated
 
 Elements = dict[int, list]
 
@@ -68,18 +87,18 @@ def _text(elements: Elements, *path: int) -> str | None:
     return holder.get(path[-1], [b""])[0].decode("latin-1").strip("\0 ") or None
 
 
-def _decimals(elements: Elements, *path: int) -> list[float] | None:
-    return [float(part) for part in text.split("\\")] if (text := _text(elements, *path)) else None
+def _decimals(names: tuple[str, ...], elements: Elements, *path: int) -> dict[str, float]:
+    text = _text(elements, *path)
+    return dict(zip(names, map(float, text.split("\\")))) if text else {}
 
 
 def _short(elements: Elements, tag: int) -> int | None:
     return struct.unpack("<H", elements[tag][0])[0] if tag in elements else None
 
 
-def _pictures(elements: Elements) -> list[np.ndarray]:
-    """The stored values of each frame, row after row; none if they are absent, compressed or cut short."""
-    size = (_short(elements, _ROWS) or 0) * (_short(elements, _COLUMNS) or 0)
-    count, bits = int(_text(elements, _FRAME_COUNT) or 1) * size, _short(elements, _BITS)
+def _pictures(elements: Elements, n_rows: int, n_cols: int) -> list[list[np.ndarray]]:
+    """The stored values of each frame by row; no frames if they are absent, compressed or cut short."""
+    count, bits = int(_text(elements, _FRAME_COUNT) or 1) * n_rows * n_cols, _short(elements, _BITS)
     data = elements.get(_PIXELS, [b""])[0]
     if bits not in (1, 8, 16, 32) or not 0 < count * bits <= 8 * len(data):
         return []
@@ -87,89 +106,79 @@ def _pictures(elements: Elements) -> list[np.ndarray]:
         values = np.unpackbits(np.frombuffer(data, np.uint8), count=count, bitorder="little")
     else:
         values = np.frombuffer(data, f"<{'i' if _short(elements, _IS_SIGNED) else 'u'}{bits // 8}", count)
-    return list(values.astype(np.int32).reshape(-1, size))
+    return [list(picture) for picture in values.astype(np.int32).reshape(-1, n_rows, n_cols)]
 
 
-def _decode(data: bytes) -> dict:
+def _decode(data: bytes) -> list[dict]:
+    """The row of a file, followed by those of its frames if it is a segmentation."""
     if data[128:132] != b"DICM":
         raise ValueError("not a DICOM file")
     meta, start = _read_elements(data, 132, 144 + struct.unpack_from("<I", data, 140)[0], True)
-    elements, _ = _read_elements(data, start, len(data), _text(meta, _TRANSFER_SYNTAX) != _IMPLICIT_SYNTAX)
-    pictures = _pictures(elements)
+    syntax = _text(meta, _TRANSFER_SYNTAX)
+    if syntax in _UNSUPPORTED_SYNTAXES:
+        raise ValueError(f"unsupported transfer syntax {syntax}")
+    elements, _ = _read_elements(data, start, len(data), syntax != _IMPLICIT_SYNTAX)
+    position = ("pos_x", "pos_y", "pos_z")
+    size = {"n_rows": _short(elements, _ROWS), "n_cols": _short(elements, _COLUMNS)}
+    pictures = _pictures(elements, size["n_rows"] or 0, size["n_cols"] or 0)
     header = {
         "study_uid": _text(elements, _STUDY_UID),
         "modality": _text(elements, _MODALITY),
         "sop_uid": _text(elements, _SOP_UID),
-        "position": _decimals(elements, _POSITION),
-        "spacing": _decimals(elements, _SPACING),
-        "n_rows": _short(elements, _ROWS),
-        "n_cols": _short(elements, _COLUMNS),
+        **_decimals(position, elements, _POSITION),
+        **_decimals(("px_row", "px_col"), elements, _SPACING),
+        **size,
     }
     if header["modality"] != "SEG":
-        return header | {"flat": pictures[0] if len(pictures) == 1 else None}
+        return [header | {"pixels": pictures[0] if len(pictures) == 1 else None}]
     described = _items(elements, _PER_FRAME) + [{}] * len(pictures)
     frames = [
-        (_text(frame, _DERIVATION, _SOURCE, _NAMED_UID), _decimals(frame, _PLANE, _POSITION), picture)
-        for frame, picture in zip(described, pictures)
+        {"frame_no": frame_no, "ref_uid": _text(frame, _DERIVATION, _SOURCE, _NAMED_UID), "pixels": picture, **size}
+        | _decimals(position, frame, _PLANE, _POSITION)
+        for frame_no, (frame, picture) in enumerate(zip(described, pictures))
     ]
     named_slices = [_text(instance, _NAMED_UID) for instance in _items(elements, _SERIES, _INSTANCES)]
-    return header | {"ref_uids": named_slices or None, "frames": frames}
+    return [header | {"ref_uids": named_slices or None}, *frames]
 
 
-def _decode_or_skip(data: bytes | None) -> dict | None:
+def _rows_of(file: dict) -> list[dict]:
     try:
-        return _decode(data or b"")
+        return [file | row for row in _decode(file["content"])]
     except (ValueError, TypeError, AttributeError, RecursionError, struct.error):
-        return None
+        return [file]
 
 
-def _as_rows(flat: str) -> str:
-    return f"IF({flat} IS NULL, NULL, transform(sequence(0, n_rows - 1), r -> slice({flat}, r * n_cols + 1, n_cols)))"
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for file in batch.to_pylist() for row in _rows_of(file))
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, _DECODED)
 
 
 def read_dicom(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file under ``folder/<subject>/``. Only those that end in ".dcm" are opened.
+    """The non-empty files under ``folder/<subject>/`` and their frames, told apart by ``is_frame``.
 
-    Save the result before taking both ``scan_files`` and ``seg_frames`` from it, or the files are read twice.
+    Only files that end in ".dcm" are opened. Save the result before ``split_decoded``, or they are read twice.
     """
-    header = StructType.fromDDL(_HEADER)
-    arrow_header = to_arrow_type(header)
-
-    @F.arrow_udf(header)
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array([_decode_or_skip(content.as_py()) for content in contents], arrow_header)
-
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    tasks = max(found.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
     listing = (
         f"substring(path, {len(qualified(spark, folder)) + 2}) AS file_path",
         "length AS size_bytes",
         "modificationTime AS arrived_at",
     )
     is_dicom = "endswith(_metadata.file_name, '.dcm')"
-    opened = found.where(is_dicom).select(*map(F.expr, listing), decode("content").alias("header"))
-    files = opened.unionByName(found.where(f"NOT {is_dicom}").selectExpr(*listing), allowMissingColumns=True)
-    return files.selectExpr(
-        "file_path", "substring_index(file_path, '/', 1) AS subject", "size_bytes", "arrived_at", "header.*"
-    )
-
-
-def scan_files(decoded: DataFrame) -> DataFrame:
-    return decoded.selectExpr(
-        *("file_path", "subject", "size_bytes", "arrived_at", "study_uid", "modality", "sop_uid"),
-        *(f"get(position, {place}) AS pos_{axis}" for place, axis in enumerate("xyz")),
-        *("get(spacing, 0) AS px_row", "get(spacing, 1) AS px_col", "n_rows", "n_cols"),
-        f"{_as_rows('flat')} AS pixels",
-        "ref_uids",
-    )
+    opened = found.where(is_dicom).selectExpr(*listing, "content").coalesce(tasks)
+    others = found.where(f"NOT {is_dicom}").selectExpr(*listing).coalesce(tasks)
+    decoded = opened.mapInArrow(_decode_files, from_arrow_schema(_DECODED))
+    return decoded.unionByName(others, allowMissingColumns=True).selectExpr("*", "frame_no IS NOT NULL AS is_frame")
 
 
-def seg_frames(decoded: DataFrame) -> DataFrame:
-    return decoded.selectExpr("file_path", "n_rows", "n_cols", "posexplode(frames) AS (frame_no, frame)").selectExpr(
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables ``scan_files`` and ``seg_frames``."""
+    files = decoded.where("NOT boolean(is_frame)").selectExpr(
         "file_path",
-        "bigint(frame_no) AS frame_no",
-        "frame.ref_uid",
-        "get(frame.position, 2) AS pos_z",
-        "n_rows",
-        "n_cols",
-        f"{_as_rows('frame.flat')} AS pixels",
+        "substring_index(file_path, '/', 1) AS subject",
+        "* EXCEPT (file_path, frame_no, ref_uid, is_frame)",
     )
+    frames = decoded.where("boolean(is_frame)")
+    return files, frames.select("file_path", "frame_no", "ref_uid", "pos_z", "n_rows", "n_cols", "pixels")

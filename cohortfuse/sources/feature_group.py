@@ -11,6 +11,8 @@ from cohortfuse.schemas import ORIGIN_COLUMNS
 from cohortfuse.sources import files
 from cohortfuse.sources.tables import LoadTable
 
+_EVENT_DATE = utc_day_of_epoch("eventtime")
+
 _DEFAULTS = {
     "write_time": "current_timestamp()",
     "api_invocation_time": "current_timestamp()",
@@ -53,25 +55,35 @@ class FeatureGroup:
         return self._records.read().drop("event_date")
 
     def append(self, records: DataFrame, load: int | None = None) -> None:
-        """Append records, creating the group from their schema if it is absent.
+        """Append records of any event times, creating the group from their schema if it is absent.
 
         Repeating a given load number does nothing, which makes a replayed micro-batch harmless.
         """
-        stored = with_bookkeeping(records)
-        self._create_or_check(feature_definitions(stored.schema))
-        dated = stored.withColumn("event_date", F.expr(utc_day_of_epoch("eventtime")))
-        self._records.append(dated.hint("rebalance", "event_date"), load)
+        self._records.append(self._dated(records).hint("rebalance", "event_date"), load)
 
     def append_new(self, records: DataFrame) -> None:
         """Append the records that are not stored yet, as told by id, event time and origin."""
-        if self.has_records():
-            records = checkpoint(with_bookkeeping(records))
-            day = utc_day_of_epoch("eventtime")
-            first, last = records.selectExpr(f"min({day})", f"max({day})").first()
-            identity = [record_id(records), "eventtime", *ORIGIN_COLUMNS]
-            stored = self._records.read().where(F.col("event_date").between(first, last))
-            records = records.join(stored.select(identity).distinct(), identity, "left_anti")
-        self.append(records)
+        self.append(self._not_stored(records))
+
+    def append_run(self, records: DataFrame, run_time: float) -> None:
+        """Like ``append_new``, with the time of a job's run as event time. One day needs no shuffle."""
+        stamped = records.withColumn("eventtime", F.lit(float(run_time)))
+        self._records.append(self._dated(self._not_stored(stamped)))
+
+    def _not_stored(self, records: DataFrame) -> DataFrame:
+        """Only the days that the records span are searched."""
+        if not self.has_records():
+            return records
+        records = checkpoint(with_bookkeeping(records))
+        first, last = records.selectExpr(f"min({_EVENT_DATE})", f"max({_EVENT_DATE})").first()
+        identity = [record_id(records), "eventtime", *ORIGIN_COLUMNS]
+        stored = self._records.read().where(F.col("event_date").between(first, last))
+        return records.join(stored.select(identity).distinct(), identity, "left_anti")
+
+    def _dated(self, records: DataFrame) -> DataFrame:
+        stored = with_bookkeeping(records)
+        self._create_or_check(feature_definitions(stored.schema))
+        return stored.withColumn("event_date", F.expr(_EVENT_DATE))
 
     def _create_or_check(self, definitions: list[dict]) -> None:
         def write(folder: str) -> None:

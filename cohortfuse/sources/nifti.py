@@ -9,7 +9,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortfuse.operators.imaging.review import BY_NEIGHBOURHOOD, bounding_boxes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
+from cohortfuse.schemas import SPACING
 from cohortfuse.sources.files import as_uri
 from cohortfuse.sources.task_files import file_stem, replacing
 
@@ -30,7 +31,7 @@ CHUNK_VOXELS = 1 << 18
 # How each kind of file stores a voxel, and the format's code for that type.
 _STORAGE = {"image": (np.dtype("<i4"), 8), "mask": (np.dtype("u1"), 2)}
 
-_FILE = ("subject", "kind", "nx", "ny", "nz", "sx", "sy", "sz")
+_FILE = ("subject", "kind", "nx", "ny", "nz", *SPACING)
 
 
 def _header(kind: str, sides: tuple[int, ...], spacing: tuple[float, ...]) -> bytes:
@@ -55,6 +56,7 @@ def _member(data: bytes) -> bytes:
 
 
 def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A packed voxel holds its intensity, then 8 bits of label, then 24 bits of place in its chunk."""
     for batch in batches:
         rows = []
         for chunk, voxels in zip(batch.drop_columns("voxels").to_pylist(), batch["voxels"]):
@@ -67,25 +69,29 @@ def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _with_gaps_filled(chunks: Iterable[dict], n_voxels: int, voxel_bytes: int) -> Iterator[dict]:
+    """The chunks of a file in order, with chunks of zeros wherever the volume has no voxels."""
+    reached = 0
+    for chunk in chain(chunks, [None]):
+        gap_end = chunk["start"] if chunk else n_voxels
+        for start in range(reached, gap_end, CHUNK_VOXELS):
+            length = min(CHUNK_VOXELS, gap_end - start)
+            zeros = bytes(length * voxel_bytes)
+            yield {"length": length, "member": _member(zeros), "value_sum": 0, "crc": zlib.crc32(zeros)}
+        if chunk:
+            yield chunk
+            reached = chunk["start"] + chunk["length"]
+
+
 def _write_data(stream: pa.NativeFile, chunks: Iterable[dict], n_voxels: int, voxel_bytes: int) -> dict:
-    """Write chunks in order, with zeros wherever there is none."""
-    written = value_sum = crc = 0
-
-    def fill_to(end: int) -> int:
-        filled_crc = crc
-        for start in range(written, end, CHUNK_VOXELS):
-            zeros = bytes(min(CHUNK_VOXELS, end - start) * voxel_bytes)
-            stream.write(_member(zeros))
-            filled_crc = zlib.crc32(zeros, filled_crc)
-        return filled_crc
-
-    for chunk in chunks:
+    value_sum = crc = 0
+    for chunk in _with_gaps_filled(chunks, n_voxels, voxel_bytes):
+        stream.write(chunk["member"])
+        value_sum += chunk["value_sum"]
         # A CRC is affine in the data, so zeros of the chunk's length carry the checksum so far across it.
         zeros = bytes(chunk["length"] * voxel_bytes)
-        crc = zlib.crc32(zeros, fill_to(chunk["start"])) ^ zlib.crc32(zeros) ^ chunk["crc"]
-        stream.write(chunk["member"])
-        written, value_sum = chunk["start"] + chunk["length"], value_sum + chunk["value_sum"]
-    return {"data_bytes": n_voxels * voxel_bytes, "value_sum": value_sum, "data_crc32": fill_to(n_voxels)}
+        crc = zlib.crc32(zeros, crc) ^ zlib.crc32(zeros) ^ chunk["crc"]
+    return {"data_bytes": n_voxels * voxel_bytes, "value_sum": value_sum, "data_crc32": crc}
 
 
 def _write_files(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,8 @@ def write_nifti(voxels: DataFrame, volumes: DataFrame, folder: str, chunk_voxels
     The grid is the bounding box of a subject's voxels, with 0 where there is none. Files of an earlier run are
     replaced. Subjects that are too wide for the format get no files.
     """
-    boxes = checkpoint(bounding_boxes(voxels, volumes).where(f"greatest(nx, ny, nz) <= {MAX_SIDE}"))
+    boxes = bounding_boxes(voxels).where(f"greatest(nx, ny, nz) <= {MAX_SIDE}")
+    boxes = checkpoint(boxes.join(volumes.select("subject", *SPACING), "subject"))
     packed = "shiftleft(bigint(intensity), 32) | shiftleft(bigint(mask_label & 255), 24) | (place - start)"
     chunks = (
         attach_facts(voxels, boxes, "subject", spread_by=BY_NEIGHBOURHOOD)

@@ -15,7 +15,7 @@ from cohortfuse.functions.values import finite
 from cohortfuse.operators.imaging.review import BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
-from cohortfuse.schemas import AXES
+from cohortfuse.schemas import AXES, SPACING
 from cohortfuse.sources.files import as_uri
 from cohortfuse.sources.task_files import file_stem, replacing
 
@@ -77,11 +77,11 @@ def write_overlays(voxels: DataFrame, volumes: DataFrame, folder: str) -> DataFr
     """Write ``<subject>.png`` for every volume with a marked voxel, and list the files.
 
     Spark averages a plane that is wider than a view down to the view's size, which bounds what one task draws.
-    An unusable spacing is drawn as 1 mm.
+    An absent or unusable spacing is drawn as 1 mm.
     """
-    boxes = checkpoint(bounding_boxes(voxels, volumes))
+    boxes = checkpoint(bounding_boxes(voxels))
     cell = {axis: f"({axis} - {axis}0) * least(n{axis}, {VIEW_PIXELS}) DIV n{axis}" for axis in AXES}
-    frames = boxes.selectExpr(
+    frames = boxes.join(volumes.select("subject", *SPACING), "subject", "left").selectExpr(
         "subject",
         f"transform(array(nx, ny, nz), n -> least(n, {VIEW_PIXELS})) AS grid",
         f"zip_with(array(nx, ny, nz), array(sx, sy, sz), (n, s) -> n * IF({finite('s')} > 0, s, 1)) AS millimetres",

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortfuse.functions.pictures import has_tumour
 from cohortfuse.functions.sql import literal
 from cohortfuse.runtime import concurrently
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 
+# Slices that show tumour lie apart, since they are few and all that the features need.
+LAYOUT = ("bucket", "shows_tumour")
+
 
 def _bucket(spark: SparkSession) -> str:
     return f"int(pmod(xxhash64(subject), {spark.conf.get('spark.sql.shuffle.partitions')})) AS bucket"
 
 
 def by_subject(slices: DataFrame) -> DataFrame:
-    """Slices ready to be written partitioned by ``bucket``. Rebalancing splits the bucket of a huge subject."""
-    bucketed = slices.selectExpr("*", _bucket(slices.sparkSession))
-    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "subject", "slice_no")
+    """Slices ready to be written partitioned by ``LAYOUT``. Rebalancing splits the bucket of a huge subject."""
+    placed = slices.selectExpr("*", _bucket(slices.sparkSession), f"{has_tumour('mask')} AS shows_tumour")
+    return placed.hint("rebalance", "bucket").sortWithinPartitions(*LAYOUT, "subject", "slice_no")
 
 
 class VolumeStore:
@@ -31,11 +35,13 @@ class VolumeStore:
         self._subjects = KeyedTable(spark, f"{path}/subjects", ["subject"])
         self._slices = LoadTable(spark, f"{path}/slices", partition_by=["bucket"])
 
-    def exists(self) -> bool:
-        return self._subjects.exists()
+    def save_count(self) -> int:
+        """How many calls of ``save`` have been completed."""
+        return self._subjects.history.next_load()
 
     def save(self, subjects: DataFrame, slices: DataFrame, quarantined: DataFrame) -> None:
-        slice_load, load = self._slices.next_load(), self._subjects.history.next_load()
+        """Replace all that is known of ``subjects``; those without ``slices`` lose their volume."""
+        slice_load, load = self._slices.next_load(), self.save_count()
         concurrently(
             self.spark,
             lambda: self._slices.append(by_subject(slices), slice_load),
@@ -48,16 +54,16 @@ class VolumeStore:
     def subjects(self) -> DataFrame:
         return self._subjects.read()
 
-    def slices(self) -> DataFrame:
+    def slices(self, with_tumour_only: bool = False) -> DataFrame:
         """The current slices of all subjects."""
-        slices = self._slices.read_with_load()
+        slices = self._slices.read_with_load().where("shows_tumour" if with_tumour_only else "true")
         if len(self._slices.loads()) > 1:
             current = self.subjects().selectExpr("subject", "slice_load AS load")
             slices = slices.join(current, ["subject", "load"], "left_semi")
-        return slices.drop("load", "bucket")
+        return slices.drop("load", *LAYOUT)
 
     def slices_of(self, subject: str) -> DataFrame:
         """One subject's slices, read from just the folder that holds them."""
         place = self.subjects().where(F.col("subject") == subject).select("slice_load", "bucket").first()
         folder = f"load = {place.slice_load} AND bucket = {place.bucket}" if place else "false"
-        return self._slices.read_with_load().where(folder).where(F.col("subject") == subject).drop("load", "bucket")
+        return self._slices.read_with_load().where(folder).where(F.col("subject") == subject).drop("load", *LAYOUT)

@@ -1,5 +1,7 @@
 """Streams of arriving image files. Each batch works out anew only the studies or subjects that it touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from cohortfuse.functions.sql import named
 from cohortfuse.jobs.imaging import convert_subjects
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
 from cohortfuse.operators.imaging.screening import MIN_SLICES, file_headers
+from cohortfuse.operators.skew import thin_out
 from cohortfuse.runtime import concurrently
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 from cohortfuse.sources.volumes import VolumeStore
@@ -57,7 +60,7 @@ class StudyArrivals:
 
     def _write(self, changed: DataFrame, batch_no: int) -> None:
         self.slices.upsert(changed, batch_no)
-        touched = self.slices.read().join(changed.select(STUDY).distinct(), STUDY, "left_semi")
+        touched = thin_out(self.slices.read(), changed.select(STUDY).distinct())
         self.studies.upsert(_summarise_studies(touched), batch_no)
 
     def read(self) -> DataFrame:
@@ -74,15 +77,17 @@ class VolumeRefresh:
         self._headers = LoadTable(spark, f"{output}/headers")
 
     def start(self, files: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
-        def write(batch: DataFrame, batch_no: int) -> None:
-            pictures = batch.where("modality = 'CT'").select("file_path", *STUDY, "modality", "pixels")
-            concurrently(
-                batch.sparkSession,
-                lambda: self._pictures.append(pictures, batch_no),
-                lambda: self._headers.append(file_headers(batch), batch_no),
-            )
-            headers = self._headers.read_with_load()
-            touched = headers.where(f"load = {batch_no}").select("subject").distinct()
-            convert_subjects(self._pictures.read(), frames, self.volumes, touched, headers.drop("load"))
-
-        return start(files, write, self.output, interval)
+        return start(files, partial(self._write, frames), self.output, interval)
+
+    def _write(self, frames: DataFrame, batch: DataFrame, batch_no: int) -> None:
+        if batch_no < self.volumes.save_count():
+            return
+        pictures = batch.where("modality = 'CT'").select("file_path", *STUDY, "modality", "pixels")
+        concurrently(
+            batch.sparkSession,
+            lambda: self._pictures.append(pictures, batch_no),
+            lambda: self._headers.append(file_headers(batch), batch_no),
+        )
+        headers = self._headers.read_with_load()
+        touched = headers.where(f"load = {batch_no}").select("subject").distinct()
+        convert_subjects(self._pictures.read(), frames, self.volumes, touched, headers.drop("load"))

@@ -121,5 +121,5 @@ def test_the_overlay_tints_the_mask_in_all_three_views(spark, tmp_path):
 def test_every_marked_volume_gets_a_picture(spark, odd_tables, tmp_path):
     voxels, volumes = read_volumes(spark, odd_tables)
     drawn = {row.subject for row in write_overlays(voxels, volumes, str(tmp_path)).collect()}
-    assert drawn == {row.subject for row in volumes.collect()} - {"blank", "no voxels"}
+    assert drawn == {row.subject for row in voxels.collect()} - {"blank"}
     assert len(list(tmp_path.iterdir())) == len(drawn)

@@ -75,11 +75,11 @@ def test_padding_keeps_every_slice_and_finds_masks_that_order_cuts_off(spark, od
     store = VolumeStore(spark, str(tmp_path))
     imaging.convert_subjects(*read_scans(spark, odd_tables), store, alignment=alignment)
     padded = f"""{imaging_sql.STUDIES}
-        SELECT s.subject, slice_no, pixels, coalesce(mask, [[0 FOR v IN line] FOR line IN pixels]) AS mask
+        SELECT s.subject, slice_no, pixels, if(list_distinct(flatten(mask)) != [0], mask, []) AS mask
         FROM slices s SEMI JOIN chosen USING (subject, study_uid)
         LEFT JOIN frames f ON f.subject = s.subject AND f.study_uid = s.study_uid AND {match}
         QUALIFY row_number() OVER (PARTITION BY s.subject, slice_no ORDER BY frame_no) = 1"""
-    marked = f"FROM ({padded}) QUALIFY bool_or(list_distinct(flatten(mask)) != [0]) OVER (PARTITION BY subject)"
+    marked = f"FROM ({padded}) QUALIFY bool_or(len(mask) > 0) OVER (PARTITION BY subject)"
     assert_same_rows(store.slices(), run_sql(marked, odd_tables))
     volumes = {row.subject: (row.status, row.nz, row.frames_cut, row.z_uniform) for row in store.subjects().collect()}
     assert volumes["late_mask"] == ("completed", 11, 1, False)

@@ -1,11 +1,14 @@
 """Every query that has a DuckDB restatement must agree with it, on realistic tables and on odd ones."""
 
+import time
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from cohortfuse.plans import clinical, clinical_sql, genomic, genomic_sql
-from tests.compare import assert_same_rows, rows_of, run_sql
+from cohortfuse.runtime import concurrently
+from tests.compare import assert_same_rows, run_sql
 
 AREAS = ("clinical", "genomic", "store", "datasets", "model", "endpoints", "imaging", "radiomics", "streams")
 
@@ -18,17 +21,25 @@ def _restated_queries():
                 yield pytest.param(query, sql, id=name.lower())
 
 
-@pytest.fixture(params=["sample_tables", "odd_tables"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def run_on_both(spark, sample_tables, odd_tables):
+    """A query's result by folder. Small runs mostly wait, so both are made at once."""
+
+    def run(query) -> dict[str, pa.Table]:
+        folders = (sample_tables, odd_tables)
+        runs = (lambda tables=tables: query(spark, tables).toArrow() for tables in folders)
+        return dict(zip(folders, concurrently(spark, *runs)))
+
+    return run
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_restated_queries()))
-def test_query_agrees_with_its_sql(spark, tables, query, sql):
-    result, expected = query(spark, tables), run_sql(sql, tables)
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_sql(run_on_both, query, sql):
+    for tables, result in run_on_both(query).items():
+        expected = run_sql(sql, tables)
+        assert result.column_names == expected.column_names
+        assert expected.num_rows > 0
+        assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -38,7 +49,9 @@ def test_query_agrees_with_its_sql(spark, tables, query, sql):
         pytest.param(clinical.clinical_ingest_job, clinical_sql.CLINICAL_RECORDS, id="clinical"),
     ],
 )
-def test_ingested_records_agree_with_their_sql_and_share_one_time(spark, tables, job, sql):
-    records = rows_of(job(spark, tables))
-    assert len({record.pop("eventtime") for record in records}) == 1
-    assert_same_rows(records, run_sql(sql, tables))
+def test_ingested_records_agree_with_their_sql_and_share_the_time_of_the_run(run_on_both, job, sql):
+    started = time.time()
+    for tables, records in run_on_both(job).items():
+        (eventtime,) = records["eventtime"].unique().to_pylist()
+        assert started <= eventtime <= time.time()
+        assert_same_rows(records.drop_columns("eventtime"), run_sql(sql, tables))

@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows, run_sql
         ("stream_endpoint_metrics", "table"),
         ("stream_study_arrivals", "slices"),
         ("stream_volume_refresh", "volumes/slices"),
+        ("stream_volume_refresh", "volumes/subjects"),
     ],
 )
 def test_a_restart_neither_loses_nor_doubles_rows(
