@@ -19,6 +19,8 @@ from cohortfuse.sources.volumes import VolumeStore
 
 @dataclass(frozen=True)
 class RawInputs:
+    """The tables of a new intake of cases, as the readers in ``sources`` give them."""
+
     expression_lines: DataFrame
     clinical_cases: DataFrame
     imaging_roster: DataFrame

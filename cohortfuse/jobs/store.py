@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.operators.puts import accepted, best_per_record, judge, rejected, typed_records, without_retries
+from cohortfuse.operators.puts import accepted, best_per_record, rejected, typed_records, validate, without_retries
 from cohortfuse.operators.records import Stores, current_records, group_schema, latest_rows, record_id
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import GROUP_SCHEMAS, GroupSchema
@@ -31,7 +31,7 @@ def save_current_records(stores: Stores, output: str) -> dict[str, DataFrame]:
 
 def screen_puts(puts: DataFrame, output: str, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS) -> DataFrame:
     """Judge each put once. Rejected puts that are not there yet are added to ``output/rejected_puts``."""
-    judged = checkpoint(judge(without_retries(puts), schemas))
+    judged = checkpoint(validate(without_retries(puts), schemas))
     quarantine, faulty = LoadTable(puts.sparkSession, f"{output}/rejected_puts"), rejected(judged)
     quarantine.append(faulty.join(quarantine.read(), "put_id", "left_anti") if quarantine.loads() else faulty)
     return judged

@@ -35,12 +35,19 @@ def bounding_boxes(voxels: DataFrame) -> DataFrame:
     return voxels.groupBy("subject").agg(*named(box))
 
 
+def _rounded_mean(axis: str) -> str:
+    """The mean, halves upward, in whole numbers. High and low bits are summed apart so that neither overflows."""
+    total = f"CAST(sum(shiftright({axis}, 20)) AS DECIMAL(20)) * {1 << 20} + sum({axis} & {(1 << 20) - 1})"
+    raised = f"(2 * ({total}) + count(*))"
+    return f"({raised} - pmod({raised}, 2 * count(*))) DIV (2 * count(*))"
+
+
 def centre_planes(voxels: DataFrame) -> DataFrame:
     """The voxels on the three planes through the centre of everything marked, once for each ``axis``."""
     centres = (
         voxels.where("mask_label != 0")
         .groupBy("subject")
-        .agg(*named({axis: f"floor(avg({axis}) + 0.5D)" for axis in AXES}, prefix="centre_"))
+        .agg(*named({axis: _rounded_mean(axis) for axis in AXES}, prefix="centre_"))
     )
     planes = array_of(f"IF({axis} = centre_{axis}, '{axis}', NULL)" for axis in AXES)
     return (

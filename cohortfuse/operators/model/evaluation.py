@@ -24,6 +24,7 @@ def add_up_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_scores(counts: DataFrame, scores: Sequence[str] = tuple(SCORES)) -> DataFrame:
+    """Add the named ``SCORES`` to rows of confusion counts."""
     return counts.selectExpr("*", *(f"{SCORES[name]} AS {name}" for name in scores))
 
 

@@ -62,6 +62,8 @@ class Projection:
 
 @dataclass(frozen=True)
 class OutcomeModel:
+    """All that is needed to score a case from its features."""
+
     projection: Projection
     trees: GBTClassificationModel
 

@@ -33,7 +33,7 @@ def without_retries(puts: DataFrame) -> DataFrame:
     return puts.dropDuplicates(["put_id"])
 
 
-def judge(puts: DataFrame, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS) -> DataFrame:
+def validate(puts: DataFrame, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS) -> DataFrame:
     """Check puts against their group's schema, row by row and without a shuffle.
 
     Adds ``verdict`` ('ok' or the first fault), ``record_id``, ``eventtime``, and ``values``: the name, type
@@ -66,6 +66,7 @@ def judge(puts: DataFrame, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS) -
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The puts without a fault, with their parsed ``values`` in place of the entries."""
     return judged.where("verdict = 'ok'").drop("entries", "verdict")
 
 

@@ -53,8 +53,9 @@ _INFORMATION_FEATURES = {
 }
 
 
-def half_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
-    return merge_counts(counts["pairs"].withColumnRenamed("size", "k"), summary)
+def half_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
+    """Pairs of neighbouring voxels by direction, lower ``level`` and difference ``k``."""
+    return merge_counts(counts["pairs"].withColumnRenamed("size", "k"), ranges)
 
 
 def full_matrices(halves: DataFrame) -> DataFrame:

@@ -10,18 +10,23 @@ Surface points are the midpoints of a region's outer voxel faces. Three reductio
 Lines run along ``w`` in one of three rotations (u, v, w) of the axes, the ``view``; its planes have equal ``u``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.functions.sql import array_of, named
+from cohortfuse.functions.sql import named
 from cohortfuse.operators.radiomics.region import usable_spacings
 from cohortfuse.runtime import checkpoint
 
 # A block has 2 ** BLOCK_BITS voxels a side, and so at most the square of that in lines.
 BLOCK_BITS = 9
 
+# One step from coarser cells to finer ones may multiply the cells of a set by this much.
+_FAN_OUT = 32
+
 _SET = ["subject", "view", "plane"]
 _SPACE = 3
 _FEATURES = {
@@ -64,31 +69,50 @@ def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame
     )
 
 
-def _distant_block_pairs(places: DataFrame, levels: int, block_bits: int) -> DataFrame:
-    """The pairs of blocks ``a`` < ``b`` of each set that may hold its farthest voxels.
+def _levels_to_visit(places: DataFrame, top: int) -> Iterator[int]:
+    """Cell sizes (2 ** level blocks) falling to 0, in steps as long as the fan-out allows.
 
-    At the top level a set lies in at most eight cells. On each level down, the pairs that are left are split,
-    and those dropped whose greatest possible distance falls short of another pair's least.
+    So the number of steps follows the number of blocks, and not how far apart they lie.
     """
+    cells = checkpoint(
+        places.selectExpr("*", f"explode(sequence(0, {top})) AS level")
+        .groupBy(*_SET, "level")
+        .agg(F.expr("count(DISTINCT transform(block, c -> shiftright(c, level))) AS n"))
+    )
+    level = top + 1
+    while level:
+        now = f"coalesce(max(IF(level = {level}, n, NULL)) OVER (PARTITION BY {', '.join(_SET)}), 1)"
+        too_fine = cells.selectExpr("level", f"n > {_FAN_OUT} * {now} AS too_fine").where("too_fine")
+        level = too_fine.selectExpr("coalesce(max(level) + 1, 0)").first()[0]
+        yield level
 
-    def cell(level: int) -> str:
-        return "array(0L, 0L, 0L)" if level > levels else f"transform(block, c -> shiftright(c, {level}))"
 
-    def distance(level: int, cells_more: int) -> str:
-        gaps = (f"greatest(abs(a[{axis}] - b[{axis}]) + {cells_more}, 0) * spacing[{axis}]" for axis in range(3))
-        return f"{2 ** (level + block_bits)}D * sqrt(aggregate({array_of(gaps)}, 0D, (sum, gap) -> sum + gap * gap))"
+def _distant_block_pairs(places: DataFrame, top: int) -> DataFrame:
+    """The pairs of different blocks ``a``, ``b`` of each set that may hold its farthest voxels.
+
+    At level ``top`` a set lies in at most eight cells. On each step down, the pairs of cells that are left are
+    split, and those dropped whose greatest possible distance falls short of another pair's least.
+    """
+
+    def distance(cells_more: int) -> str:
+        """A bound on the distance, less the cell size, which is the same factor on all bounds of a step."""
+        gaps = [f"greatest(abs(a[{axis}] - b[{axis}]) + {cells_more}, 0) * spacing[{axis}]" for axis in range(3)]
+        return f"hypot(hypot({gaps[0]}, {gaps[1]}), {gaps[2]})"
 
-    pairs = places.selectExpr(*_SET, "spacing", f"{cell(levels + 1)} AS a", f"{cell(levels + 1)} AS b").distinct()
-    for level in range(levels, -1, -1):
-        parts = places.selectExpr(*_SET, f"{cell(level + 1)} AS whole", f"{cell(level)} AS part").distinct()
+    whole = "array(0L, 0L, 0L)"
+    pairs = places.selectExpr(*_SET, "spacing", f"{whole} AS a", f"{whole} AS b").distinct()
+    for level in _levels_to_visit(places, top):
+        part = f"transform(block, c -> shiftright(c, {level}))"
+        parts = places.selectExpr(*_SET, f"{whole} AS whole", f"{part} AS part").distinct()
         split = (
             pairs.join(parts.toDF(*_SET, "a", "part_a"), [*_SET, "a"])
             .join(parts.toDF(*_SET, "b", "part_b"), [*_SET, "b"])
             .where("a != b OR part_a <= part_b")
             .selectExpr(*_SET, "spacing", "part_a AS a", "part_b AS b")
         )
-        assured = split.groupBy(_SET).agg(F.expr(f"max({distance(level, -1)}) AS assured"))
-        pairs = checkpoint(split.join(assured, _SET).where(f"{distance(level, 1)} >= assured").drop("assured"))
+        assured = split.groupBy(_SET).agg(F.expr(f"max({distance(-1)}) AS assured"))
+        pairs = checkpoint(split.join(assured, _SET).where(f"{distance(1)} >= assured").drop("assured"))
+        whole = part
     return pairs.where("a != b").select(*_SET, "a", "b")
 
 
@@ -138,7 +162,7 @@ def diameter_features(region: DataFrame, volumes: DataFrame, block_bits: int = B
     if widest := spread.agg(F.max("span")).first()[0]:
         places = checkpoint(blocks.join(spread, _SET, "left_semi").select(*_SET, "block", "spacing"))
         pairs = (
-            _distant_block_pairs(places, (widest - 1).bit_length(), block_bits)
+            _distant_block_pairs(places, (widest - 1).bit_length())
             .join(blocks.withColumnRenamed("block", "a").hint("merge"), [*_SET, "a"])
             .join(blocks.selectExpr(*_SET, "block AS b", "lines AS other").hint("merge"), [*_SET, "b"])
         )

@@ -14,36 +14,59 @@ from cohortfuse.schemas import AXES, SPACING
 # lowest. All counting is done on bins, so that no voxel has to be joined with its subject's minimum.
 BIN_WIDTH = 25
 
+# Positions are first averaged within cubes of this side, so that a far origin costs no precision.
+_LOCAL_SIDE = 4096
+
 
 def bin_of(intensity: str) -> str:
     return f"floor({intensity} / {BIN_WIDTH})"
 
 
 def tumour_region(voxels: DataFrame) -> DataFrame:
+    """The position and intensity of the voxels that carry the tumour label."""
     return voxels.where(f"mask_label = {TUMOUR_LABEL}").selectExpr(
         "subject", *(f"bigint({axis}) AS {axis}" for axis in AXES), "intensity"
     )
 
 
-def summarise(region: DataFrame) -> DataFrame:
-    """All that one aggregation per subject can tell; Catalyst leaves out what a caller does not use.
+def _level_range(lowest: str, highest: str) -> dict[str, str]:
+    return {"base_bin": f"{bin_of(lowest)} - 1", "top_level": f"{bin_of(highest)} - {bin_of(lowest)} + 1"}
 
-    That is the number of voxels, the bounding box, the covariances ``xx`` to ``zz`` of the grid positions,
-    the ``top_level``, and the ``base_bin`` that turns bins into levels by subtraction.
-    """
-    base = f"{bin_of('min(intensity)')} - 1"
-    box = [f"min({axis})" for axis in AXES] + [f"max({axis}) - min({axis}) + 1" for axis in AXES]
-    summary = {
-        "n_voxels": "count(*)",
+
+def level_ranges(region: DataFrame) -> DataFrame:
+    """Per subject: the ``top_level``, and the ``base_bin`` that turns bins into levels by subtraction."""
+    return region.groupBy("subject").agg(*named(_level_range("min(intensity)", "max(intensity)")))
+
+
+def summarise(region: DataFrame) -> DataFrame:
+    """Per subject, in one scan: its level range, voxel count, bounding box, and covariances ``xx`` to ``zz``."""
+    pairs = list(combinations_with_replacement(AXES, 2))
+    local = {axis: f"pmod({axis}, {_LOCAL_SIDE})" for axis in AXES}
+    per_cube = {
+        "n": "count(*)",
+        **{f"{extreme}_{name}": f"{extreme}({name})" for extreme in ("min", "max") for name in (*AXES, "intensity")},
+        **{f"mean_{axis}": f"avg({local[axis]})" for axis in AXES},
+        **{a + b: f"covar_pop({local[a]}, {local[b]})" for a, b in pairs},
+    }
+    box = [f"min(min_{axis})" for axis in AXES] + [f"max(max_{axis}) - min(min_{axis}) + 1" for axis in AXES]
+    per_subject = {
+        "n_voxels": "sum(n)",
         "box": array_of(box),
-        **{a + b: f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(AXES, 2)},
-        "base_bin": base,
-        "top_level": f"{bin_of('max(intensity)')} - ({base})",
+        **{a + b: f"sum(n * ({a}{b} + off_{a} * off_{b})) / sum(n)" for a, b in pairs},
+        **_level_range("min(min_intensity)", "max(max_intensity)"),
     }
-    return region.groupBy("subject").agg(*named(summary))
+    whole = "OVER (PARTITION BY subject)"
+    return (
+        region.groupBy("subject", *named({axis: f"{axis} - {local[axis]}" for axis in AXES}, prefix="corner_"))
+        .agg(*named(per_cube))
+        .selectExpr("*", *(f"corner_{a} - min(corner_{a}) {whole} + mean_{a} AS centre_{a}" for a in AXES))
+        .selectExpr("*", *(f"centre_{a} - sum(n * centre_{a}) {whole} / sum(n) {whole} AS off_{a}" for a in AXES))
+        .groupBy("subject")
+        .agg(*named(per_subject))
+    )
 
 
-def merge_counts(counts: DataFrame, summary: DataFrame, sums: Sequence[str] = ("n",)) -> DataFrame:
+def merge_counts(counts: DataFrame, ranges: DataFrame, sums: Sequence[str] = ("n",)) -> DataFrame:
     """Add up the tiles' counts into matrices, with ``level`` and ``top_level`` in place of ``bin``.
 
     Cells are merged first, which spreads a large tumour over all tasks. What is left of it is as small as any
@@ -54,7 +77,7 @@ def merge_counts(counts: DataFrame, summary: DataFrame, sums: Sequence[str] = ("
         counts.groupBy(cell)
         .agg(*named({name: f"sum({name})" for name in sums}))
         .repartition("subject")
-        .join(summary.select("subject", "base_bin", "top_level"), "subject", "left")
+        .join(ranges.select("subject", "base_bin", "top_level"), "subject", "left")
         .selectExpr("* EXCEPT (bin, base_bin)", "int(bin - base_bin) AS level")
     )
 

@@ -63,11 +63,12 @@ _WORDING = {
 }
 
 
-def dependence_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
-    return merge_counts(counts["dependence"], summary)
+def dependence_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
+    """Voxels by level and dependence, which runs from 1 to 27."""
+    return merge_counts(counts["dependence"], ranges)
 
 
-def run_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
+def run_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
     """Runs by direction, level and size.
 
     Along a grid line, the ends of the runs that cross tiles come in pairs: first voxel, last voxel. A line has
@@ -82,10 +83,10 @@ def run_matrices(counts: TileCounts, summary: DataFrame) -> DataFrame:
         .where("is_first")
         .selectExpr("subject", "direction", "bin", "size", "1L AS n")
     )
-    return merge_counts(counts["runs"].unionByName(crossing), summary)
+    return merge_counts(counts["runs"].unionByName(crossing), ranges)
 
 
-def zone_matrices(counts: TileCounts, summary: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def zone_matrices(counts: TileCounts, ranges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """Zones by level and size: those within a tile, and those put together from pieces."""
     crossing = (
         counts.joined_pieces(max_local_edges)
@@ -93,7 +94,7 @@ def zone_matrices(counts: TileCounts, summary: DataFrame, max_local_edges: int =
         .agg(F.sum("size").alias("size"))
         .selectExpr("subject", "bin", "size", "1L AS n")
     )
-    return merge_counts(counts["zones"].unionByName(crossing), summary)
+    return merge_counts(counts["zones"].unionByName(crossing), ranges)
 
 
 def size_features(matrices: DataFrame, family: str) -> DataFrame:

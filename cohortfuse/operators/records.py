@@ -32,10 +32,12 @@ def record_id(store: DataFrame) -> str:
 
 
 def value_columns(store: DataFrame) -> list[str]:
+    """The columns other than the id, the bookkeeping and the origin."""
     return [name for name in store.columns[1:] if name not in BOOKKEEPING_COLUMNS + ORIGIN_COLUMNS]
 
 
 def group_schema(store: DataFrame) -> GroupSchema:
+    """What puts must look like to fit this store."""
     types = dict(store.dtypes)
     return GroupSchema(record_id(store), {name: types[name] for name in value_columns(store)})
 
@@ -77,6 +79,7 @@ def _present(column: str, data_type: str) -> str:
 
 
 def feature_type(data_type: DataType) -> str:
+    """The three types that a feature can have. Whatever is not a number is a String."""
     if isinstance(data_type, FractionalType):
         return "Fractional"
     return "Integral" if isinstance(data_type, IntegralType) else "String"

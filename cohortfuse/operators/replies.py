@@ -8,6 +8,7 @@ from cohortfuse.functions.values import number
 
 
 def without_redeliveries(replies: DataFrame) -> DataFrame:
+    """Each request once. On a stream, the ids seen so far are kept as state."""
     return replies.dropDuplicates(["request_id"])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.pictures import tumour_size, tumour_sum
 from cohortfuse.jobs.imaging import align_studies, convert_roster, convert_subjects, validate_studies
-from cohortfuse.operators.imaging import catalogue, review, screening, stacking
+from cohortfuse.operators.imaging import catalogue, inspection, screening, stacking
 from cohortfuse.operators.imaging.catalogue import STUDY
 from cohortfuse.runtime import new_folder
 from cohortfuse.sources.nifti import write_nifti
@@ -86,12 +86,12 @@ def mask_align_by_uid(spark: SparkSession, tables: str) -> DataFrame:
 
 def mask_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     """Each volume's image range, and its tumour's size, bounding box and centre."""
-    return review.mask_diagnostics(read_table(spark, tables, "ct_voxels"))
+    return inspection.mask_diagnostics(read_table(spark, tables, "ct_voxels"))
 
 
 def mask_overlay_planes(spark: SparkSession, tables: str) -> DataFrame:
     """The voxels of the three planes through each mask's centre."""
-    return review.centre_planes(read_table(spark, tables, "ct_voxels"))
+    return inspection.centre_planes(read_table(spark, tables, "ct_voxels"))
 
 
 def mask_overlay_pictures(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.lesions import find_lesions
 from cohortfuse.operators.radiomics.mesh import mesh_features
-from cohortfuse.operators.radiomics.region import summarise, tumour_region
+from cohortfuse.operators.radiomics.region import level_ranges, summarise, tumour_region
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import PROVENANCE_COLUMNS, RADIOMIC_FAMILIES
@@ -38,23 +38,23 @@ def _spaced_region(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFra
 
 
 def _pairs(region: DataFrame) -> DataFrame:
-    return cooccurrence.half_matrices(TileCounts.of(region, [counters.count_pairs]), summarise(region))
+    return cooccurrence.half_matrices(TileCounts.of(region, [counters.count_pairs]), level_ranges(region))
 
 
 def _runs(region: DataFrame) -> DataFrame:
-    return sizes.run_matrices(TileCounts.of(region, [counters.count_runs]).saved(), summarise(region))
+    return sizes.run_matrices(TileCounts.of(region, [counters.count_runs]).saved(), level_ranges(region))
 
 
 def _zones(region: DataFrame) -> DataFrame:
-    return sizes.zone_matrices(TileCounts.of(region, [counters.count_zones]).saved(), summarise(region))
+    return sizes.zone_matrices(TileCounts.of(region, [counters.count_zones]).saved(), level_ranges(region))
 
 
 def _dependence(region: DataFrame) -> DataFrame:
-    return sizes.dependence_matrices(TileCounts.of(region, [counters.count_dependence]), summarise(region))
+    return sizes.dependence_matrices(TileCounts.of(region, [counters.count_dependence]), level_ranges(region))
 
 
 def _tones(region: DataFrame) -> DataFrame:
-    return tones.tone_matrices(TileCounts.of(region, [counters.count_tones]), summarise(region))
+    return tones.tone_matrices(TileCounts.of(region, [counters.count_tones]), level_ranges(region))
 
 
 def radiomics_feature_rows(spark: SparkSession, tables: str) -> DataFrame:

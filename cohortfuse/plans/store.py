@@ -54,7 +54,7 @@ def put_record_validation(spark: SparkSession, tables: str) -> DataFrame:
 def put_record_decode(spark: SparkSession, tables: str) -> DataFrame:
     """The values of the accepted puts, cast back to their group's types."""
     sent = puts.without_retries(read_table(spark, tables, "put_records"))
-    return puts.typed_values(puts.accepted(puts.judge(sent)))
+    return puts.typed_values(puts.accepted(puts.validate(sent)))
 
 
 def store_append_puts(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,6 +48,7 @@ def load_projection(spark: SparkSession, folder: str) -> Projection:
 
 
 def save_model(spark: SparkSession, model: OutcomeModel, folder: str) -> None:
+    """Write a model into a folder that does not hold one yet."""
     save_projection(spark, model.projection, folder)
     model.trees.save(f"{folder}/trees")
 

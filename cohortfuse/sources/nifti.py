@@ -8,7 +8,7 @@ import gzip
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.operators.imaging.review import BY_NEIGHBOURHOOD, bounding_boxes
+from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, bounding_boxes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
 from cohortfuse.schemas import SPACING
@@ -31,6 +31,8 @@ CHUNK_VOXELS = 1 << 18
 # How each kind of file stores a voxel, and the format's code for that type.
 _STORAGE = {"image": (np.dtype("<i4"), 8), "mask": (np.dtype("u1"), 2)}
 
+_CRC_POLYNOMIAL = 0xEDB88320
+
 _FILE = ("subject", "kind", "nx", "ny", "nz", *SPACING)
 
 
@@ -51,8 +53,24 @@ def _header(kind: str, sides: tuple[int, ...], spacing: tuple[float, ...]) -> by
     return bytes(header)
 
 
-def _member(data: bytes) -> bytes:
-    return gzip.compress(data, compresslevel=3, mtime=0)
+def _packed(data: bytes, effort: int = 3) -> dict:
+    """Data as a gzip ``member``, with its ``crc`` and the ``crc_shift`` that carries an earlier CRC across it."""
+    zeros = bytes(len(data))
+    return {
+        "member": gzip.compress(data, effort, mtime=0),
+        "crc": zlib.crc32(data),
+        "crc_shift": zlib.crc32(zeros, 1 << 31) ^ zlib.crc32(zeros),
+    }
+
+
+def _extend_crc(crc: int, chunk: dict) -> int:
+    """The CRC-32 after one more chunk, without its data: a product of polynomials modulo the CRC's own."""
+    extended = chunk["crc"]
+    for power in range(32):
+        if chunk["crc_shift"] >> (31 - power) & 1:
+            extended ^= crc
+        crc = crc >> 1 ^ _CRC_POLYNOMIAL * (crc & 1)
+    return extended
 
 
 def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,20 +82,17 @@ def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for kind, values in (("image", packed >> 32), ("mask", packed >> 24 & 0xFF)):
                 data = np.zeros(chunk["length"], _STORAGE[kind][0])
                 data[packed & 0xFFFFFF] = values
-                sums = {"value_sum": int(values.sum()), "crc": zlib.crc32(data)}
-                rows.append(chunk | {"kind": kind, "member": _member(data.tobytes())} | sums)
+                rows.append(chunk | {"kind": kind, "value_sum": int(values.sum())} | _packed(data.tobytes()))
         yield pa.RecordBatch.from_pylist(rows)
 
 
 def _with_gaps_filled(chunks: Iterable[dict], n_voxels: int, voxel_bytes: int) -> Iterator[dict]:
     """The chunks of a file in order, with chunks of zeros wherever the volume has no voxels."""
+    zeros = cache(lambda length: {"value_sum": 0} | _packed(bytes(length * voxel_bytes), effort=6))
     reached = 0
     for chunk in chain(chunks, [None]):
         gap_end = chunk["start"] if chunk else n_voxels
-        for start in range(reached, gap_end, CHUNK_VOXELS):
-            length = min(CHUNK_VOXELS, gap_end - start)
-            zeros = bytes(length * voxel_bytes)
-            yield {"length": length, "member": _member(zeros), "value_sum": 0, "crc": zlib.crc32(zeros)}
+        yield from (zeros(min(CHUNK_VOXELS, gap_end - start)) for start in range(reached, gap_end, CHUNK_VOXELS))
         if chunk:
             yield chunk
             reached = chunk["start"] + chunk["length"]
@@ -88,9 +103,7 @@ def _write_data(stream: pa.NativeFile, chunks: Iterable[dict], n_voxels: int, vo
     for chunk in _with_gaps_filled(chunks, n_voxels, voxel_bytes):
         stream.write(chunk["member"])
         value_sum += chunk["value_sum"]
-        # A CRC is affine in the data, so zeros of the chunk's length carry the checksum so far across it.
-        zeros = bytes(chunk["length"] * voxel_bytes)
-        crc = zlib.crc32(zeros, crc) ^ zlib.crc32(zeros) ^ chunk["crc"]
+        crc = _extend_crc(crc, chunk)
     return {"data_bytes": n_voxels * voxel_bytes, "value_sum": value_sum, "data_crc32": crc}
 
 
@@ -100,7 +113,7 @@ def _write_files(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]
     for (subject, kind, nx, ny, nz, *spacing), chunks in groupby(rows, itemgetter(*_FILE)):
         name = f"{file_stem(subject)}.nii.gz"
         with replacing(f"{folder_uri}/{kind}s", name) as stream:
-            stream.write(_member(_header(kind, (nx, ny, nz), spacing)))
+            stream.write(_packed(_header(kind, (nx, ny, nz), spacing))["member"])
             facts = _write_data(stream, chunks, nx * ny * nz, _STORAGE[kind][0].itemsize)
         written.append(
             {"subject": subject, "kind": kind, "sides": [nx, ny, nz], **facts, "file_path": f"{folder}/{kind}s/{name}"}
@@ -126,7 +139,8 @@ def write_nifti(voxels: DataFrame, volumes: DataFrame, folder: str, chunk_voxels
         .agg(F.expr(f"collect_list({packed}) AS voxels"))
         .mapInArrow(
             _compress_chunks,
-            "subject string, start long, length long, kind string, member binary, value_sum long, crc long",
+            "subject string, start long, length long, kind string, value_sum long, member binary, crc long, "
+            "crc_shift long",
         )
     )
     listing = (

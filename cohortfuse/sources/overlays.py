@@ -1,4 +1,4 @@
-"""PNG pictures that show a mask over three orthogonal views of its CT, for review by eye."""
+"""PNG pictures that show a mask over three orthogonal views of its CT, for checking by eye."""
 
 import struct
 import zlib
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import finite
-from cohortfuse.operators.imaging.review import BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
+from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
 from cohortfuse.schemas import AXES, SPACING

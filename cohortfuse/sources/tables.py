@@ -12,6 +12,7 @@ from cohortfuse.sources import files
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the study tables in a folder: the Parquet file or directory ``<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

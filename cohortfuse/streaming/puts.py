@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortfuse.operators.model.design import assemble, clinical_context, raw_vector
-from cohortfuse.operators.puts import accepted, best_per_record, judge, rejected, typed_records, without_retries
+from cohortfuse.operators.puts import accepted, best_per_record, rejected, typed_records, validate, without_retries
 from cohortfuse.operators.records import Stores
 from cohortfuse.operators.skew import thin_out
 from cohortfuse.runtime import checkpoint, concurrently
@@ -26,7 +26,7 @@ class PutIngest:
         self.quarantine = LoadTable(spark, f"{output}/rejected_puts")
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stateful(judge(without_retries(puts)), self._write, self.output, interval)
+        return start_stateful(validate(without_retries(puts)), self._write, self.output, interval)
 
     def _write(self, judged: DataFrame, batch_no: int) -> None:
         def append(group: str) -> None:
@@ -52,7 +52,7 @@ class LatestRecords:
         }
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stateful(best_per_record(accepted(judge(puts))), self._write, self.output, interval)
+        return start_stateful(best_per_record(accepted(validate(puts))), self._write, self.output, interval)
 
     def _write(self, changed: DataFrame, batch_no: int) -> None:
         def upsert(group: str) -> None:
@@ -83,7 +83,7 @@ class Scoring:
             scored = model.score(assemble(batch, thin_out(context, batch.select("case_id")), features))
             self.predictions.append(scored.selectExpr("put_id", "* EXCEPT (put_id)"), batch_no)
 
-        records = typed_records(accepted(judge(without_retries(puts.where("feature_group = 'genomic'")))), "genomic")
+        records = typed_records(accepted(validate(without_retries(puts.where("feature_group = 'genomic'")))), "genomic")
         genomic = records.selectExpr("origin_no AS put_id", "case_id", raw_vector(records, features, "genomic"))
         return start_stateful(genomic, write, self.output, interval)
 

@@ -7,6 +7,7 @@ import pytest
 from cohortfuse.jobs import imaging
 from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.imaging.catalogue import numbered_subjects
+from cohortfuse.operators.imaging.inspection import centre_planes
 from cohortfuse.operators.imaging.stacking import voxels
 from cohortfuse.plans import imaging_sql
 from cohortfuse.plans.radiomics import approx_intensity_percentiles
@@ -87,6 +88,12 @@ def test_padding_keeps_every_slice_and_finds_masks_that_order_cuts_off(spark, od
     assert volumes["empty"][0] == volumes["other_labels"][0] == "failed"
 
 
+def test_the_centre_of_a_mask_is_exact_far_from_the_origin(spark, odd_tables):
+    near = read_volumes(spark, odd_tables)[0]
+    planes = centre_planes(near.withColumn("x", near.x - 2**61))
+    assert_same_rows(planes.withColumn("x", planes.x + 2**61), run_sql(imaging_sql.MASK_OVERLAY_PLANES, odd_tables))
+
+
 def test_volumes_without_a_region_are_reported(spark, odd_tables, tmp_path):
     group = FeatureGroup(spark, str(tmp_path))
     imaging.ingest_volumes(*read_volumes(spark, odd_tables), group, run_time=0)

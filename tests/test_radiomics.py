@@ -10,6 +10,7 @@ import pytest
 
 from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.radiomics import counters, sizes, tones
+from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
 from cohortfuse.operators.radiomics.diameters import diameter_features
 from cohortfuse.operators.radiomics.lesions import find_lesions
@@ -148,6 +149,18 @@ def test_diameters_do_not_depend_on_the_blocks(spark, odd_region, odd_tables, bl
     _assert_features(diameter_features(odd_region, read_volumes(spark, odd_tables)[1], block_bits), odd_tables)
 
 
+def test_shape_is_measured_far_from_the_origin_and_across_far_pieces(spark, odd_region, odd_tables):
+    volumes, far = read_volumes(spark, odd_tables)[1], 2**50 - 3
+    moved = odd_region.selectExpr("subject", f"x + {far} AS x", f"y - {far} AS y", "z", "intensity")
+    _assert_features(axis_features(summarise(moved), volumes), odd_tables)
+
+    scattered = odd_region.selectExpr("'noise' AS subject", "x + crc32(subject) AS x", "y % 9 AS y", "z % 9 AS z")
+    region = dict.fromkeys(row[1:] for row in scattered.collect())
+    (measured,) = diameter_features(scattered.distinct(), volumes).collect()
+    for name, value in brute_force.diameters(region, volumes.where("subject = 'noise'").first()[1:4]).items():
+        assert measured[f"original_shape_{name}"] == pytest.approx(value, rel=1e-13)
+
+
 def test_a_tile_is_bounded_by_its_side(odd_region):
     assert cut_into_tiles(odd_region, side=2).selectExpr("max(size(voxels))").first()[0] <= 4**3
     with pytest.raises(ValueError, match="side"):
