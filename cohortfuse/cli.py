@@ -38,6 +38,7 @@ _OPTIONS = {
     "run-time": {"type": float, "help": "event time of the records in epoch seconds (default: now)"},
     "waves": {"type": int, "default": 1, "help": "save the subjects in this many parts, to lose less to a stop"},
     "alignment": {"choices": list(ALIGNMENTS), "default": "order", "help": "how mask frames find their slices"},
+    "retry": {"action": "store_true", "help": "also convert subjects that failed or had no files before"},
     "data-type": {"choices": list(DATA_TYPES), "default": ALL_MODALITIES},
     "current-only": {"action": "store_true", "help": "join only each id's current record"},
     "trees": {"type": int, "default": training.PRODUCTION_SETTINGS.n_trees, "help": "number of boosted trees"},
@@ -79,7 +80,7 @@ def decode_dicom(spark: SparkSession, args: Namespace) -> None:
 def convert_images(spark: SparkSession, args: Namespace) -> None:
     """Stack and save the volumes of the subjects that are not done yet."""
     store = VolumeStore(spark, f"{args.store}/volumes")
-    settings = imaging.ConversionSettings(args.alignment, args.waves)
+    settings = imaging.ConversionSettings(args.alignment, args.waves, args.retry)
     subjects = imaging.convert_roster(_roster(spark, args), *_scans(spark, args), store, settings)
     subjects.groupBy("status", "reason").count().show()
 
@@ -88,7 +89,7 @@ def ingest_imaging(spark: SparkSession, args: Namespace) -> None:
     """Convert subjects, and append their 107 tumour features to the imaging feature group."""
     store, group = VolumeStore(spark, f"{args.store}/volumes"), FeatureGroup(spark, f"{args.store}/{args.group_name}")
     files, frames = _scans(spark, args)
-    settings = imaging.ConversionSettings(args.alignment, args.waves)
+    settings = imaging.ConversionSettings(args.alignment, args.waves, args.retry)
     imaging.ingest_imaging(_roster(spark, args), files, frames, store, group, args.run_time, settings)
 
 
@@ -139,8 +140,8 @@ _COMMANDS = {
     ingest_genomic: ("matrices", "group", "run-time"),
     ingest_clinical: ("extract", "group", "run-time"),
     decode_dicom: ("dicom", "output"),
-    convert_images: ("scans", "store", "alignment", "waves"),
-    ingest_imaging: ("scans", "store", "group-name", "alignment", "waves", "run-time"),
+    convert_images: ("scans", "store", "alignment", "waves", "retry"),
+    ingest_imaging: ("scans", "store", "group-name", "alignment", "waves", "retry", "run-time"),
     export_volumes: ("store", "output"),
     export_dataset: (*MODALITIES, "output", "data-type", "current-only"),
     train: (*MODALITIES, "output", "trees", "keep-leakage"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.operators.datasets import select_dataset
 from cohortfuse.operators.records import Stores
-from cohortfuse.sources.tables import save_table
+from cohortfuse.sources.tables import CSV_DIALECT, save_table
 
 
 def export_dataset(stores: Stores, data_type: str, output: str, current_only: bool = False) -> DataFrame:
@@ -17,5 +17,5 @@ def export_dataset(stores: Stores, data_type: str, output: str, current_only: bo
     ids = [name for name in ("clinical_case_id", "case_id") if name in dataset.columns]
     # The row's place comes last in the order so that the rows of one case can spread over several ranges.
     placed = dataset.withColumn("_place", F.monotonically_increasing_id())
-    placed.orderBy(*map(F.asc_nulls_last, ids), "_place").drop(*ids, "_place").write.csv(f"{output}/csv")
+    placed.orderBy(*map(F.asc_nulls_last, ids), "_place").drop(*ids, "_place").write.csv(f"{output}/csv", **CSV_DIALECT)
     return dataset

@@ -31,10 +31,12 @@ class ConversionSettings:
     """``alignment`` is how frames find their slices: by 'order', 'height' or 'uid'.
 
     The subjects are saved in ``waves``. More of them lose less work to a stop, but scan the files more often.
+    ``retry`` gives subjects that failed or had no files another turn, as after a new delivery.
     """
 
     alignment: str = "order"
     waves: int = 1
+    retry: bool = False
 
 
 def decode_dicom(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -87,9 +89,11 @@ def convert_roster(
     settings: ConversionSettings = ConversionSettings(),
 ) -> DataFrame:
     """Convert the requested subjects that have no recorded outcome yet, and return the rows of all requested."""
-    requested = roster.select("subject").distinct()
+    pending = requested = roster.select("subject").distinct()
     is_new = store.save_count() == 0
-    pending = requested if is_new else checkpoint(requested.join(store.subjects(), "subject", "left_anti"))
+    if not is_new:
+        done = store.subjects().where("status = 'completed'") if settings.retry else store.subjects()
+        pending = checkpoint(requested.join(done, "subject", "left_anti"))
     for wave in range(settings.waves):
         subjects = pending if settings.waves == 1 else pending.where(f"pmod(crc32(subject), {settings.waves}) = {wave}")
         if is_new or not subjects.isEmpty():

@@ -8,25 +8,17 @@ from cohortfuse.functions.sql import quoted
 from cohortfuse.operators.basics import require_columns
 from cohortfuse.operators.skew import number_rows
 from cohortfuse.schemas import CLINICAL_HEADERS
+from cohortfuse.sources.tables import CSV_DIALECT
 
-# RFC 4180 with text left exactly as it is. Quoted line breaks make each file one task, so a large extract
-# should come as many files.
-CSV_DIALECT = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
-
-def read_clinical_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clinical_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read the extract as text, under the library's column names.
 
     The expected headers may come in any order and among others, but must be spelt exactly, and all files must
     have the same header. Without a ``row_id`` column, records are numbered by file name and place in the file.
+    A file whose text may hold ``line_breaks`` cannot be split, and is read by one task.
     """
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
     header = reader.csv(path)
     require_columns(header, CLINICAL_HEADERS.values(), f"The clinical extract {path}")
     schema = StructType(

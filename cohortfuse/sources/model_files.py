@@ -62,6 +62,7 @@ def write_trainer_csv(projected: DataFrame, folder: str, subsets: Sequence[str]
 
     def write(subset: str) -> None:
         lines = projected.where(f"subset = '{subset}'").selectExpr(CSV_LINE)
+        # Each row is a finished line. With a tab as the separator, the writer leaves its commas unquoted.
         lines.write.csv(f"{folder}/{subset}", sep="\t")
 
     concurrently(projected.sparkSession, *(partial(write, subset) for subset in subsets))

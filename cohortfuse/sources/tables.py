@@ -10,6 +10,9 @@ from cohortfuse.functions.sql import quoted
 from cohortfuse.schemas import MODALITIES
 from cohortfuse.sources import files
 
+# RFC 4180, with text left exactly as it is. Spark would escape with backslashes and trim what it writes.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the study tables in a folder: the Parquet file or directory ``<name>.parquet``."""

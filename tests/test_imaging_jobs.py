@@ -62,6 +62,19 @@ def test_a_restart_converts_only_unfinished_subjects(spark, odd_tables, tmp_path
     assert {row.reason for row in failed.collect()} == {"no_valid_pair", "empty_mask", "no_label_1"}
 
 
+def test_a_retry_converts_subjects_whose_files_came_late(spark, odd_tables, tmp_path):
+    store, (files, frames) = VolumeStore(spark, str(tmp_path)), read_scans(spark, odd_tables)
+    roster = small_table(spark, {"subject": ["none", "resent"]}, "subject string")
+
+    def convert(delivered, retry: bool) -> list:
+        subjects = imaging.convert_roster(roster, delivered, frames, store, imaging.ConversionSettings(retry=retry))
+        return sorted(subjects.select("subject", "status", "slice_load").collect())
+
+    first = convert(files.where("subject != 'resent'"), retry=False)
+    assert first == convert(files, retry=False) == [("none", "completed", 0), ("resent", "skipped", 0)]
+    assert convert(files, retry=True) == [("none", "completed", 0), ("resent", "completed", 1)]
+
+
 def test_a_later_ingestion_appends_only_new_subjects(spark, odd_tables, tmp_path):
     store, group = VolumeStore(spark, f"{tmp_path}/volumes"), FeatureGroup(spark, f"{tmp_path}/group")
     for run_time, subjects in enumerate([["none", "empty"], ["none", "resent", "resent"], ["none"]]):

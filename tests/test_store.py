@@ -2,6 +2,7 @@
 
 import csv
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
@@ -103,6 +104,7 @@ def test_the_export_is_headerless_and_ordered_by_clinical_id(spark, odd_tables,
     lines = [line for path in sorted(tmp_path.glob("csv/*.csv")) for line in csv.reader(path.read_text().splitlines())]
     ordered = sorted(dataset.collect(), key=lambda row: (row.clinical_case_id is None, row.case_id))
     assert [float(line[0]) for line in lines] == [row.lrig1 for row in ordered]
+    assert Counter(line[21 + 85] for line in lines) == Counter(row.survivalstatus or "" for row in ordered)
     assert {len(line) for line in lines} == {21 + 86 + 107}
 
 
