@@ -1,4 +1,4 @@
-"""Files that tasks write themselves, one per subject, for formats that Spark has no writer for."""
+"""Files that tasks write and read themselves, for formats that Spark does not know."""
 
 import hashlib
 import uuid
@@ -23,9 +23,19 @@ def file_stem(subject: str) -> str:
 @contextmanager
 def replacing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and then move it into place, so that a lost task leaves no half file."""
-    system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    system, folder = _locate(folder_uri)
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, f"{folder}/{name}")
+
+
+def reading(folder_uri: str, name: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, folder = _locate(folder_uri)
+    return system.open_input_file(f"{folder}/{name}")
+
+
+def _locate(folder_uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
