@@ -168,12 +168,12 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 
 def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
     """Add each source's ``quota`` of whole words, its ``epoch_blocks``, and the ``draws`` that meet the quota."""
+    in_last_epoch = f"(quota % source_size + {block_words - 1}) DIV {block_words}"
     return sources.selectExpr(
         "*",
         "bigint(round(target)) AS quota",
         f"(source_size + {block_words - 1}) DIV {block_words} AS epoch_blocks",
-        f"""IF(quota = 0, 0,
-            quota DIV source_size * epoch_blocks + (quota % source_size + {block_words - 1}) DIV {block_words}) AS draws""",
+        f"IF(quota = 0, 0, quota DIV source_size * epoch_blocks + {in_last_epoch}) AS draws",
     )
 
 

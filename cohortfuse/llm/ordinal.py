@@ -166,7 +166,7 @@ def _telling_features(
 
     length = in_slices(lambda texts: pa.array(features.hashes(texts)[0]), "long", F.col("text"))
     (base_words,) = examples.where(F.col("grade") == known.item(0)).select(F.sum(length)).first()
-    return hashes.to_numpy(), (base_counts.to_numpy() + 1) / (base_words + 1)
+    return hashes.to_numpy(), base_counts.to_numpy() / max(base_words, 1)
 
 
 def _feature_sums(

@@ -62,4 +62,5 @@ def least_agreement(threshold: float) -> int:
 
 def _agreement_chances(similarity: float) -> np.ndarray:
     """The distribution of the number of tokens in which the signatures of two sets agree."""
-    return np.array([math.comb(TOKENS, n) * similarity**n * (1 - similarity) ** (TOKENS - n) for n in range(TOKENS + 1)])
+    counts = range(TOKENS + 1)
+    return np.array([math.comb(TOKENS, n) * similarity**n * (1 - similarity) ** (TOKENS - n) for n in counts])

@@ -123,7 +123,7 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def _parse(content: bytes):

@@ -14,7 +14,12 @@ from cohortfuse.llm.pieces import PieceModel
 
 _WORDS_AT_ONCE = 512
 # Texts on which a tokenizer shows whether it looks across a cut.
-_PROBES = ["a b", " Two  words \n", "it's 12 345,\tso.\r\n\n End ", "x\x0by\x0cz ́   ΟΔΟΣ é 漢 字", "of the"]
+_PROBES = [
+    "a b of the",
+    " Two  words \n",
+    "it's 12 345,\tso.\r\n\n End ",
+    "x\x0by\x0cz ́   ΟΔΟΣ é 漢 字",
+]
 
 
 class LibraryTokenizer:
@@ -33,8 +38,8 @@ class LibraryTokenizer:
         added = [f"a {token.content} b" for token in self._library.get_added_tokens_decoder().values()]
         probes = pa.array(_PROBES + added)
         expected = self.encode(probes).flatten()
-        safe = (cut for cut in (split_words, _before_spaces) if self.encode(cut(probes).flatten()).flatten() == expected)
-        self.cut = next(safe, _uncut)
+        cuts = (split_words, _before_spaces, _uncut)
+        self.cut = next(cut for cut in cuts if self.encode(cut(probes).flatten()).flatten() == expected)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         texts, ids = words.to_pylist(), []

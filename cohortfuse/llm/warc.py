@@ -135,8 +135,9 @@ def _fill_frames(batches: Iterable[pa.RecordBatch], date: str, frame_bytes: int)
     content, places = bytearray(), []
     for batch in batches:
         for page in chain.from_iterable(batch[rows].to_pylist() for rows in slices(batch["payload"])):
-            name, record = format_record(page, date)
-            places.append({"record_id": name, "page_id": page["page_id"], "offset": len(content), "length": len(record)})
+            record_id, record = format_record(page, date)
+            place = {"offset": len(content), "length": len(record)}
+            places.append({"record_id": record_id, "page_id": page["page_id"]} | place)
             content += record
             if len(content) >= frame_bytes:
                 yield content, places

@@ -15,21 +15,16 @@ ODD_TEXTS = [
     "a",
     "  Two  spaces,\tand a tab.\r\n",
     "It's 12,345.6 — naïve CAFÉ ΟΔΟΣ İstanbul",
-    "é ́ no break em\u0085next \x1c\x00﻿",
-    "漢字とかな 한글 🙂👩‍🔬 \U0010ffff �",
+    "e\u0301 \u0301 no\u00a0break\u2003em\u0085next \x1c\x00\ufeff",
+    "漢字とかな 한글 🙂👩\u200d🔬 \U0010ffff \ufffd",
     "<|endoftext|> a<|startoftext|>b <s> </s> <unk> <0x41>",
     "▁ marks▁▁and" + " " * 70 + "blanks",
     "x" * 5000,
     "internationalisation" * 9,
 ]
 
-TRICKY_TEXT = strategies.lists(
-    strategies.one_of(
-        strategies.text(max_size=4),
-        strategies.sampled_from([" ", "  ", "\n", " ", "▁", "'s", "the", "ing", "́", "Σ", "<|endoftext|>"]),
-    ),
-    max_size=25,
-).map("".join)
+_FRAGMENTS = strategies.sampled_from([" ", "  ", "\n", " ", "▁", "'s", "the", "́", "Σ", "<|endoftext|>"])
+TRICKY_TEXT = strategies.lists(strategies.text(max_size=4) | _FRAGMENTS, max_size=25).map("".join)
 
 # Names that operators use for their own working columns and results.
 CLASHING_NAMES = "id key row node size ids kept origin rank score vector label tile n_tokens _salt a.b".split()

@@ -74,7 +74,8 @@ def test_crowded_nodes_lose_no_link(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long = prose(300_000, 1)
-    cases = ["One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 5, long, long + " more", long[:900_000]]
+    cases = ["One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 5]
+    cases += [long, long + " more", long[:900_000]]
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, *cases]), (99, "a repeated row"), (99, "a repeated row")]
     found = near_duplicates(documents(spark, [*rows, (None, "one two")])).collect()
     assert Counter(map(tuple, found)) == brute_force(rows, 80) + Counter([(None, 1, None, True)])

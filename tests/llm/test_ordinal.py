@@ -74,7 +74,8 @@ def test_held_out_severities_are_predicted(spark, toxicity_model):
 
 def test_abuse_at_the_end_of_a_very_long_text_is_found(spark, toxicity_model):
     padding = prose(300_000, 1)
-    scored = score_toxicity(documents(spark, [(1, padding), (2, f"{padding} {text_of_severity(1, 7)}")]), toxicity_model)
+    texts = documents(spark, [(1, padding), (2, f"{padding} {text_of_severity(1, 7)}")])
+    scored = score_toxicity(texts, toxicity_model)
     assert [row.toxic for row in scored.select("toxic").collect()] == [False, True]
 
 
@@ -102,8 +103,9 @@ def test_too_few_ratings_give_a_constant_model(spark, rated, expected):
 
 
 def test_empty_tables_give_a_model_that_keeps_every_text(spark, grades):
-    model = fit_quality(documents(spark, []), grades, "grade")
-    assert score_quality(documents(spark, []), model).collect() == drop_toxic(documents(spark, []), model).collect() == []
+    nothing = documents(spark, [])
+    model = fit_quality(nothing, grades, "grade")
+    assert score_quality(nothing, model).collect() == drop_toxic(nothing, model).collect() == []
     assert select_quality(documents(spark, [(1, "ANY!!"), (2, "")]), model).count() == 1
 
 

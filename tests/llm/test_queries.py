@@ -49,7 +49,8 @@ def test_token_counts_equal_the_library(spark, sample_tables, texts, word_ids):
 
 def test_pieces_equal_the_library_and_are_encoded_once(spark, sample_tables, texts, piece_library):
     def digests(ids: list[int]) -> list[str]:
-        return [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), piece_library.decode(ids))]
+        forms = ",".join(map(str, ids)), piece_library.decode(ids)
+        return [hashlib.sha256(form.encode()).hexdigest() for form in forms]
 
     expected = [(i, len(ids), *digests(ids)) for i, ids in zip(texts, piece_library.encode(list(texts.values())))]
     found = queries.piece_round_trip(spark, sample_tables)
