@@ -33,8 +33,8 @@ def encode_pieces(
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay repeated and other columns
     may hold anything. The first row of each batch and every ``check_every``-th after it are checked; 1 checks all.
     """
-    encoder = PerWorker(documents.sparkSession, _checked_encoder, _read_model(model_file), check_every)
-    return documents.withColumn("ids", in_slices(lambda texts: encoder.get()(texts), "array<int>", column(text)))
+    codec = PerWorker(documents.sparkSession, CheckedCodec, _read_model(model_file), check_every)
+    return documents.withColumn("ids", in_slices(lambda texts: codec.get().encode(texts), "array<int>", column(text)))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids", check_every: int = CHECK_EVERY) -> DataFrame:
@@ -43,8 +43,45 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids", check_ever
     A null or empty list spells the empty text. An id that is null or not in the vocabulary counts as the unknown
     piece, control ids spell nothing, and each byte that is no part of a UTF-8 character becomes U+FFFD.
     """
-    decoder = PerWorker(rows.sparkSession, _checked_decoder, _read_model(model_file), check_every)
-    return rows.withColumn("decoded", in_slices(lambda lists: decoder.get()(lists), "string", column(ids)))
+    codec = PerWorker(rows.sparkSession, CheckedCodec, _read_model(model_file), check_every)
+    return rows.withColumn("decoded", in_slices(lambda lists: codec.get().decode(lists), "string", column(ids)))
+
+
+def encode_and_decode(
+    documents: DataFrame, model_file: str, text: str = "text", check_every: int = CHECK_EVERY
+) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, with one Python worker for each task instead of two."""
+    codec = PerWorker(documents.sparkSession, CheckedCodec, _read_model(model_file), check_every)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = codec.get().encode(texts)
+        return pa.StructArray.from_arrays([lists, codec.get().decode(lists)], ["ids", "decoded"])
+
+    both = in_slices(there_and_back, "struct<ids: array<int>, decoded: string>", column(text))
+    return documents.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+class CheckedCodec:
+    """Encodes and decodes batches, and holds every ``check_every``-th row of each against the library."""
+
+    def __init__(self, content: bytes, check_every: int):
+        self._model = PieceModel(content)
+        self._cache = IdCache(self._model.cut, self._model.encode)
+        self._library = SentencePieceProcessor(model_proto=content)
+        self._check_every = check_every
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._checked(self._cache.ids, self._library.encode, texts.fill_null(""))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        return self._checked(self._model.decode, self._library.decode, self._model.known(lists))
+
+    def _checked(self, own: Callable, library: Callable, rows: pa.Array) -> pa.Array:
+        results = own(rows)
+        for row in range(0, len(rows), self._check_every):
+            if not results[row].equals(pa.scalar(library(rows[row].as_py()), results.type)):
+                raise RuntimeError(f"The sentencepiece library gives another result for {rows[row].as_py()[:80]!r}")
+        return results
 
 
 class PieceModel:
@@ -144,22 +181,3 @@ def _parse(content: bytes):
 def _read_model(model_file: str) -> bytes:
     """The file's content. A model that is not supported is refused here, before any task starts."""
     return _parse(Path(model_file).read_bytes()).SerializeToString()
-
-
-def _checked_encoder(content: bytes, check_every: int) -> Callable[[pa.Array], pa.Array]:
-    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
-    cache = IdCache(model.cut, model.encode)
-    return lambda texts: _checked(cache.ids, library.encode, texts.fill_null(""), check_every)
-
-
-def _checked_decoder(content: bytes, check_every: int) -> Callable[[pa.Array], pa.Array]:
-    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
-    return lambda lists: _checked(model.decode, library.decode, model.known(lists), check_every)
-
-
-def _checked(own: Callable, library: Callable, rows: pa.Array, check_every: int) -> pa.Array:
-    results = own(rows)
-    for row in range(0, len(rows), check_every):
-        if not results[row].equals(pa.scalar(library(rows[row].as_py()), results.type)):
-            raise RuntimeError(f"The sentencepiece library gives another result for {rows[row].as_py()[:80]!r}")
-    return results

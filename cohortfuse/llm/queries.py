@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.llm.mixing import mix_sources
 from cohortfuse.llm.near_duplicates import near_duplicates
-from cohortfuse.llm.pieces import decode_pieces, encode_pieces
+from cohortfuse.llm.pieces import encode_and_decode
 from cohortfuse.llm.quality import fit_quality, score_quality
 from cohortfuse.llm.range_join import embedding_duplicates
 from cohortfuse.llm.token_counts import count_tokens
@@ -48,8 +48,7 @@ def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each text's number of SentencePiece ids, with the SHA-256 of those ids and of the text that they decode to."""
-    model_file = vocabulary_file(PIECE_VOCABULARY)
-    return decode_pieces(encode_pieces(read_table(spark, tables, "documents"), model_file), model_file).selectExpr(
+    return encode_and_decode(read_table(spark, tables, "documents"), vocabulary_file(PIECE_VOCABULARY)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

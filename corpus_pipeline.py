@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.llm.mixing import mix_sources, mixed_documents
 from cohortfuse.llm.near_duplicates import drop_near_duplicates
-from cohortfuse.llm.pieces import decode_pieces, encode_pieces
+from cohortfuse.llm.pieces import encode_and_decode
 from cohortfuse.llm.quality import fit_quality, select_quality
 from cohortfuse.llm.queries import PIECE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_file
 from cohortfuse.llm.toxicity import drop_toxic, fit_toxicity
@@ -44,8 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ids, their number, and whether they decode to its text. A null text has no ids."""
-    model_file = vocabulary_file(PIECE_VOCABULARY)
-    return decode_pieces(encode_pieces(docs, model_file), model_file).selectExpr(
+    return encode_and_decode(docs, vocabulary_file(PIECE_VOCABULARY)).selectExpr(
         "doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
     )
 

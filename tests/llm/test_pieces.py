@@ -6,7 +6,7 @@ from hypothesis import given, settings, strategies
 from sentencepiece import sentencepiece_model_pb2
 
 from cohortfuse.llm import pieces
-from cohortfuse.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from cohortfuse.llm.pieces import CheckedCodec, PieceModel, decode_pieces, encode_and_decode, encode_pieces
 from cohortfuse.llm.word_table import IdCache
 from tests.llm.made_up import ODD_TEXTS, TRICKY_TEXT, documents, prose, table
 
@@ -45,6 +45,7 @@ def test_odd_rows_make_the_round_trip(spark, piece_file, piece_library):
     rows = [*enumerate([*ODD_TEXTS, prose(400_000, 1), prose(20, 2)]), (None, "no id"), (3, "twice"), (3, "twice")]
     found = decode_pieces(encode_pieces(documents(spark, rows), piece_file), piece_file).collect()
     assert [(row.doc_id, row.text) for row in found] == rows
+    assert encode_and_decode(documents(spark, rows), piece_file).collect() == found
     for row in found:
         assert row.ids == piece_library.encode(row.text or "")
         assert row.decoded == piece_library.decode(row.ids)
@@ -63,7 +64,7 @@ def test_an_empty_table_stays_empty(spark, piece_file):
 def test_a_difference_from_the_library_is_an_error(piece_file, monkeypatch):
     monkeypatch.setattr(pieces.MergeAgenda, "merge", lambda _, symbols, bounds: symbols)
     with pytest.raises(RuntimeError, match="another result"):
-        pieces._checked_encoder(Path(piece_file).read_bytes(), 1)(pa.array(["unmerged"]))
+        CheckedCodec(Path(piece_file).read_bytes(), 1).encode(pa.array(["unmerged"]))
 
 
 def test_other_model_types_are_refused(spark, piece_file, tmp_path):

@@ -47,7 +47,7 @@ def test_token_counts_equal_the_library(spark, sample_tables, texts, word_ids):
     assert sorted(map(tuple, queries.document_token_counts(spark, sample_tables).collect())) == expected
 
 
-def test_pieces_equal_the_library_and_are_encoded_once(spark, sample_tables, texts, piece_library):
+def test_pieces_equal_the_library_and_need_one_pass_through_python(spark, sample_tables, texts, piece_library):
     def digests(ids: list[int]) -> list[str]:
         forms = ",".join(map(str, ids)), piece_library.decode(ids)
         return [hashlib.sha256(form.encode()).hexdigest() for form in forms]
@@ -55,7 +55,7 @@ def test_pieces_equal_the_library_and_are_encoded_once(spark, sample_tables, tex
     expected = [(i, len(ids), *digests(ids)) for i, ids in zip(texts, piece_library.encode(list(texts.values())))]
     found = queries.piece_round_trip(spark, sample_tables)
     assert sorted(map(tuple, found.collect())) == expected
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 2
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 1
 
 
 def test_the_mix_meets_every_target(spark, sample_tables, texts):
