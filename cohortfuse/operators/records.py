@@ -42,6 +42,17 @@ def group_schema(store: DataFrame) -> GroupSchema:
     return GroupSchema(record_id(store), {name: types[name] for name in value_columns(store)})
 
 
+def conform(records: DataFrame, schema: GroupSchema) -> DataFrame:
+    """Records with the types of a group, and null for its values that they lack. Fractions are rounded to fit."""
+    types, changes = dict(records.dtypes), {}
+    for name, wanted in schema.values.items():
+        if types.get(name) != wanted:
+            value = quoted(name) if name in types else "NULL"
+            rounded = f"round({value})" if (types.get(name), wanted) == ("double", "bigint") else value
+            changes[name] = F.expr(f"try_cast({rounded} AS {wanted})")
+    return records.withColumns(changes)
+
+
 def version(store: DataFrame) -> str:
     """SQL that orders the rows of one id. Rows written together are told apart by their origin."""
     return f"struct({', '.join(name for name in VERSION_COLUMNS + ORIGIN_COLUMNS if name in store.columns)})"

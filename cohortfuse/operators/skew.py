@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortfuse.functions.sql import literals
 from cohortfuse.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
 MAX_SALTED_KEYS = 10_000
+# So many keys are spelt out in a filter, by which a scan can skip the row groups that hold none of them.
+MAX_LISTED_KEYS = 1000
 
 
 def running_total(
@@ -51,10 +54,22 @@ def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> b
 
 
 def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a shuffle join with ``keys``, drop the rows that cannot match, if a broadcast can tell which."""
+    """Ahead of a shuffle join with ``keys``, drop those rows that cannot match and can be told without a shuffle.
+
+    The first column of ``keys`` holds text. If there are few keys, only that column is looked at.
+    """
+    first = keys.columns[0]
+    listed = keys.select(first).dropna().take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(f"{first} IN ({literals(sorted({key for (key,) in listed}))})" if listed else "false")
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match one of ``keys``, however many these are."""
+    return thin_out(rows, keys).join(keys, keys.columns, "left_semi")
+
+
 def attach_facts(
     rows: DataFrame,
     facts: DataFrame,

@@ -169,6 +169,12 @@ class GroupSchema:
     record_id: str
     values: dict[str, str]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """All columns of the stored group, with their types."""
+        bookkeeping = dict(zip(BOOKKEEPING_COLUMNS, ("double", "timestamp", "timestamp", "boolean")))
+        return {self.record_id: "string", **self.values, **bookkeeping}
+
 
 GROUP_SCHEMAS = {
     "genomic": GroupSchema("case_id", dict.fromkeys(PANEL_GENES, "double")),
@@ -196,3 +202,31 @@ GROUP_SCHEMAS = {
     ),
 }
 MODALITIES = tuple(GROUP_SCHEMAS)
+
+# The tables that can arrive as streams, with the types of their columns.
+STREAM_COLUMNS = {
+    "put_records": {
+        "put_id": "bigint",
+        "feature_group": "string",
+        "sent_at": "timestamp",
+        "entries": "array<struct<feature_name: string, value_as_string: string>>",
+    },
+    "scan_files": {
+        **dict.fromkeys(("file_path", "subject"), "string"),
+        "size_bytes": "bigint",
+        "arrived_at": "timestamp",
+        **dict.fromkeys(("study_uid", "modality", "sop_uid"), "string"),
+        **dict.fromkeys(("pos_x", "pos_y", "pos_z", "px_row", "px_col"), "double"),
+        **dict.fromkeys(("n_rows", "n_cols"), "int"),
+        "pixels": "array<array<int>>",
+        "ref_uids": "array<string>",
+    },
+    "endpoint_replies": {
+        "request_id": "bigint",
+        "model_name": "string",
+        "replied_at": "timestamp",
+        "cases": "array<struct<case_id: string, truth: int>>",
+        "reply_text": "string",
+    },
+    **{f"{group}_store": schema.columns for group, schema in GROUP_SCHEMAS.items()},
+}

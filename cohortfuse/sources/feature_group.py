@@ -7,12 +7,14 @@ from cohortfuse.functions.sql import quoted
 from cohortfuse.functions.times import utc_day_of_epoch
 from cohortfuse.operators.records import feature_definitions, record_id, value_columns
 from cohortfuse.runtime import checkpoint
-from cohortfuse.schemas import ORIGIN_COLUMNS
+from cohortfuse.schemas import ORIGIN_COLUMNS, GroupSchema
 from cohortfuse.sources import files
 from cohortfuse.sources.tables import LoadTable
 
 _EVENT_DATE = utc_day_of_epoch("eventtime")
 
+_SPARK_TYPES = {"Integral": "bigint", "Fractional": "double", "String": "string"}
+
 _DEFAULTS = {
     "write_time": "current_timestamp()",
     "api_invocation_time": "current_timestamp()",
@@ -48,19 +50,40 @@ class FeatureGroup:
         path = f"{self.path}/definitions/features.json"
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
 
+    def schema(self) -> GroupSchema | None:
+        """What the group's definitions let a writer put, or None if it has not been created."""
+        if (definitions := self.definitions()) is None:
+            return None
+        (key,) = (each["feature_name"] for each in definitions if each["role"] == "record_id")
+        features = (each for each in definitions if each["role"] == "feature")
+        return GroupSchema(key, {each["feature_name"]: _SPARK_TYPES[each["feature_type"]] for each in features})
+
     def report(self, name: str) -> LoadTable:
         return LoadTable(self.spark, f"{self.path}/reports/{name}")
 
+    def add_to_report(self, name: str, rows: DataFrame, run_time: float) -> None:
+        """Add rows to a report, with the ``run_time`` as a last column. Repeating a run adds nothing."""
+        report, rows = self.report(name), rows.withColumn("run_time", F.lit(float(run_time)))
+        if report.loads():
+            reported = self.spark.read.schema(rows.schema).parquet(report.path).select(*map(quoted, rows.columns))
+            rows = rows.exceptAll(reported.where(F.col("run_time") == float(run_time)))
+        report.append(rows)
+
     def read(self) -> DataFrame:
         return self._records.read().drop("event_date")
 
     def append(self, records: DataFrame, load: int | None = None) -> None:
         """Append records of any event times, creating the group from their schema if it is absent.
 
-        Repeating a given load number does nothing, which makes a replayed micro-batch harmless.
+        Repeating a given load number does nothing.
         """
         self._records.append(self._dated(records).hint("rebalance", "event_date"), load)
 
+    def append_once(self, records: DataFrame, batch: str) -> None:
+        """Append a stream's named batch, unless it is the one appended last. Batch jobs may write in between."""
+        if self._records.last_label() != batch:
+            self._records.append(self._dated(records).hint("rebalance", "event_date"), label=batch)
+
     def append_new(self, records: DataFrame) -> None:
         """Append the records that are not stored yet, as told by id, event time and origin."""
         self.append(self._not_stored(records))
@@ -99,6 +122,12 @@ class FeatureGroup:
             raise ValueError(f"The records differ from the definitions of {self.path}: {sorted(given ^ defined)}")
 
 
+def groups_in(spark: SparkSession, folder: str) -> dict[str, GroupSchema]:
+    """The feature groups that have been created in a folder, by name."""
+    schemas = {name: FeatureGroup(spark, f"{folder}/{name}").schema() for name in files.list_names(spark, folder)}
+    return {name: schema for name, schema in sorted(schemas.items()) if schema}
+
+
 def read_group(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a feature group, whether this library wrote it or it is a plain Parquet table.
 

@@ -42,6 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entries[index].getPath().getName() for index in range(len(entries))]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file. It is an error if the file exists."""
     system, location = _locate(spark, path)
@@ -66,8 +71,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. This is only for folders that the caller has made itself, in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 def publish(spark: SparkSession, folder: str, write: Callable[[str], Any]) -> bool:

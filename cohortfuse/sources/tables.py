@@ -50,6 +50,7 @@ class LoadTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._written: set[int] = set()
 
     def loads(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
@@ -58,33 +59,57 @@ class LoadTable:
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1
 
-    def append(self, rows: DataFrame, load: int | None = None) -> None:
-        """Add rows as the next load, or as the given one; repeating a given load does nothing."""
+    def append(self, rows: DataFrame, load: int | None = None, label: str | None = None) -> None:
+        """Add rows as the next load, or as the given one; repeating a given load does nothing.
+
+        A ``label`` appears together with the load, and ``last_label`` finds it again.
+        """
 
         def write(folder: str) -> None:
             rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
             files.write_json(self.spark, f"{folder}/_schema.json", rows.schema.jsonValue())
+            if label:
+                files.write_json(self.spark, f"{folder}/_label.json", label)
+
+        load = self.next_load() if load is None else load
+        if files.publish(self.spark, self.folder_of(load), write):
+            self._written.add(load)
+
+    def last_label(self) -> str | None:
+        """The label of the latest load that has one."""
+        paths = (f"{self.folder_of(load)}/_label.json" for load in reversed(self.loads()))
+        return next((files.read_json(self.spark, path) for path in paths if files.exists(self.spark, path)), None)
 
-        files.publish(self.spark, f"{self.path}/load={self.next_load() if load is None else load}", write)
+    def retire(self, before: int) -> None:
+        """Remove the earlier loads that this very object wrote. Those of other runs are left alone."""
+        for load in sorted(load for load in self._written if load < before):
+            files.remove_own(self.spark, self.folder_of(load))
+            self._written.remove(load)
+
+    def folder_of(self, load: int) -> str:
+        return f"{self.path}/load={load}"
 
     def schema(self) -> StructType:
         loads = self.loads()
         if not loads:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return StructType.fromJson(files.read_json(self.spark, f"{self.path}/load={loads[0]}/_schema.json"))
+        return StructType.fromJson(files.read_json(self.spark, f"{self.folder_of(loads[0])}/_schema.json"))
 
-    def read_with_load(self) -> DataFrame:
-        return self.spark.read.schema(self.schema().add("load", "long")).parquet(self.path)
+    def read_with_load(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """All loads, or the given ones, in which case the files of the others are not even listed."""
+        reader = self.spark.read.schema(self.schema().add("load", "long")).option("basePath", self.path)
+        return reader.parquet(*([self.path] if loads is None else map(self.folder_of, loads)))
 
-    def read(self) -> DataFrame:
-        return self.read_with_load().drop("load")
+    def read(self, loads: Iterable[int] | None = None) -> DataFrame:
+        return self.read_with_load(loads).drop("load")
 
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
     An upsert writes only the changed rows, and reading lays them over the last snapshot. Every
-    ``snapshot_every``-th load is a full snapshot, which bounds what a read has to merge.
+    ``snapshot_every``-th load is a full snapshot, which bounds what a read has to merge. A writer retires its
+    loads once two later snapshots exist, so that a read which is under way still finds its files.
     """
 
     snapshot_every = 16
@@ -98,18 +123,27 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, load: int | None = None) -> None:
         """Insert or replace rows, at most one per key. Repeating a given load does nothing."""
-        load = self.history.next_load() if load is None else load
-        if load % self.snapshot_every == 0 and self.exists():
-            changes = self._newest(self._since_snapshot().unionByName(changes.withColumn("load", F.lit(load))))
-        self.history.append(changes, load)
+        live = self._live_loads()
+        last = max(live, default=-1)
+        load = last + 1 if load is None else load
+        if load <= last:
+            return
+        if live and load % self.snapshot_every == 0:
+            merged = self.history.read_with_load(live).unionByName(changes.withColumn("load", F.lit(load)))
+            self.history.append(self._newest(merged), load)
+            self.history.retire(before=live[0])
+        else:
+            self.history.append(changes, load)
 
     def read(self) -> DataFrame:
-        rows = self._since_snapshot()
-        return rows.drop("load") if self.history.loads()[-1] % self.snapshot_every == 0 else self._newest(rows)
-
-    def _since_snapshot(self) -> DataFrame:
-        snapshot = max((load for load in self.history.loads() if load % self.snapshot_every == 0), default=0)
-        return self.history.read_with_load().where(f"load >= {snapshot}")
+        live = self._live_loads()
+        return self.history.read(live) if len(live) == 1 else self._newest(self.history.read_with_load(live))
+
+    def _live_loads(self) -> list[int]:
+        """The last snapshot and the loads after it."""
+        loads = self.history.loads()
+        snapshot = max((load for load in loads if load % self.snapshot_every == 0), default=0)
+        return [load for load in loads if load >= snapshot]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "load"]

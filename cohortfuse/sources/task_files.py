@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 
 _LONGEST_STEM = 150
 
@@ -37,5 +37,13 @@ def reading(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{folder}/{name}")
 
 
+def walk(folder_uri: str, name: str) -> Iterator[tuple[str, FileInfo]]:
+    """The files at or below a name in a folder, each with its path from that folder."""
+    system, folder = _locate(folder_uri)
+    top = system.get_file_info(f"{folder}/{name}")
+    found = [top] if top.is_file else system.get_file_info(FileSelector(top.path, allow_not_found=True, recursive=True))
+    return ((file.path.removeprefix(f"{folder}/"), file) for file in found if file.is_file)
+
+
 def _locate(folder_uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))

@@ -16,6 +16,10 @@ def run_sql(sql: str, tables: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def formatted_plan(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def rows_of(table: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

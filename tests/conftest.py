@@ -51,8 +51,8 @@ def stop_after_write(monkeypatch):
     def arrange(table_ending: str, stop_at_load: int) -> None:
         armed = [True]
 
-        def append_then_stop(table: LoadTable, rows, load=None) -> None:
-            append(table, rows, load)
+        def append_then_stop(table: LoadTable, rows, load=None, label=None) -> None:
+            append(table, rows, load, label)
             if table.path.endswith(table_ending) and stop_at_load in table.loads() and armed:
                 armed.clear()
                 raise RuntimeError("stopped on purpose")

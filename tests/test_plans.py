@@ -5,15 +5,12 @@ import re
 import pytest
 
 from cohortfuse.plans import datasets, endpoints, genomic, imaging, radiomics, store
+from tests.compare import formatted_plan
 
 
 @pytest.fixture
 def plan_of(spark, odd_tables):
-    def explain(query) -> str:
-        execution = query(spark, odd_tables)._jdf.queryExecution()
-        return spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
-
-    return explain
+    return lambda query: formatted_plan(query(spark, odd_tables))
 
 
 def _columns_read(plan: str) -> str:

@@ -72,6 +72,19 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
     assert table.history.read_with_load().where("load = 3").count() == 4
 
 
+def test_a_writer_retires_its_own_superseded_loads_and_replays_stay_harmless(spark, tmp_path):
+    def upsert(table: KeyedTable, load: int) -> None:
+        table.upsert(small_table(spark, [(str(load % 5), load)], "key string, value int"), load)
+
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+    earlier_run.snapshot_every = this_run.snapshot_every = 2
+    upsert(earlier_run, 0)
+    for load in (0, 1, 2, 3, 4, 5, 6, 6, 1):
+        upsert(this_run, load)
+    assert this_run.history.loads() == [0, 4, 5, 6]
+    assert dict(this_run.read().collect()) == {"0": 5, "1": 6, "2": 2, "3": 3, "4": 4}
+
+
 def test_a_feature_group_keeps_every_version_by_event_day(spark, tmp_path):
     group = FeatureGroup(spark, str(tmp_path))
     records = small_table(spark, [("a", 1.0, 86400.0, 1), ("a", 2.0, 86400.0, 2), ("b", None, 0.0, 3)], RECORD)
