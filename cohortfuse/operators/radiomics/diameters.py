@@ -5,7 +5,8 @@ Surface points are the midpoints of a region's outer voxel faces. Three reductio
 * Only the two end voxels of a grid line can be part of a farthest pair, and an aggregation finds them.
 * A set of voxels is cut into blocks. Where there are several, joins narrow down, from coarse cells to fine
   ones, which pairs of blocks lie far enough apart to matter.
-* Within a pair of blocks, voxels are compared from the outermost inward, until the rest are too central.
+* Within a pair of blocks, each layer is reduced to the corners of its convex hull. These are halved into ever
+  smaller cells, and a pair of cells is dropped once their boxes cannot beat the best distance found.
 
 Lines run along ``w`` in one of three rotations (u, v, w) of the axes, the ``view``; its planes have equal ``u``.
 """
@@ -22,7 +23,7 @@ from cohortfuse.operators.radiomics.region import usable_spacings
 from cohortfuse.runtime import checkpoint
 
 # A block has 2 ** BLOCK_BITS voxels a side, and so at most the square of that in lines.
-BLOCK_BITS = 9
+BLOCK_BITS = 7
 
 # One step from coarser cells to finer ones may multiply the cells of a set by this much.
 _FAN_OUT = 32
@@ -122,35 +123,62 @@ def _reach(offsets: np.ndarray, padding: np.ndarray) -> np.ndarray:
     return np.sqrt((offsets * offsets).sum(axis=0) + gain.max(axis=0))
 
 
-def _line_ends(lines: pa.ListArray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The ends of the lines (u, v, low, high) as 3 x n grid steps from the centre of their row's bounding box."""
+def _upper_hull(layer: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Of points in the order of layer and ``v``, those that no chord between two others of their layer reaches."""
+    corners = np.arange(len(v))
+    while True:
+        step, rise, same_layer = np.diff(v[corners]), np.diff(w[corners]), np.diff(layer[corners]) == 0
+        joined = same_layer & (step > 0)
+        covered = joined[:-1] & joined[1:] & (rise[:-1] * step[1:] <= rise[1:] * step[:-1])
+        if not covered.any():
+            return corners
+        corners = np.delete(corners, np.flatnonzero(covered) + 1)
+
+
+def _hull_corners(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The line ends on their layers' hulls, as 3 x n grid steps from their row's first, and each row's number."""
+    row = np.repeat(np.arange(len(lines)), np.diff(lines.offsets) // 4)
     u, v, low, high = lines.flatten().to_numpy().reshape(-1, 4).T
-    ends = np.stack([u.repeat(2), v.repeat(2), np.column_stack([low, high]).ravel()])
-    twice_centre = np.minimum.reduceat(ends, first, axis=1) + np.maximum.reduceat(ends, first, axis=1)
-    return (2 * ends - twice_centre.take(row, axis=1)) / 2
+    # A layer ends at every multiple of 2 ** 20, which keeps the hull's products within 64 bits.
+    keys = np.stack([v, high >> 20, v >> 20, u, row])
+    order = np.lexsort(keys)
+    layer = np.diff(keys[1:, order], axis=1, prepend=0).any(axis=0).cumsum()
+    tops, bottoms = (order[_upper_hull(layer, v[order], w[order])] for w in (high, -low))
+    chosen = np.concatenate([tops, bottoms])
+    corners = np.stack([u[chosen], v[chosen], np.concatenate([high[tops], low[bottoms]])])
+    corners, counts = corners[:, np.argsort(row[chosen], kind="stable")], np.bincount(row[chosen])
+    return corners - corners[:, counts.cumsum() - counts].repeat(counts, axis=1), counts
+
+
+def _search_cells(points: np.ndarray, sizes: np.ndarray, padding: np.ndarray) -> np.ndarray:
+    """The greatest reach within each run of points. ``a`` and ``b`` are the pairs of cells still in question."""
+    best = np.zeros(len(sizes))
+    owner = a = b = np.arange(len(sizes))
+    while len(a):
+        first, row = sizes.cumsum() - sizes, owner[a]
+        low, high = (pick.reduceat(points, first, axis=1) for pick in (np.minimum, np.maximum))
+        np.maximum.at(best, row, _reach(points[:, first[a]] - points[:, first[b] + sizes[b] - 1], padding[:, row]))
+        promising = _reach(np.maximum(high[:, a] - low[:, b], high[:, b] - low[:, a]), padding[:, row]) > best[row]
+        live, (a, b) = np.unique([a[promising], b[promising]], return_inverse=True)
+
+        # Halve each of the cells that are left along its widest side, and pair up the halves.
+        cell = np.repeat(np.arange(len(sizes)), sizes)
+        members = np.flatnonzero(np.isin(cell, live, kind="table"))
+        along = points[(high - low).argmax(axis=0)[cell[members]], members]
+        points = points[:, members[np.lexsort((along, cell[members]))]]
+        halves = np.column_stack([(sizes[live] + 1) // 2, sizes[live] // 2]).ravel()
+        a, b = (2 * a[:, None] + [0, 0, 1, 1]).ravel(), (2 * b[:, None] + [0, 1, 0, 1]).ravel()
+        filled = halves > 0
+        wanted, number = filled[a] & filled[b] & (a <= b), filled.cumsum() - 1
+        a, b, sizes, owner = number[a[wanted]], number[b[wanted]], halves[filled], owner[live].repeat(2)[filled]
+    return best
 
 
 def _farthest(lines: pa.Array, spacing: pa.Array, padding: pa.Array) -> pa.Array:
-    """Each row's greatest distance between two line ends. The points of all rows are searched in step."""
-    sizes = np.diff(lines.offsets) // 2
-    row, stop = np.repeat(np.arange(len(lines)), sizes), sizes.cumsum()
-    first = stop - sizes
-    scale, pad = (values.flatten().to_numpy().reshape(-1, 3).T.take(row, axis=1) for values in (spacing, padding))
-    points = _line_ends(lines, row, first) * scale
-    radius = _reach(points, pad / 2)
-    inward = np.lexsort((-radius, row))
-    points, radius = points.take(inward, axis=1), radius[inward]
-
-    # The outermost point gives a first answer. Then each point meets the one ``lag`` places further in, for as
-    # long as their two radii, which bound their distance, could still beat that answer.
-    best = np.maximum.reduceat(_reach(points - points.take(first[row], axis=1), pad), first)
-    outer, lag = np.arange(len(row)), 0
-    while len(outer):
-        lag += 1
-        outer = outer[outer + lag < stop[row[outer]]]
-        outer = outer[radius[outer] + radius[outer + lag] > best[row[outer]]]
-        np.maximum.at(best, row[outer], _reach(points[:, outer] - points[:, outer + lag], pad[:, outer]))
-    return pa.array(best)
+    """Each row's greatest distance between two ends of its lines (u, v, low, high). All rows are searched in step."""
+    scale, pad = (values.flatten().to_numpy().reshape(-1, 3).T for values in (spacing, padding))
+    corners, counts = _hull_corners(lines)
+    return pa.array(_search_cells(corners * scale.repeat(counts, axis=1), counts, pad))
 
 
 def diameter_features(region: DataFrame, volumes: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:

@@ -6,10 +6,11 @@ from functools import cache
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortfuse.operators.basics import small_table
-from cohortfuse.operators.radiomics import counters, sizes, tones
+from cohortfuse.operators.radiomics import counters, diameters, sizes, tones
 from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
 from cohortfuse.operators.radiomics.diameters import diameter_features
@@ -149,6 +150,38 @@ def test_diameters_do_not_depend_on_the_blocks(spark, odd_region, odd_tables, bl
     _assert_features(diameter_features(odd_region, read_volumes(spark, odd_tables)[1], block_bits), odd_tables)
 
 
+def test_diameters_of_lopsided_shapes_equal_brute_force(spark):
+    grid = list(product(range(-9, 10), repeat=3))
+    shapes = {
+        "half ball": [(x, y, z) for x, y, z in grid if x * x + y * y + z * z <= 81 and z >= 0],
+        "cone": [(x, y, z) for x, y, z in grid if 5 * (y * y + z * z) <= (x + 9) ** 2],
+        "two pieces": [(x + 300 * (z > 0), y, z) for x, y, z in grid if abs(x) + abs(y) + abs(z) <= 7],
+    }
+    rows, spacing = [(name, *voxel) for name, voxels in shapes.items() for voxel in voxels], (0.7, 0.9, 2.5)
+    region = small_table(spark, rows, "subject string, x long, y long, z long")
+    spacings = [(name, *spacing) for name in shapes]
+    volumes = small_table(spark, spacings, "subject string, sx double, sy double, sz double")
+    for row in diameter_features(region, volumes).collect():
+        for name, value in brute_force.diameters(dict.fromkeys(shapes[row.subject]), spacing).items():
+            assert row[f"original_shape_{name}"] == pytest.approx(value, rel=1e-12)
+
+
+def test_four_times_the_points_of_a_half_ball_cost_less_than_six_times_the_distances(monkeypatch):
+    reach, counts = diameters._reach, []
+    monkeypatch.setattr(diameters, "_reach", lambda offsets, pad: counts.append(offsets.size) or reach(offsets, pad))
+
+    def work(radius: int) -> int:
+        u, v = np.indices((2 * radius + 1,) * 2).reshape(2, -1) - radius
+        u, v = (axis[u * u + v * v <= radius**2] for axis in (u, v))
+        lines = np.column_stack([u, v, 0 * u, np.sqrt(radius**2 - u * u - v * v).astype(int)])
+        counts.clear()
+        found = diameters._farthest(pa.array([lines.ravel()]), pa.array([[1.0] * 3]), pa.array([[0.0] * 3]))
+        assert found.to_pylist() == [2 * radius]
+        return sum(counts)
+
+    assert work(radius=160) < 6 * work(radius=80) < 36 * work(radius=40)
+
+
 def test_shape_is_measured_far_from_the_origin_and_across_far_pieces(spark, odd_region, odd_tables):
     volumes, far = read_volumes(spark, odd_tables)[1], 2**50 - 3
     moved = odd_region.selectExpr("subject", f"x + {far} AS x", f"y - {far} AS y", "z", "intensity")
