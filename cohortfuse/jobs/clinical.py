@@ -1,11 +1,13 @@
 """From the clinical extract to clinical records."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cohortfuse.operators import clinical
 from cohortfuse.operators.basics import require_columns
+from cohortfuse.operators.records import conform
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import CLINICAL_HEADERS, CLINICAL_INDICATORS
 from cohortfuse.sources.feature_group import FeatureGroup
@@ -21,22 +23,23 @@ def ingest_clinical(
 ) -> None:
     """Append one encoded record per kept row, stamped with ``run_time``. Repeating a run appends nothing.
 
-    A new group gets one indicator per category value of this extract; an existing one keeps its indicators.
+    A new group gets one indicator per category value of this extract; an existing one keeps its indicators and types.
     The group's reports ``rows_without_id``, ``name_clashes`` and ``unseen_categories`` say what was lost.
     """
     require_columns(cases, ["row_id", *CLINICAL_HEADERS], "The clinical extract")
     categories = checkpoint(clinical.category_counts(clinical.study_cohort(cases)))
-    if definitions := group.definitions():
-        indicators = [each["feature_name"] for each in definitions if each["feature_type"] == "Integral"]
-    else:
-        indicators = clinical.indicator_names(categories)
+    schema = group.schema()
+    indicators = clinical.indicators_among(schema.values) if schema else clinical.indicator_names(categories)
     records = clinical.clinical_records(clinical.kept_cases(cases, require_prefix), indicators, missing_outcome)
+    reports = {
+        "rows_without_id": clinical.without_id(cases),
+        "name_clashes": clinical.mark_clashes(categories).where("clash").drop("clash"),
+        "unseen_categories": clinical.unseen_categories(categories, indicators),
+    }
     concurrently(
         cases.sparkSession,
-        lambda: group.append_run(records, run_time),
-        lambda: group.report("rows_without_id").append(clinical.without_id(cases)),
-        lambda: group.report("name_clashes").append(clinical.mark_clashes(categories).where("clash").drop("clash")),
-        lambda: group.report("unseen_categories").append(clinical.unseen_categories(categories, indicators)),
+        partial(group.append_run, conform(records, schema) if schema else records, run_time),
+        *(partial(group.add_to_report, name, rows, run_time) for name, rows in reports.items()),
     )
 
 

@@ -10,6 +10,7 @@ from cohortfuse.operators.records import current_records
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import EXCLUDED_CASES, PANEL_GENES
 from cohortfuse.sources.feature_group import FeatureGroup
+from cohortfuse.sources.matrix_files import read_panel_lines
 from cohortfuse.sources.tables import KeyedTable
 
 
@@ -31,11 +32,22 @@ def ingest_genomic(
     )
     concurrently(
         lines.sparkSession,
-        lambda: group.report("rejected_files").append(rejected),
+        lambda: group.add_to_report("rejected_files", rejected, run_time),
         lambda: group.append_run(records, run_time),
     )
 
 
+def ingest_matrix_files(
+    path: str,
+    group: FeatureGroup,
+    run_time: float,
+    genes: Sequence[str] = PANEL_GENES,
+    excluded: Sequence[str] = EXCLUDED_CASES,
+) -> None:
+    """``ingest_genomic`` for a tab-separated text file, or a folder of them, of any number of genes and cases."""
+    ingest_genomic(read_panel_lines(group.spark, path, genes), group, run_time, genes, excluded)
+
+
 def refresh_genomic(lines: DataFrame, store: DataFrame, path: str) -> DataFrame:
     """Upsert newly sequenced cases into a table of current records, and return that table.
 

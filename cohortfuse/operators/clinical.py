@@ -1,6 +1,6 @@
 """Cleaning and one-hot encoding of the clinical extract, whose columns all arrive as text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,6 @@ from cohortfuse.schemas import CATEGORY_HEADERS, CLINICAL_HEADERS, LABEL_COLUMN,
 
 STUDY_PREFIX = "R01-"
 
-# More indicators than this mean that a free-text column has been taken for a category.
-MAX_INDICATORS = 10_000
-
 _PREFIXES = f"array({literals(map(without_removed, CATEGORY_HEADERS.values()))})"
 
 _VERDICT = f"""CASE
@@ -144,10 +141,13 @@ def indicator_names(categories: DataFrame) -> list[str]:
     """The columns that a vocabulary makes, by source column and then by value."""
     first_use = f"min(struct(array_position(array({literals(CATEGORY_HEADERS)}), source_column), category))"
     names = categories.groupBy("feature_name").agg(F.expr(f"{first_use} AS first_use"))
-    rows = names.orderBy("first_use").select("feature_name").take(MAX_INDICATORS + 1)
-    if len(rows) > MAX_INDICATORS:
-        raise ValueError(f"The category columns would need more than {MAX_INDICATORS} indicator columns")
-    return [row.feature_name for row in rows]
+    return [row.feature_name for row in sorted(names.collect(), key=lambda row: row.first_use)]
+
+
+def indicators_among(names: Iterable[str]) -> list[str]:
+    """Those of some feature names that stand for a value of a category column."""
+    prefixes = tuple(f"{header_name(header)}_" for header in CATEGORY_HEADERS.values())
+    return [name for name in names if name.startswith(prefixes)]
 
 
 def with_switched_on(cases: DataFrame) -> DataFrame:

@@ -8,23 +8,29 @@ from cohortfuse.functions.names import header_name
 from cohortfuse.functions.sql import array_of, literals, quoted
 from cohortfuse.jobs.clinical import encode_extract, ingest_clinical
 from cohortfuse.operators import clinical
-from cohortfuse.operators.records import value_columns
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import CLINICAL_INDICATORS, LABEL_COLUMN, NUMBER_HEADERS
 from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.tables import read_table, save_table
 
+# What a clinical record holds besides its id, its indicators and its event time.
+PLAIN_VALUES = [*map(header_name, NUMBER_HEADERS.values()), LABEL_COLUMN]
+
+
+def indicator_list(records: DataFrame, condition: str) -> str:
+    """SQL for the names, sorted and joined by commas, of a record's indicators whose ``value`` meets a condition."""
+    indicators = clinical.indicators_among(records.columns)
+    return f"""array_join(sort_array(zip_with(array({literals(indicators)})::array<string>,
+        {array_of(map(quoted, indicators))}, (name, value) -> IF({condition}, name, NULL))), ',')"""
+
 
 def clinical_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest the extract into a new clinical feature group, and list each record with the indicators it sets."""
     group = FeatureGroup(spark, new_folder(spark, "clinical-group"))
     ingest_clinical(read_table(spark, tables, "clinical_cases"), group, time.time())
     records = group.read()
-    plain = [*map(header_name, NUMBER_HEADERS.values()), LABEL_COLUMN]
-    indicators = [name for name in value_columns(records) if name not in plain]
-    switched_on = f"""array_join(sort_array(zip_with(array({literals(indicators)})::array<string>,
-        {array_of(map(quoted, indicators))}, (name, value) -> IF(value = 1, name, NULL))), ',')"""
-    return records.selectExpr("origin_no AS row_id", "case_id", f"{switched_on} AS indicators", *plain, "eventtime")
+    switched_on = f"{indicator_list(records, 'value = 1')} AS indicators"
+    return records.selectExpr("origin_no AS row_id", "case_id", switched_on, *PLAIN_VALUES, "eventtime")
 
 
 def clinical_type_inference(spark: SparkSession, tables: str) -> DataFrame:

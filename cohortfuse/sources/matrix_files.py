@@ -1,20 +1,49 @@
 """Tab-separated gene-by-case matrix files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortfuse.functions.sql import literals
 from cohortfuse.operators.skew import running_total
+from cohortfuse.schemas import PANEL_GENES
 
 
-def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``matrix_file``, ``line_no`` (from 0) and ``line_text``.
-
-    A large file is read in many splits; their line counts tell where each split's numbering starts.
-    """
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Within a file, ``split_start`` and then ``place`` give the order of the lines."""
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS matrix_file",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    numbered = running_total(lines, ["matrix_file"], ["place"], "split_start", "1", "lines_so_far")
+
+
+def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``matrix_file``, ``line_no`` (from 0) and ``line_text``.
+
+    A large file is read in many splits; their line counts tell where each split's numbering starts.
+    """
+    numbered = running_total(_placed_lines(spark, path), ["matrix_file"], ["place"], "split_start", "1", "lines_so_far")
     return numbered.selectExpr("matrix_file", "lines_so_far - 1 AS line_no", "line_text")
+
+
+def read_panel_lines(spark: SparkSession, path: str, genes: Sequence[str] = PANEL_GENES) -> DataFrame:
+    """Like ``read_matrix_lines``, but with just what ingesting a panel needs, and in a single scan.
+
+    Line 0 is a file's first line if that starts with a tab. The panel's lines follow, a repeated gene's at most
+    twice, and one line stands for all others. The text of other genes is let go as it is read.
+    """
+    symbol, is_header = r"substring_index(line_text, '\t', 1)", r"startswith(line_text, '\t')"
+    gene = f"IF({symbol} IN ({literals(gene.upper() for gene in genes)}), {symbol}, NULL) AS gene"
+    return (
+        _placed_lines(spark, path)
+        .selectExpr("*", gene)
+        .withColumn("line_text", F.expr(f"IF(gene IS NOT NULL OR {is_header}, line_text, '')"))
+        .groupBy("matrix_file", "gene")
+        .agg(F.expr("min(struct(split_start, place, line_text)) AS earliest"), F.expr("count(gene) > 1 AS repeated"))
+        .selectExpr("matrix_file", "earliest.*", "explode(IF(repeated, array(1, 2), array(1))) AS copy")
+        .selectExpr("*", "row_number() OVER (PARTITION BY matrix_file ORDER BY split_start, place, copy) AS rank")
+        .selectExpr("matrix_file", f"IF(rank = 1 AND {is_header}, 0L, rank) AS line_no", "line_text")
+    )

@@ -5,17 +5,18 @@ import csv
 import pytest
 
 from cohortfuse.jobs.clinical import encode_extract, ingest_clinical
-from cohortfuse.jobs.genomic import ingest_genomic, refresh_genomic
+from cohortfuse.jobs.genomic import ingest_matrix_files, refresh_genomic
 from cohortfuse.operators import clinical
 from cohortfuse.operators.basics import MissingColumnsError
 from cohortfuse.operators.records import current_records
 from cohortfuse.plans.genomic_sql import GENOMIC_REFRESH_MERGE
-from cohortfuse.schemas import CLINICAL_HEADERS
+from cohortfuse.schemas import CLINICAL_HEADERS, PANEL_GENES
 from cohortfuse.sources.clinical_csv import read_clinical_csv
 from cohortfuse.sources.feature_group import FeatureGroup
-from cohortfuse.sources.matrix_files import read_matrix_lines
+from cohortfuse.sources.matrix_files import read_matrix_lines, read_panel_lines
 from cohortfuse.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
+from tests.metrics import measured
 from tests.odd_tables import CATEGORIES
 
 
@@ -60,8 +61,8 @@ def test_clinical_ingestion_reports_what_it_loses(spark, extract, tmp_path):
     ingest_clinical(first, group, run_time=100)
     ingest_clinical(first, group, run_time=100)
     assert group.read().count() == 2
-    assert {row.row_id for row in group.report("rows_without_id").read().collect()} == {5}
-    assert {row.category for row in group.report("name_clashes").read().collect()} == {"Male", "male"}
+    assert group.report("rows_without_id").read().select("row_id", "run_time").collect() == [(5, 100.0)]
+    assert sorted(row.category for row in group.report("name_clashes").read().collect()) == ["Male", "male"]
 
     second = extract({"case_id": "R01-4", "gender": "Unknown"}, {"case_id": "r01-5"})
     ingest_clinical(second, group, run_time=200, require_prefix=True, missing_outcome=None)
@@ -76,10 +77,13 @@ def test_clinical_ingestion_needs_every_column(spark, odd_tables, tmp_path):
         ingest_clinical(cases, FeatureGroup(spark, str(tmp_path)), run_time=0)
 
 
-def test_free_text_is_not_taken_for_categories(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(clinical, "MAX_INDICATORS", 10)
-    with pytest.raises(ValueError, match="more than 10"):
-        clinical.indicator_names(clinical.category_counts(read_table(spark, odd_tables, "clinical_cases")))
+def test_every_category_gets_its_indicator_however_many_they_are(spark, extract, tmp_path):
+    group = FeatureGroup(spark, str(tmp_path))
+    # Rows without a weight give their categories but no records.
+    unweighed = ({"case_id": "R01-1", "gender": f"g{n}", "weight_lbs": "Not Collected"} for n in range(10_000))
+    ingest_clinical(extract(*unweighed, {"case_id": "R01-2", "gender": "last"}), group, run_time=0)
+    assert len(clinical.indicators_among(group.schema().values)) == 10_001
+    assert group.read().select("case_id", "gender_g9999", "gender_last").collect() == [("R01-2", 0, 1)]
 
 
 def test_encoding_with_fixed_indicators_reports_unseen_values(spark, extract, tmp_path):
@@ -106,12 +110,31 @@ def test_genomic_ingestion_takes_any_panel_and_reports_rejected_files(spark, tmp
     (tmp_path / "in").mkdir()
     (tmp_path / "in/good.txt").write_text("\tone\tleft out\ttwo\nB\t1\t2\tNA\nOTHER\t7\t7\t7\nA\t3\t4\n")
     (tmp_path / "in/bad.txt").write_text("\tthree\nB\t1\nB\t2\n")
-    group, lines = FeatureGroup(spark, f"{tmp_path}/group"), read_matrix_lines(spark, f"{tmp_path}/in")
+    (tmp_path / "in/late header.txt").write_text("A\t1\r\tfour\r\nB\t2\n")
+    (tmp_path / "in/notes.txt").write_text("no matrix at all\n")
+    group = FeatureGroup(spark, f"{tmp_path}/group")
     for _ in range(2):
-        ingest_genomic(lines, group, run_time=5, genes=["a", "b"], excluded=["left out"])
+        ingest_matrix_files(f"{tmp_path}/in", group, run_time=5, genes=["a", "b"], excluded=["left out"])
     records = group.read().select("case_id", "a", "b", "eventtime", "is_deleted")
     assert sorted(records.collect()) == [("one", 3.0, 1.0, 5.0, False), ("two", 0.0, 0.0, 5.0, False)]
-    assert {row[1:] for row in group.report("rejected_files").read().collect()} == {(True, "A", "B")}
+    rejected = [row[1:] for row in sorted(group.report("rejected_files").read().collect())]
+    assert rejected == [(True, "A", "B", 5.0), (False, "", "", 5.0), (False, "A,B", "", 5.0)]
+
+
+def test_a_whole_genome_is_scanned_once_and_only_its_panel_is_shuffled(spark, tmp_path):
+    genes = [f"G{number}" for number in range(20_000)]
+    genes[500::950] = [gene.upper() for gene in PANEL_GENES]
+    lines = ["\tone\ttwo", *(f"{gene}\t{number / 7}\t{number / 13}" for number, gene in enumerate(genes))]
+    (tmp_path / "matrix.txt").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        with measured(spark) as work:
+            found = read_panel_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.line_text for row in sorted(found)] == [lines[0], *lines[501::950]] and sorted(found)[0].line_no == 0
+    assert work.rows_read == len(lines)
+    assert work.shuffled_bytes < (tmp_path / "matrix.txt").stat().st_size / 50
 
 
 @pytest.mark.parametrize("stopped_load", [0, 1])
