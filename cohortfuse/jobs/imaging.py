@@ -7,20 +7,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortfuse.functions.sql import named
 from cohortfuse.operators.imaging import stacking
+from cohortfuse.operators.imaging.inspection import centre_planes_of_slices
 from cohortfuse.operators.imaging.screening import Screening, choose_studies, file_headers
 from cohortfuse.operators.radiomics.features import imaging_records
 from cohortfuse.operators.radiomics.region import tumour_region
-from cohortfuse.operators.skew import attach_facts
+from cohortfuse.operators.skew import attach_facts, thin_out
 from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.schemas import SPACING
 from cohortfuse.sources import dicom
 from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.files import scratch_folder
-from cohortfuse.sources.nifti import write_nifti
-from cohortfuse.sources.overlays import write_overlays
+from cohortfuse.sources.nifti import write_nifti_of_slices
+from cohortfuse.sources.overlays import write_planes
 from cohortfuse.sources.tables import save_table
-from cohortfuse.sources.volumes import LAYOUT, VolumeStore, by_subject
+from cohortfuse.sources.volumes import LAYOUT, VolumeStore, in_layout, locator
 
 _REASON = "CASE WHEN outcome != 'ok' THEN outcome WHEN NOT has_tumour THEN 'no_label_1' END"
 _STATUS = "CASE WHEN reason IS NULL THEN 'completed' WHEN reason = 'no_files' THEN 'skipped' ELSE 'failed' END"
@@ -40,8 +42,14 @@ class ConversionSettings:
 
 
 def decode_dicom(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the subjects' folders into the table ``output``, and return its files and its frames."""
-    return dicom.split_decoded(save_table(dicom.read_dicom(spark, folder), output, partition_by=["is_frame"]))
+    """Decode the subjects' folders into the table ``output``, and return its files and its frames.
+
+    The files that could not be decoded in full are listed, with the reason, in ``output/_reports/quarantine``.
+    """
+    decoded = save_table(dicom.read_dicom(spark, folder), output, partition_by=["is_frame"])
+    faulty = dicom.file_statuses(decoded).where("status IN ('header_only', 'rejected')")
+    faulty.write.parquet(f"{output}/_reports/quarantine")
+    return dicom.split_decoded(decoded)
 
 
 def validate_studies(files: DataFrame, frames: DataFrame, output: str) -> DataFrame:
@@ -62,11 +70,15 @@ def convert_subjects(
 ) -> None:
     """Stack and save the volumes of the given distinct subjects, or of all, and record how each one ended.
 
+    Other subjects' files and frames are dropped as they are scanned, before any pixel is looked at.
     ``headers`` may give ``file_headers(files)`` from a table, which spares a scan of the pixels.
     """
+    if subjects is not None:
+        files = thin_out(files, subjects)
     headers = file_headers(files) if headers is None else headers
     if subjects is not None:
         headers = attach_facts(headers, subjects, "subject", spread_by="study_uid")
+        frames = thin_out(frames, headers.where("modality = 'SEG'").select("file_path"))
     screening = Screening.of(headers, frames).kept()
     outcomes = choose_studies(headers, stacking.aligned_studies(screening, alignment))
     if subjects is not None:
@@ -74,11 +86,7 @@ def convert_subjects(
     outcomes = checkpoint(outcomes.selectExpr("*", f"{_REASON} AS reason").selectExpr("*", f"{_STATUS} AS status"))
     chosen = outcomes.where("outcome = 'ok'")
     slices = stacking.with_pictures(stacking.ALIGNMENTS[alignment](screening, chosen), chosen, files, frames)
-    store.save(
-        outcomes,
-        slices.select("subject", "slice_no", "pixels", "mask"),
-        quarantined=outcomes.where("status = 'failed'").select("subject", "study_uid", "reason"),
-    )
+    store.save(outcomes, slices)
 
 
 def convert_roster(
@@ -109,22 +117,33 @@ def ingest_imaging(
     group: FeatureGroup,
     run_time: float,
     settings: ConversionSettings = ConversionSettings(),
-) -> None:
-    """Convert the requested subjects, and append a record for each completed one that the group lacks."""
-    completed = convert_roster(roster, files, frames, store, settings).where("status = 'completed'")
+    viewer_folder: str | None = None,
+) -> DataFrame:
+    """Convert the requested subjects, append a record for each completed one that the group lacks, and list them all.
+
+    With a ``viewer_folder``, their volumes are also exported there, and the list has what ``export_volumes`` returns.
+    Records name these files, or else the subject's place in the store, which ``read_located`` opens.
+    """
+    subjects = checkpoint(convert_roster(roster, files, frames, store, settings))
+    names = {"image_name": locator("pixels"), "mask_name": locator("mask")}
+    if viewer_folder:
+        subjects = subjects.join(export_volumes(store, viewer_folder, subjects), "subject", "left")
+        names = {f"{kind}_name": f"coalesce({kind}_path, {names[f'{kind}_name']})" for kind in ("image", "mask")}
+    completed = subjects.where("status = 'completed'")
     if group.has_records():
         completed = completed.join(group.read().select("subject").distinct(), "subject", "left_anti")
-    volumes = checkpoint(
-        completed.selectExpr("subject", *SPACING, "location AS image_name", "location AS mask_name", "study_uid")
-    )
-    if group.has_records() and volumes.isEmpty():
-        return
-    slices = store.slices(with_tumour_only=True)
-    slices = attach_facts(slices, volumes.select("subject"), "subject", spread_by="slice_no DIV 16")
-    with scratch_folder(store.spark, "region") as scratch:
-        region = save_table(tumour_region(stacking.voxels(slices, tumour_only=True)), scratch)
+    volumes = checkpoint(completed.select("subject", "slice_load", "study_uid", *SPACING, *named(names)))
+    if not (group.has_records() and volumes.isEmpty()):
+        voxels = stacking.voxels(store.slices(volumes, with_tumour_only=True), tumour_only=True)
         origins = volumes.selectExpr("subject", "study_uid AS origin")
-        group.append_run(imaging_records(region, volumes).join(origins, "subject"), run_time)
+        group.append_run(_measure(voxels, volumes).join(origins, "subject"), run_time)
+    return subjects
+
+
+def _measure(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The imaging records. The tumours, a small part of all voxels, are cut out once for all feature families."""
+    with scratch_folder(voxels.sparkSession, "region") as scratch:
+        return imaging_records(save_table(tumour_region(voxels), scratch), volumes)
 
 
 def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, run_time: float) -> None:
@@ -132,24 +151,35 @@ def ingest_volumes(voxels: DataFrame, volumes: DataFrame, group: FeatureGroup, r
 
     The other volumes go to the group's report ``volumes_without_region``.
     """
-    records = imaging_records(tumour_region(voxels), volumes)
+    records = _measure(voxels, volumes)
     known = volumes.select("subject").union(voxels.select("subject")).distinct()
     empty = known.join(records, "subject", "left_anti").selectExpr("subject", "'no_label_1' AS reason")
     concurrently(
         voxels.sparkSession,
         lambda: group.append_run(records, run_time),
-        lambda: group.report("volumes_without_region").append(empty),
+        lambda: group.add_to_report("volumes_without_region", empty, run_time),
     )
 
 
-def export_volumes(store: VolumeStore, output: str) -> None:
-    """Write the saved volumes for viewers: NIfTI files in ``images`` and ``masks``, PNG in ``overlays``."""
-    voxels, volumes = stacking.voxels(store.slices()), store.subjects().where("outcome = 'ok'")
-    concurrently(
+def export_volumes(store: VolumeStore, output: str, subjects: DataFrame | None = None) -> DataFrame:
+    """Write saved volumes for viewers: NIfTI files in ``CT-Nifti`` and ``CT-SEG``, and overlays in ``PNG``.
+
+    ``subjects`` may pick rows of the store's subjects. Returns the paths of each one's files and its volumes' CRCs.
+    """
+    volumes = (store.subjects() if subjects is None else subjects).where("outcome = 'ok'")
+    slices = store.slices(volumes)
+    listing, pictures = concurrently(
         store.spark,
-        lambda: write_nifti(voxels, volumes, output),
-        lambda: write_overlays(voxels, volumes, f"{output}/overlays"),
+        lambda: write_nifti_of_slices(slices, volumes, output),
+        lambda: write_planes(centre_planes_of_slices(slices), volumes, f"{output}/PNG"),
     )
+    by_kind = {
+        f"{kind}_{fact}": f"max(IF(kind = '{kind}', {column}, NULL))"
+        for kind in ("image", "mask")
+        for fact, column in (("path", "file_path"), ("crc32", "data_crc32"))
+    }
+    pictures = pictures.selectExpr("subject", "file_path AS picture_path")
+    return listing.groupBy("subject").agg(*named(by_kind)).join(pictures, "subject", "left")
 
 
 def align_studies(files: DataFrame, frames: DataFrame, output: str, pair: stacking.Pairing) -> DataFrame:
@@ -157,4 +187,4 @@ def align_studies(files: DataFrame, frames: DataFrame, output: str, pair: stacki
     screening = Screening.of(file_headers(files), frames).kept()
     valid = checkpoint(screening.studies().where("verdict = 'ok'"))
     slices = stacking.with_pictures(pair(screening, valid), valid, files, frames)
-    return save_table(by_subject(slices), output, LAYOUT).drop(*LAYOUT)
+    return save_table(in_layout(slices), output, LAYOUT).drop(*LAYOUT)

@@ -42,17 +42,36 @@ def _rounded_mean(axis: str) -> str:
     return f"({raised} - pmod({raised}, 2 * count(*))) DIV (2 * count(*))"
 
 
-def centre_planes(voxels: DataFrame) -> DataFrame:
-    """The voxels on the three planes through the centre of everything marked, once for each ``axis``."""
-    centres = (
-        voxels.where("mask_label != 0")
-        .groupBy("subject")
-        .agg(*named({axis: _rounded_mean(axis) for axis in AXES}, prefix="centre_"))
-    )
+def _centres(marked: DataFrame) -> DataFrame:
+    return marked.groupBy("subject").agg(*named({axis: _rounded_mean(axis) for axis in AXES}, prefix="centre_"))
+
+
+def _on_planes(voxels: DataFrame) -> DataFrame:
     planes = array_of(f"IF({axis} = centre_{axis}, '{axis}', NULL)" for axis in AXES)
     return (
-        attach_facts(voxels, centres, "subject", spread_by=BY_NEIGHBOURHOOD)
-        .where(" OR ".join(f"{axis} = centre_{axis}" for axis in AXES))
+        voxels.where(" OR ".join(f"{axis} = centre_{axis}" for axis in AXES))
         .selectExpr("subject", f"explode({planes}) AS axis", *AXES, "intensity", "mask_label != 0 AS marked")
         .where("axis IS NOT NULL")
     )
+
+
+def centre_planes(voxels: DataFrame) -> DataFrame:
+    """The voxels on the three planes through the centre of everything marked, once for each ``axis``."""
+    return _on_planes(attach_facts(voxels, _centres(voxels.where("mask_label != 0")), "subject", BY_NEIGHBOURHOOD))
+
+
+def centre_planes_of_slices(slices: DataFrame) -> DataFrame:
+    """``centre_planes`` of stacked slices, of which only one row and one column are opened, and one slice whole."""
+    marked = (
+        slices.selectExpr("subject", "slice_no AS z", "posexplode(mask) AS (x, labels)")
+        .where("size(array_remove(labels, 0)) > 0")
+        .selectExpr("subject", "x", "z", "posexplode(labels) AS (y, label)")
+        .where("label != 0")
+    )
+    crossings = "IF(z = centre_z OR x = centre_x, sequence(0, size(line) - 1), array(int(centre_y)))"
+    return _on_planes(
+        attach_facts(slices, _centres(marked), "subject", spread_by="slice_no DIV 16")
+        .selectExpr("* EXCEPT (pixels)", "slice_no AS z", "posexplode(pixels) AS (x, line)")
+        .selectExpr("* EXCEPT (mask)", "get(mask, x) AS labels", f"explode({crossings}) AS y")
+        .selectExpr("*", "line[y] AS intensity", "coalesce(get(labels, y), 0) AS mask_label")
+    )

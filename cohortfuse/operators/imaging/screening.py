@@ -97,6 +97,12 @@ def placed_frames(frames: DataFrame) -> DataFrame:
     return counted.selectExpr("* EXCEPT (so_far)", "so_far - 1 AS place")
 
 
+def with_segmentation_facts(studies: DataFrame, facts: DataFrame) -> DataFrame:
+    """A left join on ``seg_path``, in which studies without one get a key of their own rather than all sharing null."""
+    spread = studies.selectExpr("*", "IF(seg_path IS NULL, hash(subject, study_uid), 0) AS spread")
+    return spread.join(facts.selectExpr("*", "0 AS spread"), ["seg_path", "spread"], "left").drop("spread")
+
+
 @dataclass(frozen=True)
 class Screening:
     """The three pixel-free tables from which studies are judged, chosen and stacked."""
@@ -134,15 +140,9 @@ class Screening:
             "first_marked": "min(IF(marked, place, NULL))",
             "first_tumour": "min(IF(has_tumour, place, NULL))",
         }
+        stacked = self.segmentations.join(self.slices.groupBy(STUDY).agg(*named(stack)), STUDY, "left")
         return (
-            self.segmentations.join(self.slices.groupBy(STUDY).agg(*named(stack)), STUDY, "left")
-            # Studies without a segmentation get a key of their own rather than all sharing null.
-            .selectExpr("*", "IF(seg_path IS NULL, hash(subject, study_uid), 0) AS spread")
-            .join(
-                self.frames.groupBy("seg_path").agg(*named(mask)).selectExpr("*", "0 AS spread"),
-                ["seg_path", "spread"],
-                "left",
-            )
+            with_segmentation_facts(stacked, self.frames.groupBy("seg_path").agg(*named(mask)))
             .fillna(0, ["n_slices", "n_frames"])
             .selectExpr("*", "int(least(n_slices, n_frames)) AS nz")
             .selectExpr(

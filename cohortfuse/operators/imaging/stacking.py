@@ -7,18 +7,22 @@ Each way to pair gives a pixel-free plan: per row a slice's ``file_path`` and a
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortfuse.functions.pictures import TUMOUR_LABEL, marked_size
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
-from cohortfuse.operators.imaging.screening import FRAMES_PER_PART, Screening
-from cohortfuse.operators.skew import thin_out
+from cohortfuse.operators.imaging.screening import FRAMES_PER_PART, Screening, with_segmentation_facts
+from cohortfuse.operators.skew import MAX_SALTED_KEYS, thin_out
 from cohortfuse.runtime import checkpoint
 
 Pairing = Callable[[Screening, DataFrame], DataFrame]
 
 _PAIR = [*STUDY, "slice_no", "file_path", "seg_path", "frame_no"]
 
+# The pictures of a study with more slices than this are dealt to several tasks.
+SLICES_PER_PART = 2048
+
 
 def pair_by_order(screening: Screening, studies: DataFrame) -> DataFrame:
     """The n-th slice by height with the n-th frame of the file; the longer stack is cut."""
@@ -60,9 +64,9 @@ def aligned_studies(screening: Screening, alignment: str) -> DataFrame:
     placed = {"n_placed": "count(*)", "marked": "bool_or(marked)", "has_tumour": "bool_or(has_tumour)"}
     pairs = ALIGNMENTS[alignment](screening, studies.where("verdict = 'ok'"))
     masks = screening.frames.join(pairs, ["seg_path", "frame_no"], "left_semi").groupBy("seg_path").agg(*named(placed))
+    studies = studies.drop("nz", "slices_cut", "frames_cut", "z_uniform", "marked", "has_tumour")
     return (
-        studies.drop("nz", "slices_cut", "frames_cut", "z_uniform", "marked", "has_tumour")
-        .join(masks, "seg_path", "left")
+        with_segmentation_facts(studies, masks)
         .fillna({"n_placed": 0, "marked": False, "has_tumour": False})
         .selectExpr(
             "* EXCEPT (n_placed)",
@@ -93,20 +97,39 @@ def place_frames_by_uid(screening: Screening, studies: DataFrame) -> DataFrame:
     )
 
 
+def study_bucket(rows: DataFrame) -> str:
+    """SQL for the ``bucket`` that a study's slices are saved in."""
+    buckets = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return f"int(pmod(xxhash64({', '.join(STUDY)}), {buckets})) AS bucket"
+
+
 def with_pictures(pairs: DataFrame, studies: DataFrame, files: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add the slice's ``pixels`` and the frame's ``mask``, for pairs made from the given ``studies``.
+    """Add the slice's ``pixels``, the frame's ``mask`` and the ``bucket``, for pairs made from the given ``studies``.
 
     Most frames mark nothing; their mask is an empty array, as is that of a slice without a frame. That makes
-    masks the light side, so they are fetched first and are the ones shuffled twice. They also compress so well
-    that Spark would take their table for small, hence the hints against broadcasting.
+    masks the light side, so they are fetched first. They also compress so well that Spark would take their table
+    for small, hence the hint against broadcasting.
+
+    The pixels are shuffled once, by bucket, so the result is ready to be saved. A join would insist on a shuffle
+    by path; instead, pairs and pixels travel together and meet in a window.
     """
     drawn = f"IF({marked_size('pixels')} > 0, pixels, NULL) AS drawn"
     masks = thin_out(frames.withColumnRenamed("file_path", "seg_path"), studies.select("seg_path"))
-    slices = thin_out(image_files(files).where("modality = 'CT'"), studies.select(STUDY))
+    masked = pairs.join(masks.selectExpr("seg_path", "frame_no", drawn).hint("merge"), ["seg_path", "frame_no"], "left")
+    slices = thin_out(image_files(files).where("modality = 'CT'"), studies.select("study_uid", "subject"))
+    sizes = slices.groupBy(STUDY).agg(F.expr(f"ceil(count(*) / {SLICES_PER_PART}) AS parts"))
+    largest = sizes.where("parts > 1").orderBy(F.desc("parts"), *STUDY).limit(MAX_SALTED_KEYS)
+    # Frames without a slice get a key of their own rather than all sharing null.
+    meeting = "coalesce(file_path, concat_ws('#', seg_path, frame_no)) AS meeting"
     return (
-        pairs.join(masks.selectExpr("seg_path", "frame_no", drawn).hint("merge"), ["seg_path", "frame_no"], "left")
-        .join(slices.select("file_path", "pixels").hint("merge"), "file_path", "left")
-        .selectExpr(*pairs.columns, "pixels", "coalesce(drawn, array()) AS mask")
+        masked.unionByName(slices.select(*STUDY, "file_path", "pixels"), allowMissingColumns=True)
+        .join(F.broadcast(largest), STUDY, "left")
+        .selectExpr("*", meeting, study_bucket(pairs), "pmod(xxhash64(meeting), coalesce(parts, 1)) AS part")
+        .withColumn("part", F.expr(f"IF(file_path IS NULL, frame_no DIV {FRAMES_PER_PART}, part)"))
+        .repartition("bucket", "part")
+        .withColumn("pixels", F.expr("first(pixels, true) OVER (PARTITION BY bucket, part, meeting)"))
+        .where("seg_path IS NOT NULL")
+        .selectExpr(*pairs.columns, "pixels", "coalesce(drawn, array()) AS mask", "bucket")
     )
 
 

@@ -1,12 +1,17 @@
 """Queries on slice files, segmentations and the volumes that are stacked from them."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.pictures import tumour_size, tumour_sum
-from cohortfuse.jobs.imaging import align_studies, convert_roster, convert_subjects, validate_studies
+from cohortfuse.jobs.imaging import align_studies, convert_roster, convert_subjects, ingest_imaging, validate_studies
 from cohortfuse.operators.imaging import catalogue, inspection, screening, stacking
 from cohortfuse.operators.imaging.catalogue import STUDY
+from cohortfuse.operators.records import count_filled
 from cohortfuse.runtime import new_folder
+from cohortfuse.schemas import RADIOMIC_FEATURES, SPACING
+from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.nifti import write_nifti
 from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import read_scans, read_table, read_volumes
@@ -102,3 +107,28 @@ def mask_overlay_pictures(spark: SparkSession, tables: str) -> DataFrame:
 def volume_file_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write each subject's volume and mask as NIfTI files, and list them with their checksums."""
     return write_nifti(*read_volumes(spark, tables), new_folder(spark, "nifti"))
+
+
+def imaging_files_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One imaging run that leaves each requested subject's NIfTI files and overlay, and a record that names them.
+
+    Lists the subjects that got files, with the geometry and checksums of these and a summary of any record.
+    """
+    output, roster = new_folder(spark, "imaging-files"), read_table(spark, tables, "imaging_roster")
+    store, group = VolumeStore(spark, f"{output}/volumes"), FeatureGroup(spark, f"{output}/imaging")
+    subjects = ingest_imaging(roster, *read_scans(spark, tables), store, group, time.time(), viewer_folder=output)
+    records = group.read()
+    records = records.selectExpr("*", f"{count_filled(records, RADIOMIC_FEATURES)} AS n_features")
+    return (
+        subjects.where("image_path IS NOT NULL")
+        .join(records, "subject", "left")
+        .selectExpr(
+            *(*STUDY, "nx", "ny", "nz", *SPACING, "image_crc32", "mask_crc32"),
+            "coalesce(imagename, image_path) AS imagename",
+            "coalesce(maskname, mask_path) AS maskname",
+            "picture_path",
+            "n_features IS NOT NULL AS recorded",
+            "bigint(diagnostics_voxel_count) AS diagnostics_voxel_count",
+            "n_features",
+        )
+    )

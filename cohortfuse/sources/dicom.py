@@ -1,19 +1,22 @@
 """DICOM files under the subjects' folders, decoded into the tables ``scan_files`` and ``seg_frames``.
 
-Little-endian files with implicit or explicit value representations are understood. Of a file with compressed
-pixels only the header is read, and a file that cannot be read at all is listed with an empty header.
+Little-endian files with implicit or explicit value representations are understood. Every file and every frame that a
+file declares is listed; where pixels or the whole header are missing, ``reason`` says why.
 """
 
 import struct
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortfuse.sources.files import qualified
+from cohortfuse.operators.basics import small_table
+from cohortfuse.sources.files import as_uri, list_names, qualified
+from cohortfuse.sources.task_files import walk
 
 # A row is a file, or one frame of a segmentation file.
 _DECODED = pa.schema(
@@ -28,6 +31,7 @@ _DECODED = pa.schema(
         "ref_uids": pa.list_(pa.string()),
         "frame_no": pa.int64(),
         "ref_uid": pa.string(),
+        "reason": pa.string(),
     }
 )
 
@@ -48,8 +52,8 @@ _ITEM, _ITEM_END, _SEQUENCE_END = 0xFFFEE000, 0xFFFEE00D, 0xFFFEE0DD
 _OPENED = {_ITEM, _SERIES, _INSTANCES, _PER_FRAME, _DERIVATION, _SOURCE, _PLANE}
 _LONG_FORMS = set(b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
 _UNTIL_DELIMITER = 0xFFFFFFFF
-_IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
-_UNSUPPORTED_SYNTAXES = ("1.2.840.10008.1.2.2", "1.2.840.10008.1.2.1.99")  # big-endian, deflated
+_IMPLICIT_SYNTAX, _EXPLICIT_SYNTAX = "1.2.840.10008.1.2", "1.2.840.10008.1.2.1"
+_UNSUPPORTED_SYNTAXES = {"1.2.840.10008.1.2.2": "big_endian", "1.2.840.10008.1.2.1.99": "deflated"}
 
 Elements = dict[int, list]
 
@@ -112,15 +116,18 @@ def _pictures(elements: Elements, n_rows: int, n_cols: int) -> list[list[np.ndar
 def _decode(data: bytes) -> list[dict]:
     """The row of a file, followed by those of its frames if it is a segmentation."""
     if data[128:132] != b"DICM":
-        raise ValueError("not a DICOM file")
+        return [{"reason": "not_dicom"}]
     meta, start = _read_elements(data, 132, 144 + struct.unpack_from("<I", data, 140)[0], True)
     syntax = _text(meta, _TRANSFER_SYNTAX)
     if syntax in _UNSUPPORTED_SYNTAXES:
-        raise ValueError(f"unsupported transfer syntax {syntax}")
+        return [{"reason": _UNSUPPORTED_SYNTAXES[syntax]}]
     elements, _ = _read_elements(data, start, len(data), syntax != _IMPLICIT_SYNTAX)
     position = ("pos_x", "pos_y", "pos_z")
     size = {"n_rows": _short(elements, _ROWS), "n_cols": _short(elements, _COLUMNS)}
-    pictures = _pictures(elements, size["n_rows"] or 0, size["n_cols"] or 0)
+    is_plain = syntax in (_IMPLICIT_SYNTAX, _EXPLICIT_SYNTAX, None)
+    pictures = _pictures(elements, size["n_rows"] or 0, size["n_cols"] or 0) if is_plain else []
+    fault = "compressed_pixels" if not is_plain else "malformed_pixels" if _PIXELS in elements else "no_pixels"
+    reason = {"reason": None if pictures else fault}
     header = {
         "study_uid": _text(elements, _STUDY_UID),
         "modality": _text(elements, _MODALITY),
@@ -128,14 +135,16 @@ def _decode(data: bytes) -> list[dict]:
         **_decimals(position, elements, _POSITION),
         **_decimals(("px_row", "px_col"), elements, _SPACING),
         **size,
+        **reason,
     }
     if header["modality"] != "SEG":
-        return [header | {"pixels": pictures[0] if len(pictures) == 1 else None}]
-    described = _items(elements, _PER_FRAME) + [{}] * len(pictures)
+        return [header | ({"reason": "multi_frame"} if len(pictures) > 1 else {"pixels": next(iter(pictures), None)})]
+    described = ((frame or {}, picture) for frame, picture in zip_longest(_items(elements, _PER_FRAME), pictures))
     frames = [
         {"frame_no": frame_no, "ref_uid": _text(frame, _DERIVATION, _SOURCE, _NAMED_UID), "pixels": picture, **size}
         | _decimals(position, frame, _PLANE, _POSITION)
-        for frame_no, (frame, picture) in enumerate(zip(described, pictures))
+        | reason
+        for frame_no, (frame, picture) in enumerate(described)
     ]
     named_slices = [_text(instance, _NAMED_UID) for instance in _items(elements, _SERIES, _INSTANCES)]
     return [header | {"ref_uids": named_slices or None}, *frames]
@@ -145,7 +154,7 @@ def _rows_of(file: dict) -> list[dict]:
     try:
         return [file | row for row in _decode(file["content"])]
     except (ValueError, TypeError, AttributeError, RecursionError, struct.error):
-        return [file]
+        return [file | {"reason": "malformed_header"}]
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +163,22 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(some, _DECODED)
 
 
+def _list_empty(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        found = walk(folder_uri, name)
+        empty = [{"file_path": path, "arrived_at": file.mtime} for path, file in found if file.size == 0]
+        yield pa.RecordBatch.from_pylist([file | {"size_bytes": 0, "reason": "empty"} for file in empty], _DECODED)
+
+
+def _empty_files(spark: SparkSession, folder: str, tasks: int) -> DataFrame:
+    """Spark's file sources pass over files without content, so tasks look for them, a subject's folder at a time."""
+    names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    folders = small_table(spark, {"name": names}, "name string").repartition(tasks)
+    return folders.mapInArrow(partial(_list_empty, as_uri(spark, folder)), from_arrow_schema(_DECODED))
+
+
 def read_dicom(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under ``folder/<subject>/`` and their frames, told apart by ``is_frame``.
+    """The files under ``folder/<subject>/`` and their frames, told apart by ``is_frame``.
 
     Only files that end in ".dcm" are opened. Save the result before ``split_decoded``, or they are read twice.
     """
@@ -169,7 +192,7 @@ def read_dicom(spark: SparkSession, folder: str) -> DataFrame:
     is_dicom = "endswith(_metadata.file_name, '.dcm')"
     opened = found.where(is_dicom).selectExpr(*listing, "content").coalesce(tasks)
     others = found.where(f"NOT {is_dicom}").selectExpr(*listing).coalesce(tasks)
-    decoded = opened.mapInArrow(_decode_files, from_arrow_schema(_DECODED))
+    decoded = opened.mapInArrow(_decode_files, from_arrow_schema(_DECODED)).union(_empty_files(spark, folder, tasks))
     return decoded.unionByName(others, allowMissingColumns=True).selectExpr("*", "frame_no IS NOT NULL AS is_frame")
 
 
@@ -178,7 +201,14 @@ def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = decoded.where("NOT boolean(is_frame)").selectExpr(
         "file_path",
         "substring_index(file_path, '/', 1) AS subject",
-        "* EXCEPT (file_path, frame_no, ref_uid, is_frame)",
+        "* EXCEPT (file_path, frame_no, ref_uid, reason, is_frame)",
     )
     frames = decoded.where("boolean(is_frame)")
     return files, frames.select("file_path", "frame_no", "ref_uid", "pos_z", "n_rows", "n_cols", "pixels")
+
+
+def file_statuses(decoded: DataFrame) -> DataFrame:
+    """Each file's ``status``: 'decoded', 'ignored' for its name, or with a ``reason`` 'header_only' or 'rejected'."""
+    status = """CASE WHEN NOT endswith(file_path, '.dcm') THEN 'ignored' WHEN reason IS NULL THEN 'decoded'
+        WHEN coalesce(study_uid, modality, sop_uid) IS NULL THEN 'rejected' ELSE 'header_only' END"""
+    return decoded.where("NOT boolean(is_frame)").selectExpr("file_path", f"{status} AS status", "reason")

@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, bounding_boxes
@@ -22,6 +22,7 @@ from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
 from cohortfuse.schemas import SPACING
 from cohortfuse.sources.files import as_uri
+from cohortfuse.sources.tables import LoadTable
 from cohortfuse.sources.task_files import file_stem, replacing
 
 # The format holds each side in a signed 16-bit number.
@@ -31,6 +32,10 @@ CHUNK_VOXELS = 1 << 18
 # How each kind of file stores a voxel, and the format's code for that type.
 _STORAGE = {"image": (np.dtype("<i4"), 8), "mask": (np.dtype("u1"), 2)}
 
+FOLDERS = {"image": "CT-Nifti", "mask": "CT-SEG"}
+
+_CHUNK = "subject string, start long, length long, kind string, value_sum long, member binary, crc long, crc_shift long"
+
 _CRC_POLYNOMIAL = 0xEDB88320
 
 _FILE = ("subject", "kind", "nx", "ny", "nz", *SPACING)
@@ -86,6 +91,20 @@ def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _compress_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice is a chunk. Its rows are x, which runs fastest in the file, and an empty mask is all zeros."""
+    for batch in batches:
+        rows = []
+        for place, pixels, mask in zip(batch.select(["subject", "slice_no"]).to_pylist(), *batch.columns[2:]):
+            intensities, labels = (picture.values.flatten().to_numpy() for picture in (pixels, mask))
+            length = len(intensities)
+            chunk = {"subject": place["subject"], "start": place["slice_no"] * length, "length": length}
+            for kind, values in (("image", intensities), ("mask", labels if len(labels) else np.zeros(length, "u1"))):
+                data = values.astype(_STORAGE[kind][0]).reshape(len(pixels), -1)
+                rows.append(chunk | {"kind": kind, "value_sum": int(data.sum())} | _packed(data.tobytes(order="F")))
+        yield pa.RecordBatch.from_pylist(rows)
+
+
 def _with_gaps_filled(chunks: Iterable[dict], n_voxels: int, voxel_bytes: int) -> Iterator[dict]:
     """The chunks of a file in order, with chunks of zeros wherever the volume has no voxels."""
     zeros = cache(lambda length: {"value_sum": 0} | _packed(bytes(length * voxel_bytes), effort=6))
@@ -112,24 +131,51 @@ def _write_files(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]
     rows = (row for batch in batches for row in batch.to_pylist())
     for (subject, kind, nx, ny, nz, *spacing), chunks in groupby(rows, itemgetter(*_FILE)):
         name = f"{file_stem(subject)}.nii.gz"
-        with replacing(f"{folder_uri}/{kind}s", name) as stream:
+        with replacing(f"{folder_uri}/{FOLDERS[kind]}", name) as stream:
             stream.write(_packed(_header(kind, (nx, ny, nz), spacing))["member"])
             facts = _write_data(stream, chunks, nx * ny * nz, _STORAGE[kind][0].itemsize)
-        written.append(
-            {"subject": subject, "kind": kind, "sides": [nx, ny, nz], **facts, "file_path": f"{folder}/{kind}s/{name}"}
-        )
+        path = f"{folder}/{FOLDERS[kind]}/{name}"
+        written.append({"subject": subject, "kind": kind, "sides": [nx, ny, nz], **facts, "file_path": path})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
 
+def _narrow_enough(boxes: DataFrame, folder: str) -> DataFrame:
+    """The boxes that the format can hold. The others are reported."""
+    boxes, too_wide = checkpoint(boxes), F.expr(f"greatest(nx, ny, nz) > {MAX_SIDE}")
+    report = LoadTable(boxes.sparkSession, f"{folder}/too_wide")
+    report.append(boxes.where(too_wide).selectExpr("subject", *(f"bigint(n{axis}) AS n{axis}" for axis in "xyz")))
+    return boxes.where(~too_wide)
+
+
+def too_wide_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """The subjects that the latest export to a folder left out, with their sides."""
+    report = LoadTable(spark, f"{folder}/too_wide")
+    return report.read(report.loads()[-1:])
+
+
+def _write_chunks(chunks: DataFrame, boxes: DataFrame, folder: str) -> DataFrame:
+    listing = (
+        chunks.repartition("subject")
+        .join(boxes.select("subject", "nx", "ny", "nz", *SPACING).hint("merge"), "subject")
+        .sortWithinPartitions("subject", "kind", "start")
+        .mapInArrow(
+            partial(_write_files, folder, as_uri(chunks.sparkSession, folder)),
+            "subject string, kind string, sides array<long>, data_bytes long, value_sum long, data_crc32 long, "
+            "file_path string",
+        )
+    )
+    sides = (f"int(sides[{place}]) AS n{axis}" for place, axis in enumerate("xyz"))
+    return checkpoint(listing.selectExpr("subject", "kind", *sides, "* EXCEPT (subject, kind, sides)"))
+
+
 def write_nifti(voxels: DataFrame, volumes: DataFrame, folder: str, chunk_voxels: int = CHUNK_VOXELS) -> DataFrame:
-    """Write ``images/<subject>.nii.gz`` and ``masks/<subject>.nii.gz``, and list them with their checksums.
+    """Write ``CT-Nifti/<subject>.nii.gz`` and ``CT-SEG/<subject>.nii.gz``, and list them with their checksums.
 
     The grid is the bounding box of a subject's voxels, with 0 where there is none. Files of an earlier run are
-    replaced. Subjects that are too wide for the format get no files.
+    replaced. Subjects that are too wide for the format get no files, and ``too_wide_subjects`` names them.
     """
-    boxes = bounding_boxes(voxels).where(f"greatest(nx, ny, nz) <= {MAX_SIDE}")
-    boxes = checkpoint(boxes.join(volumes.select("subject", *SPACING), "subject"))
+    boxes = _narrow_enough(bounding_boxes(voxels).join(volumes.select("subject", *SPACING), "subject"), folder)
     packed = "shiftleft(bigint(intensity), 32) | shiftleft(bigint(mask_label & 255), 24) | (place - start)"
     chunks = (
         attach_facts(voxels, boxes, "subject", spread_by=BY_NEIGHBOURHOOD)
@@ -137,21 +183,11 @@ def write_nifti(voxels: DataFrame, volumes: DataFrame, folder: str, chunk_voxels
         .selectExpr("*", f"place - place % {chunk_voxels} AS start")
         .groupBy("subject", "start", F.expr(f"least({chunk_voxels}, nx * ny * nz - start) AS length"))
         .agg(F.expr(f"collect_list({packed}) AS voxels"))
-        .mapInArrow(
-            _compress_chunks,
-            "subject string, start long, length long, kind string, value_sum long, member binary, crc long, "
-            "crc_shift long",
-        )
-    )
-    listing = (
-        chunks.join(boxes, "subject", "left")
-        .repartition("subject", "kind")
-        .sortWithinPartitions("subject", "kind", "start")
-        .mapInArrow(
-            partial(_write_files, folder, as_uri(voxels.sparkSession, folder)),
-            "subject string, kind string, sides array<long>, data_bytes long, value_sum long, data_crc32 long, "
-            "file_path string",
-        )
     )
-    sides = (f"int(sides[{place}]) AS n{axis}" for place, axis in enumerate("xyz"))
-    return checkpoint(listing.selectExpr("subject", "kind", *sides, "* EXCEPT (subject, kind, sides)"))
+    return _write_chunks(chunks.mapInArrow(_compress_chunks, _CHUNK), boxes, folder)
+
+
+def write_nifti_of_slices(slices: DataFrame, volumes: DataFrame, folder: str) -> DataFrame:
+    """``write_nifti`` for stacked slices, with their sides in ``volumes``. They are compressed where they are read."""
+    chunks = slices.select("subject", "slice_no", "pixels", "mask").mapInArrow(_compress_slices, _CHUNK)
+    return _write_chunks(chunks, _narrow_enough(volumes, folder), folder)

@@ -1,98 +1,177 @@
-"""PNG pictures that show a mask over three orthogonal views of its CT, for checking by eye."""
+"""PNG pictures that show a mask over three orthogonal views of its CT, for checking by eye.
+
+Every voxel of the three planes gets at least one pixel. A picture is cut into bands of rows that are drawn and
+compressed in parallel, and the task that writes its file only strings the compressed bands together.
+"""
 
 import struct
 import zlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.functions.sql import named
+from cohortfuse.functions.sql import array_of, named
 from cohortfuse.functions.values import finite
-from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, bounding_boxes, centre_planes
+from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, centre_planes
 from cohortfuse.operators.skew import attach_facts
 from cohortfuse.runtime import checkpoint
 from cohortfuse.schemas import AXES, SPACING
 from cohortfuse.sources.files import as_uri
 from cohortfuse.sources.task_files import file_stem, replacing
 
-VIEW_PIXELS = 256
+# Small volumes are enlarged until their longest side has this many pixels.
+LEAST_VIEW_PIXELS = 256
+BAND_PIXELS = 1 << 20
 MASK_COLOUR = (255, 255, 0)
 MASK_OPACITY = 0.4
 
 # The palette holds this many greys, and then the same greys under the mask.
 _GREYS = 128
+_ADLER_MODULUS = 65_521
 
-# The axes that run down and across the views of the planes x, y and z.
-_VIEW_AXES = ((2, 1), (2, 0), (0, 1))
+_PICTURE = ("subject", "width", "height", "band_rows")
+_BAND = "subject string, width long, height long, band_rows long, band long, data binary, length long, adler long"
 
 
-def _png(picture: np.ndarray) -> bytes:
-    greys = np.linspace(0, 255, _GREYS)[:, None].repeat(3, axis=1)
-    palette = np.vstack([greys, (1 - MASK_OPACITY) * greys + MASK_OPACITY * np.array(MASK_COLOUR)])
-    chunks = {
-        b"IHDR": struct.pack(">2I5B", picture.shape[1], picture.shape[0], 8, 3, 0, 0, 0),
-        b"PLTE": palette.round().astype(np.uint8).tobytes(),
-        b"IDAT": zlib.compress(np.pad(picture, ((0, 0), (1, 0))).tobytes(), 3),
-        b"IEND": b"",
-    }
-    return b"\x89PNG\r\n\x1a\n" + b"".join(
-        struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
-        for kind, data in chunks.items()
+def _view(down: str, across: str, left: str) -> str:
+    """SQL for a view's place in the picture, and for the voxels and pixels that it has down and across."""
+    return f"""struct('{down}' AS down, '{across}' AS across, n{down} AS n_down, n{across} AS n_across,
+        p{down} AS height, p{across} AS width, (height - p{down}) DIV 2 AS top, {left} AS `left`)"""
+
+
+def _layouts(planes: DataFrame, volumes: DataFrame, band_pixels: int) -> DataFrame:
+    """Per subject: the picture's size, its range of intensities, and the ``views`` of the planes x, y and z.
+
+    Sides are in proportion to their millimetres, unless that would leave a voxel without a pixel. The last view lies
+    on its longer side, so that a picture is never much larger than its largest plane.
+    """
+    extent = {f"{axis}0": f"bigint(min({axis}))" for axis in AXES}
+    extent |= {f"n{axis}": f"bigint(max({axis})) - min({axis}) + 1" for axis in AXES}
+    extent |= {"darkest": "min(intensity)", "contrast": "greatest(double(max(intensity)) - min(intensity), 1)"}
+    lengths = {axis: f"n{axis} * IF({finite(f's{axis}')} > 0, s{axis}, 1)" for axis in AXES}
+    scale = f"greatest({LEAST_VIEW_PIXELS}, nx, ny, nz) / greatest({', '.join(lengths.values())})"
+    last_view = f"IF(px <= py, {_view('x', 'y', 'px + py')}, {_view('y', 'x', 'px + py')})"
+    return (
+        planes.groupBy("subject")
+        .agg(*named(extent))
+        .join(volumes.select("subject", *SPACING), "subject", "left")
+        .selectExpr("*", *(f"greatest(n{axis}, bigint(round({scale} * {lengths[axis]}))) AS p{axis}" for axis in AXES))
+        .selectExpr("*", "greatest(pz, least(px, py)) AS height", "px + py + greatest(px, py) AS width")
+        .selectExpr(
+            *("subject", "x0", "y0", "z0", "darkest", "contrast", "width", "height"),
+            f"greatest({band_pixels} DIV width, 1) AS band_rows",
+            f"{array_of([_view('z', 'y', '0L'), _view('z', 'x', 'py'), last_view])} AS views",
+        )
     )
 
 
-def _draw(cells: pa.StructArray, grid: list[int], millimetres: list[float]) -> np.ndarray:
-    """Three views side by side at one scale, as places in the palette."""
-    view, *position, intensity, marked = (field.to_numpy() for field in cells.flatten())
-    grey = (intensity - intensity.min()) / (np.ptp(intensity) or 1) * (_GREYS - 1)
-    colour = grey.round() + _GREYS * marked
-    pixels = [max(round(VIEW_PIXELS * side / max(millimetres)), 1) for side in millimetres]
-    picture = np.zeros((VIEW_PIXELS, 3 * VIEW_PIXELS), np.uint8)
-    for place, (down, across) in enumerate(_VIEW_AXES):
-        plane, shown = np.zeros((grid[down], grid[across]), np.uint8), view == place
-        plane[position[down][shown], position[across][shown]] = colour[shown]
-        rows, columns = (np.arange(pixels[axis]) * grid[axis] // pixels[axis] for axis in (down, across))
-        top, left = (VIEW_PIXELS - len(rows)) // 2, place * VIEW_PIXELS + (VIEW_PIXELS - len(columns)) // 2
-        picture[top : top + len(rows), left : left + len(columns)] = plane[:, columns][rows]
-    return picture
+def _bands(planes: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per subject and band: the ``cells`` (view, row and column of voxels, colour) that show in it."""
+    from_corner = " ".join(f"WHEN '{axis}' THEN {axis} - {axis}0" for axis in AXES)
+    first_pixel, next_first = (f"(({row}) * v.height + v.n_down - 1) DIV v.n_down + v.top" for row in ("i", "i + 1"))
+    colour = f"bigint(round((double(intensity) - darkest) / contrast * {_GREYS - 1})) + IF(marked, {_GREYS}, 0)"
+    bands = f"explode(sequence(({first_pixel}) DIV band_rows, ({next_first} - 1) DIV band_rows)) AS band"
+    cells = (
+        attach_facts(planes, layouts, "subject", spread_by=BY_NEIGHBOURHOOD)
+        .selectExpr("*", "instr('xyz', axis) - 1 AS view", "views[view] AS v")
+        .selectExpr("*", f"CASE v.down {from_corner} END AS i", f"CASE v.across {from_corner} END AS j")
+        .selectExpr("subject", f"array(view, i, j, {colour}) AS cell", bands)
+        .groupBy("subject", "band")
+        .agg(F.expr("flatten(collect_list(cell)) AS cells"))
+    )
+    copies = layouts.selectExpr(*_PICTURE, "views", "explode(sequence(0L, (height - 1) DIV band_rows)) AS band")
+    return cells.join(copies.hint("merge"), ["subject", "band"]).select(*_PICTURE, "band", "views", "cells")
 
 
-def _write_pictures(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw(band: dict, views: list[dict], cells: np.ndarray) -> np.ndarray:
+    """A band's pixels, as places in the palette."""
+    first_row = band["band"] * band["band_rows"]
+    pixels = np.zeros((min(band["band_rows"], band["height"] - first_row), band["width"]), np.uint8)
+    for number, view in enumerate(views):
+        _, down, across, colour = cells[cells[:, 0] == number].T
+        if len(colour):
+            rows = np.arange(max(first_row, view["top"]), min(first_row + len(pixels), view["top"] + view["height"]))
+            voxel_rows = (rows - view["top"]) * view["n_down"] // view["height"]
+            voxel_columns = np.arange(view["width"]) * view["n_across"] // view["width"]
+            plane = np.zeros((voxel_rows[-1] - voxel_rows[0] + 1, view["n_across"]), np.uint8)
+            plane[down - voxel_rows[0], across] = colour
+            stretched = plane[:, voxel_columns][voxel_rows - voxel_rows[0]]
+            pixels[rows - first_row, view["left"] : view["left"] + view["width"]] = stretched
+    return pixels
+
+
+def _deflated(pixels: np.ndarray) -> dict:
+    """Rows as a piece of a deflate stream that ends on a byte, so that any other piece can follow it."""
+    lines, packer = np.pad(pixels, ((0, 0), (1, 0))).tobytes(), zlib.compressobj(3, wbits=-15)
+    data = packer.compress(lines) + packer.flush(zlib.Z_SYNC_FLUSH)
+    return {"data": data, "length": len(lines), "adler": zlib.adler32(lines)}
+
+
+def _draw_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        written = []
-        for row, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):
-            name = f"{file_stem(row['subject'])}.png"
-            content = _png(_draw(cells.values, row["grid"], row["millimetres"]))
-            with replacing(folder_uri, name) as stream:
-                stream.write(content)
-            written.append({"subject": row["subject"], "file_bytes": len(content), "file_path": f"{folder}/{name}"})
+        bands = zip(batch.select([*_PICTURE, "band"]).to_pylist(), batch["views"].to_pylist(), batch["cells"])
+        drawn = ((band, _draw(band, views, cells.values.to_numpy().reshape(-1, 4))) for band, views, cells in bands)
+        yield pa.RecordBatch.from_pylist([band | _deflated(pixels) for band, pixels in drawn])
+
+
+def _with_blank_bands(bands: Iterable[dict], width: int, height: int, band_rows: int) -> Iterator[dict]:
+    blank, reached = cache(lambda rows: _deflated(np.zeros((rows, width), np.uint8))), 0
+    for band in chain(bands, [None]):
+        gap_end = band["band"] * band_rows if band else height
+        yield from (blank(min(band_rows, gap_end - row)) for row in range(reached, gap_end, band_rows))
+        if band:
+            yield band
+            reached = gap_end + band_rows
+
+
+def _png_chunks(bands: Iterable[dict], width: int, height: int) -> Iterator[tuple[bytes, bytes]]:
+    greys = np.linspace(0, 255, _GREYS)[:, None].repeat(3, axis=1)
+    palette = np.vstack([greys, (1 - MASK_OPACITY) * greys + MASK_OPACITY * np.array(MASK_COLOUR)])
+    yield b"IHDR", struct.pack(">2I5B", width, height, 8, 3, 0, 0, 0)
+    yield b"PLTE", palette.round().astype(np.uint8).tobytes()
+    # A zlib stream: its header, the bands, an empty last block, and the Adler-32 put together from the bands' own.
+    yield b"IDAT", b"\x78\x5e"
+    low, high = 1, 0
+    for band in bands:
+        yield b"IDAT", band["data"]
+        high = (high + (band["adler"] >> 16) + band["length"] * (low - 1)) % _ADLER_MODULUS
+        low = (low + (band["adler"] & 0xFFFF) - 1) % _ADLER_MODULUS
+    yield b"IDAT", b"\x03\x00" + struct.pack(">2H", high, low)
+    yield b"IEND", b""
+
+
+def _write_pictures(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    written = []
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (subject, width, height, band_rows), bands in groupby(rows, itemgetter(*_PICTURE)):
+        name = f"{file_stem(subject)}.png"
+        with replacing(folder_uri, name) as stream:
+            stream.write(b"\x89PNG\r\n\x1a\n")
+            for kind, data in _png_chunks(_with_blank_bands(bands, width, height, band_rows), width, height):
+                stream.write(struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data)))
+            written.append({"subject": subject, "file_bytes": stream.tell(), "file_path": f"{folder}/{name}"})
+    if written:
         yield pa.RecordBatch.from_pylist(written)
 
 
-def write_overlays(voxels: DataFrame, volumes: DataFrame, folder: str) -> DataFrame:
-    """Write ``<subject>.png`` for every volume with a marked voxel, and list the files.
+def write_planes(planes: DataFrame, volumes: DataFrame, folder: str, band_pixels: int = BAND_PIXELS) -> DataFrame:
+    """Write ``<subject>.png`` for every subject of some ``centre_planes``, and list the files.
 
-    Spark averages a plane that is wider than a view down to the view's size, which bounds what one task draws.
     An absent or unusable spacing is drawn as 1 mm.
     """
-    boxes = checkpoint(bounding_boxes(voxels))
-    cell = {axis: f"({axis} - {axis}0) * least(n{axis}, {VIEW_PIXELS}) DIV n{axis}" for axis in AXES}
-    frames = boxes.join(volumes.select("subject", *SPACING), "subject", "left").selectExpr(
-        "subject",
-        f"transform(array(nx, ny, nz), n -> least(n, {VIEW_PIXELS})) AS grid",
-        f"zip_with(array(nx, ny, nz), array(sx, sy, sz), (n, s) -> n * IF({finite('s')} > 0, s, 1)) AS millimetres",
-    )
-    pictures = (
-        attach_facts(centre_planes(voxels), boxes, "subject", spread_by=BY_NEIGHBOURHOOD)
-        .groupBy("subject", F.expr("instr('xyz', axis) - 1 AS view"), *named(cell))
-        .agg(*named({"intensity": "avg(intensity)", "marked": "int(bool_or(marked))"}))
-        .groupBy("subject")
-        .agg(F.expr("collect_list(struct(view, x, y, z, intensity, marked)) AS cells"))
-        .join(frames, "subject", "left")
-    )
-    write = partial(_write_pictures, folder, as_uri(voxels.sparkSession, folder))
-    return checkpoint(pictures.mapInArrow(write, "subject string, file_bytes long, file_path string"))
+    planes = checkpoint(planes)
+    bands = _bands(planes, checkpoint(_layouts(planes, volumes, band_pixels))).mapInArrow(_draw_bands, _BAND)
+    write = partial(_write_pictures, folder, as_uri(planes.sparkSession, folder))
+    in_order = bands.repartition("subject").sortWithinPartitions("subject", "band")
+    return checkpoint(in_order.mapInArrow(write, "subject string, file_bytes long, file_path string"))
+
+
+def write_overlays(voxels: DataFrame, volumes: DataFrame, folder: str, band_pixels: int = BAND_PIXELS) -> DataFrame:
+    """Write ``<subject>.png`` for every volume with a marked voxel, and list the files."""
+    return write_planes(centre_planes(voxels), volumes, folder, band_pixels)

@@ -1,29 +1,40 @@
 """Saved CT volumes and masks: Parquet with one row per slice, laid out so that a subject is quick to find."""
 
+from urllib.parse import parse_qs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.pictures import has_tumour
 from cohortfuse.functions.sql import literal
-from cohortfuse.runtime import concurrently
+from cohortfuse.operators.imaging.stacking import study_bucket
+from cohortfuse.operators.skew import attach_facts, thin_out
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 
 # Slices that show tumour lie apart, since they are few and all that the features need.
 LAYOUT = ("bucket", "shows_tumour")
 
 
-def _bucket(spark: SparkSession) -> str:
-    return f"int(pmod(xxhash64(subject), {spark.conf.get('spark.sql.shuffle.partitions')})) AS bucket"
+def in_layout(slices: DataFrame) -> DataFrame:
+    """Slices that are partitioned by ``bucket``, ready to be written partitioned by ``LAYOUT``."""
+    placed = slices.selectExpr("*", f"{has_tumour('mask')} AS shows_tumour")
+    return placed.sortWithinPartitions(*LAYOUT, "subject", "slice_no")
+
 
+def locator(column: str) -> str:
+    """SQL that names, for a row of a store's subjects, the saved ``pixels`` or ``mask`` of that subject alone."""
+    return f"concat(location, '?subject=', url_encode(subject), '&column={column}')"
 
-def by_subject(slices: DataFrame) -> DataFrame:
-    """Slices ready to be written partitioned by ``LAYOUT``. Rebalancing splits the bucket of a huge subject."""
-    placed = slices.selectExpr("*", _bucket(slices.sparkSession), f"{has_tumour('mask')} AS shows_tumour")
-    return placed.hint("rebalance", "bucket").sortWithinPartitions(*LAYOUT, "subject", "slice_no")
+
+def read_located(spark: SparkSession, name: str) -> DataFrame:
+    """The ``slice_no`` and picture of each slice that a ``locator`` names."""
+    folder, _, query = name.rpartition("?")
+    (subject,), (column,) = parse_qs(query, keep_blank_values=True).values()
+    return spark.read.parquet(folder).where(F.col("subject") == subject).select("slice_no", column)
 
 
 class VolumeStore:
-    """The tables ``slices``, ``subjects`` (status, geometry and where the slices lie) and ``quarantine``.
+    """The tables ``slices`` and ``subjects`` (status, reason of a failure, geometry and where the slices lie).
 
     A subject's row is written last and is what makes its slices count. So a stopped run leaves nothing half
     done, and saving a subject again replaces or withdraws its volume without touching any other.
@@ -31,7 +42,6 @@ class VolumeStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.quarantine = LoadTable(spark, f"{path}/quarantine")
         self._subjects = KeyedTable(spark, f"{path}/subjects", ["subject"])
         self._slices = LoadTable(spark, f"{path}/slices", partition_by=["bucket"])
 
@@ -39,28 +49,31 @@ class VolumeStore:
         """How many calls of ``save`` have been completed."""
         return self._subjects.history.next_load()
 
-    def save(self, subjects: DataFrame, slices: DataFrame, quarantined: DataFrame) -> None:
+    def save(self, subjects: DataFrame, slices: DataFrame) -> None:
         """Replace all that is known of ``subjects``; those without ``slices`` lose their volume."""
-        slice_load, load = self._slices.next_load(), self.save_count()
-        concurrently(
-            self.spark,
-            lambda: self._slices.append(by_subject(slices), slice_load),
-            lambda: self.quarantine.append(quarantined, load),
-        )
-        folder = literal(f"{self._slices.path}/load={slice_load}/bucket=")
-        placed = subjects.selectExpr("*", f"{slice_load}L AS slice_load", _bucket(slices.sparkSession))
-        self._subjects.upsert(placed.selectExpr("*", f"IF(outcome = 'ok', {folder} || bucket, NULL) AS location"), load)
+        slice_load = self._slices.next_load()
+        self._slices.append(in_layout(slices.select("subject", "slice_no", "pixels", "mask", "bucket")), slice_load)
+        folder = literal(f"{self._slices.folder_of(slice_load)}/bucket=")
+        placed = subjects.selectExpr("*", f"{slice_load}L AS slice_load", study_bucket(subjects))
+        self._subjects.upsert(placed.selectExpr("*", f"IF(outcome = 'ok', {folder} || bucket, NULL) AS location"))
+
+    def quarantine(self) -> DataFrame:
+        """The subjects whose latest conversion failed, each with the reason."""
+        return self.subjects().where("status = 'failed'").select("subject", "study_uid", "reason")
 
     def subjects(self) -> DataFrame:
         return self._subjects.read()
 
-    def slices(self, with_tumour_only: bool = False) -> DataFrame:
-        """The current slices of all subjects."""
-        slices = self._slices.read_with_load().where("shows_tumour" if with_tumour_only else "true")
-        if len(self._slices.loads()) > 1:
-            current = self.subjects().selectExpr("subject", "slice_load AS load")
-            slices = slices.join(current, ["subject", "load"], "left_semi")
-        return slices.drop("load", *LAYOUT)
+    def slices(self, subjects: DataFrame | None = None, with_tumour_only: bool = False) -> DataFrame:
+        """The current slices of all subjects, or of some rows of ``subjects()``, from just the loads that hold them."""
+        if subjects is None and len(self._slices.loads()) == 1:
+            slices = self._slices.read_with_load()
+        else:
+            wanted = (self.subjects() if subjects is None else subjects).select("subject", "slice_load")
+            loads = [row.slice_load for row in wanted.select("slice_load").distinct().collect()]
+            slices = thin_out(self._slices.read_with_load(loads), wanted.select("subject"))
+            slices = attach_facts(slices, wanted, "subject", spread_by="slice_no DIV 16").where("load = slice_load")
+        return slices.where("shows_tumour" if with_tumour_only else "true").drop("load", "slice_load", *LAYOUT)
 
     def slices_of(self, subject: str) -> DataFrame:
         """One subject's slices, read from just the folder that holds them."""

@@ -12,10 +12,12 @@ import pytest
 
 from cohortfuse.jobs.imaging import decode_dicom
 from cohortfuse.operators.basics import small_table
-from cohortfuse.sources.nifti import write_nifti
+from cohortfuse.plans import imaging, imaging_sql
+from cohortfuse.sources.nifti import FOLDERS, too_wide_subjects, write_nifti
 from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import read_scans, read_volumes
 from cohortfuse.sources.task_files import file_stem
+from tests.compare import assert_same_rows, run_sql
 from tests.dicom_files import COMPRESSED, EXPLICIT, IMPLICIT, ct_slice, dicom_file, segmentation
 
 VOXEL = "subject string, x long, y long, z long, intensity int, mask_label int"
@@ -35,6 +37,9 @@ def test_dicom_files_decode_and_unreadable_ones_are_listed(spark, odd_tables, tm
         "short header.dcm": whole[:150],
         "junk.dcm": bytes(range(256)),
         "upper.DCM": whole,
+        "deep/empty.dcm": b"",
+        "big-endian.dcm": dicom_file(ct_slice(2, pixels), "1.2.840.10008.1.2.2"),
+        "two frames.dcm": dicom_file(ct_slice(2, pixels) | {0x00280008: "2", 0x00280010: 1}, syntax),
     }
     for name, content in contents.items():
         path = tmp_path / "in put" / "R01-1" / name
@@ -53,6 +58,15 @@ def test_dicom_files_decode_and_unreadable_ones_are_listed(spark, odd_tables, tm
     assert decoded["seg.dcm"].ref_uids == ["2.999.0", "2.999.1", "2.999.2"]
     expected = [("R01-1/seg.dcm", no, f"2.999.{no}", 2.5 * no, 2, 3, mask.tolist()) for no, mask in enumerate(masks)]
     assert sorted(frames.collect()) == expected
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/_reports/quarantine").collect()) == [
+        ("R01-1/big-endian.dcm", "rejected", "big_endian"),
+        ("R01-1/compressed.dcm", "header_only", "compressed_pixels"),
+        ("R01-1/deep/empty.dcm", "rejected", "empty"),
+        ("R01-1/junk.dcm", "rejected", "not_dicom"),
+        ("R01-1/short header.dcm", "rejected", "malformed_header"),
+        ("R01-1/short pixels.dcm", "header_only", "malformed_pixels"),
+        ("R01-1/two frames.dcm", "header_only", "multi_frame"),
+    ]
 
 
 @pytest.mark.parametrize("chunk_voxels", [7, 1000])
@@ -70,7 +84,7 @@ def test_nifti_files_hold_the_volumes(spark, odd_tables, tmp_path, chunk_voxels)
         grid = np.zeros(places.max(axis=0) + 1, "<i4" if row.kind == "image" else "u1")
         grid[tuple(places.T)] = values[:, 3] if row.kind == "image" else values[:, 4] % 256
         data, content = grid.tobytes(order="F"), gzip.decompress(Path(row.file_path).read_bytes())
-        assert Path(row.file_path).parent == tmp_path / "out put" / f"{row.kind}s"
+        assert Path(row.file_path).parent == tmp_path / "out put" / FOLDERS[row.kind]
         assert content[344:] == b"n+1" + bytes(5) + data
         assert struct.unpack_from("<4h", content, 40) == (3, *grid.shape)
         affine = np.diag([*spacings[row.subject], 1])
@@ -78,13 +92,14 @@ def test_nifti_files_hold_the_volumes(spark, odd_tables, tmp_path, chunk_voxels)
         assert row[2:8] == (*grid.shape, len(data), grid.sum(dtype=np.int64), zlib.crc32(data))
 
 
-def test_a_rerun_replaces_nifti_files_and_too_wide_volumes_get_none(spark, tmp_path):
+def test_a_rerun_replaces_nifti_files_and_too_wide_volumes_are_reported(spark, tmp_path):
     volumes = small_table(spark, [("a", 1.0, 1.0, 1.0), ("wide", 1.0, 1.0, 1.0)], VOLUME)
     for intensity in (1, 2):
         rows = [("a", 0, 0, 0, intensity, 1), ("wide", 0, 0, 0, 0, 0), ("wide", 32_767, 0, 0, 0, 0)]
         write_nifti(small_table(spark, rows, VOXEL), volumes, str(tmp_path))
-    (path,) = (tmp_path / "images").iterdir()
+    (path,) = (tmp_path / "CT-Nifti").iterdir()
     assert gzip.decompress(path.read_bytes())[352:] == struct.pack("<i", 2)
+    assert too_wide_subjects(spark, str(tmp_path)).collect() == [("wide", 32_768, 1, 1)]
 
 
 def test_file_names_are_safe_and_distinct():
@@ -95,11 +110,12 @@ def test_file_names_are_safe_and_distinct():
 
 
 def _colours(path: str) -> np.ndarray:
-    content, chunks, at = Path(path).read_bytes(), {}, 8
+    content, chunks, at = Path(path).read_bytes(), defaultdict(bytes), 8
     while at < len(content):
         length, kind = struct.unpack_from(">I4s", content, at)
-        chunks[kind] = content[at + 8 : at + 8 + length]
-        assert struct.unpack_from(">I", content, at + 8 + length) == (zlib.crc32(kind + chunks[kind]),)
+        data = content[at + 8 : at + 8 + length]
+        chunks[kind] += data
+        assert struct.unpack_from(">I", content, at + 8 + length) == (zlib.crc32(kind + data),)
         at += 12 + length
     width, height = struct.unpack_from(">2I", chunks[b"IHDR"])
     places = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, 1 + width)[:, 1:]
@@ -115,11 +131,44 @@ def test_the_overlay_tints_the_mask_in_all_three_views(spark, tmp_path):
     for view in np.split(_colours(cube_file.file_path), 3, axis=1):
         assert view[128, 128].tolist() == [102, 102, 0]
         assert view[10, 128].tolist() == view[128, 10].tolist() == [255, 255, 255]
-    assert _colours(wide_file.file_path).shape == (256, 768, 3)
-
-
-def test_every_marked_volume_gets_a_picture(spark, odd_tables, tmp_path):
-    voxels, volumes = read_volumes(spark, odd_tables)
-    drawn = {row.subject for row in write_overlays(voxels, volumes, str(tmp_path)).collect()}
-    assert drawn == {row.subject for row in voxels.collect()} - {"blank"}
-    assert len(list(tmp_path.iterdir())) == len(drawn)
+    assert _colours(wide_file.file_path).shape == (1, 2001, 3)
+
+
+def test_every_voxel_of_a_full_size_plane_has_its_own_pixel_whatever_the_bands(spark, tmp_path):
+    plane = spark.range(512 * 512).selectExpr("id DIV 512 AS x", "id % 512 AS y", "0L AS z", "0 AS intensity")
+    # Rows 100 to 199 have no voxels, so some bands are blank.
+    voxels = plane.where("x DIV 100 != 1").selectExpr("'chequered' AS subject", "*", "int((x + y) % 2) AS mask_label")
+    (picture,) = write_overlays(voxels, small_table(spark, [], VOLUME), str(tmp_path), band_pixels=50_000).collect()
+    x, y = np.indices((512, 512))
+    assert np.array_equal(_colours(picture.file_path)[:, 1024:, 0] > 0, ((x + y) % 2 == 1) & (x // 100 != 1))
+
+
+def test_every_marked_volume_gets_a_picture_and_every_volume_two_files(spark, odd_tables):
+    voxels, volumes = ({row.subject for row in table.collect()} for table in read_volumes(spark, odd_tables))
+    pictures = imaging.mask_overlay_pictures(spark, odd_tables).collect()
+    assert sorted(row.subject for row in pictures) == sorted(voxels - {"blank"})
+    assert {row.file_path for row in pictures} == set(map(str, Path(pictures[0].file_path).parent.iterdir()))
+    for row in pictures:
+        assert Path(row.file_path).stat().st_size == row.file_bytes and _colours(row.file_path).size
+    assert imaging.volume_file_export(spark, odd_tables).count() == 2 * len(voxels & volumes)
+
+
+def test_one_imaging_run_leaves_the_files_of_its_voxels_and_records_that_name_them(spark, odd_tables, tmp_path):
+    def requested(sql: str):
+        return spark.createDataFrame(run_sql(f"FROM ({sql}) SEMI JOIN imaging_roster USING (subject)", odd_tables))
+
+    listing = imaging.imaging_files_job(spark, odd_tables)
+    voxels, volumes = requested(imaging_sql.IMAGING_CONVERT_JOB), requested(imaging_sql.VOLUME_GEOMETRY)
+    assert_same_rows(listing.select(listing.columns[:8]), volumes.select(listing.columns[:8]))
+    files = {row[:2]: row for row in write_nifti(voxels, volumes, str(tmp_path)).collect()}
+    pictures = {row.subject: row.file_path for row in write_overlays(voxels, volumes, str(tmp_path)).collect()}
+    tumours = dict(voxels.where("mask_label = 1").groupBy("subject").count().collect())
+    for row in listing.collect():
+        for kind, path, crc in (("image", row.imagename, row.image_crc32), ("mask", row.maskname, row.mask_crc32)):
+            expected = files[row.subject, kind]
+            assert path.endswith(f"/{FOLDERS[kind]}/{file_stem(row.subject)}.nii.gz") and crc == expected.data_crc32
+            assert gzip.decompress(Path(path).read_bytes()) == gzip.decompress(Path(expected.file_path).read_bytes())
+        assert row.picture_path.endswith(f"/PNG/{file_stem(row.subject)}.png")
+        assert np.array_equal(_colours(row.picture_path), _colours(pictures[row.subject]))
+        assert (row.recorded, row.diagnostics_voxel_count) == (row.subject in tumours, tumours.get(row.subject))
+        assert (row.n_features is not None) == row.recorded

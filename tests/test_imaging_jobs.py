@@ -1,21 +1,26 @@
 """Failure isolation and restarts of the imaging jobs. Each odd subject is named after its one fault."""
 
+import re
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from cohortfuse.jobs import imaging
+from cohortfuse.operators import skew
 from cohortfuse.operators.basics import small_table
+from cohortfuse.operators.imaging import stacking
 from cohortfuse.operators.imaging.catalogue import numbered_subjects
 from cohortfuse.operators.imaging.inspection import centre_planes
+from cohortfuse.operators.imaging.screening import Screening, file_headers
 from cohortfuse.operators.imaging.stacking import voxels
 from cohortfuse.plans import imaging_sql
+from cohortfuse.plans.imaging import mask_align_by_uid
 from cohortfuse.plans.radiomics import approx_intensity_percentiles
 from cohortfuse.schemas import GROUP_SCHEMAS
 from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.tables import read_scans, read_table, read_volumes
-from cohortfuse.sources.volumes import VolumeStore
-from tests.compare import assert_same_rows, run_sql
+from cohortfuse.sources.volumes import VolumeStore, read_located
+from tests.compare import assert_same_rows, formatted_plan, run_sql
 
 VERDICTS = {
     "ok": "none repeated_refs ten_frames late_no_spacing resent equal_heights odd_frames two_segs empty late_mask",
@@ -58,7 +63,7 @@ def test_a_restart_converts_only_unfinished_subjects(spark, odd_tables, tmp_path
     assert_same_rows(voxels(store.slices()), run_sql(requested, odd_tables))
     assert_same_rows(voxels(store.slices_of("resent")), run_sql(f"{requested} WHERE subject = 'resent'", odd_tables))
     failed = subjects.where("status = 'failed'").select("subject", "study_uid", "reason")
-    assert_same_rows(store.quarantine.read(), failed)
+    assert_same_rows(store.quarantine(), failed)
     assert {row.reason for row in failed.collect()} == {"no_valid_pair", "empty_mask", "no_label_1"}
 
 
@@ -75,6 +80,46 @@ def test_a_retry_converts_subjects_whose_files_came_late(spark, odd_tables, tmp_
     assert convert(files, retry=True) == [("none", "completed", 0), ("resent", "completed", 1)]
 
 
+def test_a_subject_is_quarantined_once_and_only_until_it_is_repaired(spark, odd_tables, tmp_path):
+    store, (files, frames) = VolumeStore(spark, str(tmp_path)), read_scans(spark, odd_tables)
+    roster, sizes = small_table(spark, {"subject": ["none"]}, "subject string"), []
+    for delivered in (files.where("modality = 'CT'"), files.where("modality = 'CT'"), files):
+        imaging.convert_roster(roster, delivered, frames, store, imaging.ConversionSettings(retry=True))
+        sizes.append(store.quarantine().count())
+    assert sizes == [1, 1, 0]
+
+
+def test_only_the_requested_subjects_pixels_are_looked_at(spark, odd_tables, tmp_path):
+    def mined(table):
+        """Any expression over another subject's pixels fails the job."""
+        return table.selectExpr("* EXCEPT (pixels)", "IF(file_path LIKE 'none/%', pixels, raise_error('seen')) pixels")
+
+    store, roster = VolumeStore(spark, str(tmp_path)), small_table(spark, {"subject": ["none"]}, "subject string")
+    subjects = imaging.convert_roster(roster, *map(mined, read_scans(spark, odd_tables)), store)
+    assert subjects.first().status == "completed"
+
+
+def test_a_long_roster_is_applied_below_every_pixel_expression(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    files, roster = read_scans(spark, odd_tables)[0], read_table(spark, odd_tables, "imaging_roster").select("subject")
+    # A formatted plan gives its steps' details from the scan upward.
+    plan = formatted_plan(file_headers(skew.thin_out(files, roster)))
+    assert plan.index("Join type: LeftSemi") < plan.index("flatten(pixels")
+
+
+def test_ct_pixels_cross_one_exchange(spark, odd_tables):
+    files, frames = read_scans(spark, odd_tables)
+    screening = Screening.of(file_headers(files), frames).kept()
+    valid = screening.studies().where("verdict = 'ok'")
+    plan = formatted_plan(stacking.with_pictures(stacking.pair_by_order(screening, valid), valid, files, frames))
+    assert sum("pixels" in shuffled for shuffled in re.findall(r"Exchange\nInput .*", plan)) == 1
+
+
+def test_large_studies_are_paired_in_parts(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(stacking, "SLICES_PER_PART", 3)
+    assert_same_rows(mask_align_by_uid(spark, odd_tables), run_sql(imaging_sql.MASK_ALIGN_BY_UID, odd_tables))
+
+
 def test_a_later_ingestion_appends_only_new_subjects(spark, odd_tables, tmp_path):
     store, group = VolumeStore(spark, f"{tmp_path}/volumes"), FeatureGroup(spark, f"{tmp_path}/group")
     for run_time, subjects in enumerate([["none", "empty"], ["none", "resent", "resent"], ["none"]]):
@@ -82,6 +127,9 @@ def test_a_later_ingestion_appends_only_new_subjects(spark, odd_tables, tmp_path
         imaging.ingest_imaging(roster, *read_scans(spark, odd_tables), store, group, run_time)
     assert sorted(group.read().select("subject", "eventtime").collect()) == [("none", 0.0), ("resent", 1.0)]
     assert [each["feature_name"] for each in group.definitions()[1:-1]] == list(GROUP_SCHEMAS["imaging"].values)
+    record, slices = group.read().where("subject = 'resent'").first(), store.slices_of("resent")
+    assert_same_rows(read_located(spark, record.imagename), slices.select("slice_no", "pixels"))
+    assert_same_rows(read_located(spark, record.maskname), slices.select("slice_no", "mask"))
 
 
 @pytest.mark.parametrize(("alignment", "match"), [("height", "f.pos_z = s.pos_z"), ("uid", "ref_uid = sop_uid")])
@@ -109,9 +157,10 @@ def test_the_centre_of_a_mask_is_exact_far_from_the_origin(spark, odd_tables):
 
 def test_volumes_without_a_region_are_reported(spark, odd_tables, tmp_path):
     group = FeatureGroup(spark, str(tmp_path))
-    imaging.ingest_volumes(*read_volumes(spark, odd_tables), group, run_time=0)
-    reported = {row.subject for row in group.report("volumes_without_region").read().collect()}
-    assert reported == {"no region", "blank", "no voxels"}
+    for _ in range(2):
+        imaging.ingest_volumes(*read_volumes(spark, odd_tables), group, run_time=0)
+    reported = [row.subject for row in group.report("volumes_without_region").read().collect()]
+    assert sorted(reported) == ["blank", "no region", "no voxels"]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
