@@ -46,7 +46,7 @@ def validate(puts: DataFrame, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS
     unreadable = f"""CASE v.kind WHEN 'double' THEN {number("v.text")} IS NULL
         WHEN 'bigint' THEN {integer("v.text")} IS NULL ELSE false END"""
     verdict = f"""CASE
-        WHEN feature_group NOT IN ({literals(schemas)}) THEN 'unknown_group'
+        WHEN NOT array_contains(array({literals(schemas)})::array<string>, feature_group) THEN 'unknown_group'
         WHEN exists(fields, f -> f.kind IS NULL) OR size(array_distinct(fields.name)) < size(fields)
             THEN 'bad_name'
         WHEN record_id IS NULL THEN 'no_id'
@@ -102,7 +102,7 @@ def typed_records(puts: DataFrame, group: str, schemas: Mapping[str, GroupSchema
         puts.where(f"feature_group = {literal(group)}")
         .selectExpr("*", "map_from_arrays(`values`.name, `values`.text) AS texts")
         .selectExpr(
-            f"record_id AS {schema.record_id}",
+            f"record_id AS {quoted(schema.record_id)}",
             *(f"try_cast(texts[{literal(name)}] AS {kind}) AS {quoted(name)}" for name, kind in schema.values.items()),
             "eventtime",
             "sent_at AS api_invocation_time",

@@ -36,8 +36,8 @@ def _latest_rows(group: str, key: str) -> str:
         {filled_values(group)} AS n_values, is_deleted FROM {latest(group)}"""
 
 
-PUTS = f"""
-WITH defined AS ({over_groups(_list_columns)}),
+# The puts, their entries and their verdicts, given the table ``defined`` of each group's names and their kinds.
+JUDGED_PUTS = f"""
 puts AS (SELECT * FROM put_records QUALIFY row_number() OVER (PARTITION BY put_id) = 1),
 entries AS (
     SELECT put_id, name, kind, CASE WHEN NOT {missing("e.value_as_string")} THEN e.value_as_string END AS content
@@ -52,7 +52,8 @@ facts AS (
     FROM entries GROUP BY 1),
 judged AS (
     SELECT put_id, feature_group, sent_at, record_id, eventtime, n_values,
-        CASE WHEN feature_group NOT IN ({texts(GROUP_SCHEMAS)}) THEN 'unknown_group' WHEN bad_name THEN 'bad_name'
+        CASE WHEN feature_group NOT IN (SELECT feature_group FROM defined) THEN 'unknown_group'
+            WHEN bad_name THEN 'bad_name'
             WHEN record_id IS NULL THEN 'no_id'
             WHEN NOT coalesce(eventtime >= 0 AND eventtime < 4e9, false) THEN 'bad_time'
             WHEN bad_value THEN 'bad_value' ELSE 'ok' END AS verdict
@@ -62,6 +63,8 @@ best AS (
     SELECT * FROM accepted QUALIFY row_number() OVER (
         PARTITION BY feature_group, record_id ORDER BY eventtime DESC, sent_at DESC, put_id DESC) = 1)"""
 
+PUTS = f"WITH defined AS ({over_groups(_list_columns)}), {JUDGED_PUTS}"
+
 STORE_FEATURE_DEFINITIONS = f"""
 SELECT feature_group, name AS feature_name, position,
     CASE kind WHEN 'id' THEN 'record_id' WHEN 'time' THEN 'event_time' ELSE 'feature' END AS role,

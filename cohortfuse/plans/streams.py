@@ -1,13 +1,18 @@
 """Queries that replay a table through a streaming job and return what the job has written at the end."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.pictures import pixel_sum, tumour_size, tumour_sum
 from cohortfuse.functions.sql import named
+from cohortfuse.jobs.clinical import ingest_clinical
 from cohortfuse.jobs.training import train_model
+from cohortfuse.plans.clinical import PLAIN_VALUES, indicator_list
 from cohortfuse.plans.store import describe_records
 from cohortfuse.runtime import new_folder
-from cohortfuse.schemas import GROUP_SCHEMAS
+from cohortfuse.schemas import GROUP_SCHEMAS, STREAM_COLUMNS
+from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.tables import read_stores, read_table
 from cohortfuse.streaming.imaging import StudyArrivals, VolumeRefresh
 from cohortfuse.streaming.monitors import CaseReadiness, Completeness, EndpointMetrics
@@ -16,7 +21,8 @@ from cohortfuse.streaming.runner import replay_table
 
 
 def _replay(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
-    return replay_table(spark, f"{tables}/{name}.parquet", new_folder(spark, f"replay-{name}"), columns or ["*"])
+    declared = {column: STREAM_COLUMNS[name][column] for column in columns or STREAM_COLUMNS[name]}
+    return replay_table(spark, f"{tables}/{name}.parquet", new_folder(spark, f"replay-{name}"), declared)
 
 
 def stream_put_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,6 +33,27 @@ def stream_put_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return appended.selectExpr("put_id", "* EXCEPT (put_id)")
 
 
+def stream_put_existing_group(spark: SparkSession, tables: str) -> DataFrame:
+    """Create the clinical group from the extract, and stream the puts into it by that group's own definitions.
+
+    Lists every put with its verdict and, if it was accepted, the record that was appended.
+    """
+    output = new_folder(spark, "put-existing")
+    ingest_clinical(read_table(spark, tables, "clinical_cases"), FeatureGroup(spark, f"{output}/clinical"), time.time())
+    job = PutIngest(spark, output, new_groups={})
+    job.start(_replay(spark, tables, "put_records")).awaitTermination()
+    records = job.read()["clinical"].where("origin = 'put'")
+    appended = records.selectExpr(
+        *("origin_no AS put_id", "'clinical' AS feature_group", "'ok' AS verdict", "case_id"),
+        f"{indicator_list(records, 'value = 1')} AS indicators",
+        f"{indicator_list(records, 'value IS NULL')} AS null_indicators",
+        *PLAIN_VALUES,
+        "eventtime",
+    )
+    rejected = job.quarantine.read().select("put_id", "feature_group", "verdict")
+    return appended.unionByName(rejected, allowMissingColumns=True)
+
+
 def stream_latest_records(spark: SparkSession, tables: str) -> DataFrame:
     """The latest record of every id, kept current as puts arrive."""
     job = LatestRecords(spark, new_folder(spark, "latest-records"))

@@ -1,14 +1,35 @@
 """What each stream must have written once it has seen all its input, restated for DuckDB."""
 
-from cohortfuse.plans.common_sql import STORED_ROWS, each, utc_day
+from cohortfuse.plans.clinical_sql import CLINICAL_ONEHOT_VOCABULARY
+from cohortfuse.plans.common_sql import STORED_ROWS, each, integer, number, texts, utc_day
 from cohortfuse.plans.endpoints_sql import CONFUSION_COUNTS, REPLIES
 from cohortfuse.plans.imaging_sql import STUDIES
-from cohortfuse.plans.store_sql import PUTS
+from cohortfuse.plans.store_sql import JUDGED_PUTS, PUTS
 from cohortfuse.schemas import MODALITIES
 
 STREAM_PUT_INGEST = f"""{PUTS}
 SELECT put_id, feature_group, record_id, eventtime, sent_at AS api_invocation_time, n_values FROM accepted"""
 
+_NUMBERS = ("ageathistologicaldiagnosis", "weightlbs", "packyears", "timetodeathdays", "daysbetweenctandsurgery")
+_NAMES = "coalesce(string_agg(name, ',' ORDER BY name) FILTER (defined.kind = 'bigint' AND {}), '')"
+
+STREAM_PUT_EXISTING_GROUP = f"""
+WITH defined AS (
+    SELECT 'clinical' AS feature_group, * FROM (
+        SELECT feature_name AS name, 'bigint' AS kind FROM ({CLINICAL_ONEHOT_VOCABULARY})
+        UNION SELECT unnest([{texts(_NUMBERS)}]), 'double'
+        UNION VALUES ('case_id', 'id'), ('survivalstatus', 'string'), ('eventtime', 'time'))),
+{JUDGED_PUTS},
+appended AS (
+    SELECT put_id, record_id AS case_id,
+        {_NAMES.format(f"{integer('content')} = 1")} AS indicators,
+        {_NAMES.format("content IS NULL")} AS null_indicators,
+        {each(f"max({number('content')}) FILTER (name = '@') AS @", _NUMBERS)},
+        max(content) FILTER (name = 'survivalstatus') AS survivalstatus, eventtime
+    FROM accepted JOIN defined USING (feature_group) LEFT JOIN entries USING (put_id, name)
+    GROUP BY put_id, record_id, eventtime)
+SELECT put_id, feature_group, verdict, appended.* EXCLUDE (put_id) FROM judged LEFT JOIN appended USING (put_id)"""
+
 STREAM_LATEST_RECORDS = f"{PUTS} SELECT feature_group, record_id, put_id, eventtime, sent_at, n_values FROM best"
 
 STREAM_COMPLETENESS = """

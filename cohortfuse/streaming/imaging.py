@@ -10,8 +10,8 @@ from cohortfuse.functions.sql import named
 from cohortfuse.jobs.imaging import convert_subjects
 from cohortfuse.operators.imaging.catalogue import STUDY, image_files
 from cohortfuse.operators.imaging.screening import MIN_SLICES, file_headers
-from cohortfuse.operators.skew import thin_out
-from cohortfuse.runtime import concurrently
+from cohortfuse.operators.skew import matching
+from cohortfuse.runtime import checkpoint, concurrently
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 from cohortfuse.sources.volumes import VolumeStore
 from cohortfuse.streaming.runner import start, start_stateful
@@ -59,8 +59,8 @@ class StudyArrivals:
         return start_stateful(by_slice.agg(*named(arrivals)), self._write, self.output, interval)
 
     def _write(self, changed: DataFrame, batch_no: int) -> None:
-        self.slices.upsert(changed, batch_no)
-        touched = thin_out(self.slices.read(), changed.select(STUDY).distinct())
+        self.slices.upsert(changed.sortWithinPartitions(STUDY), batch_no)
+        touched = matching(self.slices.read(), changed.select(STUDY).distinct())
         self.studies.upsert(_summarise_studies(touched), batch_no)
 
     def read(self) -> DataFrame:
@@ -68,7 +68,10 @@ class StudyArrivals:
 
 
 class VolumeRefresh:
-    """Keeps the volumes in ``output/volumes`` equal to a conversion of all the files seen so far."""
+    """Keeps the volumes in ``output/volumes`` equal to a conversion of all the files seen so far.
+
+    A batch looks up the headers of its own subjects, and opens only those earlier batches that brought them files.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
@@ -86,8 +89,9 @@ class VolumeRefresh:
         concurrently(
             batch.sparkSession,
             lambda: self._pictures.append(pictures, batch_no),
-            lambda: self._headers.append(file_headers(batch), batch_no),
+            lambda: self._headers.append(file_headers(batch).sortWithinPartitions("subject"), batch_no),
         )
-        headers = self._headers.read_with_load()
-        touched = headers.where(f"load = {batch_no}").select("subject").distinct()
-        convert_subjects(self._pictures.read(), frames, self.volumes, touched, headers.drop("load"))
+        touched = checkpoint(self._headers.read([batch_no]).select("subject").distinct())
+        headers = checkpoint(matching(self._headers.read_with_load(), touched))
+        loads = {batch_no, *(row.load for row in headers.select("load").distinct().collect())}
+        convert_subjects(self._pictures.read(loads), frames, self.volumes, touched, headers.drop("load"))

@@ -1,5 +1,6 @@
 """Streams of puts: appended to the feature groups, kept as latest records, or scored."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,30 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortfuse.operators.model.design import assemble, clinical_context, raw_vector
 from cohortfuse.operators.puts import accepted, best_per_record, rejected, typed_records, validate, without_retries
-from cohortfuse.operators.records import Stores
+from cohortfuse.operators.records import Stores, group_schema
 from cohortfuse.operators.skew import thin_out
 from cohortfuse.runtime import checkpoint, concurrently
-from cohortfuse.schemas import GROUP_SCHEMAS
-from cohortfuse.sources.feature_group import FeatureGroup, with_bookkeeping
+from cohortfuse.schemas import GROUP_SCHEMAS, GroupSchema
+from cohortfuse.sources.feature_group import FeatureGroup, groups_in, with_bookkeeping
 from cohortfuse.sources.model_files import load_model
 from cohortfuse.sources.tables import KeyedTable, LoadTable
 from cohortfuse.streaming.runner import start_stateful
 
 
 class PutIngest:
-    """Appends each accepted put to ``output/<group>`` exactly once, and the others to ``rejected_puts``."""
+    """Appends each accepted put to ``output/<group>`` exactly once, and the others to ``rejected_puts``.
 
-    def __init__(self, spark: SparkSession, output: str):
+    Puts are checked and typed by the definitions of the groups that are in ``output`` now, whichever job made them.
+    ``new_groups`` are created if they are absent; puts for any other group are rejected.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, new_groups: Mapping[str, GroupSchema] = GROUP_SCHEMAS):
         self.output = output
-        self.groups = {group: FeatureGroup(spark, f"{output}/{group}") for group in GROUP_SCHEMAS}
+        self.schemas = {**new_groups, **groups_in(spark, output)}
+        self.groups = {group: FeatureGroup(spark, f"{output}/{group}") for group in self.schemas}
         self.quarantine = LoadTable(spark, f"{output}/rejected_puts")
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stateful(validate(without_retries(puts)), self._write, self.output, interval)
+        return start_stateful(validate(without_retries(puts), self.schemas), self._write, self.output, interval)
 
     def _write(self, judged: DataFrame, batch_no: int) -> None:
         def append(group: str) -> None:
-            self.groups[group].append(typed_records(accepted(judged), group), batch_no)
+            self.groups[group].append_once(typed_records(accepted(judged), group, self.schemas), f"puts-{batch_no}")
 
         quarantine = partial(self.quarantine.append, rejected(judged), batch_no)
         concurrently(judged.sparkSession, quarantine, *(partial(append, group) for group in self.groups))
@@ -43,20 +49,22 @@ class LatestRecords:
     """Keeps the latest record of every id in ``output/<group>``.
 
     The stream's state holds each record's best put, so a batch writes its changes without reading the tables.
+    ``groups_in`` gives the ``schemas`` with which the tables match existing feature groups.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, schemas: Mapping[str, GroupSchema] = GROUP_SCHEMAS):
         self.output = output
-        self.tables = {
-            group: KeyedTable(spark, f"{output}/{group}", [schema.record_id]) for group, schema in GROUP_SCHEMAS.items()
-        }
+        self.schemas = schemas
+        self.tables = {group: KeyedTable(spark, f"{output}/{group}", [schemas[group].record_id]) for group in schemas}
 
     def start(self, puts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stateful(best_per_record(accepted(validate(puts))), self._write, self.output, interval)
+        best = best_per_record(accepted(validate(puts, self.schemas)))
+        return start_stateful(best, self._write, self.output, interval)
 
     def _write(self, changed: DataFrame, batch_no: int) -> None:
         def upsert(group: str) -> None:
-            self.tables[group].upsert(with_bookkeeping(typed_records(changed, group)).hint("rebalance"), batch_no)
+            records = with_bookkeeping(typed_records(changed, group, self.schemas))
+            self.tables[group].upsert(records.hint("rebalance"), batch_no)
 
         concurrently(changed.sparkSession, *(partial(upsert, group) for group in self.tables))
 
@@ -83,7 +91,9 @@ class Scoring:
             scored = model.score(assemble(batch, thin_out(context, batch.select("case_id")), features))
             self.predictions.append(scored.selectExpr("put_id", "* EXCEPT (put_id)"), batch_no)
 
-        records = typed_records(accepted(validate(without_retries(puts.where("feature_group = 'genomic'")))), "genomic")
+        schemas = {"genomic": group_schema(stores["genomic"])}
+        judged = validate(without_retries(puts.where("feature_group = 'genomic'")), schemas)
+        records = typed_records(accepted(judged), "genomic", schemas)
         genomic = records.selectExpr("origin_no AS put_id", "case_id", raw_vector(records, features, "genomic"))
         return start_stateful(genomic, write, self.output, interval)
 

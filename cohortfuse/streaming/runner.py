@@ -1,35 +1,48 @@
 """Reading tables as streams, and starting streams that write in idempotent batches."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortfuse.sources.files import publish, scratch_folder
+from cohortfuse.functions.sql import quoted
+from cohortfuse.sources.files import publish, scratch_folder, total_bytes
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# However long the backlog, a batch takes no more of it than this, which is then all that a stop can lose.
+BATCH_BYTES = 64 * 1024**3
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, in the schema of those present now."""
-    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there, as the declared columns (see ``STREAM_COLUMNS``)."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(_schema(columns)).options(**limit).parquet(folder)
 
 
 def replay_table(
-    spark: SparkSession, path: str, staging: str, columns: Sequence[str] = ("*",), batches: int = 3
+    spark: SparkSession, path: str, staging: str, columns: Mapping[str, str], batches: int = 3
 ) -> DataFrame:
-    """Columns of a table at rest as a stream of several batches, to fill a streaming job's output from history.
+    """Declared columns of a table at rest as a stream, to fill a streaming job's output from history.
 
-    Batches are made of files. A table with too few of them is first copied to ``staging`` in more pieces.
+    There are so many ``batches``, or more if they would exceed ``BATCH_BYTES``. Batches are made of files, and a
+    table with too few of them is first copied to ``staging`` in more pieces.
     """
-    table = spark.read.parquet(path).select(*columns)
+    reader = spark.read.schema(_schema(columns))
+    table = reader.parquet(path)
     if len(table.inputFiles()) < batches:
         pieces = batches * max(table.rdd.getNumPartitions(), 1)
         publish(spark, staging, lambda folder: table.repartition(pieces).write.mode("append").parquet(folder))
-        path, table = staging, spark.read.schema(table.schema).parquet(staging)
-    return watch_folder(spark, path, math.ceil(len(table.inputFiles()) / batches)).select(*columns)
+        path, table = staging, reader.parquet(staging)
+    is_large = total_bytes(spark, path) > batches * BATCH_BYTES
+    return watch_folder(spark, path, columns, None if is_large else math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(stream: DataFrame, write_batch: BatchWriter, output: str, interval: str | None = None) -> StreamingQuery:

@@ -2,17 +2,26 @@
 
 import pytest
 
+from cohortfuse.jobs.clinical import ingest_clinical
+from cohortfuse.operators import skew
 from cohortfuse.plans import streams, streams_sql
+from cohortfuse.schemas import CLINICAL_HEADERS, STREAM_COLUMNS
+from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.tables import read_scans
-from cohortfuse.streaming.imaging import VolumeRefresh
+from cohortfuse.streaming.imaging import StudyArrivals, VolumeRefresh
+from cohortfuse.streaming.puts import PutIngest
 from cohortfuse.streaming.runner import replay_table, start, watch_folder
 from tests.compare import assert_same_rows, run_sql
+from tests.metrics import measured
+
+SCAN_FILES = STREAM_COLUMNS["scan_files"]
 
 
 @pytest.mark.parametrize(
     ("query", "table"),
     [
         ("stream_put_ingest", "clinical/records"),
+        ("stream_put_existing_group", "clinical/records"),
         ("stream_latest_records", "imaging"),
         ("stream_completeness", "table"),
         ("stream_case_readiness", "table"),
@@ -35,7 +44,7 @@ def test_a_restart_neither_loses_nor_doubles_rows(
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
     spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/table")
-    stream, sizes = replay_table(spark, f"{tmp_path}/table", f"{tmp_path}/staging"), []
+    stream, sizes = replay_table(spark, f"{tmp_path}/table", f"{tmp_path}/staging", {"id": "bigint"}), []
     start(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/out").awaitTermination()
     assert sizes == [20, 20, 20]
     assert not (tmp_path / "staging").exists()
@@ -47,7 +56,7 @@ def test_a_late_file_withdraws_its_own_subject_only(spark, odd_tables, tmp_path)
 
     def deliver(rows) -> dict:
         rows.write.mode("append").parquet(inbox)
-        job.start(watch_folder(spark, inbox), frames).awaitTermination()
+        job.start(watch_folder(spark, inbox, SCAN_FILES), frames).awaitTermination()
         return {row.subject: (row.outcome, row.slice_load) for row in job.volumes.subjects().collect()}
 
     assert deliver(files.where("subject IN ('none', 'resent')")) == {"none": ("ok", 0), "resent": ("ok", 0)}
@@ -55,3 +64,60 @@ def test_a_late_file_withdraws_its_own_subject_only(spark, odd_tables, tmp_path)
     assert deliver(resent_wrongly.replace(4, 5, "n_cols")) == {"none": ("no_valid_pair", 1), "resent": ("ok", 0)}
     assert {row.subject for row in job.volumes.slices().collect()} == {"resent"}
     assert job.volumes.slices_of("none").isEmpty()
+
+
+def test_a_batch_of_one_subject_reads_no_more_when_the_history_is_ten_times_as_long(spark, odd_tables, tmp_path):
+    files, frames = read_scans(spark, odd_tables)
+
+    def rows_read(copies: int) -> int:
+        job, inbox = VolumeRefresh(spark, f"{tmp_path}/out{copies}"), f"{tmp_path}/inbox{copies}"
+        renamed = ("* EXCEPT (subject, file_path)", "copy || subject AS subject", "copy || file_path AS file_path")
+        history = files.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").selectExpr(*renamed)
+        for delivery in (history, files.where("subject = 'none'")):
+            delivery.write.mode("append").parquet(inbox)
+            with measured(spark) as work:
+                job.start(watch_folder(spark, inbox, SCAN_FILES), frames).awaitTermination()
+        assert job.volumes.subjects().where("subject = 'none'").first().outcome == "ok"
+        return work.rows_read
+
+    assert 0 < rows_read(copies=10) <= rows_read(copies=1)
+
+
+def test_a_batch_too_large_to_broadcast_rewrites_only_its_own_studies(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    files, job, inbox = read_scans(spark, odd_tables)[0], StudyArrivals(spark, f"{tmp_path}/out"), f"{tmp_path}/inbox"
+    for delivery in ("subject != 'none'", "subject = 'none'"):
+        files.where(delivery).write.mode("append").parquet(inbox)
+        job.start(watch_folder(spark, inbox, SCAN_FILES)).awaitTermination()
+    assert {row.subject for row in job.studies.history.read([1]).collect()} == {"none"}
+
+
+@pytest.mark.parametrize("puts_first", [False, True])
+def test_an_extract_and_puts_fill_one_group_in_either_order(spark, tmp_path, puts_first):
+    """The stream starts on an empty inbox, and the extract comes between two of its batches. The cases are made up."""
+    group, inbox = FeatureGroup(spark, f"{tmp_path}/out/clinical"), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def put(put_id: int | None, feature: str = "") -> None:
+        if put_id:
+            entries = [("Case_ID", f"put {put_id}"), ("EventTime", "9"), (feature, "1")]
+            schema = f"put_id long, feature_group string, entries {STREAM_COLUMNS['put_records']['entries']}"
+            spark.createDataFrame([(put_id, "clinical", entries)], schema).write.mode("append").parquet(str(inbox))
+        job = PutIngest(spark, f"{tmp_path}/out")
+        job.start(watch_folder(spark, str(inbox), STREAM_COLUMNS["put_records"])).awaitTermination()
+
+    def ingest(run_time: int) -> None:
+        given = {"case_id": "'R01-1'", "gender": "'Male'", "ethnicity": "'Martian'", "age_years": "'61'"}
+        cells = (f"string({given.get(name, 'NULL')}) AS {name}" for name in CLINICAL_HEADERS)
+        ingest_clinical(spark.range(1).selectExpr("id AS row_id", *cells), group, run_time)
+
+    put(None)
+    if not puts_first:
+        ingest(run_time=1)
+    put(1, "Gender_Male")
+    ingest(run_time=1)
+    put(2, "Ethnicity_Martian")
+    records = group.read().select("case_id", "gender_male", "ageathistologicaldiagnosis")
+    assert sorted(records.collect()) == [("R01-1", 1, 61), ("put 1", 1, None), ("put 2", None, None)][: 3 - puts_first]
+    assert group.report("unseen_categories").read().count() == puts_first
