@@ -19,7 +19,7 @@ from cohortfuse.sources.clinical_csv import read_clinical_csv
 from cohortfuse.sources.dicom import split_decoded
 from cohortfuse.sources.feature_group import FeatureGroup, read_group
 from cohortfuse.sources.files import exists
-from cohortfuse.sources.matrix_files import read_matrix_lines
+from cohortfuse.sources.matrix_files import read_panel_lines
 from cohortfuse.sources.tables import read_scans
 from cohortfuse.sources.volumes import VolumeStore
 
@@ -32,7 +32,9 @@ _OPTIONS = {
     "group": {"required": True, "help": "folder of the feature group, created if absent"},
     "store": {"required": True, "help": "folder for the saved volumes and the imaging feature group"},
     "group-name": {"default": "imaging", "help": "name of the feature group within the store"},
-    **{name: {"required": True, "help": f"the {name} feature group"} for name in MODALITIES},
+    "viewer-folder": {"help": "also write NIfTI files and overlays here, and name the files in the records"},
+    "single-line": {"action": "store_true", "help": "no CSV value holds a line break, so files can be read in splits"},
+    **{name: {"required": name == "genomic", "help": f"the {name} feature group"} for name in MODALITIES},
     "model": {"required": True, "help": "the folder 'model' of a training run"},
     "output": {"required": True, "help": "folder to write to"},
     "run-time": {"type": float, "help": "event time of the records in epoch seconds (default: now)"},
@@ -47,7 +49,11 @@ _OPTIONS = {
 
 
 def _stores(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    return {modality: read_group(spark, getattr(args, modality)) for modality in MODALITIES}
+    return {modality: read_group(spark, path) for modality in MODALITIES if (path := getattr(args, modality))}
+
+
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_clinical_csv(spark, args.extract, line_breaks=not args.single_line)
 
 
 def _scans(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -62,14 +68,19 @@ def _roster(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.roster) if args.roster else numbered_subjects(spark, *args.id_range or ())
 
 
+def _raw_inputs(spark: SparkSession, args: Namespace) -> end_to_end.RawInputs:
+    lines = read_panel_lines(spark, args.matrices)
+    return end_to_end.RawInputs(lines, _extract(spark, args), _roster(spark, args), *_scans(spark, args))
+
+
 def ingest_genomic(spark: SparkSession, args: Namespace) -> None:
     """Append matrix files to the genomic feature group."""
-    genomic.ingest_genomic(read_matrix_lines(spark, args.matrices), FeatureGroup(spark, args.group), args.run_time)
+    genomic.ingest_matrix_files(args.matrices, FeatureGroup(spark, args.group), args.run_time)
 
 
 def ingest_clinical(spark: SparkSession, args: Namespace) -> None:
     """Append a CSV extract to the clinical feature group."""
-    clinical.ingest_clinical(read_clinical_csv(spark, args.extract), FeatureGroup(spark, args.group), args.run_time)
+    clinical.ingest_clinical(_extract(spark, args), FeatureGroup(spark, args.group), args.run_time)
 
 
 def decode_dicom(spark: SparkSession, args: Namespace) -> None:
@@ -88,9 +99,9 @@ def convert_images(spark: SparkSession, args: Namespace) -> None:
 def ingest_imaging(spark: SparkSession, args: Namespace) -> None:
     """Convert subjects, and append their 107 tumour features to the imaging feature group."""
     store, group = VolumeStore(spark, f"{args.store}/volumes"), FeatureGroup(spark, f"{args.store}/{args.group_name}")
-    files, frames = _scans(spark, args)
+    roster, (files, frames) = _roster(spark, args), _scans(spark, args)
     settings = imaging.ConversionSettings(args.alignment, args.waves, args.retry)
-    imaging.ingest_imaging(_roster(spark, args), files, frames, store, group, args.run_time, settings)
+    imaging.ingest_imaging(roster, files, frames, store, group, args.run_time, settings, args.viewer_folder)
 
 
 def export_volumes(spark: SparkSession, args: Namespace) -> None:
@@ -105,13 +116,14 @@ def export_dataset(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, save and test the outcome model."""
-    settings = replace(training.PRODUCTION_SETTINGS, n_trees=args.trees, keep_leakage=args.keep_leakage)
-    training.train_model(_stores(spark, args), args.output, settings)
+    chosen = {"n_trees": args.trees, "keep_leakage": args.keep_leakage, "data_type": args.data_type}
+    training.train_model(_stores(spark, args), args.output, replace(training.PRODUCTION_SETTINGS, **chosen))
 
 
 def study(spark: SparkSession, args: Namespace) -> None:
     """Analyse the principal components and test a small model."""
-    training.run_study(_stores(spark, args), args.output).show(vertical=True)
+    settings = replace(training.STUDY_SETTINGS, data_type=args.data_type)
+    training.run_study(_stores(spark, args), args.output, settings).show(vertical=True)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -126,29 +138,29 @@ def evaluate_replies(spark: SparkSession, args: Namespace) -> None:
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Ingest all three modalities and train. Run it again to resume after a stop."""
-    raw = end_to_end.RawInputs(
-        read_matrix_lines(spark, args.matrices),
-        read_clinical_csv(spark, args.extract),
-        _roster(spark, args),
-        *_scans(spark, args),
-    )
     settings = replace(training.PRODUCTION_SETTINGS, n_trees=args.trees)
-    end_to_end.run_end_to_end(raw, args.output, args.run_time, settings)
+    end_to_end.run_end_to_end(_raw_inputs(spark, args), args.output, args.run_time, settings)
+
+
+def score_intake(spark: SparkSession, args: Namespace) -> None:
+    """Ingest all three modalities of a new intake and score it with a saved model."""
+    end_to_end.score_intake(_raw_inputs(spark, args), args.model, args.output, args.run_time)
 
 
 _COMMANDS = {
     ingest_genomic: ("matrices", "group", "run-time"),
-    ingest_clinical: ("extract", "group", "run-time"),
+    ingest_clinical: ("extract", "single-line", "group", "run-time"),
     decode_dicom: ("dicom", "output"),
     convert_images: ("scans", "store", "alignment", "waves", "retry"),
-    ingest_imaging: ("scans", "store", "group-name", "alignment", "waves", "retry", "run-time"),
+    ingest_imaging: ("scans", "store", "group-name", "viewer-folder", "alignment", "waves", "retry", "run-time"),
     export_volumes: ("store", "output"),
     export_dataset: (*MODALITIES, "output", "data-type", "current-only"),
-    train: (*MODALITIES, "output", "trees", "keep-leakage"),
-    study: (*MODALITIES, "output"),
+    train: (*MODALITIES, "output", "data-type", "trees", "keep-leakage"),
+    study: (*MODALITIES, "output", "data-type"),
     score: (*MODALITIES, "model", "output"),
     evaluate_replies: ("replies", "output"),
-    run_all: ("matrices", "extract", "scans", "output", "trees", "run-time"),
+    run_all: ("matrices", "extract", "single-line", "scans", "output", "trees", "run-time"),
+    score_intake: ("matrices", "extract", "single-line", "scans", "model", "output", "run-time"),
 }
 
 

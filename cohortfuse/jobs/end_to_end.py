@@ -1,19 +1,24 @@
-"""The whole flow in one run: raw inputs, three feature groups, a trained model, predictions."""
+"""The whole flow in one run: raw inputs, three feature groups, and predictions by a new or a saved model."""
 
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cohortfuse.functions.sql import array_of, quoted
 from cohortfuse.jobs.clinical import ingest_clinical
 from cohortfuse.jobs.genomic import ingest_genomic
 from cohortfuse.jobs.imaging import ingest_imaging
 from cohortfuse.jobs.training import PRODUCTION_SETTINGS, train_model
+from cohortfuse.operators.clinical import indicators_among
+from cohortfuse.operators.model.design import known_cases, with_absent_features
 from cohortfuse.operators.model.outcome import TrainingSettings
+from cohortfuse.operators.records import current_records
 from cohortfuse.runtime import concurrently
-from cohortfuse.schemas import MODALITIES
+from cohortfuse.schemas import LEAKAGE_COLUMNS, MODALITIES
 from cohortfuse.sources.feature_group import FeatureGroup
 from cohortfuse.sources.files import publish, read_json, write_json
+from cohortfuse.sources.model_files import load_model
 from cohortfuse.sources.volumes import VolumeStore
 
 
@@ -28,10 +33,8 @@ class RawInputs:
     seg_frames: DataFrame
 
 
-def run_end_to_end(
-    raw: RawInputs, output: str, run_time: float, settings: TrainingSettings = PRODUCTION_SETTINGS
-) -> DataFrame:
-    """Fill ``output/groups/<modality>``, train from them into ``output/training``, and return the predictions.
+def ingest_all(raw: RawInputs, output: str, run_time: float) -> dict[str, DataFrame]:
+    """Fill ``output/groups/<modality>`` and ``output/volumes``, and return the three groups.
 
     A restart with the same output skips the stages noted in ``output/finished``. It keeps the first run's time,
     by which a stage that was cut short knows the records that it has already appended.
@@ -51,6 +54,33 @@ def run_end_to_end(
         publish(spark, f"{output}/finished/{modality}", lambda _: stages[modality](groups[modality], run_time))
 
     concurrently(spark, *(partial(ingest, modality) for modality in MODALITIES))
-    stores = {modality: group.read() for modality, group in groups.items()}
+    return {modality: group.read() for modality, group in groups.items()}
+
+
+def run_end_to_end(
+    raw: RawInputs, output: str, run_time: float, settings: TrainingSettings = PRODUCTION_SETTINGS
+) -> DataFrame:
+    """``ingest_all``, then train from the groups into ``output/training``, and return the predictions."""
+    spark, stores = raw.clinical_cases.sparkSession, ingest_all(raw, output, run_time)
     publish(spark, f"{output}/training", lambda folder: train_model(stores, folder, settings))
     return spark.read.parquet(f"{output}/training/predictions")
+
+
+def score_intake(raw: RawInputs, model_folder: str, output: str, run_time: float) -> DataFrame:
+    """``ingest_all``, then score the cases with a saved model into ``output/predictions``, and return those.
+
+    The intake has categories of its own, so features are matched by name and those that it lacks count as 0.
+    ``n_unseen`` is the number of a case's categories that the model's cohort did not have.
+    """
+    spark = raw.clinical_cases.sparkSession
+    model = load_model(spark, model_folder)
+    features, stores = model.projection.features, ingest_all(raw, output, run_time)
+    unseen = sorted(set(indicators_among(stores["clinical"].columns)) - {*features.names, *LEAKAGE_COLUMNS})
+    n_unseen = f"size(filter({array_of(map(quoted, unseen))}, value -> value = 1)) AS n_unseen"
+    predictions = (
+        model.score(known_cases(with_absent_features(stores, features), features))
+        .join(current_records(stores["clinical"], [n_unseen]), "case_id", "left")
+        .select("case_id", "has_clinical", "has_imaging", "n_unseen", "label", "probability", "prediction")
+    )
+    publish(spark, f"{output}/predictions", predictions.write.mode("append").parquet)
+    return spark.read.parquet(f"{output}/predictions")

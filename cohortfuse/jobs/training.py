@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cohortfuse.functions.metrics import CELLS
-from cohortfuse.operators.basics import small_table
+from cohortfuse.operators.basics import require_columns, small_table
 from cohortfuse.operators.model import design, evaluation
 from cohortfuse.operators.model.components import feature_importance, top_features
 from cohortfuse.operators.model.design import FeatureSet
@@ -16,6 +16,7 @@ from cohortfuse.operators.model.outcome import OutcomeModel, Projection, Trainin
 from cohortfuse.operators.model.split import SUBSETS, stratified_split, subset_sizes
 from cohortfuse.operators.records import Stores, completeness
 from cohortfuse.runtime import checkpoint, concurrently
+from cohortfuse.schemas import LABEL_COLUMN
 from cohortfuse.sources import files, model_files
 from cohortfuse.sources.tables import save_table
 
@@ -38,6 +39,7 @@ class TrainingRun:
 
 def labelled_cases(stores: Stores, features: FeatureSet, output: str | None = None) -> DataFrame:
     """The design matrix, checkpointed. Cases without a usable label are listed in ``output/set_aside``."""
+    require_columns(design.needed_store(stores, "clinical"), [LABEL_COLUMN], "The clinical feature group")
     cases = checkpoint(design.known_cases(stores, features))
     if output:
         design.unlabelled(cases).write.parquet(f"{output}/set_aside")
@@ -49,12 +51,12 @@ def _test_counts(predictions: DataFrame) -> DataFrame:
 
 
 def train_model(stores: Stores, output: str, settings: TrainingSettings = PRODUCTION_SETTINGS) -> TrainingRun:
-    """Join, split, scale, project, boost and test.
+    """Join, split, scale, project, boost and test. Only the clinical group and those of the data type are needed.
 
     Writes ``set_aside``, ``model``, the trainer's CSV in ``data``, ``predictions`` and ``test_metrics.json``.
     """
     spark, model_folder = stores["genomic"].sparkSession, f"{output}/model"
-    features = FeatureSet.of(stores, settings.keep_leakage)
+    features = settings.features_of(stores)
     cases = stratified_split(labelled_cases(stores, features, output), settings.seed)
     model, projected = fit_model(cases, features, settings)
 
@@ -78,7 +80,7 @@ def train_model(stores: Stores, output: str, settings: TrainingSettings = PRODUC
 
 
 def score_cases(stores: Stores, model_folder: str, output: str) -> DataFrame:
-    """Score every case that has a genomic record with a saved model, and write the predictions to ``output``."""
+    """Score every case of a saved model's data type, and write the predictions to ``output``."""
     model = model_files.load_model(stores["genomic"].sparkSession, model_folder)
     scored = model.score(design.known_cases(stores, model.projection.features))
     return save_table(scored.select("case_id", "label", "probability", "prediction"), output)
@@ -89,7 +91,7 @@ def export_training_files(stores: Stores, output: str, settings: TrainingSetting
 
     Returns the cases with their ``subset`` and ``scores``.
     """
-    features = FeatureSet.of(stores, settings.keep_leakage)
+    features = settings.features_of(stores)
     cases = stratified_split(labelled_cases(stores, features, output), settings.seed)
     projection = Projection.fit(settings.fitted_cases(cases), features, settings.kept_variance)
     model_files.save_projection(cases.sparkSession, projection, f"{output}/model")
@@ -105,9 +107,10 @@ def run_study(stores: Stores, output: str, settings: TrainingSettings = STUDY_SE
     An incomplete imaging group is reported but does not stop the study.
     """
     spark = stores["genomic"].sparkSession
-    imaging = completeness(stores["imaging"]).first().asDict()
-    logger.log(logging.INFO if imaging["complete"] else logging.WARNING, "Imaging feature group: %s", imaging)
-    features = FeatureSet.of(stores, settings.keep_leakage)
+    features, imaging = settings.features_of(stores), None
+    if features.by_modality["imaging"]:
+        imaging = completeness(stores["imaging"]).first().asDict()
+        logger.log(logging.INFO if imaging["complete"] else logging.WARNING, "Imaging feature group: %s", imaging)
     cases = stratified_split(labelled_cases(stores, features, output), settings.seed)
     model, projected = fit_model(cases, features, settings)
 
@@ -136,7 +139,7 @@ def run_study(stores: Stores, output: str, settings: TrainingSettings = STUDY_SE
 def loss_curve(stores: Stores, settings: TrainingSettings = PRODUCTION_SETTINGS) -> DataFrame:
     """The log loss on train and on validation after each tree. Validation never steers the training."""
     spark, watched = stores["genomic"].sparkSession, ("train", "validation")
-    features = FeatureSet.of(stores, settings.keep_leakage)
+    features = settings.features_of(stores)
     model, projected = fit_model(stratified_split(labelled_cases(stores, features), settings.seed), features, settings)
     curves = (partial(model.loss_by_tree, projected.where(f"subset = '{subset}'")) for subset in watched)
     sizes, *losses = concurrently(spark, partial(subset_sizes, projected), *curves)

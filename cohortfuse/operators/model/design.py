@@ -1,7 +1,7 @@
 """The design matrix: one row per case, with the current features of all modalities in one array."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from cohortfuse.functions.names import number_repeats
 from cohortfuse.functions.sql import array_of, literals, quoted
 from cohortfuse.functions.values import finite, number
 from cohortfuse.operators.basics import require_columns, small_table
-from cohortfuse.operators.datasets import column_roles
+from cohortfuse.operators.datasets import ALL_MODALITIES, column_roles, modalities_of
 from cohortfuse.operators.records import Stores, current_records, record_id
 from cohortfuse.schemas import LABEL_COLUMN, MODALITIES
 
@@ -19,24 +19,29 @@ _LABEL = f"CASE CAST({LABEL_COLUMN} AS STRING) WHEN '0' THEN 0 WHEN '1' THEN 1 E
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A model's features in the order of the ``features`` array: genomic, then clinical, then imaging."""
+    """A model's features in the order of the ``features`` array: genomic, then clinical, then imaging.
+
+    The ``data_type`` says which groups are joined, and whose cases appear.
+    """
 
     by_modality: dict[str, list[str]]
+    data_type: str = ALL_MODALITIES
 
     @classmethod
-    def of(cls, stores: Stores, keep_leakage: bool = False, leakage_prefixes: Sequence[str] = ()) -> "FeatureSet":
-        """The features that the stores offer. ``leakage_prefixes`` rules out further columns by name."""
+    def of(
+        cls,
+        stores: Stores,
+        keep_leakage: bool = False,
+        leakage_prefixes: Sequence[str] = (),
+        data_type: str = ALL_MODALITIES,
+    ) -> "FeatureSet":
+        """The features that a data type's stores offer. ``leakage_prefixes`` rules out further columns by name."""
         roles = ("feature", "leakage") if keep_leakage else ("feature",)
-        return cls(
-            {
-                modality: [
-                    name
-                    for name, role in column_roles(stores[modality]).items()
-                    if role in roles and not name.startswith(tuple(leakage_prefixes))
-                ]
-                for modality in MODALITIES
-            }
-        )
+        by_modality = {modality: [] for modality in MODALITIES}
+        for modality in modalities_of(data_type):
+            offered = (name for name, role in column_roles(needed_store(stores, modality)).items() if role in roles)
+            by_modality[modality] = [name for name in offered if not name.startswith(tuple(leakage_prefixes))]
+        return cls(by_modality, data_type)
 
     @property
     def names(self) -> list[str]:
@@ -47,8 +52,9 @@ class FeatureSet:
         return [modality for modality in MODALITIES for _ in self.by_modality[modality]]
 
     def only(self, modalities: Iterable[str]) -> "FeatureSet":
-        wanted = set(modalities)
-        return FeatureSet({each: names if each in wanted else [] for each, names in self.by_modality.items()})
+        """Fewer features of the same cases."""
+        kept = {modality: self.by_modality[modality] for modality in modalities}
+        return replace(self, by_modality={modality: kept.get(modality, []) for modality in MODALITIES})
 
     def name_at(self, place: str) -> str:
         """SQL for the name of the feature at a place of the array."""
@@ -64,6 +70,12 @@ class FeatureSet:
         return cases.withColumn("features", F.expr(f"transform({places}, place -> features[place])"))
 
 
+def needed_store(stores: Stores, modality: str) -> DataFrame:
+    if modality not in stores:
+        raise ValueError(f"This job needs the {modality} feature group")
+    return stores[modality]
+
+
 def raw_vector(records: DataFrame, features: FeatureSet, modality: str) -> str:
     """SQL for one modality's features as doubles, picked by name. Gaps are not filled yet."""
     names = features.by_modality[modality]
@@ -74,7 +86,7 @@ def raw_vector(records: DataFrame, features: FeatureSet, modality: str) -> str:
 
 
 def _current_vectors(stores: Stores, features: FeatureSet, modality: str, *more: str) -> DataFrame:
-    store = stores[modality]
+    store = needed_store(stores, modality)
     vectors = current_records(store, [raw_vector(store, features, modality), *more])
     # Catalyst takes an array for a single value, and so would broadcast this side long after it is too large.
     return vectors.withColumnRenamed(record_id(store), "case_id").hint("merge")
@@ -82,17 +94,23 @@ def _current_vectors(stores: Stores, features: FeatureSet, modality: str, *more:
 
 def clinical_context(stores: Stores, features: FeatureSet) -> DataFrame:
     """Per case with a current clinical record: its label, its clinical vector and any imaging vector."""
-    label = _LABEL if LABEL_COLUMN in stores["clinical"].columns else "int(NULL)"
-    clinical = _current_vectors(stores, features, "clinical", f"{label} AS label")
+    modalities = modalities_of(features.data_type)
+    if "clinical" in stores or "clinical" in modalities:
+        label = _LABEL if LABEL_COLUMN in needed_store(stores, "clinical").columns else "int(NULL)"
+        clinical = _current_vectors(stores, features, "clinical", f"{label} AS label")
+    else:
+        clinical = small_table(stores["genomic"].sparkSession, [], "case_id string, clinical array<double>, label int")
+    if "imaging" not in modalities:
+        return clinical.selectExpr("*", "CAST(NULL AS array<double>) AS imaging")
     return clinical.join(_current_vectors(stores, features, "imaging"), "case_id", "left")
 
 
-def assemble(genomic: DataFrame, context: DataFrame, features: FeatureSet) -> DataFrame:
-    """Complete rows that have ``case_id`` and a ``genomic`` vector. Every gap becomes 0."""
+def assemble(genomic: DataFrame, context: DataFrame, features: FeatureSet, how: str = "left") -> DataFrame:
+    """Join rows that have ``case_id`` and a ``genomic`` vector with their context. Every gap becomes 0."""
     vectors = ", ".join(
         f"coalesce({modality}, array_repeat(0D, {len(features.by_modality[modality])}))" for modality in MODALITIES
     )
-    return genomic.join(context.hint("merge"), "case_id", "left").selectExpr(
+    return genomic.join(context.hint("merge"), "case_id", how).selectExpr(
         f"* EXCEPT ({', '.join(MODALITIES)})",
         "clinical IS NOT NULL AS has_clinical",
         "imaging IS NOT NULL AS has_imaging",
@@ -101,8 +119,22 @@ def assemble(genomic: DataFrame, context: DataFrame, features: FeatureSet) -> Da
 
 
 def known_cases(stores: Stores, features: FeatureSet) -> DataFrame:
-    """Every case with a current genomic record. ``label`` is null unless the outcome is exactly "0" or "1"."""
-    return assemble(_current_vectors(stores, features, "genomic"), clinical_context(stores, features), features)
+    """Every case with a current record in the data type's first group, which is the genomic or the clinical one.
+
+    ``label`` is null unless the outcome is exactly "0" or "1".
+    """
+    how = "left" if modalities_of(features.data_type)[0] == "genomic" else "right"
+    return assemble(_current_vectors(stores, features, "genomic"), clinical_context(stores, features), features, how)
+
+
+def with_absent_features(stores: Stores, features: FeatureSet) -> dict[str, DataFrame]:
+    """The stores, with a null column for each of the features that they lack."""
+
+    def completed(modality: str, store: DataFrame) -> DataFrame:
+        absent = sorted(set(features.by_modality[modality]) - set(store.columns))
+        return store.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+
+    return {modality: completed(modality, store) for modality, store in stores.items()}
 
 
 def labelled(cases: DataFrame) -> DataFrame:

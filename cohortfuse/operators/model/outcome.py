@@ -10,20 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.metrics import THRESHOLD, prediction
+from cohortfuse.operators.datasets import ALL_MODALITIES
 from cohortfuse.operators.model.components import KEPT_VARIANCE, Components
 from cohortfuse.operators.model.design import FeatureSet
 from cohortfuse.operators.model.scaler import Scaler
+from cohortfuse.operators.records import Stores
 from cohortfuse.runtime import checkpoint
 
 # Boosting runs one job per tree level, so tasks must be large enough to outweigh their own start.
 CASES_PER_BOOSTING_TASK = 10_000
-# Beyond one task per core they grow instead of multiplying, up to this size.
+# Beyond the number that the settings ask for they grow instead of multiplying, up to this size.
 MAX_CASES_PER_BOOSTING_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``fit_on`` names the subsets that the scaler and the components learn from; trees learn from train."""
+    """``fit_on`` names the subsets that the scaler and the components learn from; trees learn from train.
+
+    The trees depend on how the cases are dealt to tasks. So ``boosting_tasks`` is a setting like the seed, and is
+    not taken from the size of the cluster.
+    """
 
     n_trees: int = 50
     learning_rate: float = 0.1
@@ -33,6 +39,11 @@ class TrainingSettings:
     fit_on: Sequence[str] = ("train",)
     keep_leakage: bool = False
     seed: int = 0
+    data_type: str = ALL_MODALITIES
+    boosting_tasks: int = 64
+
+    def features_of(self, stores: Stores) -> FeatureSet:
+        return FeatureSet.of(stores, self.keep_leakage, data_type=self.data_type)
 
     def fitted_cases(self, cases: DataFrame) -> DataFrame:
         return cases.where(F.col("subset").isin(*self.fit_on))
@@ -92,8 +103,7 @@ def fit_trees(train: DataFrame, settings: TrainingSettings) -> GBTClassification
     n_cases = train.count()
     if not n_cases:
         raise ValueError("There are no labelled cases to train on")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_cases / CASES_PER_BOOSTING_TASK, cores), n_cases / MAX_CASES_PER_BOOSTING_TASK)
+    tasks = max(min(n_cases / CASES_PER_BOOSTING_TASK, settings.boosting_tasks), n_cases / MAX_CASES_PER_BOOSTING_TASK)
     laid_out = train.repartition(math.ceil(tasks), "case_id").sortWithinPartitions("case_id")
     booster = GBTClassifier(
         featuresCol="vector",

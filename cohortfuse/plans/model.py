@@ -1,19 +1,21 @@
 """Queries on the design matrix, its principal components, and the models that are trained on them."""
 
 import time
-from dataclasses import fields
+from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortfuse.functions.sql import literals, quoted
+from cohortfuse.functions.sql import literal, literals, quoted
 from cohortfuse.jobs import training
-from cohortfuse.jobs.end_to_end import RawInputs, run_end_to_end
+from cohortfuse.jobs.end_to_end import RawInputs, run_end_to_end, score_intake
+from cohortfuse.operators.basics import union_all
 from cohortfuse.operators.datasets import DATA_TYPES
 from cohortfuse.operators.model import components, design, split
 from cohortfuse.operators.model.design import FeatureSet
 from cohortfuse.operators.model.outcome import Projection
 from cohortfuse.operators.model.scaler import Scaler
-from cohortfuse.runtime import checkpoint, new_folder
+from cohortfuse.runtime import checkpoint, concurrently, new_folder
 from cohortfuse.sources import model_files
 from cohortfuse.sources.tables import read_stores, read_table
 
@@ -163,8 +165,35 @@ def batch_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
     return training.score_cases(stores, run.model_folder, new_folder(spark, "scores"))
 
 
+def data_type_training_job(spark: SparkSession, tables: str) -> DataFrame:
+    """For a site without imaging: train and save one model on genes and one on genes and clinical data, and score."""
+    stores = read_stores(spark, tables, ("genomic", "clinical"))
+
+    def train_and_score(data_type: str) -> DataFrame:
+        output = new_folder(spark, data_type)
+        run = training.train_model(stores, output, replace(training.PRODUCTION_SETTINGS, data_type=data_type))
+        scored = training.score_cases(stores, run.model_folder, f"{output}/scores")
+        return scored.join(run.predictions.select("case_id", "subset"), "case_id", "left").selectExpr(
+            f"{literal(data_type)} AS data_type",
+            "case_id",
+            f"{len(run.model.projection.features.names)} AS n_features",
+            *("label", "subset", "probability", "prediction"),
+        )
+
+    return union_all(concurrently(spark, *(partial(train_and_score, name) for name in ("genomic", "genomic-clinical"))))
+
+
+def _raw_inputs(spark: SparkSession, tables: str) -> RawInputs:
+    return RawInputs(*(read_table(spark, tables, table.name) for table in fields(RawInputs)))
+
+
 def raw_to_prediction_job(spark: SparkSession, tables: str) -> DataFrame:
     """From raw matrices, extract and slice files to three feature groups, a model and its predictions."""
-    raw = RawInputs(*(read_table(spark, tables, table.name) for table in fields(RawInputs)))
-    predictions = run_end_to_end(raw, new_folder(spark, "end-to-end"), time.time())
+    predictions = run_end_to_end(_raw_inputs(spark, tables), new_folder(spark, "end-to-end"), time.time())
     return predictions.select("case_id", "label", "has_imaging", "subset", "probability", "prediction")
+
+
+def new_intake_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Train and save a model on the stored cohort, then predict a new intake straight from its raw inputs."""
+    run = training.train_model(read_stores(spark, tables), new_folder(spark, "training"))
+    return score_intake(_raw_inputs(spark, tables), run.model_folder, new_folder(spark, "intake"), time.time())

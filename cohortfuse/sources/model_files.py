@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortfuse.operators.datasets import ALL_MODALITIES
 from cohortfuse.operators.model.components import Components
 from cohortfuse.operators.model.design import FeatureSet
 from cohortfuse.operators.model.outcome import OutcomeModel, Projection
@@ -21,12 +22,20 @@ CSV_LINE = "concat_ws(',', string(label), scores::array<string>)"
 
 
 def save_features(spark: SparkSession, features: FeatureSet, folder: str) -> None:
-    """Write the feature list, its schema and the order that scoring must follow."""
+    """Write the feature list, its schema, the order that scoring must follow, and the data type."""
     listing = io.StringIO()
     csv.writer(listing, lineterminator="\n").writerows([name] for name in ["feature_name", *features.names])
     files.write_text(spark, f"{folder}/features.csv", listing.getvalue())
     files.write_json(spark, f"{folder}/feature_schema.json", dict.fromkeys(features.names, "double"))
     files.write_json(spark, f"{folder}/feature_order.json", features.by_modality)
+    files.write_json(spark, f"{folder}/data_type.json", features.data_type)
+
+
+def load_features(spark: SparkSession, folder: str) -> FeatureSet:
+    """A model that was saved without a data type uses all three groups."""
+    named = f"{folder}/data_type.json"
+    data_type = files.read_json(spark, named) if files.exists(spark, named) else ALL_MODALITIES
+    return FeatureSet(files.read_json(spark, f"{folder}/feature_order.json"), data_type)
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
@@ -41,7 +50,7 @@ def save_projection(spark: SparkSession, projection: Projection, folder: str) ->
 
 def load_projection(spark: SparkSession, folder: str) -> Projection:
     return Projection(
-        FeatureSet(files.read_json(spark, f"{folder}/feature_order.json")),
+        load_features(spark, folder),
         Scaler(**files.read_json(spark, f"{folder}/scaler.json")),
         Components(**files.read_json(spark, f"{folder}/components.json")),
     )

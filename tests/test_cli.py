@@ -1,6 +1,7 @@
 """From raw files to scores through the command line. All cases are made up."""
 
 import csv
+import json
 
 import numpy as np
 import pytest
@@ -62,4 +63,12 @@ def test_from_raw_files_to_scores_with_a_stop_on_the_way(spark, raw, monkeypatch
     run(f"export-dataset {groups} --current-only --output @/dataset")
     assert spark.read.csv(f"{raw}/dataset/csv").count() == len(CASES)
     run("export-volumes --store @/out --output @/viewer")
-    assert {path.parent.name for path in raw.glob("viewer/*/R01-201.*")} == {"images", "masks", "overlays"}
+    assert {path.parent.name for path in raw.glob("viewer/*/R01-201.*")} == {"CT-Nifti", "CT-SEG", "PNG"}
+
+    monkeypatch.undo()
+    intake = "--matrices @/matrix.txt --extract @/extract.csv --single-line --scans @/scans --id-range 199 201"
+    run(f"score-intake {intake} --model @/out/training/model --output @/intake")
+    assert dict(spark.read.parquet(f"{raw}/intake/predictions").select("case_id", "probability").collect()) == scores
+    two_groups = "--genomic @/out/groups/genomic --clinical @/out/groups/clinical"
+    run(f"study {two_groups} --data-type genomic-clinical --output @/study")
+    assert json.loads((raw / "study/summary.json").read_text())["imaging"] is None

@@ -3,21 +3,25 @@
 import json
 import math
 import os
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cohortfuse.jobs import training
 from cohortfuse.operators.basics import MissingColumnsError, small_table
 from cohortfuse.operators.model.design import FeatureSet
 from cohortfuse.operators.model.evaluation import roc_area
-from cohortfuse.operators.model.outcome import TrainingSettings, fit_model
+from cohortfuse.operators.model.outcome import TrainingSettings, fit_model, fit_trees
 from cohortfuse.operators.model.split import stratified_split
-from cohortfuse.plans import common_sql, store_sql
-from cohortfuse.schemas import PANEL_GENES
+from cohortfuse.plans import clinical_sql, common_sql, genomic_sql, store_sql, streams
+from cohortfuse.plans import model as queries
+from cohortfuse.runtime import concurrently
+from cohortfuse.schemas import PANEL_GENES, STREAM_COLUMNS
 from cohortfuse.sources.tables import read_stores
 from cohortfuse.streaming.puts import Scoring
 from cohortfuse.streaming.runner import replay_table
@@ -85,7 +89,7 @@ def test_scoring_names_absent_features(run, large_stores, tmp_path):
 
 def test_a_restarted_stream_scores_each_put_once_as_a_batch_would(spark, run, odd_tables, tmp_path, stop_after_write):
     job, stores = Scoring(spark, f"{tmp_path}/out"), read_stores(spark, odd_tables)
-    puts = replay_table(spark, f"{odd_tables}/put_records.parquet", f"{tmp_path}/in")
+    puts = replay_table(spark, f"{odd_tables}/put_records.parquet", f"{tmp_path}/in", STREAM_COLUMNS["put_records"])
     stop_after_write("predictions", 1)
     with pytest.raises(Exception, match="stopped"):
         job.start(puts, stores, run.model_folder).awaitTermination()
@@ -112,6 +116,17 @@ def test_held_out_cases_and_layout_do_not_influence_the_model(spark, odd_tables)
     assert_same_rows(other.score(cases), model.score(cases))
 
 
+def test_the_size_of_the_cluster_does_not_influence_the_trees(spark, monkeypatch):
+    scores = "transform(sequence(1, 4), n -> double(xxhash64(id, n))) AS scores"
+    cases = spark.range(40_000).selectExpr("string(id) AS case_id", scores, "int(scores[0] > scores[1]) AS label")
+
+    def splits(cores: int) -> list[str]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return re.findall("If .*", fit_trees(cases, FEW_TREES).toDebugString)
+
+    assert splits(cores=2) == splits(cores=4)
+
+
 def test_without_varying_features_the_model_knows_only_the_class_shares(spark):
     features = FeatureSet({"genomic": ["a"], "clinical": [], "imaging": []})
     rows = [(str(number), int(number < 8), "train", [1.0]) for number in range(10)]
@@ -152,3 +167,66 @@ def test_the_study_reports_its_data_and_components(spark, large_stores, tmp_path
     assert sum(summary["classes"].values()) == result.n_train + result.n_validation + result.n_test
     tables = ("variance_curve", "feature_importance", "top_features")
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in tables] == [result.n_components, 20 * 213, 30]
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_tables) -> dict:
+    """The named queries that train, with their full settings. They mostly wait, so they run side by side."""
+    named = [
+        queries.boosting_validation_curve,
+        queries.data_type_training_job,
+        queries.leakage_model_comparison,
+        queries.modality_model_comparison,
+        queries.new_intake_scoring_job,
+        queries.survival_study_job,
+        streams.stream_scoring,
+    ]
+    tables = concurrently(spark, *(lambda query=query: query(spark, sample_tables) for query in named))
+    return {query.__name__: table for query, table in zip(named, tables)}
+
+
+def test_the_named_comparisons_curve_study_and_stream(results, sample_tables):
+    curve = sorted(results["boosting_validation_curve"].collect())
+    assert [row.round_no for row in curve] == list(range(1, 51)) and curve[-1].train_logloss < curve[0].train_logloss
+    modalities, leakage = (sorted(results[f"{name}_model_comparison"].collect()) for name in ("modality", "leakage"))
+    assert [row.n_features for row in modalities + leakage] == [21, 81, 188, 188, 213]
+    assert modalities[-1][1:] == pytest.approx(leakage[0][1:])
+    study = results["survival_study_job"].first()
+    assert {study.tn + study.fp + study.fn + study.tp} == {row.n_test for row in modalities + leakage}
+    accepted = f"{store_sql.PUTS} SELECT put_id FROM accepted WHERE feature_group = 'genomic'"
+    assert_same_rows(results["stream_scoring"].select("put_id"), run_sql(accepted, sample_tables))
+
+
+@pytest.mark.parametrize(("data_type", "first", "width"), [("genomic", "g", 21), ("genomic-clinical", "c", 81)])
+def test_a_site_without_imaging_trains_saves_and_scores(results, sample_tables, data_type, first, width):
+    scored = results["data_type_training_job"].where(F.col("data_type") == data_type)
+    expected = f"""SELECT case_id, {width} AS n_features,
+            CASE survivalstatus WHEN '0' THEN 0 WHEN '1' THEN 1 END AS label
+        FROM {common_sql.current("genomic")} g FULL JOIN {common_sql.current("clinical")} c USING (case_id)
+        WHERE {first}.case_id IS NOT NULL"""
+    assert_same_rows(scored.select("case_id", "n_features", "label"), run_sql(expected, sample_tables))
+    assert scored.where("(label IS NULL) != (subset IS NULL) OR probability IS NULL").isEmpty()
+    assert roc_area(scored.where("subset = 'train'")) > 0.9
+
+
+def test_a_genomic_model_needs_labels_to_train_but_only_genes_to_score(large_stores, tmp_path):
+    genes, settings = {"genomic": large_stores["genomic"]}, replace(FEW_TREES, data_type="genomic")
+    with pytest.raises(ValueError, match="clinical feature group"):
+        training.train_model(genes, f"{tmp_path}/refused", settings)
+    with pytest.raises(KeyError, match="Unknown data type"):
+        training.train_model(large_stores, f"{tmp_path}/refused", replace(settings, data_type="imaging"))
+    run = training.train_model(genes | {"clinical": large_stores["clinical"]}, str(tmp_path), settings)
+    scored = training.score_cases(genes, run.model_folder, f"{tmp_path}/scores").select("case_id", "probability")
+    assert set(run.predictions.select(scored.columns).collect()) < set(scored.collect())
+
+
+def test_a_new_intake_is_scored_with_the_saved_model(results, sample_tables):
+    expected = f"""WITH encoded AS (
+            SELECT case_id, arg_max(n_unseen, row_id) AS n_unseen FROM ({clinical_sql.CLINICAL_ENCODE_STORED_SCHEMA})
+            GROUP BY 1)
+        SELECT DISTINCT case_id, n_unseen IS NOT NULL AS has_clinical, n_unseen
+        FROM ({genomic_sql.GENOMIC_RECORDS}) LEFT JOIN encoded USING (case_id)"""
+    scored = results["new_intake_scoring_job"]
+    assert_same_rows(scored.select("case_id", "has_clinical", "n_unseen"), run_sql(expected, sample_tables))
+    assert not scored.where("has_imaging").isEmpty() and not scored.where("n_unseen > 0").isEmpty()
+    assert roc_area(scored.where("label IS NOT NULL")) > 0.6
