@@ -1,21 +1,27 @@
 """Tokenizers as two steps, cutting texts into pre-tokens and encoding those, so that the second can be cached."""
 
 import os
+import string
 from collections.abc import Callable
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cohortfuse.llm.arrays import as_lists, cut_between, split_words
+from cohortfuse.llm.arrays import as_lists, cut_between, list_bounds, split_words
 from cohortfuse.llm.pieces import PieceModel
 
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 256
+# Punctuation that may be cut off a word. Apostrophes, bars and brackets also occur inside pre-tokens and added tokens.
+_MARKS = '.,;:!?)"*#%&$'
 # Texts on which a tokenizer shows whether it looks across a cut.
 _PROBES = [
     "a b of the",
+    " ".join(f"word{mark} Word{mark * 2}on" for mark in _MARKS),
     " Two  words \n",
     "it's 12 345,\tso.\r\n\n End ",
     "x\x0by\x0cz ́   ΟΔΟΣ é 漢 字",
@@ -25,8 +31,8 @@ _PROBES = [
 class LibraryTokenizer:
     """A tokenizer of the tokenizers library, with no added special tokens, truncation or padding.
 
-    Texts are cut as finely as this tokenizer allows: at white space if it drops that, else before spaces if it
-    starts a new word there, else not at all.
+    Texts are cut as finely as this tokenizer shows to be safe: at white space and before punctuation, at white space,
+    before spaces, or not at all.
     """
 
     def __init__(self, content: bytes):
@@ -37,14 +43,33 @@ class LibraryTokenizer:
         self._library.no_padding()
         added = [f"a {token.content} b" for token in self._library.get_added_tokens_decoder().values()]
         probes = pa.array(_PROBES + added)
-        expected = self.encode(probes).flatten()
-        cuts = (split_words, _before_spaces, _uncut)
-        self.cut = next(cut for cut in cuts if self.encode(cut(probes).flatten()).flatten() == expected)
+        expected = self._encode_each(probes).flatten()
+        cuts = (_words_and_marks, split_words, _before_spaces, _uncut)
+        self.cut = next(cut for cut in cuts if self._encode_each(cut(probes).flatten()).flatten() == expected)
+        suffix = getattr(self._library.model, "end_of_word_suffix", None)
+        vocabulary = self._library.get_vocab() if suffix and self.cut in cuts[:2] else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], np.int32)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
-        texts, ids = words.to_pylist(), []
-        for first in range(0, len(texts), _WORDS_AT_ONCE):
-            encodings = self._library.encode_batch_fast(texts[first : first + _WORDS_AT_ONCE], add_special_tokens=False)
+        """The ids of each pre-token.
+
+        The library spends half its time on starting a text. So where the ids themselves show the ends of words,
+        plain words are encoded many to a text.
+        """
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (len(self._word_ends) > 0)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        runs = as_lists(words.take(plain).cast(pa.string()), np.r_[: len(plain) : _WORDS_AT_ONCE, len(plain)])
+        ids = self._encode_each(pc.binary_join(runs, " ")).flatten()
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1
+        if len(ends) != len(plain):
+            return self._encode_each(words)
+        both = pa.concat_arrays([as_lists(ids, np.r_[0, ends]), self._encode_each(words.take(others))])
+        return both.take(np.argsort(np.r_[plain, others]))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        ids = []
+        for some in batched(texts.to_pylist(), _WORDS_AT_ONCE):
+            encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             ids.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
 
@@ -57,6 +82,14 @@ def tokenizer_recipe(tokenizer_file: str) -> Callable[[], LibraryTokenizer | Pie
     return partial(kinds[path.suffix], path.read_bytes())
 
 
+def _words_and_marks(texts: pa.Array) -> pa.ListArray:
+    cuts = np.zeros((256, 256), bool)
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(_MARKS.encode()))] = True
+    words = split_words(texts)
+    parts = cut_between(words.flatten(), cuts)
+    return as_lists(parts.flatten(), list_bounds(parts)[list_bounds(words)])
+
+
 def _before_spaces(texts: pa.Array) -> pa.ListArray:
     cuts = np.zeros((256, 256), bool)
     cuts[ord("!") : ord("~") + 1, ord(" ")] = True

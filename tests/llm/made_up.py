@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "internationalisation" * 9,
 ]
 
-_FRAGMENTS = strategies.sampled_from([" ", "  ", "\n", " ", "▁", "'s", "the", "́", "Σ", "<|endoftext|>"])
+_FRAGMENTS = strategies.sampled_from([*" \n ́▁Σİ.!$", "  ", "'s", "the", "Word", "<|endoftext|>"])
 TRICKY_TEXT = strategies.lists(strategies.text(max_size=4) | _FRAGMENTS, max_size=25).map("".join)
 
 # Names that operators use for their own working columns and results.
