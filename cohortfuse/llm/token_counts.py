@@ -45,10 +45,13 @@ def count_tokens(
 
 
 def frequent_lengths(texts: DataFrame, tokenizer, capacity: int) -> WordTable:
-    """The first tier: the token counts of the pre-tokens that recur most in a sample of at most 64 MB."""
-    share = min(1.0, _SAMPLED_TEXTS / max(texts.count(), 1))
+    """The first tier: the token counts of the pre-tokens that recur most in a sample of at most 64 MB.
+
+    Texts are drawn at many times the rate needed, so that the sample is full after a small part of the files.
+    """
+    share = min(1.0, 32 * _SAMPLED_TEXTS / max(texts.count(), 1))
     drawn = texts.sample(share, seed=0).where(F.octet_length("text") <= _LONGEST_SAMPLED_TEXT)
-    sample = drawn.orderBy(F.xxhash64("text")).limit(_SAMPLED_TEXTS).toArrow()["text"].combine_chunks()
+    sample = pa.array([row.text for row in drawn.take(_SAMPLED_TEXTS)], pa.string())
     pre_tokens = [tokenizer.cut(sample[rows]).flatten().cast(pa.string()) for rows in slices(sample)]
     words, counts = pc.value_counts(pa.chunked_array(pre_tokens, pa.string())).flatten()
     counts = counts.to_numpy() * (pc.binary_length(words).to_numpy() <= LONGEST_WORD)
