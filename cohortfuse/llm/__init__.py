@@ -5,5 +5,6 @@ The rest of the library does not depend on this package. Its operators share the
 - They read only the columns that they are told to, so other columns may have any name. An operator that adds
   columns to its input replaces those of the same name.
 - Ids are integers. Texts are always processed whole, and a null text counts as an empty one.
+- Where a text is tokenized or scored, bytes that are not UTF-8 count as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 """

@@ -58,7 +58,7 @@ def near_duplicates(
     one id may connect their components through it.
     """
     trees = path_trees.trees_for_recall(threshold, recall)
-    texts = documents.select(column(doc_id).cast("long").alias("id"), column(text).alias("text"))
+    texts = documents.select(column(doc_id).cast("long").alias("id"), column(text).cast("string").alias("text"))
     sketched = in_slices(partial(sketch, width=shingle_words, seed=seed), SKETCH_TYPE, F.col("text"))
     sketches = checkpoint(texts.select("id", sketched.alias("sketch")).select("id", "sketch.*"))
     sets = checkpoint(

@@ -1,7 +1,7 @@
 """Ordinal regression on hashed text features: what the quality and toxicity models share.
 
 Fitting uses a bounded sample of the rated documents. Spark measures how every hashed feature in it goes with the
-grade and picks the most telling ones; only that sample's values of those features reach the driver. Scoring covers
+grade and picks the most telling ones; only that sample's values of those features are collected. Scoring covers
 all documents and needs no shuffle.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.llm.arrays import as_bytes, from_bytes
 from cohortfuse.llm.cumulative_link import fit_cumulative_link
-from cohortfuse.llm.tasks import column, in_slices, slices
+from cohortfuse.llm.tasks import column, in_slices, slices, text_column
 from cohortfuse.runtime import checkpoint
 from cohortfuse.sources import files
 
@@ -116,8 +116,8 @@ def rated_examples(
     graded = ratings.select(column(doc_id).cast("long").alias("id"), column(grade).cast("double").alias("grade"))
     usable = graded.where("abs(grade) < double('inf')").distinct().join(texts.select("id").distinct(), "id")
     drawn = usable.orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples)
-    examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
-    return checkpoint(examples)
+    examples = texts.join(F.broadcast(drawn), "id")
+    return checkpoint(examples.groupBy("id", "grade").agg(F.min(text_column("text")).alias("text")))
 
 
 def fit_ordinal(

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from cohortfuse.llm.agenda import NO_SYMBOL, MergeAgenda
 from cohortfuse.llm.arrays import as_bytes, as_lists, bounds_of, cut_between, list_bounds
-from cohortfuse.llm.tasks import PerWorker, column, in_slices
+from cohortfuse.llm.tasks import PerWorker, column, in_slices, text_column
 from cohortfuse.llm.word_table import IdCache
 
 CHECK_EVERY = 32
@@ -34,7 +34,8 @@ def encode_pieces(
     may hold anything. The first row of each batch and every ``check_every``-th after it are checked; 1 checks all.
     """
     codec = PerWorker(documents.sparkSession, CheckedCodec, _read_model(model_file), check_every)
-    return documents.withColumn("ids", in_slices(lambda texts: codec.get().encode(texts), "array<int>", column(text)))
+    ids = in_slices(lambda texts: codec.get().encode(texts), "array<int>", text_column(text))
+    return documents.withColumn("ids", ids)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids", check_every: int = CHECK_EVERY) -> DataFrame:
@@ -57,7 +58,7 @@ def encode_and_decode(
         lists = codec.get().encode(texts)
         return pa.StructArray.from_arrays([lists, codec.get().decode(lists)], ["ids", "decoded"])
 
-    both = in_slices(there_and_back, "struct<ids: array<int>, decoded: string>", column(text))
+    both = in_slices(there_and_back, "struct<ids: array<int>, decoded: string>", text_column(text))
     return documents.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 

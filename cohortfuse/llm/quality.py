@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.llm.arrays import as_bytes, list_bounds, load_bytes, scramble, split_words, word_hashes
 from cohortfuse.llm.ordinal import MAX_EXAMPLES, MAX_FEATURES, HashedFeatures, OrdinalModel, fit_ordinal, rated_examples
-from cohortfuse.llm.tasks import column
+from cohortfuse.llm.tasks import text_column
 
 
 def fit_quality(
@@ -41,14 +41,14 @@ def score_quality(
     as having no features, and is never kept. A model that has seen no rating gives null scores and keeps all other
     texts. Rows are scored one by one, so repeated rows stay repeated and other columns may hold anything.
     """
-    return documents.withColumns(_verdict(model, column(text), min_grade, min_probability))
+    return documents.withColumns(_verdict(model, text_column(text), min_grade, min_probability))
 
 
 def select_quality(
     documents: DataFrame, model: OrdinalModel, min_grade: float = 1, min_probability: float = 0.5, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that ``score_quality`` keeps."""
-    return documents.where(_verdict(model, column(text), min_grade, min_probability)["kept"])
+    return documents.where(_verdict(model, text_column(text), min_grade, min_probability)["kept"])
 
 
 def _verdict(model: OrdinalModel, text: Column, min_grade: float, min_probability: float) -> dict[str, Column]:

@@ -20,6 +20,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def text_column(name: str) -> Column:
+    """A column as text, with U+FFFD for bytes that are not UTF-8, so that one such row cannot fail a job."""
+    return F.make_valid_utf8(column(name).cast("string"))
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Runs of whole texts, or whole lists, of about ``SLICE_SIZE`` bytes or elements."""
     bounds = list_bounds(values) if pa.types.is_list(values.type) else as_bytes(values)[1]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.llm.arrays import bounds_of, list_bounds
 from cohortfuse.llm.pre_tokens import tokenizer_recipe
-from cohortfuse.llm.tasks import PerWorker, column, in_slices, slices
+from cohortfuse.llm.tasks import PerWorker, column, in_slices, slices, text_column
 from cohortfuse.llm.word_table import CACHED_WORDS, LONGEST_WORD, MISSING, WordTable
 
 # At 48 bytes a word, the broadcast stays below 7 MB whatever the corpus.
@@ -37,10 +37,10 @@ def count_tokens(
     rows stay repeated and other columns may hold anything. The sizes of the two tiers do not change any count.
     """
     recipe = tokenizer_recipe(tokenizer_file)
-    frequent = frequent_lengths(documents.select(column(text).alias("text")), recipe(), frequent_words)
+    frequent = frequent_lengths(documents.select(text_column(text).alias("text")), recipe(), frequent_words)
     counter = PerWorker(documents.sparkSession, TwoTierCounter, recipe, frequent, cached_words)
     n_bytes = F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("long")
-    n_tokens = in_slices(lambda texts: counter.get().count(texts), "long", column(text))
+    n_tokens = in_slices(lambda texts: counter.get().count(texts), "long", text_column(text))
     return documents.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
 
 

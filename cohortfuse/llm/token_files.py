@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortfuse.llm.arrays import as_lists, bounds_of, from_bytes, list_bounds, runs_of
 from cohortfuse.llm.pre_tokens import tokenizer_recipe
 from cohortfuse.llm.rans import FrequencyTable
-from cohortfuse.llm.tasks import PerWorker, attempt_file_name, column, slices
+from cohortfuse.llm.tasks import PerWorker, attempt_file_name, column, slices, text_column
 from cohortfuse.llm.word_table import IdCache
 from cohortfuse.operators.skew import running_total
 from cohortfuse.runtime import checkpoint
@@ -69,7 +69,7 @@ def write_token_files(
         for number, content in enumerate(_fill_files(_tokenized(batches, cache, end_id), file_tokens)):
             yield _write_file(data, attempt_file_name(number, ".rans"), content, block_tokens)
 
-    texts = documents.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text"))
+    texts = documents.select(column(doc_id).cast("long").alias("doc_id"), text_column(text).alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = checkpoint(in_order.mapInArrow(write_partition, _CHECKPOINT_SCHEMA))
     placed = running_total(blocks, [], ["part", "file", "offset"], "part", "n_tokens", "end")

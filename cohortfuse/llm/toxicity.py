@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from cohortfuse.llm.arrays import as_bytes, from_bytes, list_bounds, load_bytes, scramble, split_words, word_hashes
 from cohortfuse.llm.ordinal import MAX_EXAMPLES, MAX_FEATURES, HashedFeatures, OrdinalModel, fit_ordinal, rated_examples
-from cohortfuse.llm.tasks import column
+from cohortfuse.llm.tasks import text_column
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
@@ -43,14 +43,14 @@ def score_toxicity(
     lowest scores that the model can give. A model that has seen no rating gives null scores and finds nothing toxic.
     Rows are scored one by one, so repeated rows stay repeated and other columns may hold anything.
     """
-    return documents.withColumns(_verdict(model, column(text), min_severity, min_probability))
+    return documents.withColumns(_verdict(model, text_column(text), min_severity, min_probability))
 
 
 def drop_toxic(
     documents: DataFrame, model: OrdinalModel, min_severity: float = 1, min_probability: float = 0.5, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that ``score_toxicity`` does not find toxic."""
-    return documents.where(~_verdict(model, column(text), min_severity, min_probability)["toxic"])
+    return documents.where(~_verdict(model, text_column(text), min_severity, min_probability)["toxic"])
 
 
 def _verdict(model: OrdinalModel, text: Column, min_severity: float, min_probability: float) -> dict[str, Column]:
