@@ -32,6 +32,9 @@ NODE_LIMIT = 1000
 # When texts are dealt into blocks, one with more shingles than this counts as several.
 _ORDINARY_SHINGLES = 500
 _TEXT_WEIGHT = f"greatest(n_shingles / {_ORDINARY_SHINGLES}, 1)"
+# The busiest nodes, at most so many, are spotted in this share of the documents. That bears on balance only.
+_BUSY_NODES = 100_000
+_SCOUTED_SHARE = 1 / 256
 
 
 def near_duplicates(
@@ -106,7 +109,7 @@ class _ChosenPathJoin:
         self._by_full_set = partial(_full_set_test, ratio, shingle_words)
 
     def links(self, trees: int, seed: int) -> DataFrame:
-        members = checkpoint(self._shared_nodes(self._descend(path_trees.plant(self._sets, trees, seed))))
+        members = checkpoint(self._distinct_nodes(checkpoint(self._members_in_company(trees, seed))))
         small, crowded = (members.where(f"size {test} {self._node_limit}") for test in ("<=", ">"))
         leaves = small.selectExpr("node", "id", "n_shingles", "true AS home")
         if crowded.isEmpty():
@@ -121,10 +124,29 @@ class _ChosenPathJoin:
     def _descend(self, members: DataFrame) -> DataFrame:
         return path_trees.descend(members, self._threshold).select("node", "id", "n_shingles")
 
-    def _shared_nodes(self, members: DataFrame) -> DataFrame:
-        """The members, with the ``size``, of nodes that hold several. Of equal small nodes one is enough."""
+    def _members_in_company(self, trees: int, seed: int) -> DataFrame:
+        """The members of the first step's nodes that hold several documents.
+
+        Most documents are alone in most of their nodes, and are rid of them after a single shuffle. Members of the
+        busiest nodes are known to have company, so they are not brought together to be counted.
+        """
+        scouts, members = (
+            self._descend(path_trees.plant(sets, trees, seed))
+            for sets in (self._sets.sample(_SCOUTED_SHARE, seed), self._sets)
+        )
+        busiest = scouts.groupBy("node").count().where("count > 3").orderBy(F.desc("count"), "node").limit(_BUSY_NODES)
+        return (
+            members.join(F.broadcast(busiest), "node", "left")
+            .selectExpr("node", "id", "n_shingles", "IF(count IS NULL, NULL, id) AS salt")
+            .selectExpr("*", "count(*) OVER (PARTITION BY node, salt) > 1 OR salt IS NOT NULL AS has_company")
+            .where("has_company")
+            .select(members.columns)
+        )
+
+    def _distinct_nodes(self, members: DataFrame) -> DataFrame:
+        """The members with their node's ``size``. Of small nodes that have the same members, one is enough."""
         sizes = members.groupBy("node").agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(id)) AS content"))
-        kinds = sizes.where("size > 1").groupBy("size", F.expr(f"IF(size > {self._node_limit}, node, content)"))
+        kinds = sizes.groupBy("size", F.expr(f"IF(size > {self._node_limit}, node, content)"))
         return attach_facts(members, kinds.agg(F.expr("min(node) AS node")).select("node", "size"), "node", "id")
 
     def _chunks(self, crowded: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def test_one_tree_keeps_pairs_together_as_often_as_predicted(spark):
     assert together == pytest.approx(1 - path_trees.miss_chance(0.85, 1, path_trees.LEVELS_PER_STEP), abs=0.03)
 
 
-def test_pairs_around_the_threshold_and_chains_equal_brute_force(spark):
+def test_pairs_around_the_threshold_and_chains_equal_brute_force(spark, no_broadcasts):
     texts = [words(104, seed)[:length] for seed in range(150) for length in (104, 88 + seed % 2)]
     texts.append(words(150, 1000))
     for step in range(40):
@@ -62,7 +62,8 @@ def test_pairs_around_the_threshold_and_chains_equal_brute_force(spark):
     assert Counter(map(tuple, near_duplicates(documents(spark, rows), 0.85).collect())) == brute_force(rows, 85)
 
 
-def test_crowded_nodes_lose_no_link(spark):
+def test_crowded_nodes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("cohortfuse.llm.near_duplicates._SCOUTED_SHARE", 0.1)
     tight, loose, boilerplate = words(300, 1), words(120, 2), words(80, 3)
     texts = [edited(tight, 1, seed) for seed in range(150)] + [edited(tight, 5, seed) for seed in range(200, 210)]
     texts += [edited(loose, 1 + seed % 3, seed) for seed in range(300, 450)]
