@@ -12,7 +12,7 @@ from cohortfuse.functions.sql import quoted
 from cohortfuse.llm.arrays import as_bytes, list_bounds, runs_of
 
 # Kernels make temporary arrays of some tens of times their input, so they get it in slices of this many bytes.
-SLICE_SIZE = 2 * 1024 * 1024
+SLICE_SIZE = 1024 * 1024
 
 
 def column(name: str) -> Column:
