@@ -8,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Good settings for these jobs. Results do not depend on any of them.
@@ -27,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with ``SESSION_SETTINGS``, over which the given settings take precedence."""
@@ -56,9 +59,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and keep them in the shared folder, where they outlive any executor.
+
+    Every partition becomes a file. Adaptive execution normally merges small ones. In a session where it does not,
+    the rows are counted and merged here, so that a small table does not become hundreds of nearly empty files.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS):
+        return rows.checkpoint()
+    held = rows.select("*").persist(StorageLevel.DISK_ONLY)
+    try:
+        return held.coalesce(held.count() // _LEAST_ROWS_PER_FILE + 1).checkpoint()
+    finally:
+        held.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

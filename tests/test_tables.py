@@ -8,7 +8,7 @@ import pytest
 
 from cohortfuse.operators.basics import small_table
 from cohortfuse.operators.records import current_records
-from cohortfuse.runtime import shared_folder
+from cohortfuse.runtime import checkpoint, shared_folder
 from cohortfuse.sources import files
 from cohortfuse.sources.feature_group import FeatureGroup, read_group
 from cohortfuse.sources.tables import KeyedTable, LoadTable
@@ -52,6 +52,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session) == "hdfs:///shared"
 
 
+def test_a_small_checkpoint_has_few_files_even_without_adaptive_merging(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    kept = checkpoint(session.range(50_000).repartition(100, "id"))
+    assert (kept.rdd.getNumPartitions(), kept.distinct().count()) == (3, 50_000)
+
+
 def test_a_load_is_written_once_and_may_be_empty(spark, tmp_path):
     table, rows = LoadTable(spark, str(tmp_path), ["half"]), spark.range(4).selectExpr("id", "id % 2 AS half")
     table.append(rows.limit(0))
