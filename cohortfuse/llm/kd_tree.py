@@ -1,5 +1,6 @@
 """A KD-tree over one shard of integer vectors, searched for the highest inner products."""
 
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -67,8 +68,7 @@ def search_tree(
             good &= own_ids[rows, None] != tree.ids[leaf]
         all_scores = np.hstack([scores[rows], np.where(good, found[improved], NO_SCORE)])
         all_ids = np.hstack([ids[rows], np.broadcast_to(tree.ids[leaf], good.shape)])
-        best = np.arange(len(rows))[:, None], np.lexsort((all_ids, -all_scores))[:, :k]
-        scores[rows], ids[rows] = all_scores[best], all_ids[best]
+        scores[rows], ids[rows] = _best(all_scores, all_ids, k)
         floors[rows] = np.maximum(floors[rows], scores[rows, -1])
 
     while len(active):
@@ -87,5 +87,21 @@ def search_tree(
     return scores, ids, scored_leaves
 
 
+def search_forest(
+    trees: Iterable[KDTree], queries: np.ndarray, floors: np.ndarray, k: int, own_ids: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and ids of ``search_tree`` over several trees, each searched from the kth score of those before."""
+    scores, ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
+    for tree in trees:
+        new_scores, new_ids, _ = search_tree(tree, queries, np.maximum(floors, scores[:, -1]), k, own_ids)
+        scores, ids = _best(np.hstack([scores, new_scores]), np.hstack([ids, new_ids]), k)
+    return scores, ids
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    best = np.arange(len(scores))[:, None], np.lexsort((ids, -scores))[:, :k]
+    return scores[best], ids[best]
+
+
 def _edges(count: int, parts: int) -> np.ndarray:
     return np.arange(parts + 1) * count // parts

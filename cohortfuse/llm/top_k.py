@@ -1,29 +1,36 @@
 """Exact top-k search by inner product, with one KD-tree per shard.
 
-Vectors are dealt into shards by their ids, so shards are even however many vectors are alike. Each query first
-searches one shard. Its kth score there travels with it to all other shards, where it prunes the traversal and keeps
-hopeless candidates out of the final shuffle. Queries go to the shards in blocks: neither side is broadcast.
+Vectors are dealt into shards by their ids, so shards are even however many vectors are alike. They are searched in
+waves, each many times as large as all before it. A query's kth score so far travels with it into the next wave and
+from tree to tree within a task. It prunes the traversal, and keeps hopeless candidates out of the shuffle: as shards
+are random, a query gains about as many in every wave, so their number grows only with the logarithm of the table.
+
+A task gets a forest of several trees and a block of queries, both of bounded size. Neither side is broadcast.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.llm.arrays import as_matrix
-from cohortfuse.llm.kd_tree import NO_SCORE, KDTree, build_tree, search_tree
+from cohortfuse.llm.kd_tree import NO_SCORE, KDTree, build_tree, search_forest
 from cohortfuse.llm.tasks import column
 from cohortfuse.runtime import checkpoint
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 4096
 LEAF_ROWS = 256
+# A forest holds about so many components at most (32 MB), and so does a block of queries.
+TASK_VALUES = 1 << 22
+_WAVE_GROWTH = 16
 
 _USABLE = """id IS NOT NULL AND size(vector) > 0
     AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18"""
+_RANK = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id)"
 _MATCHES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
@@ -43,34 +50,46 @@ def top_inner_products(
     shard_rows: int = SHARD_ROWS,
     query_rows: int = QUERY_ROWS,
     leaf_rows: int = LEAF_ROWS,
+    task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, id and ``score``.
 
     Both tables have an id and a vector of integers (see ``quantised``). Ties go to the smaller id. With ``skip_own``
     a query does not find the vector that has its id. Only vectors of equal length are compared. Rows take no part if
     they have no id, or if the vector is null, empty, holds a null, or has a squared length of 9.2e18 or more, beyond
-    which scores overflow. A repeated id counts once, with the least of its vectors. The three sizes bear on speed
-    and memory only.
+    which scores overflow. A repeated id counts once, with the least of its vectors. The four sizes bear on speed
+    and memory only; ``query_rows`` queries traverse a tree together.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     vectors, queries = (_usable(rows, vec_id, embedding) for rows in (vectors, queries))
-    shards, query_count = math.ceil(vectors.count() / shard_rows) or 1, queries.count()
+    sizes = "greatest(count(*), 1)", "coalesce(max(size(vector)), 1)"
+    (count, width), (query_count, query_width) = (rows.selectExpr(*sizes).first() for rows in (vectors, queries))
+    shards = math.ceil(count / min(shard_rows, math.ceil(task_values / width)))
     sharded = vectors.groupBy(F.expr("size(vector) AS width"), F.expr(f"pmod(xxhash64(id), {shards}) AS shard"))
     tree_schema = "width int, shard long, " + ", ".join(f"{name} array<long>" for name in KDTree._fields)
     trees = checkpoint(sharded.applyInArrow(lambda key, shard: _tree_row(key, shard, leaf_rows), tree_schema))
-    search = partial(_search_shards, trees, k, skip_own)
 
-    queries = queries.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS first_shard")
-    openers = queries.selectExpr("*", "first_shard AS shard", "CAST(NULL AS long) AS kth_score")
-    matches = checkpoint(search(openers, blocks=math.ceil(query_count / shards / query_rows) or 1))
-    if shards > 1:
-        kth = matches.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL)")).toDF("id", "kth_score")
-        visitors = queries.join(kth, "id", "left").selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-        further = search(visitors.where("shard != first_shard"), blocks=math.ceil(query_count / query_rows) or 1)
-        matches = matches.union(further)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return matches.select("query_id", rank.alias("rank"), F.col("id").alias(vec_id), "score").where(f"rank <= {k}")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    least_blocks = math.ceil(query_count * query_width / task_values)
+    matches = queries.limit(0).selectExpr("id AS query_id", "id", "0L AS score", "0 AS rank")
+    for wave in _waves(shards):
+        # Both sides are cut as finely as memory demands, and beyond that only to give every core some work.
+        forests = min(len(wave), max(cores, math.ceil(count * width * len(wave) / shards / task_values)))
+        blocks = max(least_blocks, min(cores // forests, query_count // query_rows))
+        kth = matches.where(f"rank = {k}").selectExpr("query_id AS id", "score AS kth_score")
+        in_wave = trees.where(F.col("shard").between(wave[0], wave[-1]))
+        found = _search(in_wave, forests, queries.join(kth, "id", "left"), blocks, k, skip_own, query_rows)
+        ranked = matches.drop("rank").union(found).selectExpr("*", f"{_RANK} AS rank")
+        matches = checkpoint(ranked.where(f"rank <= {k}"))
+    return matches.select("query_id", "rank", F.col("id").alias(vec_id), "score")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    first, end = 0, 1
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * _WAVE_GROWTH
 
 
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -86,22 +105,32 @@ def _tree_row(key: tuple, shard: pa.Table, leaf_rows: int) -> pa.Table:
     return pa.table(parts, ["width", "shard", *KDTree._fields])
 
 
-def _search_shards(trees: DataFrame, k: int, skip_own: bool, visits: DataFrame, blocks: int) -> DataFrame:
-    """Search each query's ``shard``, in one group per shard and block of queries."""
+def _tree_of(row: pa.Table) -> KDTree:
+    ids, *matrices = (row[name][0].values.to_numpy() for name in KDTree._fields)
+    return KDTree(ids, *(matrix.reshape(-1, row["width"][0].as_py()) for matrix in matrices))
 
-    def search(packed: pa.Table, queries: pa.Table) -> pa.Table:
-        if not len(packed) or not len(queries):
-            return _MATCHES.empty_table()
-        ids, *matrices = (packed[name][0].values.to_numpy() for name in KDTree._fields)
-        tree = KDTree(ids, *(matrix.reshape(-1, packed["width"][0].as_py()) for matrix in matrices))
-        query_ids, floors = queries["id"].to_numpy(), queries["kth_score"].fill_null(NO_SCORE).to_numpy()
-        scores, found, _ = search_tree(tree, as_matrix(queries["vector"]), floors, k, query_ids if skip_own else None)
-        filled = np.nonzero(scores != NO_SCORE)
-        return pa.table([query_ids[filled[0]], found[filled], scores[filled]], schema=_MATCHES)
 
-    copies = trees.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-    visits = visits.selectExpr(
-        "size(vector) AS width", "shard", f"pmod(xxhash64(id, 1), {blocks}) AS block", "id", "vector", "kth_score"
+def _search(
+    trees: DataFrame, forests: int, queries: DataFrame, blocks: int, k: int, skip_own: bool, query_rows: int
+) -> DataFrame:
+    """Each query's ``k`` best matches of at least its ``kth_score`` in each forest."""
+
+    def search(forest: pa.Table, block: pa.Table) -> pa.Table:
+        unpacked, matches = [_tree_of(forest.slice(row, 1)) for row in range(len(forest))], [_MATCHES.empty_table()]
+        for part in (block.slice(first, query_rows) for first in range(0, len(block), query_rows)):
+            ids, floors = part["id"].to_numpy(), part["kth_score"].fill_null(NO_SCORE).to_numpy()
+            scores, found = search_forest(unpacked, as_matrix(part["vector"]), floors, k, ids if skip_own else None)
+            filled = np.nonzero(scores != NO_SCORE)
+            matches.append(pa.table([ids[filled[0]], found[filled], scores[filled]], schema=_MATCHES))
+        return pa.concat_tables(matches)
+
+    # Each pair of a forest and a block has a task of its own. Hashing would put several of these heavy groups in one.
+    tasks = forests * blocks
+    first_task = f"int(shard % {forests}) * {blocks}"
+    copies = trees.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {blocks - 1})) AS task")
+    visits = queries.selectExpr(
+        *("size(vector) AS width", "id", "vector", "kth_score"),
+        f"explode(sequence(int(pmod(xxhash64(id, 1), {blocks})), {tasks - 1}, {blocks})) AS task",
     )
-    keys = ["width", "shard", "block"]
-    return copies.groupBy(keys).cogroup(visits.groupBy(keys)).applyInArrow(search, "query_id long, id long, score long")
+    copies, visits = (side.repartitionById(tasks, "task").groupBy("task", "width") for side in (copies, visits))
+    return copies.cogroup(visits).applyInArrow(search, "query_id long, id long, score long")

@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from cohortfuse.llm.kd_tree import NO_SCORE, build_tree, search_tree
+from cohortfuse.llm.kd_tree import NO_SCORE, build_tree, search_forest, search_tree
 from cohortfuse.llm.top_k import quantised, top_inner_products
 from tests.llm.made_up import table
 
@@ -45,11 +46,20 @@ def test_boxes_prune_and_a_known_kth_score_prunes_more():
     assert aided < unaided < 50 * 256 / 20
 
 
-def test_many_shards_and_query_blocks_equal_brute_force(spark):
+def test_a_forest_finds_what_one_tree_of_all_its_points_finds():
+    generator = np.random.default_rng(2)
+    ids, points, floors = generator.permutation(300), generator.integers(-2, 3, (300, 3)), np.full(300, NO_SCORE)
+    forest = [build_tree(ids[part], points[part], 4) for part in np.split(np.arange(300), [2, 3, 100, 200])]
+    *expected, _ = search_tree(build_tree(ids, points, 4), points, floors, 5, ids)
+    assert np.array_equal(search_forest(forest, points, floors, 5, ids), expected)
+
+
+@pytest.mark.parametrize(("shard_rows", "task_values"), [(70, 350), (15, 150), (5, 10_000)])
+def test_many_shards_and_query_blocks_equal_brute_force(spark, shard_rows, task_values):
     vectors = np.random.default_rng(1).integers(-4, 5, (600, 5))
     vectors[::3] = 4
     rows = list(enumerate(vectors.tolist()))
-    sizes = {"shard_rows": 70, "query_rows": 25, "leaf_rows": 8}
+    sizes = {"shard_rows": shard_rows, "query_rows": 25, "leaf_rows": 8, "task_values": task_values}
     found = top_inner_products(integer_vectors(spark, rows), integer_vectors(spark, rows[::7]), 5, True, **sizes)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, rows[::7], 5)
 
