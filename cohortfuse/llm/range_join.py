@@ -4,8 +4,12 @@ On the unit sphere a least cosine is a greatest distance, the radius. Pivots cut
 vector is at home in the cell of its nearest pivot, and is copied as a guest to the cells that the triangle inequality
 cannot put out of its reach. Cells are then joined independently (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
 
+Two cells can meet in two ways. Either one sends the other all that lies within the radius of their border, or they
+meet *halfway*: both send what lies within half the radius, and a pair counts on the side where its midpoint is. The
+first makes fewer copies if most vectors are near most borders, the second if there are many cells in many dimensions.
+
 The join is exact on any data. How much it prunes depends on the data: vectors that fill many dimensions evenly are
-near every border, and then the work approaches that of comparing all pairs in blocks.
+near many borders, and with few cells the work approaches that of comparing all pairs in blocks.
 """
 
 import math
@@ -30,8 +34,9 @@ CELL_ROWS = 2048
 MAX_PIVOTS = 16_384
 _MAX_PIVOT_VALUES = 1 << 22
 _DISTANCES_AT_ONCE = 1 << 20
-# Added to the radius when guests are chosen, so that rounding cannot hide a pair.
-_SLACK = 1e-6
+# Directions are rounded to multiples of this. Their products with pivots are then exact in whatever order they are
+# summed, so all tasks agree on where a midpoint lies. Links are judged by the vectors as they were given.
+_GRID = 2.0**-25
 
 _USABLE = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"""
@@ -67,7 +72,9 @@ def embedding_duplicates(
         .groupBy("copy", "space", "vector")
         .agg(F.expr("min(id) AS id"), F.expr("count(*) AS weight"))
     )
-    found = checkpoint(_join_cells(_place_in_cells(points, threshold, cell_rows), threshold, cell_rows))
+    radius = math.sqrt(max(2 - 2 * threshold, 0))
+    layouts = _draw_layouts(points, radius, cell_rows)
+    found = checkpoint(_join_cells(_place_in_cells(points, layouts, radius), layouts, threshold, cell_rows))
     partners = found.groupBy("id").agg(F.expr("sum(partners) AS partners"))
     components = smallest_reachable(found.where("id != root").selectExpr("id AS a", "root AS b"))
     linked = (
@@ -85,61 +92,88 @@ def embedding_duplicates(
     )
 
 
-def cells_in_reach(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def cells_in_reach(
+    points: np.ndarray, pivots: np.ndarray, radius: float, halfway: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """For unit vectors, each one's home cell and a mask of the cells that it must be sent to.
 
-    A partner in cell j is no nearer to the home pivot than to pivot j. By the triangle inequality it is then at least
-    half the difference of the two pivots' distances away, and, as the space is Euclidean, no nearer than the plane
-    halfway between the pivots. Of two cells only one sends guests to the other, so that no pair is found twice.
+    A partner in cell j, or with ``halfway`` a midpoint on its side, is no nearer to the home pivot than to pivot j. By
+    the triangle inequality it is then at least half the difference of the two pivots' distances away, and, as the
+    space is Euclidean, no nearer than the plane between the pivots.
     """
     cosines = points @ pivots.T
     home = cosines.argmax(axis=1)
     nearest = cosines.max(axis=1, keepdims=True)
-    reach = radius + _SLACK
+    # More than rounding to the grid can change a distance, so that it cannot hide a pair.
+    slack = 4 * math.sqrt(_GRID * math.sqrt(points.shape[1]))
+    reach = (radius / 2 if halfway else radius) + slack
     near_border = _distance(cosines) - _distance(nearest) <= 2 * reach
-    near_border &= nearest - cosines <= reach * (_distance(pivots[home] @ pivots.T) + _SLACK)
+    near_border &= nearest - cosines <= reach * (_distance(pivots[home] @ pivots.T) + slack)
     own, other = home[:, None], np.arange(len(pivots))
-    is_sender = ((own + other) % 2 == 1) == (own < other)
+    is_sender = halfway or ((own + other) % 2 == 1) == (own < other)
     return home, (near_border & is_sender) | (own == other)
 
 
-def _place_in_cells(points: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
-    """Pivots are a uniform draw from all points, so each space gets cells in proportion to its size."""
+def halfway_is_cheaper(pivots: np.ndarray, radius: float) -> bool:
+    """Whether meeting halfway makes fewer copies. Pivots are random points, so some stand in for the others."""
+    trial, rest = np.split(pivots, [min(len(pivots) // 4, _DISTANCES_AT_ONCE // len(pivots))])
+    one_way, halfway = (cells_in_reach(trial, rest, radius, way)[1].sum() for way in (False, True))
+    return bool(halfway < one_way)
+
+
+def _draw_layouts(points: DataFrame, radius: float, cell_rows: int) -> Broadcast:
+    """Each space's pivots, and whether its cells meet halfway.
+
+    Pivots are a uniform draw from all points, so each space gets cells in proportion to its size.
+    """
     count, longest = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     wanted = min(count // cell_rows, MAX_PIVOTS, _MAX_PIVOT_VALUES // longest)
     drawn = points.where(f"pmod(xxhash64(copy), {max(count, 1)}) < {2 * wanted}").orderBy("copy").limit(wanted)
     spaces = _by_space(drawn.select("space", "vector").toArrow().combine_chunks())
-    pivots = points.sparkSession.sparkContext.broadcast({name: _directions(part) for name, part in spaces})
+    pivots = {space: _directions(part) for space, part in spaces}
+    layouts = {space: (own, halfway_is_cheaper(own, radius)) for space, own in pivots.items()}
+    return points.sparkSession.sparkContext.broadcast(layouts)
+
+
+def _place_in_cells(points: DataFrame, layouts: Broadcast, radius: float) -> DataFrame:
     schema = points.drop("copy").selectExpr("*", "0L AS home_cell", "CAST(NULL AS array<long>) AS cells").schema
-    placed = points.drop("copy").mapInArrow(partial(_assign, pivots, math.sqrt(max(2 - 2 * threshold, 0))), schema)
+    cell = "concat(pivot, ':', space) AS cell"
     return (
-        checkpoint(placed)
+        checkpoint(points.drop("copy").mapInArrow(partial(_assign, layouts, radius), schema))
         .selectExpr("*", "explode(cells) AS pivot")
-        .selectExpr("concat(pivot, ':', space) AS cell", "pivot = home_cell AS home", "id", "weight", "vector")
+        .selectExpr(cell, "pivot = home_cell AS home", "home_cell", "id", "weight", "vector")
     )
 
 
-def _assign(pivots: Broadcast, radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign(layouts: Broadcast, radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for space, points in _by_space(pa.table(batch)):
             # A space that drew no pivot is a single cell, for which any pivot will do.
-            own = pivots.value[space] if space in pivots.value else _directions(points[:1])
-            for part in points.to_batches(_DISTANCES_AT_ONCE // max(own.shape) + 1):
-                home, visited = cells_in_reach(_directions(part), own, radius)
+            pivots, halfway = layouts.value.get(space) or (_directions(points[:1]), False)
+            for part in points.to_batches(_DISTANCES_AT_ONCE // max(pivots.shape) + 1):
+                home, visited = cells_in_reach(_directions(part), pivots, radius, halfway)
                 cells = as_lists(np.nonzero(visited)[1], bounds_of(visited.sum(axis=1)))
                 yield part.append_column("home_cell", pa.array(home)).append_column("cells", cells)
 
 
-def _join_cells(members: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+def _join_cells(members: DataFrame, layouts: Broadcast, threshold: float, cell_rows: int) -> DataFrame:
     """For each tile and each point that has partners in it, their weight and a ``root`` that stands for them all."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_inner", "descending"), ("id", "ascending")])
-        ids, scaled = tile["id"].to_numpy(), _scaled(tile)
+        ids, homes, scaled = tile["id"].to_numpy(), tile["home_cell"].to_numpy(), _scaled(tile)
         squares = np.einsum("ij,ij->i", scaled, scaled)
+        cell, space = tile["tile"][0]["cell"].as_py().split(":", 1)
+        pivots, halfway = layouts.value.get(space, (None, False))
+        directions = _directions(tile) if halfway else None
 
         def are_close(rows: slice, columns: slice) -> np.ndarray:
-            return scaled[rows] @ scaled[columns].T / np.sqrt(np.outer(squares[rows], squares[columns])) >= threshold
+            close = scaled[rows] @ scaled[columns].T / np.sqrt(np.outer(squares[rows], squares[columns])) >= threshold
+            if halfway:
+                met = np.flatnonzero(close.any(axis=0))
+                others = met + columns.start
+                close[:, met] &= _count_here(directions[rows], directions[others], homes[others], int(cell), pivots)
+            return close
 
         inner, diagonal = tile["is_inner"].to_numpy().sum(), tile["tile"][0]["diagonal"].as_py()
         label, partners = link_tile(tile["weight"].to_numpy(), inner, diagonal, are_close)
@@ -149,6 +183,14 @@ def _join_cells(members: DataFrame, threshold: float, cell_rows: int) -> DataFra
     return tiles.groupBy("tile").applyInArrow(join_tile, "id long, partners long, root long")
 
 
+def _count_here(hosts: np.ndarray, others: np.ndarray, homes: np.ndarray, cell: int, pivots: np.ndarray) -> np.ndarray:
+    """Whether a pair's midpoint is nearer to this cell's pivot than to the other's home. Ties go to the lower cell."""
+    distinct, index = np.unique(homes, return_inverse=True)
+    inwards = pivots[cell] - pivots[distinct]
+    lean = (hosts @ inwards.T)[:, index] + np.einsum("ij,ij->i", others, inwards[index])
+    return np.where(cell <= homes, lean >= 0, lean > 0)
+
+
 def _by_space(points: pa.Table) -> Iterator[tuple[str, pa.Table]]:
     numbered = pa.table({"space": points["space"], "row": np.arange(len(points))})
     for space, rows in zip(*numbered.group_by("space", use_threads=False).aggregate([("row", "list")]).columns):
@@ -163,7 +205,7 @@ def _scaled(points: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _directions(points: pa.Table | pa.RecordBatch) -> np.ndarray:
     scaled = _scaled(points)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return np.rint(scaled / np.linalg.norm(scaled, axis=1, keepdims=True) / _GRID) * _GRID
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

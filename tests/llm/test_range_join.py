@@ -1,11 +1,13 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortfuse.llm.range_join import cells_in_reach, embedding_duplicates
+from cohortfuse.llm import range_join
+from cohortfuse.llm.range_join import cells_in_reach, embedding_duplicates, halfway_is_cheaper
 from tests.llm.made_up import components_of, table
 
 
@@ -17,6 +19,12 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+@pytest.fixture(params=[False, True], ids=["one_way", "halfway"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(range_join, "halfway_is_cheaper", lambda *_: request.param)
+
+
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.99), (24, 0.93)])
 def test_links_and_components_equal_brute_force(spark, width, threshold):
     generator = np.random.default_rng(width)
@@ -39,6 +47,23 @@ def test_vectors_go_to_few_cells_where_the_data_allow_it():
     assert 1 < visited.sum(axis=1).mean() < 2
 
 
+def test_many_cells_in_many_dimensions_meet_halfway():
+    points = unit(np.random.default_rng(0).normal(size=(4200, 64)))
+    pivots, radius = points[200:], math.sqrt(2 - 2 * 0.93)
+    one_way, halfway = (cells_in_reach(points[:200], pivots, radius, way)[1].sum() for way in (False, True))
+    assert halfway < one_way / 3
+    assert halfway_is_cheaper(pivots, radius)
+    assert not any(halfway_is_cheaper(few, radius) for few in (pivots[:1], unit(pivots[0] + 0.05 * pivots)))
+
+
+@pytest.mark.usefixtures("either_way")
+def test_pairs_that_mirror_each_other_in_a_border_count_once(spark):
+    lattice = np.array([vector for vector in product(range(-2, 3), repeat=3) if any(vector)], float)
+    rows = [(number, vector, 0) for number, vector in enumerate(lattice.tolist())]
+    found = embedding_duplicates(embeddings(spark, rows), 0.85, cell_rows=2).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == ((unit(lattice) @ unit(lattice).T >= 0.85).sum(axis=1) - 1).tolist()
+
+
 def test_odd_vectors_have_defined_results(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + number, vector, 0) for number, vector in enumerate(loners)]
