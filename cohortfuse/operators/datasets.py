@@ -11,7 +11,7 @@ from cohortfuse.functions.sql import array_of, named, quoted
 from cohortfuse.functions.values import is_missing, missing_to_null, numeric
 from cohortfuse.operators.basics import drop_columns, union_all
 from cohortfuse.operators.records import Stores, count_filled, current_records, record_id, version
-from cohortfuse.operators.skew import left_join_repeats
+from cohortfuse.operators.skew import left_join_repeats, with_place
 from cohortfuse.schemas import (
     BOOKKEEPING_COLUMNS,
     LABEL_COLUMN,
@@ -77,10 +77,11 @@ def select_dataset(stores: Stores, data_type: str, current_only: bool = False) -
         return views["genomic"]
     if data_type == "genomic-clinical":
         return left_join_repeats(views["clinical"], views["genomic"], "case_id")
-    clinical = views["clinical"].selectExpr("case_id AS clinical_case_id", "*")
-    paired = left_join_repeats(views["genomic"], clinical, "case_id")
-    joined = left_join_repeats(paired, views["imaging"], "case_id", eligible="clinical_case_id IS NOT NULL")
-    return joined.selectExpr("case_id", "clinical_case_id", "* EXCEPT (case_id, clinical_case_id)")
+    clinical = with_place(views["clinical"], "_clinical_row").selectExpr("case_id AS clinical_case_id", "*")
+    paired = left_join_repeats(with_place(views["genomic"], "_genomic_row"), clinical, "case_id")
+    places = "_genomic_row, _clinical_row"
+    joined = left_join_repeats(paired, views["imaging"], "case_id", "clinical_case_id IS NOT NULL", spread_by=places)
+    return joined.selectExpr("case_id", "clinical_case_id", f"* EXCEPT (case_id, clinical_case_id, {places})")
 
 
 def _partners(modality: str) -> str:

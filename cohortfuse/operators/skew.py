@@ -91,34 +91,53 @@ def attach_facts(
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def with_place(scanned: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a scanned table. The place tells exact copies apart, and is the same if a task is retried."""
+    return scanned.withColumn(name, F.monotonically_increasing_id())
+
+
 def left_join_repeats(
-    left: DataFrame, right: DataFrame, key: str, eligible: str = "true", rows_per_part: int = 1000
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    eligible: str = "true",
+    rows_per_part: int = 1000,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """A left join whose right side, a scanned table, may repeat a key very often.
+    """A left join of scanned tables in which either side, or both, may repeat a key very often.
 
-    Adaptive execution splits only the left side of a left join. So the most frequent right keys are dealt
-    into parts here, and their left rows are copied to each part; all other keys join as usual. Rows are dealt
-    by their place in the scan, which spreads exact copies too and is the same when a task is retried.
-    Left rows that are not ``eligible`` stay without a partner.
+    The rows of the most frequent keys are dealt into parts on each side, and each part is copied to meet every part
+    of the other side; all other keys join as usual. Rows are dealt by their place in the scan. A left side that is
+    no scan needs ``spread_by``: expressions that tell its rows apart, such as places that it has kept.
+    Left rows that are not ``eligible``, or whose key is null, stay without a partner and are spread all the same.
     """
-    frequent = F.broadcast(
-        right.groupBy(key)
-        .count()
-        .where(f"count > {rows_per_part}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(key, f"least(ceil(count / {rows_per_part}), {SALTS}) AS _parts")
-    )
-    dealt = (
-        right.withColumn("_place", F.monotonically_increasing_id())
-        .join(frequent, key, "left")
-        .selectExpr("* EXCEPT (_parts)", "pmod(xxhash64(_place), coalesce(_parts, 1)) AS _part")
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
+    left_parts, right_parts = (
+        f"least(greatest(ceil(count_if({side}) / {rows_per_part}), 1), {SALTS})" for side in ("is_left", "NOT is_left")
     )
-    copied = left.join(frequent, key, "left").selectExpr(
-        "*", f"explode(IF({eligible}, sequence(0L, coalesce(_parts, 1) - 1), array(-1L))) AS _part"
+    frequent = checkpoint(
+        sides.groupBy(F.col(key).alias("_frequent"))
+        .agg(F.expr(f"{left_parts} AS _left_parts"), F.expr(f"{right_parts} AS _right_parts"))
+        .where("_left_parts * _right_parts > 1")
+        .orderBy(F.expr("_left_parts * _right_parts").desc(), "_frequent")
+        .limit(MAX_SALTED_KEYS)
     )
+    if eligible == "true" and frequent.isEmpty():
+        return left.join(right, key, "left")
+
+    def deal(rows: DataFrame, side: str, by: str, other: str, may_match: str) -> DataFrame:
+        every_part = f"sequence(0L, coalesce(_{other}_parts, 1) - 1)"
+        return rows.join(F.broadcast(frequent), F.expr(f"{key} <=> _frequent"), "left").selectExpr(
+            "* EXCEPT (_frequent, _left_parts)",
+            f"pmod(xxhash64({by}), coalesce(_{side}_parts, 1)) AS _{side}_part",
+            f"explode(IF({may_match}, {every_part}, array(-1L))) AS _{other}_part",
+        )
+
+    left = left if spread_by else with_place(left, "_left_place")
+    left = deal(left, "left", spread_by or "_left_place", "right", f"{key} IS NOT NULL AND ({eligible})")
+    right = deal(with_place(right.dropna(subset=key), "_place"), "right", "_place", "left", "true").drop("_right_parts")
     return (
-        copied.join(dealt, [key, "_part"], "left")
-        .where("_place IS NOT NULL OR _parts IS NULL OR _part = -1")
-        .drop("_part", "_parts", "_place")
+        left.join(right, [key, "_left_part", "_right_part"], "left")
+        .where("_place IS NOT NULL OR coalesce(_right_parts, 1) = 1 OR _right_part = -1")
+        .drop("_left_part", "_right_part", "_right_parts", "_left_place", "_place")
     )

@@ -69,6 +69,18 @@ def test_left_join_spreads_exact_copies_on_the_right(spark, skewed, rows_per_par
     assert _largest_share_of_hot_key(joined) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("partners", [0, 1, 90])
+@pytest.mark.parametrize("spread_by", [None, "id"])
+def test_left_join_spreads_a_hot_key_on_the_left(spark, skewed, partners, spread_by):
+    left = skewed.selectExpr("nullif(key, '7') AS key", "id" if spread_by else "0 AS id", "value > 0 AS eligible")
+    keys = ["hot"] * partners + ["3", "3", "absent"] + [None] * 90
+    right = small_table(spark, [(key, number) for number, key in enumerate(keys)], "key string, number int")
+    joined = left_join_repeats(left, right, "key", "eligible", 40, spread_by)
+    assert_same_rows(joined, left.join(right, (left.key == right.key) & left.eligible, "left").drop(right.key))
+    assert _largest_share_of_hot_key(joined) < 0.4
+
+
 @given(st.lists(st.tuples(st.integers(0, 24), st.integers(0, 24)), max_size=30))
 def test_labels_are_the_least_connected_node(edges):
     expected = list(range(25))
