@@ -84,17 +84,29 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """The rows, unchanged, of the documents that ``near_duplicates`` keeps, given the same settings.
+def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One row, unchanged, of each group that ``near_duplicates`` finds with these settings: that of the smallest id.
 
-    Documents go by their ids, so all rows that repeat a kept id stay.
+    Ids may be repeated or missing. Rows that are equal in id and text count as one, and different texts under one id
+    are judged each on its own. A row without an id stays only if no row of its group has one.
     """
-    verdicts = near_duplicates(documents, doc_id=doc_id, **settings).toDF("id", "n_shingles", "component_id", "kept")
-    dropped = verdicts.where("NOT kept").selectExpr("id", "true AS dropped").distinct()
-    rows = documents.select(column(doc_id).cast("long").alias("id"), F.struct("*").alias("row"))
+    rows = documents.select(column(doc_id).cast("long"), column(text), F.struct("*")).toDF("id", "text", "row")
+    if not rows.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
+        return _drop_by_content(rows, settings)
+    dropped = near_duplicates(rows, doc_id="id", **settings).where("NOT kept").selectExpr("id", "true AS dropped")
     return attach_facts(rows, dropped, "id", spread_by="id", how="left").where("dropped IS NULL").select("row.*")
 
 
+def _drop_by_content(rows: DataFrame, settings: dict) -> DataFrame:
+    """Where ids do not tell rows apart, a hash of id and text does. That costs one shuffle of the distinct rows."""
+    named = rows.withColumn("name", F.xxhash64("id", "text"))
+    components = near_duplicates(named, doc_id="name", **settings).select("name", "component_id").distinct()
+    members = named.select("name", "id").distinct().join(components, "name")
+    firsts = members.groupBy("component_id").agg(F.expr("min_by(name, struct(id IS NULL, id, name)) AS name"))
+    distinct = named.groupBy("name").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    return distinct.join(firsts.hint("merge"), "name").select("row.*")
+
+
 class _ChosenPathJoin:
     """Steps 2 to 4. A *member* is a row of ``node``, ``id`` and ``n_shingles``."""
 

@@ -89,6 +89,18 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == given.columns
 
 
+def test_one_row_of_each_group_stays_where_ids_are_repeated_or_missing(spark):
+    firsts = [(1, prose(100, 1)), (2, prose(100, 2)), (3, prose(100, 3)), (4, prose(100, 4)), (6, None), (7, None)]
+    firsts.append((None, prose(100, 5)))
+    copy_beside_an_original = [(2, prose(99, 1))]
+    copies_of_two_groups = [(5, prose(99, 3)), (5, prose(99, 4))]
+    rows = firsts + firsts[3:] + copy_beside_an_original + copies_of_two_groups + [(None, prose(98, 1))]
+    given = documents(spark, rows).selectExpr("*", "map('cannot', 'be sorted') AS name")
+    kept = drop_near_duplicates(given)
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(firsts)
+    assert kept.columns == given.columns
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     found = near_duplicates(documents(spark, []))
     assert (found.columns, found.collect()) == (["doc_id", "n_shingles", "component_id", "kept"], [])
