@@ -57,8 +57,9 @@ def embedding_duplicates(
 
     Only vectors of equal length are compared, and if ``within`` names a column, only those that are equal and not
     null in it. Vectors that are null, empty, zero or hold a null or non-finite component link with nothing; nor do
-    rows without an id, which are kept. Repeated rows are linked with each other like any other copies. Copies are
-    joined as one vector with a weight, and ``cell_rows``, the aim for a cell's size, does not change the result.
+    rows without an id, which are kept. Repeated rows are linked with each other like any other copies. Different
+    vectors under one id count their own links, and may connect their components through it. Copies are joined as one
+    vector with a weight, and ``cell_rows``, the aim for a cell's size, does not change the result.
     """
     label = column(within).cast("string") if within else F.lit("")
     rows = (
@@ -71,15 +72,16 @@ def embedding_duplicates(
         rows.where("space IS NOT NULL")
         .groupBy("copy", "space", "vector")
         .agg(F.expr("min(id) AS id"), F.expr("count(*) AS weight"))
+        .withColumn("variant", F.xxhash64("copy"))
     )
     radius = math.sqrt(max(2 - 2 * threshold, 0))
     layouts = _draw_layouts(points, radius, cell_rows)
     found = checkpoint(_join_cells(_place_in_cells(points, layouts, radius), layouts, threshold, cell_rows))
-    partners = found.groupBy("id").agg(F.expr("sum(partners) AS partners"))
+    partners = found.groupBy("id", "variant").agg(F.expr("sum(partners) AS partners"))
     components = smallest_reachable(found.where("id != root").selectExpr("id AS a", "root AS b"))
     linked = (
-        points.select("id", "copy", "weight")
-        .join(partners, "id", "left")
+        points.select("id", "variant", "copy", "weight")
+        .join(partners, ["id", "variant"], "left")
         .join(components, "id", "left")
         .selectExpr("copy", "weight - 1 + coalesce(partners, 0) AS links", "coalesce(component, id) AS component")
         .where("links > 0")
@@ -141,7 +143,7 @@ def _place_in_cells(points: DataFrame, layouts: Broadcast, radius: float) -> Dat
     return (
         checkpoint(points.drop("copy").mapInArrow(partial(_assign, layouts, radius), schema))
         .selectExpr("*", "explode(cells) AS pivot")
-        .selectExpr(cell, "pivot = home_cell AS home", "home_cell", "id", "weight", "vector")
+        .selectExpr(cell, "pivot = home_cell AS home", "home_cell", "id", "variant", "weight", "vector")
     )
 
 
@@ -177,10 +179,11 @@ def _join_cells(members: DataFrame, layouts: Broadcast, threshold: float, cell_r
 
         inner, diagonal = tile["is_inner"].to_numpy().sum(), tile["tile"][0]["diagonal"].as_py()
         label, partners = link_tile(tile["weight"].to_numpy(), inner, diagonal, are_close)
-        return pa.table({"id": ids, "partners": partners, "root": ids[label]}).filter(partners > 0)
+        found = pa.table({"id": ids, "variant": tile["variant"], "partners": partners, "root": ids[label]})
+        return found.filter(partners > 0)
 
     tiles = deal_into_tiles(members, "cell", capacity=2 * cell_rows)
-    return tiles.groupBy("tile").applyInArrow(join_tile, "id long, partners long, root long")
+    return tiles.groupBy("tile").applyInArrow(join_tile, "id long, variant long, partners long, root long")
 
 
 def _count_here(hosts: np.ndarray, others: np.ndarray, homes: np.ndarray, cell: int, pivots: np.ndarray) -> np.ndarray:

@@ -74,6 +74,13 @@ def test_odd_vectors_have_defined_results(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_different_vectors_under_one_id_count_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0)]
+    rows += [(9, [1.0, 0.2], 0), (9, [0.0, 1.0], 0), (9, [-1.0, 0.0], 0)]
+    found = embedding_duplicates(embeddings(spark, rows), 0.93).where("vec_id = 9").collect()
+    assert sorted((row.n_links, row.kept) for row in found) == [(0, True), (1, False), (2, False)]
+
+
 def test_a_cosine_of_just_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 1), (3, [4.0, -3.0000001], 2)]
     found = embedding_duplicates(embeddings(spark, rows), 0.8).orderBy("vec_id").collect()
