@@ -34,6 +34,8 @@ BLOCK_TOKENS = 1 << 20
 # A file's ids stay in memory until they have all been counted: 32 MB.
 FILE_TOKENS = 1 << 23
 _BLOCKS_PER_TASK = 16
+# The bounds between tasks hold so much text beside the id, so that they can also fall within the rows of a hot id.
+_RANGE_BOUND_CHARS = 64
 
 _MAGIC = b"TOKRANS1"
 _SECTION, _SECTION_SIZE = "<QI", 12
@@ -70,7 +72,8 @@ def write_token_files(
             yield _write_file(data, attempt_file_name(number, ".rans"), content, block_tokens)
 
     texts = documents.select(column(doc_id).cast("long").alias("doc_id"), text_column(text).alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = texts.repartitionByRange("doc_id", F.substring("text", 1, _RANGE_BOUND_CHARS))
+    in_order = ranged.sortWithinPartitions("doc_id", "text")
     blocks = checkpoint(in_order.mapInArrow(write_partition, _CHECKPOINT_SCHEMA))
     placed = running_total(blocks, [], ["part", "file", "offset"], "part", "n_tokens", "end")
     placed.selectExpr("* EXCEPT (part, end)", "end - n_tokens AS start").write.parquet(f"{folder}/checkpoints")

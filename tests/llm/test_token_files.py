@@ -45,6 +45,16 @@ def test_odd_rows_come_back_in_id_order_from_many_files_and_blocks(spark, word_f
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in some] == wanted
 
 
+def test_the_rows_of_a_hot_id_are_written_by_many_tasks_and_stay_in_order(spark, word_file, word_library, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "tokens")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [prose(30, seed) for seed in range(200)]
+    write_token_files(documents(session, [(7, text) for text in texts]), folder, word_file, end_id=1)
+    assert len(list(tmp_path.glob("tokens/data/*.rans"))) > 4
+    expected = [[*word_library.encode(text, add_special_tokens=False).ids, 1] for text in sorted(texts)]
+    assert [row.ids for row in read_token_files(spark, folder).orderBy("start").collect()] == expected
+
+
 def test_leftovers_of_lost_tasks_are_ignored_and_damage_is_noticed(spark, word_file, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, [(1, prose(500, 1))]), folder, word_file, end_id=1)
