@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return rows like those they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from cohortfuse.llm.pieces import encode_and_decode
 from cohortfuse.llm.quality import fit_quality, select_quality
 from cohortfuse.llm.queries import PIECE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_file
 from cohortfuse.llm.toxicity import drop_toxic, fit_toxicity
-from cohortfuse.runtime import new_folder
+from cohortfuse.runtime import build_session, new_folder
 from cohortfuse.sources import files
 from cohortfuse.sources.tables import read_table
 
@@ -72,3 +75,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             files.publish(spark, table, stage(spark, docs, sf_dir).write.mode("append").parquet)
         docs = spark.read.parquet(table)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
