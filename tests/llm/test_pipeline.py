@@ -45,6 +45,13 @@ def test_a_second_run_skips_finished_stages(spark, sample_tables, output, monkey
     assert corpus_pipeline.run(spark, sample_tables, str(output)).count() == len(rows_of(output / "mixing"))
 
 
+def test_the_command_tells_the_rows_of_each_stage(spark, sample_tables, output, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--tables", sample_tables, "--output", str(output)])
+    expected = [f"{name} {len(rows_of(output / name))}" for name, _ in corpus_pipeline.STAGES]
+    assert capsys.readouterr().out.splitlines() == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, tiny_tables, name, stage):
     rows = [*enumerate([*ODD_TEXTS, prose(100_000, 1)]), (None, "no id"), (50, "twice"), (50, "twice")]
