@@ -1,6 +1,7 @@
 """The session, the shared working folder, and running independent Spark actions side by side."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -30,6 +31,9 @@ SESSION_SETTINGS = {
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _LEAST_ROWS_PER_FILE = 20_000
 
+# To keep all cores busy, a task's work is split into at most this many parts.
+_MAX_SPLIT = 16
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with ``SESSION_SETTINGS``, over which the given settings take precedence."""
@@ -75,6 +79,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks share some work so that each gets about ``per_task`` at most, and no core idles needlessly.
+
+    Spark sizes tasks by compressed bytes, and makes no more than the session has shuffle partitions. That bounds
+    neither their memory nor the batches that they hand to Python.
+    """
+    needed = work / per_task
+    return math.ceil(max(needed, min(needed * _MAX_SPLIT, spark.sparkContext.defaultParallelism), 1))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that small ones fill the slots that large ones leave."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

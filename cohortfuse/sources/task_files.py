@@ -2,12 +2,12 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
 _LONGEST_STEM = 150
 
@@ -37,12 +37,33 @@ def reading(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{folder}/{name}")
 
 
+def content_reader(folder_uri: str) -> Callable[[str], bytes]:
+    """A function that reads whole files by their paths from a folder, over one connection."""
+    system, folder = _locate(folder_uri)
+
+    def read(path: str) -> bytes:
+        with system.open_input_file(f"{folder}/{path}") as stream:
+            return stream.read()
+
+    return read
+
+
+def names_in(folder_uri: str) -> Iterator[str]:
+    """The names of the files and folders that lie directly in a folder."""
+    system, folder = _locate(folder_uri)
+    return (entry.base_name for entry in system.get_file_info(FileSelector(folder)))
+
+
 def walk(folder_uri: str, name: str) -> Iterator[tuple[str, FileInfo]]:
-    """The files at or below a name in a folder, each with its path from that folder."""
+    """The files at or below a name in a folder, each with its path from that folder. Folders are listed singly."""
     system, folder = _locate(folder_uri)
-    top = system.get_file_info(f"{folder}/{name}")
-    found = [top] if top.is_file else system.get_file_info(FileSelector(top.path, allow_not_found=True, recursive=True))
-    return ((file.path.removeprefix(f"{folder}/"), file) for file in found if file.is_file)
+    pending = [system.get_file_info(f"{folder}/{name}")]
+    while pending:
+        entry = pending.pop()
+        if entry.is_file:
+            yield entry.path.removeprefix(f"{folder}/"), entry
+        elif entry.type == FileType.Directory:
+            pending += system.get_file_info(FileSelector(entry.path, allow_not_found=True))
 
 
 def _locate(folder_uri: str) -> tuple[FileSystem, str]:

@@ -13,6 +13,7 @@ import pytest
 from cohortfuse.jobs.imaging import decode_dicom
 from cohortfuse.operators.basics import small_table
 from cohortfuse.plans import imaging, imaging_sql
+from cohortfuse.sources.dicom import read_dicom
 from cohortfuse.sources.nifti import FOLDERS, too_wide_subjects, write_nifti
 from cohortfuse.sources.overlays import write_overlays
 from cohortfuse.sources.tables import read_scans, read_volumes
@@ -69,6 +70,23 @@ def test_dicom_files_decode_and_unreadable_ones_are_listed(spark, odd_tables, tm
     ]
 
 
+def test_dicom_files_are_listed_by_tasks_and_hidden_ones_passed_over(spark, tmp_path):
+    shown = [f"R01-{number % 3}/study={number % 2}/{number}.dcm" for number in range(12)] + ["loose.dcm"]
+    hidden = ["_drafts/1.dcm", ".trash/1.dcm", "R01-0/_old/1.dcm", "R01-0/._1.dcm", "R01-0/1.dcm._COPYING_"]
+    for name in shown + hidden:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(dicom_file(ct_slice(1, np.array([[1, 2]]))))
+    decoded = read_dicom(spark, str(tmp_path))
+    assert sorted(decoded.select("file_path", "pixels").collect()) == [(name, [[1, 2]]) for name in sorted(shown)]
+    assert decoded.inputFiles() == []
+
+
+def test_an_empty_dicom_folder_gives_no_rows_and_an_absent_one_fails(spark, tmp_path):
+    assert read_dicom(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_dicom(spark, f"{tmp_path}/absent")
+
+
 @pytest.mark.parametrize("chunk_voxels", [7, 1000])
 def test_nifti_files_hold_the_volumes(spark, odd_tables, tmp_path, chunk_voxels):
     voxels, volumes = read_volumes(spark, odd_tables)
