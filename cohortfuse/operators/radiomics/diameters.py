@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
-from cohortfuse.operators.radiomics.region import usable_spacings
+from cohortfuse.operators.radiomics.region import region_tasks, usable_spacings
 from cohortfuse.runtime import checkpoint
+from cohortfuse.schemas import AXES
 
 # A block has 2 ** BLOCK_BITS voxels a side, and so at most the square of that in lines.
 BLOCK_BITS = 7
@@ -28,6 +29,7 @@ BLOCK_BITS = 7
 # One step from coarser cells to finer ones may multiply the cells of a set by this much.
 _FAN_OUT = 32
 
+_CUBE = ["subject", *(f"cube_{axis}" for axis in AXES)]
 _SET = ["subject", "view", "plane"]
 _SPACE = 3
 _FEATURES = {
@@ -48,25 +50,36 @@ _MEMBERSHIPS = f"""array_compact(array(
 
 
 def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame:
-    """Per set and ``block``: its ``lines``, the millimetres per step, and the ``padding`` to the faces."""
-    block = [F.expr(f"shiftright({axis}, {block_bits}) AS block_{axis}") for axis in "vw"]
+    """Per set and ``block``: its ``lines``, the millimetres per step, and the ``padding`` to the faces.
+
+    A block is a set's part of one cube of the grid, so one shuffle by cube serves all the steps. It ``has_others``
+    to be compared with only if its region lies in several cubes.
+    """
+    placed = region.select("subject", *AXES, *named({a: f"shiftright({a}, {block_bits})" for a in AXES}, "cube_"))
+    cubes = (
+        placed.select(_CUBE)
+        .distinct()
+        .selectExpr("*", "count(*) OVER (PARTITION BY subject) > 1 AS has_others")
+        .join(usable_spacings(volumes), "subject")
+    )
     layers = (
-        region.selectExpr("subject", "stack(3, 0, x, y, z, 1, y, z, x, 2, z, x, y) AS (view, u, v, w)")
-        .groupBy("subject", "view", "u", "v", block[1])
+        placed.repartition(region_tasks(region), *_CUBE)
+        .selectExpr(*_CUBE, "stack(3, 0, x, y, z, 1, y, z, x, 2, z, x, y) AS (view, u, v, w)")
+        .groupBy(*_CUBE, "view", "u", "v")
         .agg(*named({"low": "min(w)", "high": "max(w)"}))
-        .groupBy("subject", "view", "u", block[0], "block_w")
+        .groupBy(*_CUBE, "view", "u")
         .agg(F.expr("flatten(collect_list(array(u, v, low, high))) AS lines"))
     )
+    block = "slice(array(cube_x, cube_y, cube_z, cube_x, cube_y), least(view, 2) + 1, 3)"
     spacing = "array(array(0, sy, sz), array(0, sz, sx), array(0, sx, sy), array(sz, sx, sy))[view]"
+    padding = "zip_with(spacing, faces, (s, f) -> s * f)"
     return (
         layers.selectExpr("* EXCEPT (view)", f"inline({_MEMBERSHIPS})")
-        .selectExpr("*", f"array(IF(view = {_SPACE}, shiftright(u, {block_bits}), 0), block_v, block_w) AS block")
-        .groupBy(*_SET, "faces", "block")
+        .groupBy(*_CUBE, "view", "plane", "faces")
         .agg(F.expr("flatten(collect_list(lines)) AS lines"))
-        .join(usable_spacings(volumes), "subject", "left")
-        .where("coalesce(sx, 0) > 0")
+        .join(cubes.hint("shuffle_hash"), _CUBE)
         .selectExpr("*", f"{spacing} AS spacing")
-        .selectExpr(*_SET, "block", "lines", "spacing", "zip_with(spacing, faces, (s, f) -> s * f) AS padding")
+        .selectExpr(*_SET, f"{block} AS block", "lines", "spacing", f"{padding} AS padding", "has_others")
     )
 
 
@@ -182,19 +195,25 @@ def _farthest(lines: pa.Array, spacing: pa.Array, padding: pa.Array) -> pa.Array
 
 
 def diameter_features(region: DataFrame, volumes: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """The four diameters. Every block is searched on its own, and with each block that lies far enough from it."""
-    blocks = checkpoint(_blocks(region, volumes, block_bits))
+    """The four diameters. Every block is searched on its own, and with each block that lies far enough from it.
+
+    The first search is done where the block is made, and lines are kept only if there may be a second.
+    """
+    diameter = F.arrow_udf(_farthest, "double")("lines", "spacing", "padding").alias("diameter")
+    kept = F.expr("IF(has_others, struct(plane, block, lines, spacing, padding), NULL) AS kept")
+    searched = checkpoint(_blocks(region, volumes, block_bits).select("subject", "view", diameter, kept))
+    measured, blocks = searched.drop("kept"), searched.where("kept IS NOT NULL").select("subject", "view", "kept.*")
     spans = ", ".join(f"max(block[{axis}]) - min(block[{axis}])" for axis in range(3))
     spread = blocks.groupBy(_SET).agg(F.expr(f"greatest({spans}) AS span")).where("span > 0")
-    searches = blocks.drop("block")
     if widest := spread.agg(F.max("span")).first()[0]:
         places = checkpoint(blocks.join(spread, _SET, "left_semi").select(*_SET, "block", "spacing"))
         pairs = (
             _distant_block_pairs(places, (widest - 1).bit_length())
-            .join(blocks.withColumnRenamed("block", "a").hint("merge"), [*_SET, "a"])
-            .join(blocks.selectExpr(*_SET, "block AS b", "lines AS other").hint("merge"), [*_SET, "b"])
+            .selectExpr("*", "explode(array(a, b)) AS block")
+            .join(blocks.hint("merge"), [*_SET, "block"])
+            .groupBy(*_SET, "a", "b", "spacing", "padding")
+            .agg(F.expr("flatten(collect_list(lines)) AS lines"))
         )
-        searches = searches.unionByName(pairs.withColumn("lines", F.concat("lines", "other")).select(searches.columns))
-    measured = searches.withColumn("diameter", F.arrow_udf(_farthest, "double")("lines", "spacing", "padding"))
+        measured = measured.unionByName(pairs.select("subject", "view", diameter))
     largest = {name: f"max(IF(view = {view}, diameter, NULL))" for name, view in _FEATURES.items()}
     return measured.groupBy("subject").agg(*named(largest, prefix="original_shape_"))

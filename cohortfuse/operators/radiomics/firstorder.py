@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import ratio
-from cohortfuse.operators.radiomics.region import BIN_WIDTH, bin_of, spacings
+from cohortfuse.operators.radiomics.region import BIN_WIDTH, bin_of, region_tasks, spacings
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
@@ -58,7 +58,7 @@ def firstorder_features(region: DataFrame, volumes: DataFrame) -> DataFrame:
     histogram = region.groupBy("subject", "intensity").agg(F.expr("count(*) AS n"))
     return (
         histogram.selectExpr("subject", "n", "double(intensity) AS v", f"{bin_of('intensity')} AS bin")
-        .repartition("subject")
+        .repartition(region_tasks(region), "subject")
         .selectExpr(
             "*",
             f"sum(n) {_WHOLE} AS size",

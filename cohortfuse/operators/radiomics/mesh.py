@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.basics import small_table
-from cohortfuse.operators.radiomics.region import usable_spacings
+from cohortfuse.operators.radiomics.region import region_tasks, usable_spacings
 
 # Corner (x, y, z) is bit 4x + 2y + z of a pattern.
 _CORNERS = list(product((0, 1), repeat=3))
@@ -22,6 +22,10 @@ _CORNERS = list(product((0, 1), repeat=3))
 # Voxels along z travel as the bits of one number, this many at a time.
 _STRIP = 32
 
+# Columns of cells are counted in patches of 2 ** _PATCH_BITS a side and one strip high.
+_PATCH_BITS = 7
+_PATCH = ["subject", "patch_x", "patch_y", "start"]
+
 _FEATURES = {
     "meshvolume": "volume",
     "surfacearea": "area",
@@ -83,8 +87,12 @@ def cell_shapes() -> list[tuple[int, float, list[list[float]]]]:
     return shapes
 
 
+def _patch(column: str) -> str:
+    return f"shiftright({column}, {_PATCH_BITS})"
+
+
 def count_patterns(region: DataFrame) -> DataFrame:
-    """Per subject, the number of cells of each ``pattern``."""
+    """Per subject, the number of cells of each ``pattern``. Strips are copied to their columns after the shuffle."""
     strips = region.groupBy("subject", "x", "y", F.expr(f"z - pmod(z, {_STRIP}) AS start")).agg(
         F.expr(f"bit_or(shiftleft(1L, int(pmod(z, {_STRIP})))) AS bits")
     )
@@ -95,9 +103,14 @@ def count_patterns(region: DataFrame) -> DataFrame:
             f"stack(2, start, bits, start - {_STRIP}, shiftleft(bits & 1, {_STRIP})) AS (start, bits)",
         )
         .where("bits != 0")
+        .selectExpr("*", f"explode(sequence({_patch('x - 1')}, {_patch('x')})) AS patch_x")
+        .selectExpr("*", f"explode(sequence({_patch('y - 1')}, {_patch('y')})) AS patch_y")
+        .repartition(region_tasks(region), *_PATCH)
         .selectExpr("*", "explode(array(0, 1, 2, 3)) AS edge")
+        .selectExpr("*", "x - edge DIV 2 AS column_x", "y - (edge & 1) AS column_y")
+        .where(f"{_patch('column_x')} = patch_x AND {_patch('column_y')} = patch_y")
     )
-    columns = shared.groupBy("subject", F.expr("x - edge DIV 2"), F.expr("y - (edge & 1)"), "start").agg(
+    columns = shared.groupBy(*_PATCH, "column_x", "column_y").agg(
         *named({f"edge{edge}": f"bit_or(IF(edge = {edge}, bits, 0))" for edge in range(4)})
     )
     pattern = " | ".join(f"shiftleft(shiftright(edge{edge}, cell) & 3, {2 * edge})" for edge in range(4))

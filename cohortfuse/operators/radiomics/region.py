@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import array_of, named
 from cohortfuse.functions.values import finite
+from cohortfuse.runtime import task_count
 from cohortfuse.schemas import AXES, SPACING
 
 # Intensities fall into bins of this width from 0. A subject's grey levels are its bins, counted from 1 at the
@@ -17,6 +18,9 @@ BIN_WIDTH = 25
 # Positions are first averaged within cubes of this side, so that a far origin costs no precision.
 _LOCAL_SIDE = 4096
 
+# Small tumours give about one matrix cell per voxel, and a task sorts this many of those without spilling.
+VOXELS_PER_TASK = 500_000
+
 
 def bin_of(intensity: str) -> str:
     return f"floor({intensity} / {BIN_WIDTH})"
@@ -29,6 +33,11 @@ def tumour_region(voxels: DataFrame) -> DataFrame:
     )
 
 
+def region_tasks(region: DataFrame) -> int:
+    """How many tasks should share the regions, or what is counted in them. This takes a count of the voxels."""
+    return task_count(region.sparkSession, region.count(), VOXELS_PER_TASK)
+
+
 def _level_range(lowest: str, highest: str) -> dict[str, str]:
     return {"base_bin": f"{bin_of(lowest)} - 1", "top_level": f"{bin_of(highest)} - {bin_of(lowest)} + 1"}
 
@@ -69,14 +78,14 @@ def summarise(region: DataFrame) -> DataFrame:
 def merge_counts(counts: DataFrame, ranges: DataFrame, sums: Sequence[str] = ("n",)) -> DataFrame:
     """Add up the tiles' counts into matrices, with ``level`` and ``top_level`` in place of ``bin``.
 
-    Cells are merged first, which spreads a large tumour over all tasks. What is left of it is as small as any
-    matrix, so it is then brought together by subject, and no later step needs a shuffle.
+    A tile has reduced its voxels to cells, so even a large tumour has few rows left. One shuffle brings them together
+    by subject, and no later step needs another.
     """
     cell = [name for name in counts.columns if name not in sums]
     return (
-        counts.groupBy(cell)
+        counts.repartition("subject")
+        .groupBy(cell)
         .agg(*named({name: f"sum({name})" for name in sums}))
-        .repartition("subject")
         .join(ranges.select("subject", "base_bin", "top_level"), "subject", "left")
         .selectExpr("* EXCEPT (bin, base_bin)", "int(bin - base_bin) AS level")
     )

@@ -1,7 +1,7 @@
 """Cutting regions into tiles, so that neighbourhood work is bounded per task however large a tumour is.
 
-A tile is a cube of the grid with a rim of one voxel. Voxels are packed into one number each before they are
-shuffled, and only rim voxels are sent twice; joining each voxel with its neighbours would send it 27 times.
+A tile is a cube of the grid with a rim of one voxel. Voxels are packed into one number each and shuffled in lists,
+and only rim voxels are sent twice; joining each voxel with its neighbours would send it 27 times.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +28,8 @@ MAX_TILE_SIDE = 253
 # Small tiles are counted together, about this many voxels at a time.
 _VOXELS_PER_STEP = 65_536
 
+_TILE = ["subject", *(f"tile_{axis}" for axis in AXES)]
+
 _COLUMNS = {name: pa.int64() for columns in TABLE_COLUMNS.values() for name in columns} | {"total": pa.float64()}
 _SCHEMA = pa.schema({"subject": pa.string(), **_COLUMNS, "table_no": pa.int8()})
 _TABLE_NUMBERS = {table: number for number, table in enumerate(TABLE_COLUMNS)}
@@ -39,6 +41,13 @@ STEP_COLUMNS = [
 Counter = Callable[[Tiles], Counts]
 
 
+def _list_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's voxels as one list per tile. ``collect_list`` would sort and spill all that a task reads."""
+    for batch in batches:
+        lists = pa.table(batch).group_by(_TILE, use_threads=False).aggregate([("voxel", "list")])
+        yield from lists.select([*_TILE, "voxel_list"]).to_batches()
+
+
 def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """One row per subject and tile: its least corner, and at most ``(side + 2) ** 3`` packed ``voxels``."""
     if not 1 <= side <= MAX_TILE_SIDE:
@@ -49,8 +58,9 @@ def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     packed = "bigint(intensity)"
     for axis in AXES:
         packed = f"({packed}) * 256 + ({axis} - tile_{axis} + 1)"
-    corner = [f"tile_{axis}" for axis in AXES]
-    return region.groupBy("subject", *corner).agg(F.expr(f"collect_list({packed}) AS voxels"))
+    voxels = region.where("intensity IS NOT NULL").selectExpr(*_TILE, f"{packed} AS voxel")
+    lists = voxels.mapInArrow(_list_by_tile, voxels.selectExpr(*_TILE, "array(voxel) AS voxel_list").schema)
+    return lists.repartition(*_TILE).groupBy(_TILE).agg(F.expr("flatten(collect_list(voxel_list)) AS voxels"))
 
 
 def _as_batch(tiles: Tiles, table: str, voxels: np.ndarray, given: dict) -> pa.RecordBatch:

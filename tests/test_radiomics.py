@@ -1,6 +1,7 @@
 """The radiomic features against their definitions, however the regions are cut into tiles and blocks."""
 
 import math
+import re
 from collections import Counter
 from functools import cache
 from itertools import product
@@ -22,7 +23,8 @@ from cohortfuse.plans import imaging_sql, radiomics
 from cohortfuse.schemas import RADIOMIC_FAMILIES, RADIOMIC_FEATURES
 from cohortfuse.sources.tables import read_volumes
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, formatted_plan, rows_of, run_sql
+from tests.metrics import measured
 
 TOLERANCE = 1e-7
 
@@ -37,6 +39,15 @@ def odd_region(spark, odd_tables):
     return tumour_region(read_volumes(spark, odd_tables)[0])
 
 
+@pytest.fixture(scope="module")
+def small_tumours(spark):
+    """The regions and spacings of 200 noisy cubes of 8 voxels a side, made up for the tests."""
+    subject = "concat('cube ', id DIV 512) AS subject"
+    place = ("id DIV 64 % 8 + 1 AS x", "id DIV 8 % 8 + 1 AS y", "id % 8 + 1 AS z")
+    region = spark.range(200 * 512).selectExpr(subject, *place, "pmod(hash(id), 300) AS intensity")
+    return region, spark.range(0, 200 * 512, 512).selectExpr(subject, "1D AS sx", "1D AS sy", "1D AS sz")
+
+
 @cache
 def _regions(tables: str, voxels: str = "FROM ct_voxels") -> dict:
     return brute_force.regions_of(rows_of(run_sql(voxels, tables)))
@@ -200,6 +211,26 @@ def test_a_tile_is_bounded_by_its_side(odd_region):
         cut_into_tiles(odd_region, side=254)
 
 
+def test_diameters_of_small_tumours_shuffle_their_voxels_once(spark, small_tumours):
+    with measured(spark) as work:
+        found = diameter_features(*small_tumours).collect()
+    assert [row.original_shape_maximum3ddiameter for row in found] == pytest.approx([math.hypot(8, 7, 7)] * 200)
+    assert work.shuffled_bytes < 12 * 200 * 512
+
+
+def test_meshes_shuffle_strips_rather_than_columns_of_cells(spark, small_tumours):
+    with measured(spark) as work:
+        found = mesh_features(*small_tumours).collect()
+    assert [row.original_shape_meshvolume for row in found] == pytest.approx([7**3 + 3 * 7**2 + 1.5 * 7 + 1 / 6] * 200)
+    assert work.shuffled_bytes < 5 * 200 * 512
+
+
+def test_matrix_cells_are_shuffled_once(small_tumours):
+    region, _ = small_tumours
+    plan = formatted_plan(half_matrices(TileCounts.of(region, [counters.count_pairs]), summarise(region)))
+    assert len(re.findall(r"Exchange\nInput .*direction", plan)) == 1
+
+
 def test_the_mesh_of_a_ball_is_nearly_that_ball(spark):
     ball = [("ball", *place) for place in product(range(-20, 21), repeat=3) if math.hypot(*place) <= 20]
     region = small_table(spark, [*ball, ("voxel", 0, 0, 0)], "subject string, x long, y long, z long")
