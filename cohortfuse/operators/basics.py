@@ -1,8 +1,10 @@
 """Small operations that all areas share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +37,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def list_slices(lists: pa.ListArray, elements: int) -> Iterator[slice]:
+    """Runs of whole lists with about so many elements in all. They bound the arrays that work on a batch makes."""
+    _, starts = np.unique(lists.offsets.to_numpy()[:-1] // elements, return_index=True)
+    return (slice(*bounds) for bounds in pairwise([*starts, len(lists)]))
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, Sequence] | Sequence[tuple], schema: str) -> DataFrame:
     """A table of constants or model parameters, from columns by name or from rows."""
     struct = StructType.fromDDL(schema)

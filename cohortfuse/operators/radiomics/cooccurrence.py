@@ -4,6 +4,8 @@ The matrices are symmetric, so only one half is carried: cells of the lower ``le
 A matrix is bounded by the square of the number of levels, whatever the size of the tumour.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortfuse.functions.sql import named
 from cohortfuse.functions.values import ratio
+from cohortfuse.operators.basics import list_slices
 from cohortfuse.operators.radiomics.region import merge_counts
 from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 
@@ -43,6 +46,10 @@ _JOINT = {
     "jointentropy": "sum(p * log2(1 / p_cell))",
 }
 
+# These need sums along a matrix's rows or diagonals, and are taken from the list of its cells.
+_FROM_MARGINS = ("levelentropy", "sumentropy", "differenceentropy", "mcc")
+_CELLS_PER_STEP = 65_536
+
 # Mutual information below this is rounding, which the square root in imc2 would magnify.
 _INFORMATION = "IF(2 * levelentropy - jointentropy < 1e-14, 0D, 2 * levelentropy - jointentropy)"
 _INFORMATION_FEATURES = {
@@ -55,7 +62,7 @@ _INFORMATION_FEATURES = {
 
 def half_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
     """Pairs of neighbouring voxels by direction, lower ``level`` and difference ``k``."""
-    return merge_counts(counts["pairs"].withColumnRenamed("size", "k"), ranges)
+    return merge_counts(counts["pairs"].withColumnRenamed("size", "k"), ranges, counts.tasks)
 
 
 def full_matrices(halves: DataFrame) -> DataFrame:
@@ -75,17 +82,11 @@ def _shares(halves: DataFrame) -> DataFrame:
     ).selectExpr("*", "IF(k = 0, p, p / 2) AS p_cell")
 
 
-def _entropies(shares: DataFrame) -> DataFrame:
-    """Per matrix, the entropies of one voxel's level, of the sum of both, and of their difference."""
-    outcomes = shares.selectExpr(
-        *_MATRIX, "stack(4, 0, i, p / 2, 0, j, p / 2, 1, i + j, p, 2, k, p) AS (variable, outcome, p)"
-    )
-    entropies = {
-        name: f"sum(p * log2(1 / p)) FILTER (WHERE variable = {variable})"
-        for variable, name in enumerate(("levelentropy", "sumentropy", "differenceentropy"))
-    }
-    distributions = outcomes.groupBy(*_MATRIX, "variable", "outcome").agg(F.sum("p").alias("p"))
-    return distributions.groupBy(*_MATRIX).agg(*named(entropies))
+def _entropies(matrix: np.ndarray, outcome: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Per matrix, the entropy of an outcome that several of its cells may share."""
+    keys, group = np.unique(matrix << 32 | outcome.astype(np.int64), return_inverse=True)
+    shares = np.bincount(group, p)
+    return np.bincount(keys >> 32, shares * np.log2(1 / shares))
 
 
 def _maximal_correlation(i: np.ndarray, j: np.ndarray, p: np.ndarray) -> float:
@@ -100,10 +101,23 @@ def _maximal_correlation(i: np.ndarray, j: np.ndarray, p: np.ndarray) -> float:
     return np.sort(np.abs(np.linalg.eigvalsh(joint / roots / roots[:, None])))[-2]
 
 
-def _maximal_correlations(matrices: pa.Array) -> pa.Array:
-    ends = np.cumsum(np.diff(matrices.offsets))
-    fields = (np.split(field.to_numpy(), ends)[:-1] for field in matrices.flatten().flatten())
-    return pa.array(list(map(_maximal_correlation, *fields)), pa.float64())
+def _margin_features(matrices: pa.ListArray) -> pa.StructArray:
+    sizes = np.diff(matrices.offsets)
+    matrix = np.repeat(np.arange(len(sizes)), sizes)
+    i, j, p_cell = cells = [field.to_numpy() for field in matrices.flatten().flatten()]
+    p = np.where(i == j, p_cell, 2 * p_cell)
+    features = (
+        _entropies(np.tile(matrix, 2), np.concatenate([i, j]), np.tile(p / 2, 2)),
+        _entropies(matrix, i + j, p),
+        _entropies(matrix, j - i, p),
+        list(map(_maximal_correlation, *(np.split(field, sizes.cumsum()[:-1]) for field in cells))),
+    )
+    return pa.StructArray.from_arrays(features, _FROM_MARGINS)
+
+
+def _from_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for matrices in batches:
+        yield from (_margin_features(matrices[rows]) for rows in list_slices(matrices, _CELLS_PER_STEP))
 
 
 def cooccurrence_features(halves: DataFrame, moments: bool = True, information: bool = True) -> DataFrame:
@@ -116,6 +130,6 @@ def cooccurrence_features(halves: DataFrame, moments: bool = True, information:
         features |= _INFORMATION_FEATURES
     matrices = shares.groupBy(*_MATRIX).agg(*named(aggregates))
     if information:
-        matrices = matrices.withColumn("mcc", F.arrow_udf(_maximal_correlations, "double")("cells"))
-        matrices = matrices.join(_entropies(shares).hint("merge"), list(_MATRIX))
+        margins = F.arrow_udf(_from_margins, ", ".join(f"{name} double" for name in _FROM_MARGINS))
+        matrices = matrices.withColumn("margins", margins("cells")).select("*", "margins.*")
     return matrices.groupBy("subject").agg(*named({name: f"avg({sql})" for name, sql in features.items()}, _PREFIX))

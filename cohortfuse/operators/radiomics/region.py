@@ -75,18 +75,19 @@ def summarise(region: DataFrame) -> DataFrame:
     )
 
 
-def merge_counts(counts: DataFrame, ranges: DataFrame, sums: Sequence[str] = ("n",)) -> DataFrame:
+def merge_counts(counts: DataFrame, ranges: DataFrame, tasks: int, sums: Sequence[str] = ("n",)) -> DataFrame:
     """Add up the tiles' counts into matrices, with ``level`` and ``top_level`` in place of ``bin``.
 
     A tile has reduced its voxels to cells, so even a large tumour has few rows left. One shuffle brings them together
-    by subject, and no later step needs another.
+    by subject in so many ``tasks``, and no later step needs another.
     """
     cell = [name for name in counts.columns if name not in sums]
+    ranges = ranges.select("subject", "base_bin", "top_level").repartition(tasks, "subject")
     return (
-        counts.repartition("subject")
+        counts.repartition(tasks, "subject")
         .groupBy(cell)
         .agg(*named({name: f"sum({name})" for name in sums}))
-        .join(ranges.select("subject", "base_bin", "top_level"), "subject", "left")
+        .join(ranges.hint("shuffle_hash"), "subject", "left")
         .selectExpr("* EXCEPT (bin, base_bin)", "int(bin - base_bin) AS level")
     )
 

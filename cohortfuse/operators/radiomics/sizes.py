@@ -65,7 +65,7 @@ _WORDING = {
 
 def dependence_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
     """Voxels by level and dependence, which runs from 1 to 27."""
-    return merge_counts(counts["dependence"], ranges)
+    return merge_counts(counts["dependence"], ranges, counts.tasks)
 
 
 def run_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def run_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
         .where("is_first")
         .selectExpr("subject", "direction", "bin", "size", "1L AS n")
     )
-    return merge_counts(counts["runs"].unionByName(crossing), ranges)
+    return merge_counts(counts["runs"].unionByName(crossing), ranges, counts.tasks)
 
 
 def zone_matrices(counts: TileCounts, ranges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
@@ -94,7 +94,7 @@ def zone_matrices(counts: TileCounts, ranges: DataFrame, max_local_edges: int =
         .agg(F.sum("size").alias("size"))
         .selectExpr("subject", "bin", "size", "1L AS n")
     )
-    return merge_counts(counts["zones"].unionByName(crossing), ranges)
+    return merge_counts(counts["zones"].unionByName(crossing), ranges, counts.tasks)
 
 
 def size_features(matrices: DataFrame, family: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortfuse.functions.sql import array_of
 from cohortfuse.operators.connected import MAX_LOCAL_EDGES, connected_components
 from cohortfuse.operators.radiomics.counters import STEPS, TABLE_COLUMNS, Counts, Tiles
+from cohortfuse.operators.radiomics.region import region_tasks
 from cohortfuse.runtime import new_folder
 from cohortfuse.schemas import AXES
 from cohortfuse.sources.tables import save_table
@@ -76,10 +77,14 @@ def _as_batch(tiles: Tiles, table: str, voxels: np.ndarray, given: dict) -> pa.R
 
 
 class TileCounts:
-    """The partial counts that one pass over the tiles gives, as the tables of ``TABLE_COLUMNS``."""
+    """The partial counts that one pass over the tiles gives, as the tables of ``TABLE_COLUMNS``.
 
-    def __init__(self, rows: DataFrame):
+    ``tasks`` is how many tasks should share them, so that each has a bounded part however many tumours there are.
+    """
+
+    def __init__(self, rows: DataFrame, tasks: int):
         self._rows = rows
+        self.tasks = tasks
 
     @classmethod
     def of(cls, region: DataFrame, counters: Sequence[Counter], side: int = TILE_SIDE) -> "TileCounts":
@@ -92,12 +97,12 @@ class TileCounts:
                     first_piece += tiles.size
                     yield pa.concat_batches([_as_batch(tiles, *rows) for each in counters for rows in each(tiles)])
 
-        return cls(cut_into_tiles(region, side).mapInArrow(count, from_arrow_schema(_SCHEMA)))
+        return cls(cut_into_tiles(region, side).mapInArrow(count, from_arrow_schema(_SCHEMA)), region_tasks(region))
 
     def saved(self, folder: str | None = None) -> "TileCounts":
         """Write the counts, by default to the shared folder. This must be done before two tables are used."""
         folder = folder or new_folder(self._rows.sparkSession, "tile-counts")
-        return TileCounts(save_table(self._rows, folder, partition_by=["table_no"]))
+        return TileCounts(save_table(self._rows, folder, partition_by=["table_no"]), self.tasks)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._rows.where(f"table_no = {_TABLE_NUMBERS[table]}").select("subject", *TABLE_COLUMNS[table])

@@ -31,7 +31,7 @@ _FEATURES = {
 
 def tone_matrices(counts: TileCounts, ranges: DataFrame) -> DataFrame:
     """Per level: ``n`` voxels that have a neighbour, and ``s``, the sum of their differences."""
-    merged = merge_counts(counts["tones"], ranges, sums=("n", "total"))
+    merged = merge_counts(counts["tones"], ranges, counts.tasks, sums=("n", "total"))
     return merged.selectExpr("subject", "level", "n", "total AS s")
 
 

@@ -82,6 +82,10 @@ def _assert_records(records: list[dict], features: dict[str, dict]) -> None:
     )
 
 
+def _rows_by_task(rows) -> list[int]:
+    return list(Counter(row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect()).values())
+
+
 def _lesions(tables: str) -> list[dict]:
     return [
         {"subject": subject, "lesion_no": number, "n_voxels": len(voxels)}
@@ -231,6 +235,14 @@ def test_matrix_cells_are_shuffled_once(small_tumours):
     assert len(re.findall(r"Exchange\nInput .*direction", plan)) == 1
 
 
+def test_more_tumours_give_more_tasks_of_matrices_rather_than_larger_ones(small_tumours, monkeypatch):
+    monkeypatch.setattr("cohortfuse.operators.radiomics.region.VOXELS_PER_TASK", 5 * 512)
+    region, _ = small_tumours
+    halves = half_matrices(TileCounts.of(region, [counters.count_pairs]), summarise(region))
+    subjects = _rows_by_task(halves.groupBy("subject").max("level"))
+    assert sum(subjects) == 200 and max(subjects) <= 15
+
+
 def test_the_mesh_of_a_ball_is_nearly_that_ball(spark):
     ball = [("ball", *place) for place in product(range(-20, 21), repeat=3) if math.hypot(*place) <= 20]
     region = small_table(spark, [*ball, ("voxel", 0, 0, 0)], "subject string, x long, y long, z long")
