@@ -59,7 +59,7 @@ class Tiles:
             wanted = place + (dx << 16) + (dy << 8) + dz
             found = np.searchsorted(place, wanted).clip(max=self.size - 1)
             a = np.flatnonzero((place[found] == wanted) & (self.owned | self.owned[found]))
-            self.links.append((a, found[a]))
+            self.links.append((a.astype(np.int32), found[a].astype(np.int32)))
 
     def column(self, name: str, voxels: np.ndarray) -> np.ndarray:
         """The bin, or one grid coordinate, of the given voxels."""

@@ -5,7 +5,6 @@ and only rim voxels are sent twice; joining each voxel with its neighbours would
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortfuse.functions.sql import array_of
+from cohortfuse.operators.basics import list_slices
 from cohortfuse.operators.connected import MAX_LOCAL_EDGES, connected_components
 from cohortfuse.operators.radiomics.counters import STEPS, TABLE_COLUMNS, Counts, Tiles
 from cohortfuse.operators.radiomics.region import region_tasks
@@ -49,10 +49,14 @@ def _list_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from lists.select([*_TILE, "voxel_list"]).to_batches()
 
 
-def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE) -> DataFrame:
-    """One row per subject and tile: its least corner, and at most ``(side + 2) ** 3`` packed ``voxels``."""
+def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE, tasks: int | None = None) -> DataFrame:
+    """One row per subject and tile: its least corner, and at most ``(side + 2) ** 3`` packed ``voxels``.
+
+    Python is handed thousands of rows at a time, so it is the number of ``tasks`` that bounds a batch of tiles.
+    """
     if not 1 <= side <= MAX_TILE_SIDE:
         raise ValueError(f"A tile's side must be from 1 to {MAX_TILE_SIDE}")
+    tasks = tasks or region_tasks(region)
     for axis in AXES:
         below, above = (f"({near}) - pmod({near}, {side})" for near in (f"{axis} - 1", f"{axis} + 1"))
         region = region.selectExpr("*", f"explode(sequence({below}, {above}, {side})) AS tile_{axis}")
@@ -61,7 +65,8 @@ def cut_into_tiles(region: DataFrame, side: int = TILE_SIDE) -> DataFrame:
         packed = f"({packed}) * 256 + ({axis} - tile_{axis} + 1)"
     voxels = region.where("intensity IS NOT NULL").selectExpr(*_TILE, f"{packed} AS voxel")
     lists = voxels.mapInArrow(_list_by_tile, voxels.selectExpr(*_TILE, "array(voxel) AS voxel_list").schema)
-    return lists.repartition(*_TILE).groupBy(_TILE).agg(F.expr("flatten(collect_list(voxel_list)) AS voxels"))
+    lists = lists.repartition(tasks, *_TILE)
+    return lists.groupBy(_TILE).agg(F.expr("flatten(collect_list(voxel_list)) AS voxels"))
 
 
 def _as_batch(tiles: Tiles, table: str, voxels: np.ndarray, given: dict) -> pa.RecordBatch:
@@ -91,13 +96,14 @@ class TileCounts:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_piece = TaskContext.get().partitionId() << 40
             for batch in batches:
-                _, starts = np.unique(batch["voxels"].offsets.to_numpy()[:-1] // _VOXELS_PER_STEP, return_index=True)
-                for start, end in pairwise([*starts, len(batch)]):
-                    tiles = Tiles(batch[start:end], side, first_piece)
+                for some in list_slices(batch["voxels"], _VOXELS_PER_STEP):
+                    tiles = Tiles(batch[some], side, first_piece)
                     first_piece += tiles.size
-                    yield pa.concat_batches([_as_batch(tiles, *rows) for each in counters for rows in each(tiles)])
+                    for counter in counters:
+                        yield pa.concat_batches([_as_batch(tiles, *rows) for rows in counter(tiles)])
 
-        return cls(cut_into_tiles(region, side).mapInArrow(count, from_arrow_schema(_SCHEMA)), region_tasks(region))
+        tasks = region_tasks(region)
+        return cls(cut_into_tiles(region, side, tasks).mapInArrow(count, from_arrow_schema(_SCHEMA)), tasks)
 
     def saved(self, folder: str | None = None) -> "TileCounts":
         """Write the counts, by default to the shared folder. This must be done before two tables are used."""

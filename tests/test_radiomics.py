@@ -243,6 +243,12 @@ def test_more_tumours_give_more_tasks_of_matrices_rather_than_larger_ones(small_
     assert sum(subjects) == 200 and max(subjects) <= 15
 
 
+def test_more_tumours_give_more_batches_of_tiles_rather_than_larger_ones(small_tumours, monkeypatch):
+    monkeypatch.setattr("cohortfuse.operators.radiomics.region.VOXELS_PER_TASK", 5 * 512)
+    tiles = _rows_by_task(cut_into_tiles(small_tumours[0]))
+    assert sum(tiles) == 200 and max(tiles) <= 15
+
+
 def test_the_mesh_of_a_ball_is_nearly_that_ball(spark):
     ball = [("ball", *place) for place in product(range(-20, 21), repeat=3) if math.hypot(*place) <= 20]
     region = small_table(spark, [*ball, ("voxel", 0, 0, 0)], "subject string, x long, y long, z long")
