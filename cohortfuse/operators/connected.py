@@ -1,15 +1,22 @@
 """Connected components of one graph per subject, of any size and diameter."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortfuse.runtime import checkpoint
+from cohortfuse.operators.basics import list_slices
+from cohortfuse.runtime import checkpoint, task_count
 
 # The most edges of one subject that are labelled together in memory.
 MAX_LOCAL_EDGES = 500_000
 
+# A task gets the graphs of about so many edges, and labels small ones together in steps.
+EDGES_PER_TASK = 250_000
+_EDGES_PER_STEP = 65_536
+
 
 def label_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the least node that the edges from ``a`` to ``b`` connect it with."""
@@ -33,9 +40,12 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     """
     edges = edges.where("a != b").selectExpr("subject", "least(a, b) AS a", "greatest(a, b) AS b")
     edges = checkpoint(edges.distinct())
-    if edges.groupBy("subject").count().where(f"count > {max_local_edges}").isEmpty():
+    sizes = edges.groupBy("subject").agg(F.expr("count(*) AS n"))
+    largest, total = sizes.selectExpr("coalesce(max(n), 0)", "coalesce(sum(n), 0)").first()
+    if largest <= max_local_edges:
+        edges = edges.repartition(task_count(edges.sparkSession, total, EDGES_PER_TASK), "subject")
         graphs = edges.groupBy("subject").agg(F.expr("collect_list(struct(a, b)) AS edges"))
-        return graphs.mapInArrow(lambda batches: map(_label_graphs, batches), "node long, component long")
+        return graphs.mapInArrow(_label_graphs, "node long, component long")
 
     reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
     parents = checkpoint(reach.groupBy("node").agg(F.expr(f"min_by(near, xxhash64(near, {_depth})) AS parent")))
@@ -48,7 +58,9 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     return parents.join(above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
 
 
-def _label_graphs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    ends = np.stack([end.to_numpy() for end in batch["edges"].flatten().flatten()])
-    nodes, (a, b) = np.unique(ends, return_inverse=True)
-    return pa.record_batch({"node": nodes, "component": nodes[label_components(len(nodes), a, b)]})
+def _label_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for graphs in (batch["edges"] for batch in batches):
+        for some in list_slices(graphs, _EDGES_PER_STEP):
+            ends = np.stack([end.to_numpy() for end in graphs[some].flatten().flatten()])
+            nodes, (a, b) = np.unique(ends, return_inverse=True)
+            yield pa.record_batch({"node": nodes, "component": nodes[label_components(len(nodes), a, b)]})

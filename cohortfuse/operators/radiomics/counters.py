@@ -4,7 +4,7 @@ A counter yields a table's name, one voxel per row, and further columns. The vox
 and, where the table has them, its ``bin`` and position. Spark merges the counts and joins what crosses tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -122,7 +122,7 @@ def count_runs(tiles: Tiles) -> Counts:
 
 def count_zones(tiles: Tiles) -> Counts:
     """Zones that lie within a tile by bin and ``size``; the others as pieces."""
-    return _connect(tiles, list(tiles.level_links()), tally_inside=True)
+    return _connect(tiles, tiles.level_links(), tally_inside=True)
 
 
 def find_lesion_pieces(tiles: Tiles) -> Counts:
@@ -130,11 +130,16 @@ def find_lesion_pieces(tiles: Tiles) -> Counts:
     return _connect(tiles, tiles.links, tally_inside=False)
 
 
-def _connect(tiles: Tiles, links: list[tuple[np.ndarray, np.ndarray]], tally_inside: bool) -> Counts:
-    """A piece stands at its least voxel. Both tiles report the far voxel of a link between them as a contact."""
-    a, b = (np.concatenate(ends) for ends in zip(*links))
-    label = label_components(tiles.size, a, b)
-    contacts = np.unique(b[tiles.owned[a] != tiles.owned[b]])
+def _connect(tiles: Tiles, links: Iterable[tuple[np.ndarray, np.ndarray]], tally_inside: bool) -> Counts:
+    """A piece stands at its least voxel. Both tiles report the far voxel of a link between them as a contact.
+
+    Labels are merged a direction at a time, so that only a thirteenth of the links is worked on at once.
+    """
+    label, is_contact = np.arange(tiles.size), np.zeros(tiles.size, bool)
+    for a, b in links:
+        label = label_components(tiles.size, label[a], label[b])[label]
+        is_contact[b[tiles.owned[a] != tiles.owned[b]]] = True
+    contacts = np.flatnonzero(is_contact)
     yield "contacts", contacts, {"piece": tiles.first_piece + label[contacts]}
 
     owned = np.flatnonzero(tiles.owned)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import product
@@ -249,6 +250,19 @@ def test_more_tumours_give_more_batches_of_tiles_rather_than_larger_ones(small_t
     assert sum(tiles) == 200 and max(tiles) <= 15
 
 
+def test_zones_of_a_full_tile_take_less_memory_than_a_copy_of_its_links():
+    x, y, z = np.indices((32, 32, 32)).reshape(3, -1) + 1
+    tiles = counters.Tiles(pa.record_batch({"subject": ["flat"], "voxels": [x << 16 | y << 8 | z]}), 32, 0)
+    tracemalloc.start()
+    try:
+        found = {table: columns for table, _, columns in counters.count_zones(tiles)}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["zones"]["size"].tolist() == [32**3]
+    assert peak < 13 * 2 * 8 * 32**3
+
+
 def test_the_mesh_of_a_ball_is_nearly_that_ball(spark):
     ball = [("ball", *place) for place in product(range(-20, 21), repeat=3) if math.hypot(*place) <= 20]
     region = small_table(spark, [*ball, ("voxel", 0, 0, 0)], "subject string, x long, y long, z long")

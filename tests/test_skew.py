@@ -94,3 +94,11 @@ def test_long_chains_are_contracted_until_they_fit_a_task(spark):
     components = connected_components(chains, max_local_edges=100).groupBy("component")
     found = components.agg(F.min("node"), F.max("node"), F.count("node")).drop("component").collect()
     assert sorted(found) == [(0, 999, 1000), (1000, 1999, 1000)]
+
+
+def test_more_graphs_give_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("cohortfuse.operators.connected.EDGES_PER_TASK", 20)
+    edges = spark.range(400).selectExpr("string(id) AS subject", "2 * id AS a", "2 * id + 1 AS b")
+    nodes = connected_components(edges).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in nodes) == [(node, node - node % 2) for node in range(800)]
+    assert np.bincount([row.task for row in nodes]).max() <= 80
