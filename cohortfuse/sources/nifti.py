@@ -9,7 +9,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -29,6 +29,9 @@ from cohortfuse.sources.task_files import file_stem, replacing
 MAX_SIDE = 32_767
 CHUNK_VOXELS = 1 << 18
 
+# Rows take many times their size as Python objects, so only this many are opened or gathered at a time.
+_ROWS_PER_STEP = 256
+
 # How each kind of file stores a voxel, and the format's code for that type.
 _STORAGE = {"image": (np.dtype("<i4"), 8), "mask": (np.dtype("u1"), 2)}
 
@@ -78,9 +81,13 @@ def _extend_crc(crc: int, chunk: dict) -> int:
     return extended
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _ROWS_PER_STEP) for batch in batches for start in range(0, len(batch), _ROWS_PER_STEP))
+
+
 def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A packed voxel holds its intensity, then 8 bits of label, then 24 bits of place in its chunk."""
-    for batch in batches:
+    for batch in _in_steps(batches):
         rows = []
         for chunk, voxels in zip(batch.drop_columns("voxels").to_pylist(), batch["voxels"]):
             packed = voxels.values.to_numpy()
@@ -93,7 +100,7 @@ def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _compress_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice is a chunk. Its rows are x, which runs fastest in the file, and an empty mask is all zeros."""
-    for batch in batches:
+    for batch in _in_steps(batches):
         rows = []
         for place, pixels, mask in zip(batch.select(["subject", "slice_no"]).to_pylist(), *batch.columns[2:]):
             intensities, labels = (picture.values.flatten().to_numpy() for picture in (pixels, mask))
@@ -126,18 +133,19 @@ def _write_data(stream: pa.NativeFile, chunks: Iterable[dict], n_voxels: int, vo
     return {"data_bytes": n_voxels * voxel_bytes, "value_sum": value_sum, "data_crc32": crc}
 
 
-def _write_files(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = []
-    rows = (row for batch in batches for row in batch.to_pylist())
+def _written(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    rows = (row for batch in _in_steps(batches) for row in batch.to_pylist())
     for (subject, kind, nx, ny, nz, *spacing), chunks in groupby(rows, itemgetter(*_FILE)):
         name = f"{file_stem(subject)}.nii.gz"
         with replacing(f"{folder_uri}/{FOLDERS[kind]}", name) as stream:
             stream.write(_packed(_header(kind, (nx, ny, nz), spacing))["member"])
             facts = _write_data(stream, chunks, nx * ny * nz, _STORAGE[kind][0].itemsize)
         path = f"{folder}/{FOLDERS[kind]}/{name}"
-        written.append({"subject": subject, "kind": kind, "sides": [nx, ny, nz], **facts, "file_path": path})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+        yield {"subject": subject, "kind": kind, "sides": [nx, ny, nz], **facts, "file_path": path}
+
+
+def _write_files(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(pa.RecordBatch.from_pylist, batched(_written(folder, folder_uri, batches), _ROWS_PER_STEP))
 
 
 def _narrow_enough(boxes: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ from cohortfuse.functions.sql import array_of, named
 from cohortfuse.functions.values import finite
 from cohortfuse.operators.imaging.inspection import BY_NEIGHBOURHOOD, centre_planes
 from cohortfuse.operators.skew import attach_facts
-from cohortfuse.runtime import checkpoint
+from cohortfuse.runtime import checkpoint, task_count
 from cohortfuse.schemas import AXES, SPACING
 from cohortfuse.sources.files import as_uri
 from cohortfuse.sources.task_files import file_stem, replacing
@@ -31,6 +31,10 @@ BAND_PIXELS = 1 << 20
 MASK_COLOUR = (255, 255, 0)
 MASK_OPACITY = 0.4
 
+# A task draws the bands of about so many voxels. They all reach Python in one batch, at 32 bytes each.
+CELLS_PER_TASK = 250_000
+_LISTED_PER_BATCH = 1024
+
 # The palette holds this many greys, and then the same greys under the mask.
 _GREYS = 128
 _ADLER_MODULUS = 65_521
@@ -73,6 +77,7 @@ def _layouts(planes: DataFrame, volumes: DataFrame, band_pixels: int) -> DataFra
 
 def _bands(planes: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per subject and band: the ``cells`` (view, row and column of voxels, colour) that show in it."""
+    tasks = task_count(planes.sparkSession, planes.count(), CELLS_PER_TASK)
     from_corner = " ".join(f"WHEN '{axis}' THEN {axis} - {axis}0" for axis in AXES)
     first_pixel, next_first = (f"(({row}) * v.height + v.n_down - 1) DIV v.n_down + v.top" for row in ("i", "i + 1"))
     colour = f"bigint(round((double(intensity) - darkest) / contrast * {_GREYS - 1})) + IF(marked, {_GREYS}, 0)"
@@ -82,6 +87,7 @@ def _bands(planes: DataFrame, layouts: DataFrame) -> DataFrame:
         .selectExpr("*", "instr('xyz', axis) - 1 AS view", "views[view] AS v")
         .selectExpr("*", f"CASE v.down {from_corner} END AS i", f"CASE v.across {from_corner} END AS j")
         .selectExpr("subject", f"array(view, i, j, {colour}) AS cell", bands)
+        .repartition(tasks, "subject", "band")
         .groupBy("subject", "band")
         .agg(F.expr("flatten(collect_list(cell)) AS cells"))
     )
@@ -146,8 +152,7 @@ def _png_chunks(bands: Iterable[dict], width: int, height: int) -> Iterator[tupl
     yield b"IEND", b""
 
 
-def _write_pictures(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = []
+def _written(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for (subject, width, height, band_rows), bands in groupby(rows, itemgetter(*_PICTURE)):
         name = f"{file_stem(subject)}.png"
@@ -155,9 +160,12 @@ def _write_pictures(folder: str, folder_uri: str, batches: Iterator[pa.RecordBat
             stream.write(b"\x89PNG\r\n\x1a\n")
             for kind, data in _png_chunks(_with_blank_bands(bands, width, height, band_rows), width, height):
                 stream.write(struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data)))
-            written.append({"subject": subject, "file_bytes": stream.tell(), "file_path": f"{folder}/{name}"})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+            size = stream.tell()
+        yield {"subject": subject, "file_bytes": size, "file_path": f"{folder}/{name}"}
+
+
+def _write_pictures(folder: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(pa.RecordBatch.from_pylist, batched(_written(folder, folder_uri, batches), _LISTED_PER_BATCH))
 
 
 def write_planes(planes: DataFrame, volumes: DataFrame, folder: str, band_pixels: int = BAND_PIXELS) -> DataFrame:

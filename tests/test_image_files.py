@@ -13,6 +13,7 @@ import pytest
 from cohortfuse.jobs.imaging import decode_dicom
 from cohortfuse.operators.basics import small_table
 from cohortfuse.plans import imaging, imaging_sql
+from cohortfuse.sources import overlays
 from cohortfuse.sources.dicom import read_dicom
 from cohortfuse.sources.nifti import FOLDERS, too_wide_subjects, write_nifti
 from cohortfuse.sources.overlays import write_overlays
@@ -161,6 +162,16 @@ def test_every_voxel_of_a_full_size_plane_has_its_own_pixel_whatever_the_bands(s
     assert np.array_equal(_colours(picture.file_path)[:, 1024:, 0] > 0, ((x + y) % 2 == 1) & (x // 100 != 1))
 
 
+def test_more_pictures_give_more_batches_of_bands_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(overlays, "CELLS_PER_TASK", 80)
+    place = ("'z' AS axis", "id DIV 4 % 4 AS x", "id % 4 AS y", "0L AS z")
+    planes = spark.range(200 * 16).selectExpr("string(id DIV 16) AS subject", *place, "0 AS intensity", "true marked")
+    bands = overlays._bands(planes, overlays._layouts(planes, small_table(spark, [], VOLUME), overlays.BAND_PIXELS))
+    rows = bands.selectExpr("spark_partition_id() AS task", "size(cells) AS size").collect()
+    assert [row.size for row in rows] == [4 * 16] * 200
+    assert np.bincount([row.task for row in rows]).max() <= 15
+
+
 def test_every_marked_volume_gets_a_picture_and_every_volume_two_files(spark, odd_tables):
     voxels, volumes = ({row.subject for row in table.collect()} for table in read_volumes(spark, odd_tables))
     pictures = imaging.mask_overlay_pictures(spark, odd_tables).collect()
