@@ -13,7 +13,7 @@ from cohortfuse.jobs.training import PRODUCTION_SETTINGS, train_model
 from cohortfuse.operators.clinical import indicators_among
 from cohortfuse.operators.model.design import known_cases, with_absent_features
 from cohortfuse.operators.model.outcome import TrainingSettings
-from cohortfuse.operators.records import current_records
+from cohortfuse.operators.records import Stores, current_records
 from cohortfuse.runtime import concurrently
 from cohortfuse.schemas import LEAKAGE_COLUMNS, MODALITIES
 from cohortfuse.sources.feature_group import FeatureGroup
@@ -84,3 +84,15 @@ def score_intake(raw: RawInputs, model_folder: str, output: str, run_time: float
     )
     publish(spark, f"{output}/predictions", predictions.write.mode("append").parquet)
     return spark.read.parquet(f"{output}/predictions")
+
+
+def train_and_score_intake(
+    stores: Stores, raw: RawInputs, training_output: str, output: str, run_time: float
+) -> DataFrame:
+    """``train_model`` on the stores, and ``score_intake`` with the model that it saves.
+
+    Boosting is hundreds of short jobs that leave most cores idle, so the intake is ingested meanwhile.
+    """
+    train, ingest = partial(train_model, stores, training_output), partial(ingest_all, raw, output, run_time)
+    run, _ = concurrently(raw.clinical_cases.sparkSession, train, ingest)
+    return score_intake(raw, run.model_folder, output, run_time)

@@ -72,19 +72,30 @@ def full_matrices(halves: DataFrame) -> DataFrame:
     return halves.selectExpr("subject", *STEP_COLUMNS, f"inline({cells})")
 
 
-def _shares(halves: DataFrame) -> DataFrame:
-    total, level_sum, k_sum = (
-        f"sum({weighted}) OVER (PARTITION BY {', '.join(_MATRIX)})" for weighted in ("n", "n * (i + j)", "n * k")
+def _listed(halves: DataFrame) -> DataFrame:
+    """One row per matrix, with its ``cells``, their ``total``, and the means that moments are taken about."""
+    facts = {
+        "cells": "collect_list(struct(level, k, n))",
+        "total": "sum(n)",
+        "mean_sum": "sum(n * (2D * level + k)) / sum(n)",
+        "mean_k": "sum(n * double(k)) / sum(n)",
+        "top_level": "max(top_level)",
+    }
+    return halves.groupBy(*_MATRIX).agg(*named(facts))
+
+
+def _shares(matrices: DataFrame) -> DataFrame:
+    return (
+        matrices.selectExpr("* EXCEPT (cells)", "inline(cells)")
+        .selectExpr("* EXCEPT (level, k)", "double(level) AS i", "double(level + k) AS j", "double(k) AS k")
+        .selectExpr("*", "n / total AS p", "i + j - mean_sum AS spread")
+        .selectExpr("*", "IF(k = 0, p, p / 2) AS p_cell")
     )
-    cells = halves.selectExpr("* EXCEPT (level, k)", "double(level) AS i", "double(level + k) AS j", "double(k) AS k")
-    return cells.selectExpr(
-        "*", f"n / {total} AS p", f"i + j - {level_sum} / {total} AS spread", f"{k_sum} / {total} AS mean_k"
-    ).selectExpr("*", "IF(k = 0, p, p / 2) AS p_cell")
 
 
 def _entropies(matrix: np.ndarray, outcome: np.ndarray, p: np.ndarray) -> np.ndarray:
     """Per matrix, the entropy of an outcome that several of its cells may share."""
-    keys, group = np.unique(matrix << 32 | outcome.astype(np.int64), return_inverse=True)
+    keys, group = np.unique(matrix << 32 | outcome, return_inverse=True)
     shares = np.bincount(group, p)
     return np.bincount(keys >> 32, shares * np.log2(1 / shares))
 
@@ -104,12 +115,13 @@ def _maximal_correlation(i: np.ndarray, j: np.ndarray, p: np.ndarray) -> float:
 def _margin_features(matrices: pa.ListArray) -> pa.StructArray:
     sizes = np.diff(matrices.offsets)
     matrix = np.repeat(np.arange(len(sizes)), sizes)
-    i, j, p_cell = cells = [field.to_numpy() for field in matrices.flatten().flatten()]
-    p = np.where(i == j, p_cell, 2 * p_cell)
+    i, k, n = (field.to_numpy() for field in matrices.flatten().flatten())
+    j, p = i + k, n / np.bincount(matrix, n)[matrix]
+    cells = i, j, np.where(k == 0, p, p / 2)
     features = (
         _entropies(np.tile(matrix, 2), np.concatenate([i, j]), np.tile(p / 2, 2)),
         _entropies(matrix, i + j, p),
-        _entropies(matrix, j - i, p),
+        _entropies(matrix, k, p),
         list(map(_maximal_correlation, *(np.split(field, sizes.cumsum()[:-1]) for field in cells))),
     )
     return pa.StructArray.from_arrays(features, _FROM_MARGINS)
@@ -122,14 +134,13 @@ def _from_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def cooccurrence_features(halves: DataFrame, moments: bool = True, information: bool = True) -> DataFrame:
     """The 16 moment and the 8 information features, each averaged over the directions that have pairs."""
-    shares = _shares(halves)
+    matrices = _listed(halves)
     aggregates = dict(_MOMENTS) if moments else {}
     features = {name: name for name in aggregates}
-    if information:
-        aggregates |= _JOINT | {"cells": "collect_list(struct(i, j, p_cell))"}
-        features |= _INFORMATION_FEATURES
-    matrices = shares.groupBy(*_MATRIX).agg(*named(aggregates))
     if information:
         margins = F.arrow_udf(_from_margins, ", ".join(f"{name} double" for name in _FROM_MARGINS))
-        matrices = matrices.withColumn("margins", margins("cells")).select("*", "margins.*")
+        matrices = matrices.withColumn("margins", margins("cells"))
+        aggregates |= _JOINT | {name: f"first(margins.{name})" for name in _FROM_MARGINS}
+        features |= _INFORMATION_FEATURES
+    matrices = _shares(matrices).groupBy(*_MATRIX).agg(*named(aggregates))
     return matrices.groupBy("subject").agg(*named({name: f"avg({sql})" for name, sql in features.items()}, _PREFIX))

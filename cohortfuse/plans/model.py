@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortfuse.functions.sql import literal, literals, quoted
 from cohortfuse.jobs import training
-from cohortfuse.jobs.end_to_end import RawInputs, run_end_to_end, score_intake
+from cohortfuse.jobs.end_to_end import RawInputs, run_end_to_end, train_and_score_intake
 from cohortfuse.operators.basics import union_all
 from cohortfuse.operators.datasets import DATA_TYPES
 from cohortfuse.operators.model import components, design, split
@@ -195,5 +195,5 @@ def raw_to_prediction_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def new_intake_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a model on the stored cohort, then predict a new intake straight from its raw inputs."""
-    run = training.train_model(read_stores(spark, tables), new_folder(spark, "training"))
-    return score_intake(_raw_inputs(spark, tables), run.model_folder, new_folder(spark, "intake"), time.time())
+    stores, raw = read_stores(spark, tables), _raw_inputs(spark, tables)
+    return train_and_score_intake(stores, raw, new_folder(spark, "training"), new_folder(spark, "intake"), time.time())

@@ -58,3 +58,7 @@ def test_reports_on_the_join_do_not_build_it(plan_of, query):
 
 def test_latest_records_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max_by" in plan_of(store.store_record_encode)
+
+
+def test_cooccurrence_features_take_one_pass_over_the_cells_without_a_window(plan_of):
+    assert not re.search("Window|SortMergeJoin", plan_of(radiomics.radiomics_glcm_information))

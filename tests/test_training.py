@@ -6,6 +6,8 @@ import os
 import re
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -230,3 +232,16 @@ def test_a_new_intake_is_scored_with_the_saved_model(results, sample_tables):
     assert_same_rows(scored.select("case_id", "has_clinical", "n_unseen"), run_sql(expected, sample_tables))
     assert not scored.where("has_imaging").isEmpty() and not scored.where("n_unseen > 0").isEmpty()
     assert roc_area(scored.where("label IS NOT NULL")) > 0.6
+
+
+def test_an_intake_is_ingested_while_its_model_is_trained(spark, odd_tables, monkeypatch):
+    both_running = Barrier(2, timeout=10)
+
+    def wait_for_the_other(*_) -> SimpleNamespace:
+        both_running.wait()
+        return SimpleNamespace(model_folder="saved model")
+
+    monkeypatch.setattr("cohortfuse.jobs.end_to_end.train_model", wait_for_the_other)
+    monkeypatch.setattr("cohortfuse.jobs.end_to_end.ingest_all", wait_for_the_other)
+    monkeypatch.setattr("cohortfuse.jobs.end_to_end.score_intake", lambda raw, model_folder, *_: model_folder)
+    assert queries.new_intake_scoring_job(spark, odd_tables) == "saved model"
