radiomics_shape_diameters: build blocks from a tumour's own corners

Symptom: radiomics_shape_diameters wrote 137 MB of shuffle and read 146 MB for 25 MB of input.
Evidence: 39 MB was every tumour voxel. Nearly all the rest went on pairing up the blocks of small tumours that happened to cross a border of the fixed 128-voxel grid.
Fix: Blocks hold only voxels that can be a hull corner, picked batch by batch before the shuffle, and are counted from each tumour's least corner, so only tumours wider than a block are cut.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 973 -> 787 s, shuffle 1.49 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 327 -> 135 MB; at 6 GB of input CPU 3810 -> 3124 s, shuffle 10.82 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 155 MB; with hot keys, at 1 GB of input CPU 977 -> 750 s, shuffle 1.49 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 327 -> 135 MB.

@@ -2,9 +2,10 @@
 
 Surface points are the midpoints of a region's outer voxel faces. Three reductions keep the work small:
 
-* Only the two end voxels of a grid line can be part of a farthest pair, and an aggregation finds them.
-* A set of voxels is cut into blocks. Where there are several, joins narrow down, from coarse cells to fine
-  ones, which pairs of blocks lie far enough apart to matter.
+* Only the two end voxels of a grid line can be part of a farthest pair. Most other voxels are dropped as they
+  are read, and an aggregation finds the ends among the rest.
+* A set of voxels is cut into blocks, counted from its region's least corner. Where there are several, joins narrow
+  down, from coarse cells to fine ones, which pairs of blocks lie far enough apart to matter.
 * Within a pair of blocks, each layer is reduced to the corners of its convex hull. These are halved into ever
   smaller cells, and a pair of cells is dropped once their boxes cannot beat the best distance found.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortfuse.functions.sql import named
 from cohortfuse.operators.radiomics.region import region_tasks, usable_spacings
 from cohortfuse.runtime import checkpoint
-from cohortfuse.schemas import AXES
+from cohortfuse.schemas import AXES, SPACING
 
 # A block has 2 ** BLOCK_BITS voxels a side, and so at most the square of that in lines.
 BLOCK_BITS = 7
@@ -30,6 +31,7 @@ BLOCK_BITS = 7
 _FAN_OUT = 32
 
 _CUBE = ["subject", *(f"cube_{axis}" for axis in AXES)]
+_FACTS = [*SPACING, "has_others"]
 _SET = ["subject", "view", "plane"]
 _SPACE = 3
 _FEATURES = {
@@ -49,25 +51,69 @@ _MEMBERSHIPS = f"""array_compact(array(
     IF(view = 2, struct({_SPACE} AS view, 0L AS plane, array(1, 1, 1) AS faces), NULL)))"""
 
 
-def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame:
-    """Per set and ``block``: its ``lines``, the millimetres per step, and the ``padding`` to the faces.
+def _ends_a_line(subject: np.ndarray, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Whether each voxel is the first or the last of those given on its line along ``w``."""
+    order = np.lexsort((w, v, u, subject))
+    breaks = np.diff(np.stack([subject, u, v])[:, order]).any(axis=0)
+    is_end = np.empty(len(order), bool)
+    is_end[order] = np.append(True, breaks) | np.append(breaks, True)
+    return is_end
+
+
+def _possible_corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's voxels that end a line along at least two axes, as every corner of a layer's hull does.
+
+    A voxel between two others of its batch is between them in the region too, so rows may come in any order.
+    """
+    for batch in batches:
+        subject = batch["subject"].dictionary_encode().indices.to_numpy()
+        x, y, z = (batch[axis].to_numpy() for axis in AXES)
+        lines_ended = sum(_ends_a_line(subject, *view) for view in ((x, y, z), (y, z, x), (z, x, y)))
+        yield batch.filter(lines_ended >= 2)
+
+
+def _in_cubes(voxels: DataFrame, block_bits: int) -> DataFrame:
+    return voxels.select("*", *named({axis: f"shiftright({axis}, {block_bits})" for axis in AXES}, "cube_"))
+
 
-    A block is a set's part of one cube of the grid, so one shuffle by cube serves all the steps. It ``has_others``
-    to be compared with only if its region lies in several cubes.
+def _from_least_corner(region: DataFrame, volumes: DataFrame, block_bits: int, tasks: int) -> DataFrame:
+    """The possible corners as steps from their region's least corner, with its spacing and ``has_others``.
+
+    A region no wider than a cube then lies in one, wherever it is on the grid. Voxels meet the facts of their
+    region cube by cube, so that a large region is spread over tasks.
     """
-    placed = region.select("subject", *AXES, *named({a: f"shiftright({a}, {block_bits})" for a in AXES}, "cube_"))
+    voxels = region.select("subject", *AXES).dropna()
+    least, most = ({a: f"{end}({end}_{a}) OVER (PARTITION BY subject)" for a in AXES} for end in ("min", "max"))
+    has_others = " OR ".join(f"{most[axis]} - {least[axis]} >= {2**block_bits}" for axis in AXES)
     cubes = (
-        placed.select(_CUBE)
-        .distinct()
-        .selectExpr("*", "count(*) OVER (PARTITION BY subject) > 1 AS has_others")
+        _in_cubes(voxels, block_bits)
+        .groupBy(_CUBE)
+        .agg(*named({f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in AXES}))
+        .select(*_CUBE, *named(least, "least_"), F.expr(f"{has_others} AS has_others"))
         .join(usable_spacings(volumes), "subject")
     )
+    return (
+        _in_cubes(voxels.mapInArrow(_possible_corners, voxels.schema), block_bits)
+        .repartition(tasks, *_CUBE)
+        .join(cubes.repartition(tasks, *_CUBE).hint("shuffle_hash"), _CUBE)
+        .selectExpr("subject", *(f"{axis} - least_{axis} AS {axis}" for axis in AXES), *_FACTS)
+    )
+
+
+def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame:
+    """Per set and ``block``: its ``lines``, the millimetres per step, and the ``padding`` to the faces.
+
+    A block is a set's part of one cube, so one shuffle by cube serves all the steps. It ``has_others`` to be
+    compared with only if its region lies in several cubes.
+    """
+    tasks, cube = region_tasks(region), [*_CUBE, *_FACTS]
     layers = (
-        placed.repartition(region_tasks(region), *_CUBE)
-        .selectExpr(*_CUBE, "stack(3, 0, x, y, z, 1, y, z, x, 2, z, x, y) AS (view, u, v, w)")
-        .groupBy(*_CUBE, "view", "u", "v")
+        _in_cubes(_from_least_corner(region, volumes, block_bits, tasks), block_bits)
+        .repartition(tasks, *_CUBE)
+        .selectExpr(*cube, "stack(3, 0, x, y, z, 1, y, z, x, 2, z, x, y) AS (view, u, v, w)")
+        .groupBy(*cube, "view", "u", "v")
         .agg(*named({"low": "min(w)", "high": "max(w)"}))
-        .groupBy(*_CUBE, "view", "u")
+        .groupBy(*cube, "view", "u")
         .agg(F.expr("flatten(collect_list(array(u, v, low, high))) AS lines"))
     )
     block = "slice(array(cube_x, cube_y, cube_z, cube_x, cube_y), least(view, 2) + 1, 3)"
@@ -75,9 +121,8 @@ def _blocks(region: DataFrame, volumes: DataFrame, block_bits: int) -> DataFrame
     padding = "zip_with(spacing, faces, (s, f) -> s * f)"
     return (
         layers.selectExpr("* EXCEPT (view)", f"inline({_MEMBERSHIPS})")
-        .groupBy(*_CUBE, "view", "plane", "faces")
+        .groupBy(*cube, "view", "plane", "faces")
         .agg(F.expr("flatten(collect_list(lines)) AS lines"))
-        .join(cubes.hint("shuffle_hash"), _CUBE)
         .selectExpr("*", f"{spacing} AS spacing")
         .selectExpr(*_SET, f"{block} AS block", "lines", "spacing", f"{padding} AS padding", "has_others")
     )

@@ -223,6 +223,29 @@ def test_diameters_of_small_tumours_shuffle_their_voxels_once(spark, small_tumou
     assert work.shuffled_bytes < 12 * 200 * 512
 
 
+def test_diameters_of_small_tumours_shuffle_only_their_edges_wherever_they_lie(spark, small_tumours):
+    region, volumes = small_tumours
+    around_origin = region.selectExpr("subject", "x - 5 AS x", "y - 5 AS y", "z - 5 AS z")
+    with measured(spark) as work:
+        found = diameter_features(around_origin, volumes).collect()
+    assert [row.original_shape_maximum3ddiameter for row in found] == pytest.approx([math.hypot(8, 7, 7)] * 200)
+    assert work.shuffled_bytes < 6 * 200 * 512
+
+
+def test_diameters_ignore_row_order_repeated_rows_and_rows_with_nulls(spark):
+    random, spacing = np.random.default_rng(0), (0.7, 0.9, 2.5)
+    voxels = [tuple(voxel) for voxel in random.integers(-5, 5, (600, 3)).tolist()]
+    rows = [(subject, *voxel) for voxel in voxels * 2 for subject in ("sponge", "flat", "unlisted", None)]
+    rows += [("sponge", None, 90, 90), ("sponge", -90, None, 90), ("sponge", 90, 90, None), ("nowhere", None, 0, 0)]
+    region = small_table(spark, rows, "subject string, x long, y long, z long").repartition(3)
+    spacings = [("sponge", *spacing), ("nowhere", *spacing), (None, *spacing), ("flat", 1.0, 1.0, 0.0)]
+    volumes = small_table(spark, spacings, "subject string, sx double, sy double, sz double")
+    largest = brute_force.diameters(dict.fromkeys(voxels), spacing)
+    expected = {"subject": "sponge"} | {f"original_shape_{name}": value for name, value in largest.items()}
+    assert_same_rows(diameter_features(region, volumes), [expected])
+    assert diameter_features(region.where("subject = 'absent'"), volumes).isEmpty()
+
+
 def test_meshes_shuffle_strips_rather_than_columns_of_cells(spark, small_tumours):
     with measured(spark) as work:
         found = mesh_features(*small_tumours).collect()
