radiomics_feature_rows: shuffle texture counts in lists per subject

Symptom: radiomics_feature_rows wrote 402 MB of shuffle and read 411 MB for 25 MB of input.
Evidence: The five texture families sent 9.3 million matrix cells as single rows, 102 MB, each with its own subject and row header.
Fix: The cells that an Arrow batch holds for a subject travel as one row of lists, as the voxels of a tile already do. Partitioning and later steps are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2635 -> 2768 s, shuffle 4.51 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 392 -> 392 MB; at 6 GB of input CPU 12165 -> 11389 s, shuffle 29.22 -> 16.42 GB, spill 5.47 -> 0.00 GB, read 6.68 -> 6.68 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 2882 -> 2780 s, shuffle 4.51 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 392 -> 392 MB.

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,22 @@ def list_slices(lists: pa.ListArray, elements: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(lists)]))
 
 
+def repartition_in_lists(rows: DataFrame, tasks: int, key: str) -> DataFrame:
+    """``repartition`` for many narrow rows per key. Those of a batch travel as one row, with a list per column.
+
+    Sent one by one, a few small numbers take less room than the key and the header that each row repeats.
+    """
+    values = [name for name in rows.columns if name != key]
+    schema = rows.select(key, *(F.array(name).alias(name) for name in values)).schema
+
+    def list_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pa.table(batch).group_by(key, use_threads=False).aggregate([(name, "list") for name in values])
+            yield from pa.table({key: lists[key]} | {name: lists[f"{name}_list"] for name in values}).to_batches()
+
+    return rows.mapInArrow(list_by_key, schema).repartition(tasks, key).select(key, F.inline(F.arrays_zip(*values)))
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, Sequence] | Sequence[tuple], schema: str) -> DataFrame:
     """A table of constants or model parameters, from columns by name or from rows."""
     struct = StructType.fromDDL(schema)

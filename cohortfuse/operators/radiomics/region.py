@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cohortfuse.functions.pictures import TUMOUR_LABEL
 from cohortfuse.functions.sql import array_of, named
 from cohortfuse.functions.values import finite
+from cohortfuse.operators.basics import repartition_in_lists
 from cohortfuse.runtime import task_count
 from cohortfuse.schemas import AXES, SPACING
 
@@ -84,7 +85,7 @@ def merge_counts(counts: DataFrame, ranges: DataFrame, tasks: int, sums: Sequenc
     cell = [name for name in counts.columns if name not in sums]
     ranges = ranges.select("subject", "base_bin", "top_level").repartition(tasks, "subject")
     return (
-        counts.repartition(tasks, "subject")
+        repartition_in_lists(counts, tasks, "subject")
         .groupBy(cell)
         .agg(*named({name: f"sum({name})" for name in sums}))
         .join(ranges.hint("shuffle_hash"), "subject", "left")

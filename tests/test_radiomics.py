@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortfuse.operators.basics import small_table
+from cohortfuse.operators.basics import repartition_in_lists, small_table
 from cohortfuse.operators.radiomics import counters, diameters, sizes, tones
 from cohortfuse.operators.radiomics.axes import axis_features
 from cohortfuse.operators.radiomics.cooccurrence import cooccurrence_features, half_matrices
@@ -259,6 +259,26 @@ def test_matrix_cells_are_shuffled_once(small_tumours):
     assert len(re.findall(r"Exchange\nInput .*direction", plan)) == 1
 
 
+def test_matrix_cells_take_less_shuffle_than_they_would_as_rows(spark, small_tumours):
+    region, _ = small_tumours
+    counts = TileCounts.of(region, [counters.count_pairs]).saved()
+    with measured(spark) as as_rows:
+        counted = counts["pairs"].repartition(counts.tasks, "subject").toArrow()
+    with measured(spark) as work:
+        merged = half_matrices(counts, summarise(region)).toArrow()
+    assert np.sum(merged["n"]) == np.sum(counted["n"])
+    assert work.shuffled_bytes < 0.75 * as_rows.shuffled_bytes
+
+
+def test_rows_shuffled_in_lists_keep_their_nulls_and_repeats(spark):
+    rows = [("a", 1, 0.5), ("a", 1, 0.5), ("a", None, 2.0), ("b", None, None), ("", 2**62, 1.0), (None, -3, 4.0)] * 3
+    table = small_table(spark, rows, "subject string, bin long, total double")
+    dealt = repartition_in_lists(table, 3, "subject")
+    assert_same_rows(dealt, table)
+    assert dealt.selectExpr("subject", "spark_partition_id()").distinct().count() == 4
+    assert repartition_in_lists(table.where("bin = 0"), 3, "subject").isEmpty()
+
+
 def test_more_tumours_give_more_tasks_of_matrices_rather_than_larger_ones(small_tumours, monkeypatch):
     monkeypatch.setattr("cohortfuse.operators.radiomics.region.VOXELS_PER_TASK", 5 * 512)
     region, _ = small_tumours
