@@ -20,30 +20,53 @@ from cohortfuse.operators.radiomics.tiles import STEP_COLUMNS, TileCounts
 _PREFIX = "original_glcm_"
 _MATRIX = ("subject", "direction")
 
+
+def _mean_sum(term: str) -> str:
+    """The sum of a term over a matrix's cells, averaged over a subject's matrices."""
+    return f"sum({term}) / count_if(is_first_cell)"
+
+
+def _mean(value: str) -> str:
+    """A value that each matrix has, averaged over a subject's matrices."""
+    return f"avg({value}) FILTER (WHERE is_first_cell)"
+
+
+def _expected(term: str) -> str:
+    """The mean of a term over the pairs of one matrix, from the list of its cells ``c``."""
+    return f"aggregate(cells, 0D, (sum, c) -> sum + c.n / total * {term})"
+
+
+# Features that are not linear in these need them matrix by matrix.
+_PER_MATRIX = {
+    "contrast": _expected("c.k * c.k"),
+    "tendency": _expected("pow(2D * c.level + c.k - mean_sum, 2)"),
+    "jointentropy": _expected("log2(IF(c.k = 0, 1, 2) / (c.n / total))"),
+}
+
 # In these, p is the share of a cell and its mirror image together, and spread is i + j less its mean.
 _MOMENTS = {
-    "autocorrelation": "sum(p * i * j)",
-    "jointaverage": "sum(p * (i + j)) / 2",
-    "sumaverage": "sum(p * (i + j))",
-    "sumsquares": "(sum(p * spread * spread) + sum(p * k * k)) / 4",
-    "clustertendency": "sum(p * spread * spread)",
-    "clustershade": "sum(p * spread * spread * spread)",
-    "clusterprominence": "sum(p * spread * spread * spread * spread)",
-    "correlation": f"1 - 2 * {ratio('sum(p * k * k)', 'sum(p * spread * spread) + sum(p * k * k)')}",
-    "contrast": "sum(p * k * k)",
-    "differenceaverage": "sum(p * k)",
-    "differencevariance": "sum(p * (k - mean_k) * (k - mean_k))",
-    "id": "sum(p / (1 + k))",
-    "idn": "sum(p / (1 + k / top_level))",
-    "idm": "sum(p / (1 + k * k))",
-    "idmn": "sum(p / (1 + (k / top_level) * (k / top_level)))",
-    "inversevariance": f"sum({ratio('p', 'k * k')})",
+    "autocorrelation": _mean_sum("p * i * j"),
+    "jointaverage": _mean_sum("p * (i + j) / 2"),
+    "sumaverage": _mean_sum("p * (i + j)"),
+    "sumsquares": _mean("(tendency + contrast) / 4"),
+    "clustertendency": _mean("tendency"),
+    "clustershade": _mean_sum("p * spread * spread * spread"),
+    "clusterprominence": _mean_sum("p * spread * spread * spread * spread"),
+    "correlation": _mean(f"1 - 2 * {ratio('contrast', 'tendency + contrast')}"),
+    "contrast": _mean("contrast"),
+    "differenceaverage": _mean_sum("p * k"),
+    "differencevariance": _mean_sum("p * (k - mean_k) * (k - mean_k)"),
+    "id": _mean_sum("p / (1 + k)"),
+    "idn": _mean_sum("p / (1 + k / top_level)"),
+    "idm": _mean_sum("p / (1 + k * k)"),
+    "idmn": _mean_sum("p / (1 + (k / top_level) * (k / top_level))"),
+    "inversevariance": _mean_sum(ratio("p", "k * k")),
 }
 
 _JOINT = {
-    "jointenergy": "sum(p * p_cell)",
-    "maximumprobability": "max(p_cell)",
-    "jointentropy": "sum(p * log2(1 / p_cell))",
+    "jointenergy": _mean_sum("p * p_cell"),
+    "maximumprobability": _mean("top_share"),
+    "jointentropy": _mean("jointentropy"),
 }
 
 # These need sums along a matrix's rows or diagonals, and are taken from the list of its cells.
@@ -53,10 +76,12 @@ _CELLS_PER_STEP = 65_536
 # Mutual information below this is rounding, which the square root in imc2 would magnify.
 _INFORMATION = "IF(2 * levelentropy - jointentropy < 1e-14, 0D, 2 * levelentropy - jointentropy)"
 _INFORMATION_FEATURES = {
-    **{name: name for name in (*_JOINT, "sumentropy", "differenceentropy")},
-    "imc1": ratio(f"0 - {_INFORMATION}", "levelentropy"),
-    "imc2": f"sqrt(0 - expm1(-2 * {_INFORMATION}))",
-    "mcc": "mcc",
+    **_JOINT,
+    "sumentropy": _mean("sumentropy"),
+    "differenceentropy": _mean("differenceentropy"),
+    "imc1": _mean(ratio(f"0 - {_INFORMATION}", "levelentropy")),
+    "imc2": _mean(f"sqrt(0 - expm1(-2 * {_INFORMATION}))"),
+    "mcc": _mean("mcc"),
 }
 
 
@@ -79,14 +104,16 @@ def _listed(halves: DataFrame) -> DataFrame:
         "total": "sum(n)",
         "mean_sum": "sum(n * (2D * level + k)) / sum(n)",
         "mean_k": "sum(n * double(k)) / sum(n)",
+        "top_share": "max(IF(k = 0, n, n / 2)) / sum(n)",
         "top_level": "max(top_level)",
     }
-    return halves.groupBy(*_MATRIX).agg(*named(facts))
+    return halves.groupBy(*_MATRIX).agg(*named(facts)).select("*", *named(_PER_MATRIX))
 
 
 def _shares(matrices: DataFrame) -> DataFrame:
     return (
-        matrices.selectExpr("* EXCEPT (cells)", "inline(cells)")
+        matrices.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (place, cell)")
+        .selectExpr("* EXCEPT (place, cell)", "place = 0 AS is_first_cell", "cell.*")
         .selectExpr("* EXCEPT (level, k)", "double(level) AS i", "double(level + k) AS j", "double(k) AS k")
         .selectExpr("*", "n / total AS p", "i + j - mean_sum AS spread")
         .selectExpr("*", "IF(k = 0, p, p / 2) AS p_cell")
@@ -133,14 +160,15 @@ def _from_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def cooccurrence_features(halves: DataFrame, moments: bool = True, information: bool = True) -> DataFrame:
-    """The 16 moment and the 8 information features, each averaged over the directions that have pairs."""
+    """The 16 moment and the 8 information features, each averaged over the directions that have pairs.
+
+    After a Python function, Spark no longer knows that a subject's rows are together. So cells are added up by
+    subject at once, which leaves one row to shuffle; a step by matrix in between would shuffle each matrix twice.
+    """
     matrices = _listed(halves)
-    aggregates = dict(_MOMENTS) if moments else {}
-    features = {name: name for name in aggregates}
+    features = dict(_MOMENTS) if moments else {}
     if information:
         margins = F.arrow_udf(_from_margins, ", ".join(f"{name} double" for name in _FROM_MARGINS))
-        matrices = matrices.withColumn("margins", margins("cells"))
-        aggregates |= _JOINT | {name: f"first(margins.{name})" for name in _FROM_MARGINS}
+        matrices = matrices.withColumn("margins", margins("cells")).selectExpr("* EXCEPT (margins)", "margins.*")
         features |= _INFORMATION_FEATURES
-    matrices = _shares(matrices).groupBy(*_MATRIX).agg(*named(aggregates))
-    return matrices.groupBy("subject").agg(*named({name: f"avg({sql})" for name, sql in features.items()}, _PREFIX))
+    return _shares(matrices).groupBy("subject").agg(*named(features, _PREFIX))

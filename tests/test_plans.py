@@ -62,3 +62,7 @@ def test_latest_records_are_reduced_before_the_shuffle(plan_of):
 
 def test_cooccurrence_features_take_one_pass_over_the_cells_without_a_window(plan_of):
     assert not re.search("Window|SortMergeJoin", plan_of(radiomics.radiomics_glcm_information))
+
+
+def test_cooccurrence_features_are_not_shuffled_matrix_by_matrix(plan_of):
+    assert not re.search(r"hashpartitioning\(.*direction", plan_of(radiomics.radiomics_glcm_information))
